@@ -48,7 +48,7 @@ def valued_within(
 
 
 def _hundred_millionths(amount: Column) -> Column:
-    return F.try_multiply(amount, F.lit(10**DECIMALS)).cast(DecimalType(38, 0))
+    return F.try_multiply(amount.cast(TOTAL), F.lit(10**DECIMALS)).cast(DecimalType(38, 0))
 
 
 def decimal_text(amount: Column, decimals: int = DECIMALS) -> Column:

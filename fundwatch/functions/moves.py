@@ -1,4 +1,4 @@
-"""How a price move is measured, judged and labelled."""
+"""How a price move is measured, tested and labelled."""
 
 from decimal import Decimal
 
@@ -29,7 +29,7 @@ def change_label(nav: Column, prev_nav: Column) -> Column:
 def rounded_percent(part: Column, whole: Column, decimals: int) -> Column:
     """``100 * part / whole`` for a positive ``whole``, halves rounded away from zero.
 
-    Rounding a decimal quotient would round twice and can misjudge a near tie. Here half a step
+    Rounding a decimal quotient would round twice and can get a near tie wrong. Here half a step
     is added and the remainder taken off first, which leaves a division without rest.
     """
     steps = 10**decimals

@@ -73,7 +73,7 @@ class LatenessModel:
         return cls(*(read_table(spark, f"{folder}/{n}", schema=s) for n, s in _PARTS.items()))
 
     def score(self, fund_days: DataFrame) -> DataFrame:
-        """Add ``late_probability``. It needs only ``fund_id, nav_date``, so future days work too."""
+        """Add ``late_probability``. It needs only ``fund_id, nav_date``, so future days work."""
         rate = F.coalesce(F.col("fund_rate"), self.overall.scalar())
         probability = F.least(rate * F.coalesce("day_factor", F.lit(1.0)), F.lit(1.0))
         return (

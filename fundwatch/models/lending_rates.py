@@ -24,7 +24,7 @@ def usable_loans(loans: DataFrame, quantity: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class LendingRateModel:
-    """Levels per security and for unseen ones, the size effect, and the range of known log rates."""
+    """Levels per security and for unseen ones, the size effect, and the range of log rates."""
 
     levels: DataFrame
     unseen_level: float

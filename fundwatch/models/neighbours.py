@@ -77,7 +77,8 @@ def _in_cells(
     points = vectors.withColumn("features", array_to_vector("vector"))
     training = points.sample(min(1.0, wanted * TRAINING_ROWS_PER_CELL / size), seed=0)
     # Random starts put more centres where there are more vectors, which keeps cells even.
-    model = KMeans(k=wanted, initMode="random", maxIter=5, seed=0, predictionCol="cell").fit(training)
+    kmeans = KMeans(k=wanted, initMode="random", maxIter=5, seed=0, predictionCol="cell")
+    model = kmeans.fit(training)
     placed = scratch.save(model.transform(points).drop("features"))
 
     centres = np.array(model.clusterCenters())
@@ -91,8 +92,8 @@ def _in_cells(
 def _needed_reach(
     members: DataFrame, cells: Cells, count: int, slack: float, accuracy: float
 ) -> int:
-    """How many vectors a seeker must be compared with, judged by an exact search for a few."""
-    trial = members.orderBy(F.hash("id"), "id").limit(TRIAL_SEEKERS).select("id", "vector").toArrow()
+    """How many vectors a seeker must be compared with, going by an exact search for a few."""
+    trial = members.orderBy(F.hash("id"), "id").limit(TRIAL_SEEKERS).toArrow()
     examined = max(TRIAL_NEIGHBOURS, count)
 
     def search_exactly(batches):

@@ -1,4 +1,4 @@
-"""The funds whose prices move most alike. A move that a fund's peers share is no pricing mistake."""
+"""The funds whose prices move most alike. A move that the peers share is no pricing mistake."""
 
 from datetime import date
 

@@ -104,7 +104,7 @@ class RestatementModel:
         return cls(read_table(spark, folder, schema=WEIGHTS_SCHEMA).first().asDict())
 
     def score(self, examples: DataFrame) -> DataFrame:
-        """Replace the features by ``risk_score``, between 0 and 1 and higher for likelier faults."""
+        """Replace the features by ``risk_score``, from 0 to 1 and higher for likelier faults."""
         log_odds = sum((F.col(n) * self.weights[n] for n in FEATURES), self.weights["intercept"])
         return examples.withColumn("risk_score", 1 / (1 + F.exp(-log_odds))).drop(*FEATURES)
 

@@ -16,7 +16,7 @@ from fundwatch.sources.folders import Scratch, materialize
 FEATURES = ("mean_move", "up_share")
 
 # The groups count as settled when no more than this share of the funds would still change group.
-SETTLED_SHARE = 0.002
+SETTLED_SHARE = 0.01
 
 # A feature whose standard deviation is below this fraction of its mean is constant.
 _ROUNDING_NOISE = 1e-12

@@ -61,7 +61,7 @@ def client_exposure(positions: Mapping[str, DataFrame], watchlist: DataFrame) ->
 
 
 def net_security_positions(equity: DataFrame, lent: DataFrame, borrowed: DataFrame) -> DataFrame:
-    """Each client's quantity per security: shares held, plus those lent out, less those borrowed."""
+    """Each client's quantity per security: shares held, plus those lent, less those borrowed."""
     key = ["client_id", "cod_isin"]
     shares = equity.where(F.col("tipo_merc").isin(*SHARE_MARKETS))
     entries = union_all(

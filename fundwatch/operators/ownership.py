@@ -1,27 +1,17 @@
-"""Following holdings through funds that hold funds.
+"""Who is exposed to a stale fund, also through funds that hold funds.
 
-Funds are clients too, so holdings form a graph, several levels deep and sometimes circular. Both
-operators iterate over the fund-to-fund part only, and meet the far more numerous holdings of
-ordinary clients once, at the end.
+Funds are clients too, so holdings form a graph, several levels deep and sometimes circular. The
+search runs over the fund-to-fund part only, and meets the far more numerous holdings of ordinary
+clients once, at the end.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundwatch.functions.codes import code_of_id, id_of_code
-from fundwatch.operators.positions import Clients, for_clients
+from fundwatch.functions.codes import id_of_code
 from fundwatch.relational import lookup, union_all
 from fundwatch.sources.folders import Scratch, materialize
 
-# Tracing ends once a pass adds less than this fraction to every share. What is then still under
-# way is at most the square of this fraction of each share.
-_NEGLIGIBLE_GAIN = 1e-7
-
-# Rounding errors double with each pass, so shares are scaled back to a sum of 1 this often.
-_PASSES_PER_RESCALING = 8
-
 # The levels found so far are rewritten as one table when there are this many, to keep plans small.
 _LEVELS_PER_MERGE = 8
 
@@ -44,12 +34,12 @@ def stale_price_reach(stale: DataFrame, holdings: DataFrame) -> DataFrame:
     )
 
     with Scratch(holdings.sparkSession) as scratch:
-        between_funds = scratch.save(lookup(edges, held, "client_id", "left_semi"))
+        between_funds = scratch.save(lookup(edges, held, "client_id", "left_semi").distinct())
         frontier = scratch.save(sources)
         levels = [frontier]
         while not frontier.isEmpty():
             holders = _holders(between_funds, frontier).withColumnRenamed("client_id", "fund_id")
-            frontier = scratch.save(_not_yet_reached(holders, union_all(levels)))
+            frontier = scratch.save(holders.join(union_all(levels), "fund_id", "left_anti"))
             levels.append(frontier)
             if len(levels) == _LEVELS_PER_MERGE:
                 levels = [scratch.save(union_all(levels))]
@@ -57,89 +47,8 @@ def stale_price_reach(stale: DataFrame, holdings: DataFrame) -> DataFrame:
     return _holders(edges, reached)
 
 
-def holdings_look_through(holdings: DataFrame, clients: Clients) -> DataFrame:
-    """``client_id, fund_code, exposure``: how much of each client's money ends up in which fund.
-
-    A fund with holdings of its own passes on what it receives, in proportion to their booked
-    values; any other is an end fund. Money in a circle without a way out is left out.
-    """
-    invested = (
-        holdings.where(F.col("valorcorrigido") > 0)
-        .dropna(subset=["client_id", "fund_code"])
-        .groupBy("client_id", "fund_code")
-        .agg(F.sum("valorcorrigido").cast("double").alias("amount"))
-    )
-    routes = _end_fund_shares(invested)
-    placed = for_clients(invested, clients).withColumnRenamed("fund_code", "holder")
-    return (
-        lookup(placed, routes, "holder", "left")
-        .where(F.col("arrived").isNull() | F.col("arrived"))
-        .groupBy("client_id", F.coalesce("fund_code", "holder").alias("fund_code"))
-        .agg(F.sum(F.col("amount") * F.coalesce("share", F.lit(1.0))).alias("exposure"))
-    )
-
-
 def _holders(edges: DataFrame, reached: DataFrame) -> DataFrame:
-    """The clients who hold any of the reached funds, each by their nearest stale fund."""
+    """The clients who hold any of the reached funds, each with their nearest stale fund."""
     nearest = F.min(F.struct((F.col("depth") + 1).alias("depth"), "stale_fund_id"))
     holders = lookup(edges, reached, "fund_id").groupBy("client_id").agg(nearest.alias("nearest"))
     return holders.select("client_id", "nearest.*")
-
-
-def _not_yet_reached(funds: DataFrame, reached: DataFrame) -> DataFrame:
-    # Spark would move an anti join ahead of the grouping that has made these funds unique.
-    seen = reached.select("fund_id", F.lit(True).alias("seen"))
-    return funds.join(seen, "fund_id", "left").where(F.col("seen").isNull()).drop("seen")
-
-
-def _end_fund_shares(invested: DataFrame) -> DataFrame:
-    """``holder, fund_code, share, arrived``: where one unit put into each passing fund goes.
-
-    Each pass substitutes the table into itself, which doubles the length of the paths it covers.
-    Deep chains and circles that leak slowly therefore take few passes. Shares that have not
-    ``arrived`` in an end fund by the last pass are negligible or trapped.
-    """
-    owned = invested.select(code_of_id(F.col("client_id")).alias("holder"), "fund_code", "amount")
-    funds = invested.select(F.col("fund_code").alias("holder")).distinct()
-    passing = owned.groupBy("holder").agg(F.sum("amount").alias("assets")).join(funds, "holder")
-    onward = passing.select(F.col("holder").alias("fund_code"), F.lit(False).alias("arrived"))
-    first_step = lookup(lookup(owned, passing, "holder"), onward, "fund_code", "left").select(
-        "holder",
-        "fund_code",
-        F.col("arrived").isNull().alias("arrived"),
-        (F.col("amount") / F.col("assets")).alias("share"),
-    )
-
-    with Scratch(invested.sparkSession) as scratch:
-        shares = scratch.save(first_step)
-        for passes in count(1):
-            shares = scratch.save(_doubled(shares))
-            if shares.where(F.col("arrived") & F.col("growing")).isEmpty():
-                return materialize(shares.drop("growing"), "look-through")
-            if passes % _PASSES_PER_RESCALING == 0:
-                shares = scratch.save(_rescaled(shares))
-
-
-def _doubled(shares: DataFrame) -> DataFrame:
-    under_way = shares.where(~F.col("arrived")).select(
-        "holder", F.col("fund_code").alias("via"), F.col("share").alias("inflow")
-    )
-    gains = lookup(under_way, shares.withColumnRenamed("holder", "via"), "via").select(
-        "holder", "fund_code", "arrived", (F.col("inflow") * F.col("share")).alias("gain")
-    )
-    settled = shares.where("arrived").select("holder", "fund_code", "arrived", "share")
-    before, gain = F.sum("share"), F.zeroifnull(F.sum("gain"))
-    return (
-        union_all([settled, gains])
-        .groupBy("holder", "fund_code", "arrived")
-        .agg(
-            (F.zeroifnull(before) + gain).alias("share"),
-            (before.isNull() | (gain > before * _NEGLIGIBLE_GAIN)).alias("growing"),
-        )
-    )
-
-
-def _rescaled(shares: DataFrame) -> DataFrame:
-    sums = shares.groupBy("holder").agg(F.sum("share").alias("whole"))
-    scaled = lookup(shares, sums, "holder").withColumn("share", F.col("share") / F.col("whole"))
-    return scaled.drop("whole")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundwatch.functions.dates import weekdays_between
-from fundwatch.functions.moves import Percent, is_breach
+from fundwatch.functions.moves import Percent, is_breach, percent_change
 from fundwatch.operators.prices import (
     FUND_DAY,
     daily_prices,
@@ -13,7 +13,7 @@ from fundwatch.operators.prices import (
     price_rows,
     with_previous_price,
 )
-from fundwatch.rules import ALERT_THRESHOLD_PCT
+from fundwatch.rules import ALERT_THRESHOLD_PCT, NET_ASSETS_SERIES, PRICE_SERIES, UNITS_SERIES
 
 
 def missed_moves(nav: DataFrame, threshold_pct: Percent = ALERT_THRESHOLD_PCT) -> DataFrame:
@@ -108,3 +108,23 @@ def nav_restatements(nav: DataFrame) -> DataFrame:
         .where(F.col("value_count") > 1)
         .withColumn("correction_hidden", F.col("last_nav") < F.col("max_nav"))
     )
+
+
+def nav_consistency(nav: DataFrame, tolerance_pct: float = 0.01) -> DataFrame:
+    """Prices that disagree with the same day's net assets divided by the units issued.
+
+    This is the one check that needs no other day, so it also catches a price that is wrong from
+    the start, stays wrong, or is off by less than the alert threshold.
+    """
+    figures = {"nav": PRICE_SERIES, "net_assets": NET_ASSETS_SERIES, "units": UNITS_SERIES}
+    series = F.col("series")
+    return (
+        nav.where(series.isin(*figures.values()))
+        .dropna(subset=FUND_DAY)
+        .groupBy(*FUND_DAY)
+        .agg(*[F.max(F.when(series == code, F.col("nav"))).alias(n) for n, code in figures.items()])
+        .where((F.col("net_assets") > 0) & (F.col("units") > 0))
+        .withColumn("implied_nav", F.try_divide(F.col("net_assets").cast("double"), "units"))
+        .withColumn("difference_pct", percent_change(F.col("nav"), F.col("implied_nav")))
+        .where(F.abs("difference_pct") > tolerance_pct)
+    )

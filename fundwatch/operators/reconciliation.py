@@ -35,7 +35,7 @@ def fund_code_reconciliation(snapshot: DataFrame, owners: DataFrame) -> DataFram
 
 
 def remap_candidates(snapshot: DataFrame, owners: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Pair unmapped priced funds with unpriced listed funds whose holdings are booked at their price.
+    """Pair unmapped funds with unpriced ones whose holdings are booked at the same unit price.
 
     Such a pair is probably one fund under two codes. Prices are put in logarithmic bands a little
     wider than the tolerance, so each target meets only the sources in its own and the two

@@ -15,7 +15,10 @@ def source_validation(tables: Mapping[str, DataFrame]) -> DataFrame:
     ``surplus_rows`` is how many of the table's rows exactly repeat another. Each table is scanned
     once: copies are collapsed first, and all counts are weighted by them.
     """
-    return union_all(_profile(name, table) for name, table in tables.items())
+    profiles = union_all(_profile(name, table) for name, table in tables.items())
+    return profiles.select(
+        "table_name", "column_name", "row_count", "null_count", "blank_count", "surplus_rows"
+    )
 
 
 def _profile(name: str, table: DataFrame) -> DataFrame:
@@ -29,7 +32,6 @@ def _profile(name: str, table: DataFrame) -> DataFrame:
             F.array(*[_column_counts(field) for field in table.schema]).alias("columns"),
         )
         .select(F.lit(name).alias("table_name"), F.inline("columns"), "row_count", "surplus_rows")
-        .select("table_name", "column_name", "row_count", "null_count", "blank_count", "surplus_rows")
     )
 
 

@@ -49,7 +49,7 @@ def holdings_revaluation(holdings: DataFrame, snapshot: DataFrame, margin: int =
 
 
 def alert_client_impact(alerts: DataFrame, holdings: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Who holds the funds that alerted, what the move gained or cost them, and if they are watched."""
+    """The holders of the funds that alerted, watched or not, and what each gained or lost."""
     move = (F.col("nav") - F.col("prev_nav")).cast("double")
     impact = (
         lookup(holdings.where(F.col("client_id").isNotNull()), alerts, "fund_code")

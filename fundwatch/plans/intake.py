@@ -10,7 +10,7 @@ from fundwatch.functions.amounts import PRICE, total
 from fundwatch.functions.dates import month_start, office_time
 from fundwatch.relational import union_all
 from fundwatch.session import map_concurrently
-from fundwatch.sources.files import read_table, write_table
+from fundwatch.sources.files import read_table, replacing_writer, write_table
 from fundwatch.sources.folders import Scratch
 from fundwatch.sources.schemas import PRICE_COLUMNS, SCHEMAS, TEXT, schema_of
 
@@ -42,32 +42,40 @@ class Intake:
 
 
 def load_price_files(
-    spark: SparkSession, files: str, output: str, arrived_at: datetime, stamped: bool = True
+    spark: SparkSession,
+    files: str,
+    output: str,
+    arrived_at: datetime,
+    stamped: bool = True,
+    multiline: bool = False,
 ) -> Intake:
     """Load CSV exports of the nav table into ``output/accepted`` and ``output/quarantine``.
 
-    Files have one row per line and the header ``fund_id,series,nav_date,nav``, followed by
-    ``loaded_at`` if they are ``stamped``. Any other header fails the load; a bad value does not.
-    Rows without a readable stamp of their own get ``arrived_at``.
+    Files have the header ``fund_id,series,nav_date,nav``, followed by ``loaded_at`` if they are
+    ``stamped``. Any other header fails the load; a bad value does not. Rows without a readable
+    stamp of their own get ``arrived_at``. ``multiline`` allows line breaks in quoted values, at
+    the price that a large file can no longer be shared among tasks.
 
     Accepted rows are filed by the month of ``nav_date``. The others keep their original text and
     an ``outcome`` that names the first unusable field. A rerun replaces both tables.
     """
     text_columns = SCHEMAS["nav"].names if stamped else list(PRICE_COLUMNS)
-    parsed = _parsed(_read_text(spark, files, text_columns), text_columns, arrived_at)
+    text = _read_text(spark, files, text_columns, multiline)
     with Scratch(spark) as scratch:
-        rows = scratch.save(parsed)
+        rows = scratch.save(_parsed(text, text_columns, arrived_at))
         steps = [_write_accepted, _write_quarantine]
         return Intake(*map_concurrently(spark, lambda write: write(rows, output), steps))
 
 
-def _read_text(spark: SparkSession, files: str, columns: list[str]) -> DataFrame:
+def _read_text(spark: SparkSession, files: str, columns: list[str], multiline: bool) -> DataFrame:
     return spark.read.csv(
         files,
         schema=schema_of(**dict.fromkeys([*columns, _MALFORMED_LINE], TEXT)),
         header=True,
         enforceSchema=False,
         escape='"',
+        charToEscapeQuoteEscaping='"',
+        multiLine=multiline,
         columnNameOfCorruptRecord=_MALFORMED_LINE,
     )
 
@@ -76,6 +84,7 @@ def _parsed(text: DataFrame, columns: list[str], arrived_at: datetime) -> DataFr
     def spelled(column: str, pattern: str) -> Column:
         return F.when(F.col(column).rlike(pattern), F.col(column))
 
+    nav_date = F.try_to_date(spelled("nav_date", DAY_MONTH_YEAR), EXPORT_DATE_FORMAT)
     # With too few or too many fields, as after a cut or a decimal comma, the value is not whole.
     nav = F.when(F.col(_MALFORMED_LINE).isNull(), spelled("nav", DECIMAL_NUMBER).try_cast(PRICE))
     stamps = [F.col("loaded_at").try_cast("timestamp_ntz")] if "loaded_at" in columns else []
@@ -90,7 +99,7 @@ def _parsed(text: DataFrame, columns: list[str], arrived_at: datetime) -> DataFr
         text.select(
             spelled("fund_id", WHOLE_NUMBER).try_cast("bigint").alias("fund_id"),
             "series",
-            F.try_to_date(spelled("nav_date", DAY_MONTH_YEAR), EXPORT_DATE_FORMAT).alias("nav_date"),
+            nav_date.alias("nav_date"),
             nav.alias("nav"),
             F.coalesce(*stamps, office_time(arrived_at)).alias("loaded_at"),
             F.struct(*columns, _MALFORMED_LINE).alias("text"),
@@ -105,8 +114,7 @@ def _write_accepted(rows: DataFrame, output: str) -> DataFrame:
     typed = rows.where(F.col("outcome") == ACCEPTED).select(
         *SCHEMAS["nav"].names, month_start(F.col("nav_date")).alias("nav_month")
     )
-    writer = typed.hint("rebalance", "nav_month").write.partitionBy("nav_month")
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+    replacing_writer(typed, folder, partition="nav_month").parquet(folder)
     return read_table(rows.sparkSession, folder, schema=typed.schema)
 
 

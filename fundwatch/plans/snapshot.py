@@ -1,4 +1,4 @@
-"""The stored table of each fund's latest price, brought forward from one report date to the next."""
+"""The stored table of each fund's latest price, brought forward with each report date."""
 
 from datetime import date
 

@@ -1,4 +1,4 @@
-"""Ready-made queries: each job and operator applied to a folder of tables with the standard arguments.
+"""Ready-made queries: each job and operator run on a folder of tables with standard arguments.
 
 Every query is a function of ``(spark, data_dir)`` that returns a DataFrame, and doubles as an
 example of how to call the library. Those that write put their output in a fresh folder under

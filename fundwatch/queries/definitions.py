@@ -1,4 +1,4 @@
-"""SQL definitions that several queries' ``..._SQL`` statements share, as common table expressions."""
+"""Common table expressions and conditions that several ``..._SQL`` statements share."""
 
 PRICE_ROWS = """
 price_rows AS (
@@ -102,5 +102,7 @@ current_collateral AS (
 CURRENT_ITEMS = """
 current_items AS (
     SELECT DISTINCT * FROM collateral_items i
-    WHERE dataposicao = (SELECT max(dataposicao) FROM collateral_items WHERE client_id = i.client_id)
+    WHERE dataposicao = (
+        SELECT max(dataposicao) FROM collateral_items WHERE client_id = i.client_id
+    )
 )"""

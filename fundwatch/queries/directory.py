@@ -115,7 +115,7 @@ WHERE fund_code IS NOT NULL GROUP BY fund_code
 
 
 def remap_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Code mappings that are probably missing, judged by the price at which holdings are booked."""
+    """Code mappings that are probably missing, going by the price at which holdings are booked."""
     nav, holdings, *registers = tables(spark, data_dir, "nav", "holdings", *REGISTERS)
     owners = directory.code_owners(*registers)
     return reconciliation.remap_candidates(snapshot(nav), owners, holdings)

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundwatch.clock import months_before
-from fundwatch.models import lateness, lending_rates, peers, restatements, risk_clusters, stale_prices
+from fundwatch.models import (
+    lateness,
+    lending_rates,
+    peers,
+    restatements,
+    risk_clusters,
+    stale_prices,
+)
 from fundwatch.queries.standard import AS_OF, table, tables
 from fundwatch.sources.folders import new_folder
 
@@ -37,7 +44,7 @@ def late_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restatement_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each first-loaded price since October 2021, its risk score and whether it was restated."""
+    """The risk score of each price since October 2021, and whether it was in fact restated."""
     nav = table(spark, data_dir, "nav")
     is_scored = F.col("nav_date") >= RESTATEMENTS_SCORED_FROM
     training = restatements.with_features(restatements.first_loads(nav.where(~is_scored)))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundwatch.operators import monitoring, ownership, valuation
+from fundwatch.operators import look_through, monitoring, ownership, valuation
 from fundwatch.queries.definitions import EVENING, PRICES, WATCHED
 from fundwatch.queries.standard import AS_OF, WINDOW_START, snapshot, tables
 
@@ -72,7 +72,9 @@ def stale_price_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STALE_PRICE_REACH_SQL = f"""
 WITH RECURSIVE {EVENING},
-edges AS (SELECT DISTINCT client_id, fund_code FROM holdings WHERE qtdcotas > 0 AND client_id NOTNULL),
+edges AS (
+    SELECT DISTINCT client_id, fund_code FROM holdings WHERE qtdcotas > 0 AND client_id IS NOT NULL
+),
 chains(client_id, stale_fund_id, holders) AS (
     SELECT client_id, stale.fund_code::BIGINT, [client_id] FROM edges JOIN stale USING (fund_code)
     UNION ALL
@@ -87,4 +89,4 @@ QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY depth, stale_fund_id)
 
 def holdings_look_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each watched client's money, traced through funds of funds to where it ends up."""
-    return ownership.holdings_look_through(*tables(spark, data_dir, "holdings", "watchlist"))
+    return look_through.holdings_look_through(*tables(spark, data_dir, "holdings", "watchlist"))

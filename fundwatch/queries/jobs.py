@@ -139,7 +139,7 @@ seen AS (
     FROM starts JOIN price_rows ON nav_date BETWEEN window_start AND as_of AND loaded_at <= started
     GROUP BY started, fund_id
 ),
-judged AS (
+rated AS (
     SELECT started, price AS nav, coalesce(earlier, price) AS prev_nav, {BREACH} AS alerts,
            dense_rank() OVER (PARTITION BY started ORDER BY last_date DESC) AS recency
     FROM seen
@@ -151,7 +151,7 @@ SELECT run_date, report, strftime(started, '%d-%m-%Y_%H-%M') AS run_stamp, as_of
        if(report = 'positions',
           {" + ".join(f"(SELECT count(*) FROM {t} WHERE {WATCHED})" for t in POSITION_TABLES)},
           NULL) AS position_rows
-FROM starts LEFT JOIN judged USING (started) GROUP BY run_date, report, started, as_of
+FROM starts LEFT JOIN rated USING (started) GROUP BY run_date, report, started, as_of
 """
 
 

@@ -100,7 +100,8 @@ def fund_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 FUND_MARKET_BETA_SQL = f"""
 WITH {STEPS},
 daily AS (
-    SELECT fund_id, (nav - prev_nav) / prev_nav AS own, avg(own) OVER (PARTITION BY nav_date) AS market
+    SELECT fund_id, (nav - prev_nav) / prev_nav AS own,
+           avg(own) OVER (PARTITION BY nav_date) AS market
     FROM steps
     WHERE prev_date = nav_date - 1 AND prev_nav > 0
       AND 5 * abs(nav::DECIMAL(28, 8) - prev_nav) <= prev_nav

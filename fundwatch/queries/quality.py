@@ -103,6 +103,25 @@ FROM price_rows GROUP BY fund_id, nav_date HAVING value_count > 1
 """
 
 
+def nav_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices that disagree with the fund's own net assets and units issued."""
+    return quality.nav_consistency(table(spark, data_dir, "nav"))
+
+
+NAV_CONSISTENCY_SQL = f"""
+WITH {PRICES},
+assets AS (
+    SELECT fund_id, nav_date, max(nav) AS net_assets FROM nav WHERE series = '@PATLIQ' GROUP BY ALL
+),
+issued AS (
+    SELECT fund_id, nav_date, max(nav) AS units FROM nav WHERE series = '@QTCOTAS' GROUP BY ALL
+)
+SELECT *, net_assets / units AS implied_nav, (nav / implied_nav - 1) * 100 AS difference_pct
+FROM prices JOIN assets USING (fund_id, nav_date) JOIN issued USING (fund_id, nav_date)
+WHERE net_assets > 0 AND units > 0 AND abs(difference_pct) > 0.01
+"""
+
+
 def alerts_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts each evening run could see, against those that stand after late prices."""
     return run_dates.alerts_as_known(table(spark, data_dir, "nav"), FIRST_RUN_DATE, LAST_RUN_DATE)
@@ -120,12 +139,14 @@ seen AS (
     FROM cutoffs JOIN price_rows ON nav_date BETWEEN as_of - 1 AND as_of AND loaded_at <= cutoff
     GROUP BY ALL
 ),
-judged AS (SELECT *, price AS nav, coalesce(earlier, price) AS prev_nav, {BREACH} AS alerts FROM seen)
+rated AS (
+    SELECT *, price AS nav, coalesce(earlier, price) AS prev_nav, {BREACH} AS alerts FROM seen
+)
 SELECT run_date, as_of, fund_id,
        max(nav) FILTER (is_known) AS known_nav, max(nav) FILTER (NOT is_known) AS final_nav,
        CASE WHEN count_if(alerts) = 2 THEN 'confirmed'
             WHEN bool_or(alerts AND is_known) THEN 'withdrawn' ELSE 'missed' END AS outcome
-FROM judged GROUP BY ALL HAVING bool_or(alerts)
+FROM rated GROUP BY ALL HAVING bool_or(alerts)
 """
 
 
@@ -137,11 +158,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 THRESHOLD_SWEEP_SQL = f"""
 WITH {CHANGES},
 tried AS (SELECT *, nav::DECIMAL(28, 8) AS wide, unnest([0, 1, 2, 3, 5, 10]) AS pct FROM paired),
-judged AS (SELECT *, abs(wide - prev_nav) * 100 >= pct * wide AS breaches FROM tried)
+rated AS (SELECT *, abs(wide - prev_nav) * 100 >= pct * wide AS breaches FROM tried)
 SELECT date_trunc('month', nav_date)::DATE AS month_start, pct AS threshold_pct,
        count(*) FILTER (breaches) AS breach_count,
        count(DISTINCT fund_code) FILTER (breaches) AS fund_count
-FROM judged GROUP BY ALL
+FROM rated GROUP BY ALL
 """
 
 
@@ -153,7 +174,8 @@ def volatility_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 VOLATILITY_ALERTS_SQL = f"""
 WITH {PRICES},
 moves AS (
-    SELECT fund_id, nav_date, (nav - lag(nav) OVER history) / lag(nav) OVER history * 100 AS return_pct
+    SELECT fund_id, nav_date, lag(nav) OVER history AS previous,
+           (nav - previous) / previous * 100 AS return_pct
     FROM prices WHERE nav > 0 WINDOW history AS (PARTITION BY fund_id ORDER BY nav_date)
 ),
 trailing_moves AS (

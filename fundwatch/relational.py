@@ -34,13 +34,15 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, where one key may be very common, to a ``table`` with few rows per key.
 
-    Nothing is broadcast on trust. Spark broadcasts ``table`` if it measures small, and otherwise
-    splits the crowded partitions of ``rows`` over many tasks. It splits only when both sides come
-    straight from the join's own shuffle, which a table just grouped by the key would skip.
-    Coalescing to more partitions than there are moves no data but rules out that shortcut.
+    Nothing is broadcast on trust. Spark broadcasts a side if it measures small, and otherwise
+    splits the crowded partitions of ``rows`` over many tasks. But it splits only a join that has
+    its shuffles to itself: not if ``table`` was just grouped by the key, nor if the next step
+    counts on the join's partitioning. Coalescing to more partitions than there are moves no data,
+    and rules out both.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), keys, how)
+    joined = rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), keys, how)
+    return joined.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
 def rank_descending(rows: DataFrame, group: str, value: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from datetime import time
 from decimal import Decimal
 
-# The series of the nav table that holds the unit price. Case and blanks matter.
+# The series of the nav table for unit price, net assets and units issued. Case and blanks matter.
 PRICE_SERIES = "@VCOTA"
+NET_ASSETS_SERIES = "@PATLIQ"
+UNITS_SERIES = "@QTCOTAS"
 
 # A day-over-day move of this many percent raises an alert.
 ALERT_THRESHOLD_PCT = 3

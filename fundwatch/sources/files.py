@@ -4,13 +4,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from fundwatch.functions.amounts import decimal_text
 from fundwatch.session import map_concurrently, shuffle_partitions
-from fundwatch.sources.folders import child_names
+from fundwatch.sources.folders import child_names, is_complete
 
 FORMATS = ("parquet", "csv")
 
@@ -20,6 +20,7 @@ CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -52,13 +53,30 @@ def read_table(
     return spark.read.load(path, file_format, schema, **read_options(file_format))
 
 
+def replacing_writer(table: DataFrame, path: str, partition: str | None = None) -> DataFrameWriter:
+    """A writer that replaces an earlier table at ``path``, and refuses to replace anything else.
+
+    With a ``partition`` column, each of its values gets a folder of evenly sized files.
+    """
+    spark = table.sparkSession
+    if not is_complete(spark, path):
+        own_prefixes = ("part-", "_", ".part-", "._", f"{partition}=")
+        others = [name for name in child_names(spark, path) if not name.startswith(own_prefixes)]
+        if others:
+            raise FileExistsError(f"{path} is not a table's own folder: it holds {others[0]}")
+    writer = table.write
+    if partition:
+        writer = table.hint("rebalance", partition).write.partitionBy(partition)
+    return writer.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def write_table(table: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Write a table as one folder, in place of an earlier export, and return it read back."""
     _check_format(file_format)
     if file_format == "parquet":
-        table.write.mode("overwrite").parquet(path)
+        replacing_writer(table, path).parquet(path)
     else:
-        writer = _without_exponents(table).write.mode("overwrite").options(**CSV_DIALECT)
+        writer = replacing_writer(_without_exponents(table), path).options(**CSV_DIALECT)
         writer = writer.option("maxRecordsPerFile", CSV_ROWS_PER_FILE)
         writer.option("timestampNTZFormat", CSV_TIME_FORMAT).csv(path)
     return read_table(table.sparkSession, path, file_format, table.schema)

@@ -16,10 +16,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, LongType, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructType
 
-from fundwatch.functions.dates import month_start
 from fundwatch.relational import no_rows, union_all
+from fundwatch.sources.files import replacing_writer
 from fundwatch.sources.folders import child_names, is_complete
 
 _WHOLE, _CHANGES = "whole", "changes"
@@ -50,7 +50,7 @@ class KeyedTable:
         folders = self._live_folders()
         in_reach = F.lit(True)
         if folders and self.date_key:
-            months = wanted.agg(F.collect_set(month_start(F.col(self.date_key)))).first()[0]
+            months = wanted.agg(F.collect_set(self._month())).first()[0]
             in_reach = F.col(_MONTH).isin(months)
         keys = wanted.select(*self.keys).distinct()
         found = self._current(folders, in_reach).join(keys, list(self.keys), "left_semi")
@@ -121,24 +121,23 @@ class KeyedTable:
         values = [name for name in changes.columns if name not in self.keys]
         return changes.groupBy(*self.keys).agg(*[F.max_by(v, _BATCH).alias(v) for v in values])
 
+    def _month(self) -> Column:
+        return F.year(self.date_key) * 100 + F.month(self.date_key)
+
     def _scan(self, name: str) -> DataFrame:
         stored = StructType(list(self.schema)).add(_REMOVED, BooleanType()).add(_BATCH, LongType())
         if self.date_key:
-            stored = stored.add(_MONTH, DateType())
+            stored = stored.add(_MONTH, IntegerType())
         return self.spark.read.schema(stored).parquet(f"{self.path}/{name}")
 
     def _write(self, marked: DataFrame, batch_id: int, kind: str) -> None:
         typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
         rows = marked.select(*typed, _REMOVED, F.lit(batch_id).cast("bigint").alias(_BATCH))
         if self.date_key:
-            rows = rows.withColumn(_MONTH, month_start(F.col(self.date_key)))
-            writer = rows.hint("rebalance", _MONTH).write.partitionBy(_MONTH)
-        else:
-            writer = rows.write
+            rows = rows.withColumn(_MONTH, self._month())
         # Only the remains of a stopped attempt at this same batch can be in the way.
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            f"{self.path}/{_folder_name(batch_id, kind)}"
-        )
+        folder = f"{self.path}/{_folder_name(batch_id, kind)}"
+        replacing_writer(rows, folder, _MONTH if self.date_key else None).parquet(folder)
 
 
 def _folder_name(batch_id: int, kind: str) -> str:

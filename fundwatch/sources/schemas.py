@@ -175,7 +175,10 @@ def _converted(found: T.StructField, declared: T.StructField, label: str) -> Col
         return declared.name
 
     value = F.col(f"`{found.name}`")
-    if have == want or isinstance(have, (T.NullType, *_ALWAYS_CONVERTS[type(want)])):
+    if have == want:
+        # Even a cast to the same type would keep filters from reaching a database.
+        return value.alias(declared.name)
+    if isinstance(have, (T.NullType, *_ALWAYS_CONVERTS[type(want)])):
         return value.cast(want).alias(declared.name)
     if not isinstance(have, _MAY_CONVERT[type(want)]):
         raise SchemaError(f"{label} is {have.simpleString()}, not {want.simpleString()}")

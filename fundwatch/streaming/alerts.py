@@ -41,7 +41,7 @@ def maintain_alerts(
 ) -> StreamingQuery:
     """Start keeping the ``alerts_table`` current. The registers are read once, at the start.
 
-    The job keeps a table of changes in ``target/changes`` and judges the rows each batch rewrites.
+    The job keeps a table of changes in ``target/changes`` and checks the rows each batch rewrites.
     """
     alerts = alerts_table(nav.sparkSession, target)
     changes = changes_table(nav.sparkSession, f"{target}/changes")

@@ -46,7 +46,8 @@ def merge_prices(table: KeyedTable, nav: DataFrame) -> None:
         code_of_id(F.col("fund_id")).alias("fund_code"),
         F.explode(F.array(F.date_sub(day, 1), day, F.date_add(day, 1))).alias("nav_date"),
     )
-    stored = table.lookup(around).select(id_of_code(F.col("fund_code")).alias("fund_id"), day, "nav")
+    fund_id = id_of_code(F.col("fund_code")).alias("fund_id")
+    stored = table.lookup(around).select(fund_id, "nav_date", "nav")
     pairs = (
         on_both_days(union_all([arrived, stored]))
         .groupBy(*FUND_DAY)

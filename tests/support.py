@@ -2,8 +2,10 @@
 
 import math
 from collections import Counter
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from fundwatch.rules import PRICE_SERIES
 from fundwatch.sources.schemas import SCHEMAS
 
 LONG_AGO = "2000-01-01 00:00"
@@ -33,7 +36,7 @@ def dec(value) -> Decimal:
 
 
 def arrow_table(name: str, rows) -> pa.Table:
-    """Rows of a source table, given as tuples of its first columns or as dicts. The rest is null."""
+    """Rows of a source table, as tuples of its first columns or as dicts. The rest is null."""
     schema = SCHEMAS[name]
     records = []
     for row in rows:
@@ -50,6 +53,15 @@ def make_table(spark: SparkSession, name: str, rows) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
+def price_table(spark: SparkSession, rows) -> DataFrame:
+    """A nav table of unit prices, from ``(fund_id, nav_date, nav)`` and optionally a load time."""
+    return make_table(spark, "nav", as_nav_rows(rows))
+
+
+def as_nav_rows(rows) -> list[tuple]:
+    return [(fund_id, PRICE_SERIES, *rest) for fund_id, *rest in rows]
+
+
 def write_tables(folder: Path, **rows_by_table) -> str:
     """A folder with all source tables; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -100,3 +112,26 @@ def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return got == wanted
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Change session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as text; the final one if the table has been collected."""
+    with redirect_stdout(StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
