@@ -51,15 +51,14 @@ def _hundred_millionths(amount: Column) -> Column:
     return F.try_multiply(amount.cast(TOTAL), F.lit(10**DECIMALS)).cast(DecimalType(38, 0))
 
 
-def decimal_text(amount: Column, decimals: int = DECIMALS) -> Column:
-    """Plain digits with a fixed number of decimals, whatever the locale or ANSI mode."""
-    pattern = "0." + "0" * decimals if decimals else "0"
-    return F.call_function("format_number", amount, F.lit(pattern))
+def decimal_text(amount: Column) -> Column:
+    """A decimal as plain digits. Outside ANSI mode, an ordinary cast would show zero as 0E-8."""
+    return amount.try_cast("string")
 
 
 def currency_text(price: Column) -> Column:
-    """A price as reports show it, such as ``R$ -1234.50000000``."""
-    return F.concat(F.lit(CURRENCY_PREFIX), decimal_text(price))
+    """A price as reports show it, rounded to eight decimals, such as ``R$ -1234.50000000``."""
+    return F.concat(F.lit(CURRENCY_PREFIX), decimal_text(price.cast(PRICE)))
 
 
 def currency_value(text: Column) -> Column:

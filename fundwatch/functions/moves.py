@@ -29,13 +29,20 @@ def change_label(nav: Column, prev_nav: Column) -> Column:
 def rounded_percent(part: Column, whole: Column, decimals: int) -> Column:
     """``100 * part / whole`` for a positive ``whole``, halves rounded away from zero.
 
-    Rounding a decimal quotient would round twice and can get a near tie wrong. Here half a step
-    is added and the remainder taken off first, which leaves a division without rest.
+    Doubles decide it unless the quotient is close to a tie or very large. Then it is found exactly:
+    half a step is added and the remainder taken off, which leaves a division without rest.
     """
     steps = 10**decimals
+    result = DecimalType(24 + decimals, decimals)
+
+    estimate = part.cast("double") / whole.cast("double") * (100 * steps)
+    nearest = F.rint(estimate)
+    is_clear = (F.abs(estimate - nearest) < 0.4999) & (F.abs(estimate) < 1e9)
+    quick = nearest.cast("int") * F.lit(Decimal(1).scaleb(-decimals))
+
     shifted = part * (200 * steps) + F.when(part < 0, -whole).otherwise(whole)
-    step = whole * 2
-    return ((shifted - shifted % step) / (step * steps)).cast(DecimalType(24 + decimals, decimals))
+    exact = (shifted - shifted % (whole * 2)) / (whole * (2 * steps))
+    return F.when(is_clear, quick.cast(result)).otherwise(exact.cast(result))
 
 
 def relative_change(later: Column, earlier: Column) -> Column:

@@ -10,12 +10,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from fundwatch.functions.dates import evening_deadline, next_weekday
 from fundwatch.operators.prices import FUND_DAY, price_rows
 from fundwatch.sources.files import read_table, write_report
 from fundwatch.sources.folders import Scratch
-from fundwatch.sources.schemas import ID, REAL, TEXT, schema_of
+from fundwatch.sources.schemas import ID, REAL, schema_of
 
 # Each fund starts as if it had this many average prices, each kind of day this many late ones.
 FUND_PRIOR_PRICES = 10
@@ -26,7 +27,7 @@ UNINFORMED_RATE = 0.5
 _PARTS = {
     "overall": schema_of(overall_rate=REAL),
     "funds": schema_of(fund_id=ID, fund_rate=REAL),
-    "days": schema_of(day_kind=TEXT, day_factor=REAL),
+    "days": schema_of(day_kind=IntegerType(), day_factor=REAL),
 }
 
 
@@ -86,6 +87,7 @@ class LatenessModel:
 
 
 def _day_kind() -> Column:
+    """The day of the week from 0 for Monday, plus 7 if no weekday of its month follows."""
     day = F.col("nav_date")
-    closes_month = F.when(next_weekday(day) > F.last_day(day), "month-end")
-    return F.concat_ws(" ", F.dayname(day), closes_month).alias("day_kind")
+    closes_month = next_weekday(day) > F.last_day(day)
+    return (F.weekday(day) + closes_month.cast("int") * 7).alias("day_kind")

@@ -91,7 +91,7 @@ class RestatementModel:
     def fit(cls, examples: DataFrame, folder: str) -> "RestatementModel":
         """Learn from rows of ``with_features``, save the model and return it as saved."""
         spark = examples.sparkSession
-        rounded = [(F.round(F.col(n) * _FEATURE_STEPS) / _FEATURE_STEPS).alias(n) for n in FEATURES]
+        rounded = [(F.rint(F.col(n) * _FEATURE_STEPS) / _FEATURE_STEPS).alias(n) for n in FEATURES]
         label = F.col("restated").cast("double").alias("label")
         with Scratch(spark) as scratch:
             weights = _fitted_weights(scratch.save(examples.groupBy(label, *rounded).count()))

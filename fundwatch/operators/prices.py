@@ -107,6 +107,8 @@ def newest_per_fund(rows: DataFrame) -> DataFrame:
         rows.groupBy("fund_id")
         .agg(F.max("nav_date").alias("nav_date"), newest_price().alias("nav"))
         .select(code_of_id(F.col("fund_id")).alias("fund_code"), "nav_date", "nav")
+        # A join would add this to its own use of the snapshot only, and so cause a second scan.
+        .where(F.col("fund_code").isNotNull())
     )
 
 

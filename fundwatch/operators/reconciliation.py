@@ -38,14 +38,15 @@ def remap_candidates(snapshot: DataFrame, owners: DataFrame, holdings: DataFrame
     """Pair unmapped funds with unpriced ones whose holdings are booked at the same unit price.
 
     Such a pair is probably one fund under two codes. Prices are put in logarithmic bands a little
-    wider than the tolerance, so each target meets only the sources in its own and the two
-    adjoining bands, and the exact test decides among those.
+    wider than the tolerance, so each target meets only the distinct prices in its own and the two
+    adjoining bands. The funds behind a price are joined on only once it has passed the exact test.
     """
     sources = (
         snapshot.where(F.col("nav") > 0)
         .join(owners, "fund_code", "left_anti")
-        .select(F.col("fund_code").alias("source_code"), "nav", _band(F.col("nav")).alias("band"))
+        .select(F.col("fund_code").alias("source_code"), "nav")
     )
+    prices = sources.select("nav").distinct().withColumn("band", _band(F.col("nav")))
 
     units, booked = F.col("units"), F.col("booked_value")
     own_band = _band(booked.cast("double") / units.cast("double"))
@@ -57,11 +58,9 @@ def remap_candidates(snapshot: DataFrame, owners: DataFrame, holdings: DataFrame
         .withColumnRenamed("fund_code", "target_code")
         .withColumn("band", F.explode(F.sequence(own_band - 1, own_band + 1)))
     )
-    return (
-        lookup(targets, sources, "band")
-        .where(valued_within(units, F.col("nav"), booked, booked, PRICE_MATCH_PARTS))
-        .select("source_code", "target_code", "nav", "units", "booked_value")
-    )
+    agrees = valued_within(units, F.col("nav"), booked, booked, PRICE_MATCH_PARTS)
+    pairs = lookup(lookup(targets, prices, "band").where(agrees), sources, "nav")
+    return pairs.select("source_code", "target_code", "nav", "units", "booked_value")
 
 
 def _band(price: Column) -> Column:

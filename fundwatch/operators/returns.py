@@ -26,13 +26,8 @@ def month_end_navs(
     series: str = PRICE_SERIES,
 ) -> DataFrame:
     """``fund_id, nav_date, nav`` of each month's last observation, unless that is on a weekend."""
-    return (
-        _by_month(nav, fund_ids, min_year, series)
-        .groupBy("fund_id", "month_start")
-        .agg(F.max("observation").alias("last"))
-        .select("fund_id", "last.*")
-        .where(is_weekday(F.col("nav_date")))
-    )
+    months = _per_month(_candidates(nav, fund_ids, min_year, series))
+    return months.select("fund_id", "start.*").where(is_weekday(F.col("nav_date")))
 
 
 def return_periods(
@@ -44,22 +39,21 @@ def return_periods(
     """Per ``fund_id, month_start``, the ``start`` and ``end`` observations of a yearly return.
 
     The start is the month's last observation. The end is the last one on a weekday in the same
-    month a year later. Each row is offered to both months that it could serve, so one aggregation
-    finds both ends, on a stream as well as on a table.
+    month a year later. Ends are filed under the month a year before them, so the two meet in an
+    aggregation and not in a self-join. That also works on a stream.
     """
-    observation, month = F.col("observation"), F.col("month_start")
-    months_back = F.col("months_back")
-    can_end = is_weekday(observation["nav_date"]) & (month >= date(min_year + 1, 1, 1))
-    return (
-        _by_month(nav, fund_ids, min_year, series)
-        .withColumn("months_back", F.explode(F.array(F.lit(0), F.lit(RETURN_MONTHS))))
-        .where((months_back == 0) | can_end)
-        .groupBy("fund_id", F.add_months(month, -months_back).alias("month_start"))
-        .agg(
-            F.max(F.when(months_back == 0, observation)).alias("start"),
-            F.max(F.when(months_back > 0, observation)).alias("end"),
-        )
+    candidates = _candidates(nav, fund_ids, min_year, series)
+    if not nav.isStreaming:
+        # Fewer rows to double. A stream without a watermark allows only one aggregation.
+        candidates = _per_month(candidates)
+    back = F.col("months_back")
+    filed = candidates.withColumn("months_back", F.explode(F.lit([0, RETURN_MONTHS]))).select(
+        "fund_id",
+        F.add_months("month_start", -back).alias("month_start"),
+        F.when(back == 0, F.col("start")).alias("start"),
+        F.when(back > 0, F.col("end")).alias("end"),
     )
+    return _per_month(filed.where(F.col("month_start") >= date(min_year, 1, 1)))
 
 
 def period_returns(periods: DataFrame) -> DataFrame:
@@ -114,15 +108,23 @@ def return_ranking(nav: DataFrame, min_year: int = FIRST_RETURN_YEAR) -> DataFra
     )
 
 
-def _by_month(
+def _candidates(
     nav: DataFrame, fund_ids: Iterable[int] | None, min_year: int, series: str
 ) -> DataFrame:
-    """Observations as structs that order by date and then value, a null value lowest."""
+    """Each observation as a possible ``start`` and, on a weekday, a possible ``end``."""
     rows = observations(nav, start=date(min_year, 1, 1), series=series)
     if fund_ids is not None:
         rows = rows.where(F.col("fund_id").isin(list(fund_ids)))
+    day, observation = F.col("nav_date"), F.struct("nav_date", "nav")
     return rows.select(
         "fund_id",
-        month_start(F.col("nav_date")).alias("month_start"),
-        F.struct("nav_date", "nav").alias("observation"),
+        month_start(day).alias("month_start"),
+        observation.alias("start"),
+        F.when(is_weekday(day), observation).alias("end"),
     )
+
+
+def _per_month(candidates: DataFrame) -> DataFrame:
+    """Keep the last of each. Observations order by date and then by value, a null value lowest."""
+    last = [F.max(role).alias(role) for role in ("start", "end")]
+    return candidates.groupBy("fund_id", "month_start").agg(*last)

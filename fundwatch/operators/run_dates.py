@@ -14,7 +14,7 @@ from fundwatch.functions import dates
 from fundwatch.functions.codes import code_of_id
 from fundwatch.functions.moves import Percent, is_breach
 from fundwatch.operators.monitoring import as_changes, nav_breaches
-from fundwatch.operators.prices import FUND_DAY, day_pairs, fund_history, on_both_days, price_rows
+from fundwatch.operators.prices import FUND_DAY, day_pairs, on_both_days, price_rows
 from fundwatch.rules import ALERT_THRESHOLD_PCT, FRESH_DATES, LOOK_BACK_MONTHS
 
 
@@ -34,9 +34,9 @@ def reporting_calendar(spark: SparkSession, start: date, end: date) -> DataFrame
 def calendar_coverage(nav: DataFrame, start: date, end: date) -> DataFrame:
     """The ``reporting_calendar`` with ``priced_funds``: how many funds have a price on as_of."""
     priced = (
-        price_rows(nav, *_report_dates(start, end))
-        .groupBy(F.col("nav_date").alias("as_of"))
-        .agg(F.count_distinct("fund_id").alias("priced_funds"))
+        _on_each_day(_priced_days(nav, *_report_dates(start, end)))
+        .groupBy("as_of")
+        .agg(F.sum(F.col("days").bitwiseAND(1)).alias("priced_funds"))
     )
     calendar = reporting_calendar(nav.sparkSession, start, end)
     # The counts are one row per day of the period at most.
@@ -59,33 +59,21 @@ def stale_backfill(
 ) -> DataFrame:
     """``monitoring.stale_funds`` for every run date of the period, led by ``run_date, as_of``.
 
-    A price is its fund's last from its own date until the fund's next price, or until it leaves
-    the look-back window. Which dates are fresh on a report date follows from the longest such span
-    per date, a table that grows with the calendar and not with the funds.
+    The prices are first reduced to one row per fund and month. Each report date's last price dates
+    are then read off those rows, and only the stale ones are shuffled any further.
     """
-    first, last = _report_dates(start, end)
-    next_price = F.lead("nav_date").over(fund_history())
-    spans = (
-        price_rows(nav, clock.months_before(first, LOOK_BACK_MONTHS), last)
-        .select(*FUND_DAY)
-        .distinct()
-        .withColumn("last_until", F.coalesce(F.date_sub(next_price, 1), F.lit(last)))
-    )
-
-    longest = spans.groupBy("nav_date").agg(F.max("last_until").alias("last_until"))
+    last_dates = _last_price_dates(nav, start, end)
     recency = F.row_number().over(Window.partitionBy("as_of").orderBy(F.desc("nav_date")))
     fresh = (
-        _on_report_dates(longest, start, end)
+        last_dates.select("as_of", "nav_date")
+        .distinct()
         .withColumn("recency", recency)
         .where(F.col("recency") == fresh_dates)
         .select("as_of", F.col("nav_date").alias("fresh_from"))
     )
-
-    outlasting = spans.where(F.col("last_until") > F.col("nav_date"))
     return (
-        _on_report_dates(outlasting, start, end)
-        # One row per report date at most.
-        .join(F.broadcast(fresh), "as_of")
+        # The fresh dates are one row per report date at most.
+        last_dates.join(F.broadcast(fresh), "as_of")
         .where(F.col("nav_date") < F.col("fresh_from"))
         .select(
             dates.next_weekday(F.col("as_of")).alias("run_date"),
@@ -144,14 +132,56 @@ def _is_reported(day: Column, start: date, end: date) -> Column:
     return dates.is_weekday(day) & dates.next_weekday(day).between(start, end)
 
 
-def _on_report_dates(spans: DataFrame, start: date, end: date) -> DataFrame:
-    """Each span once per report date ``as_of`` that it covers and whose window holds its price."""
-    price_date, as_of = F.col("nav_date"), F.col("as_of")
-    out_of_reach = F.last_day(F.add_months(price_date, LOOK_BACK_MONTHS))
-    days = F.sequence(F.lit(0), F.datediff(F.least(F.col("last_until"), out_of_reach), price_date))
+def _priced_days(nav: DataFrame, first: date, last: date) -> DataFrame:
+    """``fund_id, month_end, days``: bit n of ``days`` is set if priced n days before month_end."""
+    month_end = F.last_day("nav_date")
+    bit = _shifted("left", F.lit(1).cast("bigint"), F.datediff(month_end, "nav_date"))
     return (
-        spans.withColumn("age", F.explode(days))
-        .withColumn("as_of", F.date_add(price_date, F.col("age")))
-        .where(_is_reported(as_of, start, end))
-        .where(F.add_months(as_of, -LOOK_BACK_MONTHS) <= price_date)
+        price_rows(nav, first, last)
+        .groupBy("fund_id", month_end.alias("month_end"))
+        .agg(F.bit_or(bit).alias("days"))
     )
+
+
+def _on_each_day(months: DataFrame) -> DataFrame:
+    """``fund_id, as_of, days`` for each day of the month, with ``days`` counted back from as_of."""
+    back = F.col("back")
+    days_back = F.explode(F.sequence(F.lit(0), F.dayofmonth("month_end") - 1))
+    return months.withColumn("back", days_back).select(
+        "fund_id",
+        F.date_sub("month_end", back).alias("as_of"),
+        _shifted("right", F.col("days"), back).alias("days"),
+    )
+
+
+def _last_price_dates(nav: DataFrame, start: date, end: date) -> DataFrame:
+    """``fund_id, as_of, nav_date``: each fund's last price date in the month up to a report date.
+
+    That window reaches into the previous calendar month only, and two months of days fit one
+    64-bit number. The lowest bit that is set says how old the last price is.
+    """
+    first, last = _report_dates(start, end)
+    days, as_of = F.col("days"), F.col("as_of")
+    next_end = F.last_day(F.date_add("month_end", 1))
+    carried = _shifted("left", days, F.dayofmonth(next_end))
+    this_and_next = F.array(
+        F.struct("month_end", "days"), F.struct(next_end.alias("month_end"), carried.alias("days"))
+    )
+    two_months = (
+        _priced_days(nav, clock.months_before(first, 1), last)
+        .select("fund_id", F.inline(this_and_next))
+        .groupBy("fund_id", "month_end")
+        .agg(F.bit_or(days).alias("days"))
+    )
+    age = F.bit_count(days.bitwiseAND(-days) - 1)
+    return (
+        _on_each_day(two_months)
+        .where(_is_reported(as_of, start, end) & (days != 0))
+        .select("fund_id", "as_of", F.date_sub(as_of, age).alias("nav_date"))
+        .where(F.col("nav_date") >= F.add_months(as_of, -1))
+    )
+
+
+def _shifted(direction: str, bits: Column, places: Column) -> Column:
+    """PySpark's own shift functions take only a constant number of places."""
+    return F.call_function(f"shift{direction}", bits, places)

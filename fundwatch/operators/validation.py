@@ -22,7 +22,7 @@ def source_validation(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _profile(name: str, table: DataFrame) -> DataFrame:
-    rows = _rows_where(F.lit(True))
+    rows = _rows_where("true")
     return (
         table.groupBy(*table.columns)
         .agg(F.count("*").alias("copies"))
@@ -36,15 +36,13 @@ def _profile(name: str, table: DataFrame) -> DataFrame:
 
 
 def _column_counts(field: StructField) -> Column:
-    value = F.col(field.name)
-    is_text = isinstance(field.dataType, StringType)
-    blanks = _rows_where(F.trim(value) == "") if is_text else F.lit(0).cast("bigint")
+    is_blank = f"trim(`{field.name}`) = ''" if isinstance(field.dataType, StringType) else "false"
     return F.struct(
         F.lit(field.name).alias("column_name"),
-        _rows_where(value.isNull()).alias("null_count"),
-        blanks.alias("blank_count"),
+        _rows_where(f"`{field.name}` IS NULL").alias("null_count"),
+        _rows_where(is_blank).alias("blank_count"),
     )
 
 
-def _rows_where(condition: Column) -> Column:
-    return F.zeroifnull(F.sum(F.when(condition, F.col("copies"))))
+def _rows_where(condition: str) -> Column:
+    return F.expr(f"coalesce(sum(copies) FILTER (WHERE {condition}), 0)")

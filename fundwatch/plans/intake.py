@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from fundwatch.functions.amounts import PRICE, total
 from fundwatch.functions.dates import month_start, office_time
 from fundwatch.relational import union_all
-from fundwatch.session import map_concurrently
-from fundwatch.sources.files import read_table, replacing_writer, write_table
-from fundwatch.sources.folders import Scratch
+from fundwatch.sources.files import read_table, replacing_writer
 from fundwatch.sources.schemas import PRICE_COLUMNS, SCHEMAS, TEXT, schema_of
 
 ACCEPTED = "accepted"
+QUARANTINE = "quarantine"
 
 # How the price system writes dates, and the only spellings of each field that are trusted.
 EXPORT_DATE_FORMAT = "d/M/yyyy"
@@ -49,7 +48,7 @@ def load_price_files(
     stamped: bool = True,
     multiline: bool = False,
 ) -> Intake:
-    """Load CSV exports of the nav table into ``output/accepted`` and ``output/quarantine``.
+    """Load CSV exports of nav into ``output/table=accepted`` and ``output/table=quarantine``.
 
     Files have the header ``fund_id,series,nav_date,nav``, followed by ``loaded_at`` if they are
     ``stamped``. Any other header fails the load; a bad value does not. Rows without a readable
@@ -57,14 +56,26 @@ def load_price_files(
     the price that a large file can no longer be shared among tasks.
 
     Accepted rows are filed by the month of ``nav_date``. The others keep their original text and
-    an ``outcome`` that names the first unusable field. A rerun replaces both tables.
+    an ``outcome`` that names the first unusable field. Both tables come from a single pass over
+    the files, and a rerun replaces both.
     """
     text_columns = SCHEMAS["nav"].names if stamped else list(PRICE_COLUMNS)
     text = _read_text(spark, files, text_columns, multiline)
-    with Scratch(spark) as scratch:
-        rows = scratch.save(_parsed(text, text_columns, arrived_at))
-        steps = [_write_accepted, _write_quarantine]
-        return Intake(*map_concurrently(spark, lambda write: write(rows, output), steps))
+    is_accepted = F.col("outcome") == ACCEPTED
+    rows = _parsed(text, text_columns, arrived_at).withColumns(
+        {
+            "table": F.when(is_accepted, ACCEPTED).otherwise(QUARANTINE),
+            "nav_month": F.when(is_accepted, month_start(F.col("nav_date"))),
+        }
+    )
+    replacing_writer(rows, output, ["table", "nav_month"]).parquet(output)
+
+    written = read_table(spark, output, schema=rows.schema)
+    typed = SCHEMAS["nav"].names
+    return Intake(
+        accepted=written.where(F.col("table") == ACCEPTED).select(*typed, "nav_month"),
+        quarantine=written.where(F.col("table") == QUARANTINE).select(*typed, "text", "outcome"),
+    )
 
 
 def _read_text(spark: SparkSession, files: str, columns: list[str], multiline: bool) -> DataFrame:
@@ -107,16 +118,3 @@ def _parsed(text: DataFrame, columns: list[str], arrived_at: datetime) -> DataFr
         .withColumn("outcome", outcome)
         .withColumn("text", F.when(F.col("outcome") != ACCEPTED, F.col("text")))
     )
-
-
-def _write_accepted(rows: DataFrame, output: str) -> DataFrame:
-    folder = f"{output}/accepted"
-    typed = rows.where(F.col("outcome") == ACCEPTED).select(
-        *SCHEMAS["nav"].names, month_start(F.col("nav_date")).alias("nav_month")
-    )
-    replacing_writer(typed, folder, partition="nav_month").parquet(folder)
-    return read_table(rows.sparkSession, folder, schema=typed.schema)
-
-
-def _write_quarantine(rows: DataFrame, output: str) -> DataFrame:
-    return write_table(rows.where(F.col("outcome") != ACCEPTED), f"{output}/quarantine")

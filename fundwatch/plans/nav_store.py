@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundwatch.functions.amounts import PRICE
+from fundwatch.sources.folders import Scratch
 from fundwatch.sources.keyed_table import KeyedTable
 from fundwatch.sources.schemas import DATE, ID, TEXT, schema_of
 
@@ -30,12 +31,18 @@ def merge_load(load: DataFrame, folder: str) -> None:
     arrived = load.dropna(subset=[*STORE_KEYS, "nav"]).select(
         *STORE_KEYS, "nav", load_date.alias("first_load_date"), load_date.alias("last_load_date")
     )
-    table.upsert(
-        arrived.unionByName(table.lookup(arrived))
-        .groupBy(*STORE_KEYS)
-        .agg(
-            F.max("nav").alias("nav"),
-            F.min("first_load_date").alias("first_load_date"),
-            F.max("last_load_date").alias("last_load_date"),
-        )
+    if table.next_batch() == 0:
+        table.upsert(_one_per_key(arrived))
+        return
+    with Scratch(load.sparkSession) as scratch:
+        # Saved, so that the keys looked up are those merged even if the source is still growing.
+        arrived = scratch.save(_one_per_key(arrived))
+        table.upsert(_one_per_key(arrived.unionByName(table.lookup(arrived))))
+
+
+def _one_per_key(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*STORE_KEYS).agg(
+        F.max("nav").alias("nav"),
+        F.min("first_load_date").alias("first_load_date"),
+        F.max("last_load_date").alias("last_load_date"),
     )

@@ -15,7 +15,7 @@ from fundwatch.models import (
     stale_prices,
 )
 from fundwatch.queries.standard import AS_OF, table, tables
-from fundwatch.sources.folders import new_folder
+from fundwatch.sources.folders import materialize, new_folder
 
 PEER_MONTHS = 3
 LATENESS_SCORED_FROM = date(2022, 1, 1)
@@ -45,11 +45,12 @@ def late_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restatement_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk score of each price since October 2021, and whether it was in fact restated."""
-    nav = table(spark, data_dir, "nav")
+    loads = restatements.first_loads(table(spark, data_dir, "nav"))
+    examples = materialize(restatements.with_features(loads), "restatement-examples")
     is_scored = F.col("nav_date") >= RESTATEMENTS_SCORED_FROM
-    training = restatements.with_features(restatements.first_loads(nav.where(~is_scored)))
-    model = restatements.RestatementModel.fit(training, new_folder(spark, "restatement-model"))
-    return model.score(restatements.with_features(restatements.first_loads(nav)).where(is_scored))
+    folder = new_folder(spark, "restatement-model")
+    model = restatements.RestatementModel.fit(examples.where(~is_scored), folder)
+    return model.score(examples.where(is_scored))
 
 
 def lending_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,20 +53,20 @@ def read_table(
     return spark.read.load(path, file_format, schema, **read_options(file_format))
 
 
-def replacing_writer(table: DataFrame, path: str, partition: str | None = None) -> DataFrameWriter:
+def replacing_writer(table: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer that replaces an earlier table at ``path``, and refuses to replace anything else.
 
-    With a ``partition`` column, each of its values gets a folder of evenly sized files.
+    Each value of the ``split_by`` columns gets a folder of evenly sized files.
     """
     spark = table.sparkSession
     if not is_complete(spark, path):
-        own_prefixes = ("part-", "_", ".part-", "._", f"{partition}=")
+        own_prefixes = ("part-", "_", ".part-", "._", *(f"{name}=" for name in split_by))
         others = [name for name in child_names(spark, path) if not name.startswith(own_prefixes)]
         if others:
             raise FileExistsError(f"{path} is not a table's own folder: it holds {others[0]}")
     writer = table.write
-    if partition:
-        writer = table.hint("rebalance", partition).write.partitionBy(partition)
+    if split_by:
+        writer = table.hint("rebalance", *split_by).write.partitionBy(*split_by)
     return writer.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
@@ -125,7 +125,7 @@ def _without_exponents(table: DataFrame) -> DataFrame:
     """Spark's CSV writer would show a decimal zero as ``0E-8``."""
     return table.withColumns(
         {
-            field.name: decimal_text(F.col(field.name), field.dataType.scale)
+            field.name: decimal_text(F.col(field.name))
             for field in table.schema
             if isinstance(field.dataType, DecimalType)
         }

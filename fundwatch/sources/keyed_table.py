@@ -47,13 +47,12 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows whose keys occur in ``wanted``."""
-        folders = self._live_folders()
+        folders, keys = self._live_folders(), wanted.select(*self.keys)
         in_reach = F.lit(True)
         if folders and self.date_key:
-            months = wanted.agg(F.collect_set(self._month())).first()[0]
-            in_reach = F.col(_MONTH).isin(months)
-        keys = wanted.select(*self.keys).distinct()
-        found = self._current(folders, in_reach).join(keys, list(self.keys), "left_semi")
+            keys = keys.where(self._month().isin(self._stored_months(folders)))
+            in_reach = F.col(_MONTH).isin(keys.agg(F.collect_set(self._month())).first()[0])
+        found = self._current(folders, in_reach).join(keys.distinct(), list(self.keys), "left_semi")
         return found.select(*self.schema.names)
 
     def written_by(self, batch_id: int) -> DataFrame:
@@ -124,6 +123,10 @@ class KeyedTable:
     def _month(self) -> Column:
         return F.year(self.date_key) * 100 + F.month(self.date_key)
 
+    def _stored_months(self, folders: list[str]) -> list[int]:
+        names = {name for f in folders for name in child_names(self.spark, f"{self.path}/{f}")}
+        return [int(name.partition("=")[2]) for name in names if name.startswith(f"{_MONTH}=")]
+
     def _scan(self, name: str) -> DataFrame:
         stored = StructType(list(self.schema)).add(_REMOVED, BooleanType()).add(_BATCH, LongType())
         if self.date_key:
@@ -137,7 +140,7 @@ class KeyedTable:
             rows = rows.withColumn(_MONTH, self._month())
         # Only the remains of a stopped attempt at this same batch can be in the way.
         folder = f"{self.path}/{_folder_name(batch_id, kind)}"
-        replacing_writer(rows, folder, _MONTH if self.date_key else None).parquet(folder)
+        replacing_writer(rows, folder, [_MONTH] if self.date_key else []).parquet(folder)
 
 
 def _folder_name(batch_id: int, kind: str) -> str:

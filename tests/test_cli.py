@@ -57,7 +57,7 @@ def test_an_export_can_feed_a_stream(run, tmp_path):
 
 def test_results_are_shown_or_saved(run, tmp_path, capsys):
     (tmp_path / "prices.csv").write_text("fund_id,series,nav_date,nav\n1,@VCOTA,11/03/2022,\n")
-    run("intake --files {out}/prices.csv --unstamped --output {out}")
+    run("intake --files {out}/prices.csv --unstamped --output {out}/nav")
     run("query report_summary")
     shown = capsys.readouterr().out
     assert "bad_nav" in shown and "11/03/2022" in shown

@@ -239,7 +239,7 @@ def test_lending_rates_beat_each_securitys_mean(spark, sample_dir):
         FROM borrowed LEFT JOIN means USING (cod_isin)
         WHERE cod_isin IS NOT NULL AND taxa_remu > 0 AND qtde_acoe_orig > 0"""
     )
-    rows, baseline = exact.fetchone()
+    rows, baseline = exact.fetchall()[0]
     found = frame(estimates.lending_rate_model(spark, sample_dir))
     assert len(found) == rows
     assert (np.log(found.expected_rate / found.taxa_remu.astype(float)) ** 2).mean() < baseline

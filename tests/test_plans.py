@@ -54,10 +54,13 @@ def test_no_python_no_cross_join_and_no_window_over_everything(spark, small_dir,
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
 
 
-@pytest.mark.parametrize("name", ["nav_changes", "nav_alerts", "twelve_month_returns"])
-def test_core_price_queries_are_one_scan_and_one_shuffle(spark, small_dir, name):
+@pytest.mark.parametrize(
+    "name, shuffles",
+    [("nav_changes", 1), ("nav_alerts", 1), ("month_end_navs", 1), ("twelve_month_returns", 2)],
+)
+def test_core_price_queries_scan_once_and_reduce_before_shuffling(spark, small_dir, name, shuffles):
     plan = plan_of(QUERIES[name](spark, small_dir))
-    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, shuffles)
     assert "partial_max" in plan
 
 

@@ -66,10 +66,13 @@ def test_stream_of_changes_equals_the_batch_in_any_arrival_order(spark, awkward_
     assert bag(table.read()) == bag(nav_changes(nav, day("2023-01-01"), months=60))
 
 
-def test_a_late_price_corrects_the_next_day_and_nothing_else(spark, feed):
+def test_a_late_price_corrects_the_next_day_once_and_nothing_else(spark, feed):
     table = changes.changes_table(spark, feed.target)
     feed.deliver(changes.maintain_changes, [(1, FRIDAY, 100), (1, SATURDAY, 125), (2, FRIDAY, 1)])
-    feed.deliver(changes.maintain_changes, [(1, THURSDAY, 90)])
+    feed.deliver_and_crash(changes.maintain_changes, [(1, THURSDAY, 90)])
+    files = set(table.read().inputFiles())
+    feed.deliver(changes.maintain_changes, [])
+    assert set(table.read().inputFiles()) == files
     rewritten = by_key(table.written_by(1), "nav_date", "change_label")
     assert rewritten == {THURSDAY: "+0.0%", FRIDAY: "+10.0%"}
     assert table.read().count() == 4
