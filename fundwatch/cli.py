@@ -71,7 +71,7 @@ def build_parser() -> ArgumentParser:
         "--first-year": {"type": int, "default": FIRST_RETURN_YEAR},
         "--map": {"type": _code_pair, "nargs": "+", "default": [], "metavar": "OLD=NEW"},
         "--files": {"required": True, "help": "folder of the files to load"},
-        "--unstamped": {"action": "store_true", "help": "the files have no loaded_at column"},
+        "--unstamped": {"action": "store_false", "dest": "stamped", "help": "nav has no loaded_at"},
         "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
         "--every": {"help": "such as '5 minutes' (default: stop when all files are read)"},
         "list": {"choices": ("alerts", "stale")},
@@ -83,7 +83,7 @@ def build_parser() -> ArgumentParser:
         "evening": (_evening, "--output --format --at --threshold"),
         "morning": (_morning, "--output --format --at --clients --map"),
         "consolidate": (_consolidate, "--output --format --clients"),
-        "catch-up": (_catch_up, "--output --format --start --at --threshold --map"),
+        "catch-up": (_catch_up, "--output --format --start --at --threshold --map --unstamped"),
         "history": (_history, "--output --at --threshold"),
         "backfill": (_backfill, "list --output --start --end --threshold"),
         "snapshot": (_snapshot, "--output --as-of"),
@@ -133,9 +133,8 @@ def _consolidate(sources: Sources, args: Namespace) -> None:
 
 def _catch_up(sources: Sources, args: Namespace) -> None:
     """Write every weekday report that is due and not yet finished."""
-    schedule.run_due_reports(
-        sources, args.start, args.at, args.output, dict(args.map), args.threshold, args.format
-    )
+    options = schedule.ReportOptions(dict(args.map), args.threshold, args.format, args.stamped)
+    schedule.run_due_reports(sources, args.start, args.at, args.output, options)
 
 
 def _history(sources: Sources, args: Namespace) -> None:
@@ -180,8 +179,7 @@ def _export(sources: Sources, args: Namespace) -> None:
 
 def _intake(sources: Sources, args: Namespace) -> None:
     """Load exported price files, setting unusable rows aside."""
-    stamped = not args.unstamped
-    loaded = intake.load_price_files(sources.spark, args.files, args.output, args.at, stamped)
+    loaded = intake.load_price_files(sources.spark, args.files, args.output, args.at, args.stamped)
     _show(loaded.counts())
 
 

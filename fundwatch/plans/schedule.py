@@ -6,7 +6,7 @@ as you like: it does what is not yet recorded, so a missed or stopped call is ma
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundwatch import clock
 from fundwatch.functions.moves import Percent
 from fundwatch.operators.positions import POSITION_TABLES
-from fundwatch.plans.reports import WrittenReport, run_positions_report, run_variation_report
+from fundwatch.plans.reports import run_positions_report, run_variation_report
 from fundwatch.relational import no_rows, one_row, union_all
 from fundwatch.rules import ALERT_THRESHOLD_PCT, EVENING_RUN, MORNING_RUN
 from fundwatch.sources.catalog import Sources
@@ -51,6 +51,20 @@ class Run:
         return f"{self.report}_{clock.run_stamp(self.start)}"
 
 
+@dataclass(frozen=True)
+class ReportOptions:
+    """What all runs of a schedule have in common.
+
+    If nav is ``stamped`` with ``loaded_at``, a run sees only the prices that had arrived by its
+    start, however late it is made up. The price system's own table has no such column.
+    """
+
+    mapping: Mapping[str, str] = field(default_factory=dict)
+    threshold_pct: Percent = ALERT_THRESHOLD_PCT
+    file_format: str = "parquet"
+    stamped: bool = True
+
+
 class RunsFailed(RuntimeError):
     """Some due runs failed. They are not recorded, so the next call tries them again."""
 
@@ -74,15 +88,12 @@ def run_due_reports(
     first_day: date,
     until: datetime,
     output: str,
-    mapping: Mapping[str, str] | None = None,
-    threshold_pct: Percent = ALERT_THRESHOLD_PCT,
-    file_format: str = "parquet",
+    options: ReportOptions = ReportOptions(),
 ) -> list[Run]:
     """Write every report that was due by ``until`` and is not yet finished. Returns those runs.
 
-    Each run reads the sources afresh, sees only the prices that had arrived by its start, and goes
-    to ``output/<report>/<run stamp>``. One failure does not hold up the later runs; all failures
-    are logged, and raised together as ``RunsFailed`` at the end.
+    Each run reads the sources afresh and goes to ``output/<report>/<run stamp>``. One failure does
+    not hold up the later runs; all are logged, and raised together as ``RunsFailed`` at the end.
     """
     finished, errors = [], {}
     for run in runs_between(first_day, until):
@@ -90,10 +101,7 @@ def run_due_reports(
         if is_complete(sources.spark, record):
             continue
         try:
-            if run.report == "positions":
-                figures = _run_positions(sources, run, output, mapping or {}, file_format)
-            else:
-                figures = _run_variation(sources, run, output, threshold_pct, file_format)
+            figures = _write_report(sources, run, f"{output}/{run.report}", options)
             write_table(one_row(sources.spark, RUN_SCHEMA, figures), record)
         except Exception as error:
             logger.exception("Run %s failed", run.name)
@@ -119,35 +127,30 @@ def _records(output: str) -> str:
     return f"{output}/finished_runs"
 
 
-def _run_positions(
-    sources: Sources, run: Run, output: str, mapping: Mapping[str, str], file_format: str
+def _write_report(
+    sources: Sources, run: Run, folder: str, options: ReportOptions
 ) -> dict[str, object]:
-    folder = f"{output}/{run.report}/{clock.run_stamp(run.start)}"
-    clients = sources.read("watchlist")
-    report = run_positions_report(
-        sources, run.start.date(), clients, mapping, folder, file_format, loaded_by=run.start
-    )
-    positions = union_all(report.tables[name].select("client_id") for name in POSITION_TABLES)
-    return _figures(run, report, position_rows=positions.count())
-
-
-def _run_variation(
-    sources: Sources, run: Run, output: str, threshold_pct: Percent, file_format: str
-) -> dict[str, object]:
-    folder = f"{output}/{run.report}"
-    report = run_variation_report(
-        sources, run.start, folder, threshold_pct, file_format, loaded_by=run.start
-    )
-    stale, alerts = report.tables["stale_funds"], report.tables["nav_alerts"]
-    return _figures(run, report, stale_count=stale.count(), alert_count=alerts.count())
-
-
-def _figures(run: Run, report: WrittenReport, **counts: int) -> dict[str, object]:
-    return {
-        "run_date": run.start.date(),
+    """Write the run's whole report, and return its row for the record."""
+    run_date, stamp = run.start.date(), clock.run_stamp(run.start)
+    loaded_by = run.start if options.stamped else None
+    shared = {"file_format": options.file_format, "loaded_by": loaded_by}
+    if run.report == "positions":
+        clients = sources.read("watchlist")
+        report = run_positions_report(
+            sources, run_date, clients, options.mapping, f"{folder}/{stamp}", **shared
+        )
+        positions = union_all(report.tables[name].select("client_id") for name in POSITION_TABLES)
+        counts = {"position_rows": positions.count()}
+    else:
+        report = run_variation_report(sources, run.start, folder, options.threshold_pct, **shared)
+        counts = {
+            "stale_count": report.tables["stale_funds"].count(),
+            "alert_count": report.tables["nav_alerts"].count(),
+        }
+    return counts | {
+        "run_date": run_date,
         "report": run.report,
-        "run_stamp": clock.run_stamp(run.start),
+        "run_stamp": stamp,
         "as_of": report.as_of,
         "priced_funds": report.priced_funds,
-        **counts,
     }

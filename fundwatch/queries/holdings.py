@@ -24,7 +24,9 @@ HOLDINGS_REVALUATION_SQL = f"""
 WITH {EVENING}, {HELD}
 SELECT held.*, nav_date, nav, units::DOUBLE * nav AS market_value,
        CASE WHEN nav IS NULL THEN 'unpriced'
-            WHEN abs(units * nav - booked_value) > 1 THEN 'differs' ELSE 'agrees' END AS status
+            WHEN coalesce(try(abs(units * nav - booked_value) > 1),
+                          abs(market_value - booked_value) > 1) THEN 'differs'
+            ELSE 'agrees' END AS status
 FROM held LEFT JOIN latest USING (fund_code)
 """
 

@@ -121,8 +121,9 @@ SELECT table_name, row_count, coalesce(amount, 0) AS control_total FROM totals
 def scheduled_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both reports from Friday to Monday, with a stop after Friday, and return the record."""
     sources, output = Sources.in_folder(spark, data_dir), new_folder(spark, "schedule")
+    options = schedule.ReportOptions(CODE_MAPPING)
     for until in (datetime.combine(AS_OF, EVENING_RUN), RUN_TIME):
-        schedule.run_due_reports(sources, AS_OF, until, output, CODE_MAPPING)
+        schedule.run_due_reports(sources, AS_OF, until, output, options)
     return schedule.finished_runs(spark, output)
 
 
