@@ -2,8 +2,8 @@
 
 Retired codes were handed on, so mix-ups run in chains and have to be cleared group by group.
 The groups are connected components, found by alternating the large-star and small-star steps of
-Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes grows
-with the logarithm of the longest chain, and no step makes more links than it was given.
+Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). In practice the number of
+passes grows with the logarithm of the longest chain, and no step makes more links than it gets.
 
 A *link* is a row ``high, low`` of two tax ids with ``high > low``.
 """
@@ -46,19 +46,35 @@ def _shared_code_links(accounts: DataFrame) -> DataFrame:
 
 
 def _stars(links: DataFrame) -> DataFrame:
-    """Rewire the links until each group's members all point straight at its smallest one."""
+    """Rewire the links until each group's members all point straight at its smallest one.
+
+    A *leaf* has just one link, to a smaller tax id, and belongs wherever that one ends up. Leaves
+    are set aside before each pass, so later passes work only on the few long chains.
+    """
     with Scratch(links.sparkSession) as scratch:
-        links = scratch.save(links)
-        while not _are_stars(links):
-            links = scratch.save(_small_star(scratch.save(_large_star(links))))
-        return materialize(links, "identity-groups")
+        set_aside = []
+        while True:
+            marked = scratch.save(_with_leaves_marked(scratch.save(links)))
+            set_aside.append(marked.where("is_leaf").drop("is_leaf"))
+            unsettled = marked.where(~F.col("is_leaf"))
+            if unsettled.isEmpty():
+                break
+            links = _small_star(_large_star(unsettled))
+
+        stars = set_aside.pop()
+        for leaves in reversed(set_aside):
+            stars = scratch.save(stars.unionByName(_followed(leaves, stars)))
+        return materialize(stars, "identity-groups")
+
+
+def _with_leaves_marked(links: DataFrame) -> DataFrame:
+    ends = links.select(F.explode(F.array("low", "high")).alias("high"))
+    return lookup(links, ends.groupBy("high").agg((F.count("*") == 1).alias("is_leaf")), "high")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's low end on to that tax id's own smallest neighbour, if it has a smaller."""
-    onward = links.groupBy(F.col("high").alias("via")).agg(F.min("low").alias("lowest"))
-    moved = lookup(links.withColumnRenamed("low", "via"), onward, "via", "left")
-    return moved.select("high", F.coalesce("lowest", "via").alias("low"))
+    return _followed(links, links.groupBy("high").agg(F.min("low").alias("low")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -69,8 +85,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     return attached.select(member.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every tax id that points at a smaller one has no other link."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "tax_id"))
-    degrees = ends.groupBy("tax_id").agg(F.max("is_high").alias("is_high"), F.count("*").alias("n"))
-    return degrees.where((F.col("is_high") == 1) & (F.col("n") > 1)).isEmpty()
+def _followed(links: DataFrame, onward: DataFrame) -> DataFrame:
+    """Lengthen each link by the one ``onward`` link that starts at its low end, if there is one."""
+    steps = onward.select(F.col("high").alias("via"), F.col("low").alias("beyond"))
+    moved = lookup(links.withColumnRenamed("low", "via"), steps, "via", "left")
+    return moved.select("high", F.coalesce("beyond", "via").alias("low"))

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from fundwatch.session import map_concurrently
-from fundwatch.sources.database import DEFAULT_CONNECTIONS, Database
+from fundwatch.sources.database import DEFAULT_CONNECTIONS, Database, DatabaseTable
 from fundwatch.sources.files import read_table
 from fundwatch.sources.schemas import SCHEMAS, conform
 
@@ -21,24 +21,6 @@ class FileTable:
     file_format: str = "parquet"
     source_names: Mapping[str, str] = field(default_factory=dict)
 
-    def load(self, spark: SparkSession) -> DataFrame:
-        """The table with the columns and types that its files have."""
-        return read_table(spark, self.path, self.file_format)
-
-
-@dataclass(frozen=True)
-class DatabaseTable:
-    """A source table in a SQL database, read in parallel ranges of ``split_column`` if given."""
-
-    database: Database
-    table: str
-    split_column: str | None = None
-    source_names: Mapping[str, str] = field(default_factory=dict)
-
-    def load(self, spark: SparkSession) -> DataFrame:
-        """The table with the columns and types that the database has."""
-        return self.database.read(spark, self.table, self.split_column)
-
 
 @dataclass(frozen=True)
 class Sources:
@@ -77,7 +59,11 @@ class Sources:
         if table not in self.locations:
             raise ValueError(f"No location is configured for table {table!r}")
         location = self.locations[table]
-        return conform(location.load(self.spark), table, columns, location.source_names)
+        if isinstance(location, DatabaseTable):
+            source = location.load(self.spark, SCHEMAS[table])
+        else:
+            source = read_table(self.spark, location.path, location.file_format)
+        return conform(source, table, columns, location.source_names)
 
     def read_all(self, tables: Sequence[str]) -> dict[str, DataFrame]:
         """Several tables by name, with their files listed and schemas fetched at the same time."""

@@ -7,11 +7,12 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fundwatch.functions.codes import equals_exactly
 from fundwatch.functions.dates import within
 from fundwatch.rules import PRICE_SERIES
-from fundwatch.sources.schemas import PRICE_COLUMNS, conform
+from fundwatch.sources.schemas import PRICE_COLUMNS, SCHEMAS, conform
 
 DEFAULT_CONNECTIONS = 8
 FETCH_ROWS = 10_000
@@ -32,41 +33,70 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = DEFAULT_CONNECTIONS
 
-    def read(
-        self,
-        spark: SparkSession,
-        table: str,
-        split_column: str | None = None,
-        bounds: tuple[Bound, Bound] | None = None,
-    ) -> DataFrame:
-        """Read a table, in ranges of a number or date column if ``split_column`` names one.
-
-        ``bounds`` only place the cuts, and are asked of the database if not given: nulls and
-        values outside them are still read exactly once. Spark hands later filters and column
-        selections to the database.
-        """
-        options = {"dbtable": _identifier(table)}
-        if split_column is not None:
-            lower, upper = bounds or self._extent(spark, table, split_column)
-            if lower is not None:
-                options |= {
-                    "partitionColumn": split_column,
-                    "lowerBound": _bound_text(lower),
-                    "upperBound": _bound_text(upper),
-                    "numPartitions": str(self.connections),
-                }
-        return self._load(spark, options)
-
-    def _extent(self, spark: SparkSession, table: str, column: str) -> tuple[Bound, Bound]:
-        column = _identifier(column)
-        query = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
-        return tuple(self._load(spark, {"query": query}).first())
-
-    def _load(self, spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+    def load(self, spark: SparkSession, **options: str) -> DataFrame:
+        """The table or query that further JDBC options name."""
         settings = {"url": self.url, "fetchsize": str(FETCH_ROWS), **self.options, **options}
         return spark.read.format("jdbc").options(**settings).load()
 
 
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A source table in a SQL database.
+
+    If ``split_column`` names a number or date column, ranges of it are read in parallel. ``bounds``
+    only place the cuts, and are asked of the database if not given: nulls and values outside them
+    are still read exactly once.
+    """
+
+    database: Database
+    table: str
+    split_column: str | None = None
+    bounds: tuple[Bound, Bound] | None = None
+    source_names: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        for name in filter(None, (self.table, self.split_column)):
+            if not _IDENTIFIER.fullmatch(name):
+                raise ValueError(f"{name!r} is not a plain SQL table or column name")
+
+    def load(self, spark: SparkSession, declared: T.StructType) -> DataFrame:
+        """The table under its own column names. Later filters are handed to the database."""
+        types = self._whole_number_columns(spark, declared)
+        split = self._split(spark)
+        table = self.database.load(spark, dbtable=self.table, customSchema=types, **split)
+        return _with_stored_times(table)
+
+    def _whole_number_columns(self, spark: SparkSession, declared: T.StructType) -> str:
+        """The ids and flags that the database keeps as decimals, with their declared types.
+
+        They are fetched as those types, since filters on a column that Spark converts afterwards
+        would not reach the database.
+        """
+        wanted = {self.source_names.get(f.name, f.name).lower(): f.dataType for f in declared}
+        overrides = []
+        for column in self.database.load(spark, dbtable=self.table).schema:
+            kind = wanted.get(column.name.lower())
+            if isinstance(column.dataType, T.DecimalType) and isinstance(kind, T.IntegralType):
+                overrides.append(f"`{column.name}` {kind.simpleString()}")
+        return ", ".join(overrides)
+
+    def _split(self, spark: SparkSession) -> dict[str, str]:
+        column = self.split_column
+        if column is None:
+            return {}
+        extent = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self.table}"
+        bounds = self.bounds or self.database.load(spark, query=extent).first()
+        if bounds[0] is None:
+            return {}
+        lower, upper = (str(bound if isinstance(bound, date) else int(bound)) for bound in bounds)
+        return {
+            "partitionColumn": column,
+            "lowerBound": lower,
+            "upperBound": upper,
+            "numPartitions": str(self.database.connections),
+        }
+
+
 def read_unit_prices(
     spark: SparkSession,
     database: Database,
@@ -81,20 +111,28 @@ def read_unit_prices(
     The database returns only those dates, that series and four columns. The read is divided by
     date rather than by fund, so a fund that is sent again all day is shared by all connections.
     """
-    date_column = (source_names or {}).get("nav_date", "nav_date")
-    source = database.read(spark, table, date_column, (start, end + timedelta(days=1)))
+    names = source_names or {}
+    bounds = (start, end + timedelta(days=1))
+    location = DatabaseTable(database, table, names.get("nav_date", "nav_date"), bounds, names)
     return (
-        conform(source, "nav", PRICE_COLUMNS, source_names)
+        conform(location.load(spark, SCHEMAS["nav"]), "nav", PRICE_COLUMNS, names)
         .where(equals_exactly(F.col("series"), series) & within(F.col("nav_date"), start, end))
         .drop("series")
     )
 
 
-def _identifier(name: str) -> str:
-    if not _IDENTIFIER.fullmatch(name):
-        raise ValueError(f"{name!r} is not a plain SQL table or column name")
-    return name
+def _with_stored_times(table: DataFrame) -> DataFrame:
+    """Make timestamps read as the database shows them, whatever the session's time zone is.
 
-
-def _bound_text(bound: Bound) -> str:
-    return str(bound if isinstance(bound, date) else int(bound))
+    JDBC takes them to be in Java's zone. In a session further west, a date kept as midnight would
+    become the day before. Where the zones differ, Spark has to filter these columns itself.
+    """
+    spark = table.sparkSession
+    zones = spark._jvm.java.time.ZoneId
+    java_zone = zones.systemDefault().normalized()
+    session_zone = zones.of(spark.conf.get("spark.sql.session.timeZone"), zones.SHORT_IDS)
+    if java_zone.equals(session_zone.normalized()):
+        return table
+    times = [f.name for f in table.schema if isinstance(f.dataType, T.TimestampType)]
+    zone = F.lit(java_zone.getId())
+    return table.withColumns({n: F.convert_timezone(None, zone, F.col(f"`{n}`")) for n in times})

@@ -30,6 +30,12 @@ CSV_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # CSV with line breaks in its values cannot be split on reading, so no one file may grow large.
 CSV_ROWS_PER_FILE = 2_000_000
 
+# Whatever the cluster's defaults are: replace all of the folder, and mark it when it is complete.
+_WHOLE_FOLDER_WRITE = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def read_options(file_format: str) -> dict[str, str]:
     """The options with which batch and streaming readers load what ``write_table`` wrote."""
@@ -67,7 +73,7 @@ def replacing_writer(table: DataFrame, path: str, split_by: Sequence[str] = ())
     writer = table.write
     if split_by:
         writer = table.hint("rebalance", *split_by).write.partitionBy(*split_by)
-    return writer.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.mode("overwrite").options(**_WHOLE_FOLDER_WRITE)
 
 
 def write_table(table: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:

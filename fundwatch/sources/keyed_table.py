@@ -3,35 +3,45 @@
 Parquet files cannot be updated, and overwriting a folder loses it if the job stops halfway. So
 each batch goes to a folder of its own and counts only once that write is complete::
 
-    <path>/0000000000-whole      every row, as of batch 0
-    <path>/0000000001-changes    the keys that batch 1 set or removed
+    <path>/batches-0-0      every row, as of batch 0
+    <path>/batches-1-10     the keys that batches 1 to 10 set or removed, folded together
+    <path>/batches-11-11    the keys that batch 11 set or removed
 
-Readers take the newest whole folder and lay the later changes over it. A batch therefore costs
-what it changes, a stopped one is invisible, and a repeated one is recognised by its number.
-There must be one writer at a time.
+Readers lay the later folders over the first. A batch therefore costs what it changes, a stopped
+one is invisible, and a repeated one is recognised by its number. Use one writer at a time.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructType
 
 from fundwatch.relational import no_rows, union_all
 from fundwatch.sources.files import replacing_writer
 from fundwatch.sources.folders import child_names, is_complete
 
-_WHOLE, _CHANGES = "whole", "changes"
+_FOLDER_NAME = re.compile(r"batches-(\d+)-(\d+)")
 _BATCH, _REMOVED, _MONTH = "batch_id", "removed", "month"
 
 
+class _Batches(NamedTuple):
+    """The batches that one folder covers. A folder that starts at 0 holds the whole table."""
+
+    first: int
+    last: int
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """The table at ``path``. Its ``keys`` are never null.
 
     If ``date_key`` names one of the keys, rows are filed by its month and lookups read only the
-    months they need. After ``compact_after`` batches of changes, they are folded into the table.
+    months they need. Every ``fold_every`` batches are folded into one folder, and so on for those
+    folders, which keeps both their number and the rewriting of a row logarithmic.
     """
 
     spark: SparkSession
@@ -39,76 +49,82 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     date_key: str | None = None
-    compact_after: int = 50
+    fold_every: int = 10
 
     def read(self) -> DataFrame:
         """The current rows. Later batches do not affect the DataFrame returned."""
-        return self._current(self._live_folders(), F.lit(True))
+        return self._current(self._live(), F.lit(True))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows whose keys occur in ``wanted``."""
-        folders, keys = self._live_folders(), wanted.select(*self.keys)
+        live, keys = self._live(), wanted.select(*self.keys)
         in_reach = F.lit(True)
-        if folders and self.date_key:
-            keys = keys.where(self._month().isin(self._stored_months(folders)))
+        if live and self.date_key:
+            keys = keys.where(self._month().isin(self._stored_months(live)))
             in_reach = F.col(_MONTH).isin(keys.agg(F.collect_set(self._month())).first()[0])
-        found = self._current(folders, in_reach).join(keys.distinct(), list(self.keys), "left_semi")
+        found = self._current(live, in_reach).join(keys.distinct(), list(self.keys), "left_semi")
         return found.select(*self.schema.names)
 
     def written_by(self, batch_id: int) -> DataFrame:
         """The rows that one ``upsert`` set."""
-        rows = self._scan(_folder_name(batch_id, _CHANGES if batch_id else _WHOLE))
+        rows = self._scan(_Batches(batch_id, batch_id))
         return rows.where(~F.col(_REMOVED)).select(*self.schema.names)
 
     def next_batch(self) -> int:
         """The number of the first batch that has not been applied."""
-        folders = self._live_folders()
-        return int(folders[-1].partition("-")[0]) + 1 if folders else 0
+        live = self._live()
+        return live[-1].last + 1 if live else 0
 
     def upsert(self, rows: DataFrame, remove_if: Column | None = None) -> None:
         """As the next batch, store one row per key, or drop the key where ``remove_if`` holds."""
         batch_id = self.next_batch()
-        marked = rows.withColumn(_REMOVED, F.lit(False) if remove_if is None else remove_if)
-        if batch_id == 0:
-            self._write(marked.where(~F.col(_REMOVED)), batch_id, _WHOLE)
-        else:
-            self._write(marked, batch_id, _CHANGES)
-        if len(self._live_folders()) > self.compact_after:
-            self.compact()
+        self._write(rows, _Batches(batch_id, batch_id), remove_if)
+
+        span = 1
+        while batch_id > 0 and batch_id % (span * self.fold_every) == 0:
+            span *= self.fold_every
+        recent = [batches for batches in self._live() if batches.first > batch_id - span]
+        if len(recent) > 1:
+            folded = self._newest(union_all(map(self._scan, recent)))
+            self._write(folded, _Batches(recent[0].first, batch_id), F.col(_REMOVED))
 
     def replace(self, rows: DataFrame) -> None:
         """As the next batch, make ``rows`` the whole table."""
-        self._write(rows.withColumn(_REMOVED, F.lit(False)), self.next_batch(), _WHOLE)
+        self._write(rows, _Batches(0, self.next_batch()))
 
     def compact(self) -> None:
-        """Fold all changes into one whole folder, so that readers have nothing to merge."""
-        if len(self._live_folders()) > 1:
-            rows = self.read().withColumn(_REMOVED, F.lit(False))
-            self._write(rows, self.next_batch() - 1, _WHOLE)
+        """Rewrite the whole table as one folder, so that readers have nothing to merge."""
+        live = self._live()
+        if len(live) > 1:
+            self._write(self.read(), _Batches(0, live[-1].last))
 
     def superseded_folders(self) -> list[str]:
-        """Folders that new readers no longer need. They are left to the storage's retention."""
-        folders = self._live_folders()
-        return [f"{self.path}/{name}" for name in self._folders() if folders and name < folders[0]]
+        """Folders that no new reader or replay needs. They are left to the storage's retention."""
+        live, newest = self._live(), self.next_batch() - 1
+        return [self._folder(b) for b in self._listed() if b not in live and b.last < newest]
 
-    def _folders(self) -> list[str]:
-        names = child_names(self.spark, self.path)
-        return [name for name in names if name.endswith((f"-{_WHOLE}", f"-{_CHANGES}"))]
+    def _folder(self, batches: _Batches) -> str:
+        return f"{self.path}/batches-{batches.first}-{batches.last}"
 
-    def _live_folders(self) -> list[str]:
-        """The newest complete whole folder and the complete changes after it, oldest first."""
+    def _listed(self) -> list[_Batches]:
+        matches = map(_FOLDER_NAME.fullmatch, child_names(self.spark, self.path))
+        return [_Batches(*map(int, match.groups())) for match in matches if match]
+
+    def _live(self) -> list[_Batches]:
+        """The fewest complete folders that cover all batches, oldest first."""
         live = []
-        for name in reversed(self._folders()):
-            if is_complete(self.spark, f"{self.path}/{name}"):
-                live.insert(0, name)
-                if name.endswith(_WHOLE):
-                    break
+        for batches in sorted(self._listed(), key=lambda b: (-b.last, b.first)):
+            adjoins = not live or batches.last == live[0].first - 1
+            if adjoins and is_complete(self.spark, self._folder(batches)):
+                live.insert(0, batches)
+        if live and live[0].first > 0:
+            raise FileNotFoundError(f"{self.path} lacks the folder of batch {live[0].first - 1}")
         return live
 
-    def _current(self, folders: list[str], in_reach: Column) -> DataFrame:
-        if not folders:
+    def _current(self, live: list[_Batches], in_reach: Column) -> DataFrame:
+        if not live:
             return no_rows(self.spark, self.schema)
-        rows, *later = [self._scan(name).where(in_reach) for name in folders]
+        rows, *later = [self._scan(batches).where(in_reach) for batches in live]
         if later:
             changes = union_all(later)
             untouched = rows.join(changes, list(self.keys), "left_anti")
@@ -123,25 +139,25 @@ class KeyedTable:
     def _month(self) -> Column:
         return F.year(self.date_key) * 100 + F.month(self.date_key)
 
-    def _stored_months(self, folders: list[str]) -> list[int]:
-        names = {name for f in folders for name in child_names(self.spark, f"{self.path}/{f}")}
+    def _stored_months(self, live: list[_Batches]) -> list[int]:
+        names = {name for b in live for name in child_names(self.spark, self._folder(b))}
         return [int(name.partition("=")[2]) for name in names if name.startswith(f"{_MONTH}=")]
 
-    def _scan(self, name: str) -> DataFrame:
-        stored = StructType(list(self.schema)).add(_REMOVED, BooleanType()).add(_BATCH, LongType())
+    def _scan(self, batches: _Batches) -> DataFrame:
+        stored = StructType(list(self.schema)).add(_REMOVED, BooleanType())
         if self.date_key:
             stored = stored.add(_MONTH, IntegerType())
-        return self.spark.read.schema(stored).parquet(f"{self.path}/{name}")
+        rows = self.spark.read.schema(stored).parquet(self._folder(batches))
+        return rows.withColumn(_BATCH, F.lit(batches.last))
 
-    def _write(self, marked: DataFrame, batch_id: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, batches: _Batches, remove_if: Column | None = None) -> None:
         typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        rows = marked.select(*typed, _REMOVED, F.lit(batch_id).cast("bigint").alias(_BATCH))
+        removed = F.lit(False) if remove_if is None else remove_if
+        rows = rows.select(*typed, removed.alias(_REMOVED))
+        if batches.first == 0:
+            rows = rows.where(~F.col(_REMOVED))
         if self.date_key:
             rows = rows.withColumn(_MONTH, self._month())
-        # Only the remains of a stopped attempt at this same batch can be in the way.
-        folder = f"{self.path}/{_folder_name(batch_id, kind)}"
+        # Only the remains of a stopped attempt at these same batches can be in the way.
+        folder = self._folder(batches)
         replacing_writer(rows, folder, [_MONTH] if self.date_key else []).parquet(folder)
-
-
-def _folder_name(batch_id: int, kind: str) -> str:
-    return f"{batch_id:010d}-{kind}"

@@ -27,8 +27,8 @@ def run(spark, small_dir, tmp_path):
         ("history --at 2022-03-14T17:00", "run_stamp=14-03-2022_17-00"),
         ("backfill alerts --start 2022-03-14 --end 2022-03-14", "run_date=2022-03-14"),
         ("backfill stale --start 2022-03-14 --end 2022-03-14", "run_date=2022-03-14"),
-        ("snapshot --as-of 2022-03-11", "0000000000-whole"),
-        ("merge", "0000000000-whole/month=202203"),
+        ("snapshot --as-of 2022-03-11", "batches-0-0"),
+        ("merge", "batches-0-0/month=202203"),
         ("export lent --format csv", "."),
     ],
 )
@@ -52,7 +52,7 @@ def test_lists_for_people_are_sorted(run, tmp_path):
 def test_an_export_can_feed_a_stream(run, tmp_path):
     run("export collateral --format csv --output {out}/inbox")
     run("stream shortfalls --files {out}/inbox --format csv --output {out}/t --checkpoint {out}/c")
-    assert pq.read_table(tmp_path / "t" / "0000000000-whole").num_rows > 0
+    assert pq.read_table(tmp_path / "t" / "batches-0-0").num_rows > 0
 
 
 def test_results_are_shown_or_saved(run, tmp_path, capsys):

@@ -1,5 +1,6 @@
 """The stored table behaves like a dictionary, whatever happens to its writer."""
 
+import re
 from pathlib import Path
 from random import Random
 
@@ -17,10 +18,14 @@ JANUARY, MARCH = day("2022-01-31"), day("2022-03-01")
 @pytest.fixture(params=[None, "nav_date"])
 def table(spark, tmp_path, request):
     keys = ["fund_id", "nav_date"]
-    return KeyedTable(spark, str(tmp_path), SCHEMA, keys, date_key=request.param, compact_after=3)
+    return KeyedTable(spark, str(tmp_path), SCHEMA, keys, date_key=request.param, fold_every=2)
 
 
-def test_batches_set_and_remove_keys_across_a_compaction(spark, table):
+def batch_folders(paths) -> set[str]:
+    return {re.search(r"batches-(\d+-\d+)", path)[1] for path in paths}
+
+
+def test_batches_set_and_remove_keys_across_folds_and_a_compaction(spark, table):
     random, expected = Random(2), {}
     assert bag(table.read()) == {}
     for batch_id in range(6):
@@ -33,9 +38,12 @@ def test_batches_set_and_remove_keys_across_a_compaction(spark, table):
         assert bag(table.read()) == {(*k, v): 1 for k, v in expected.items() if v is not None}
     assert bag(table.written_by(5)) == {(*k, v): 1 for k, v in batch.items() if v is not None}
 
-    superseded = table.superseded_folders()
-    assert len(superseded) == 4
-    assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
+    assert batch_folders(table.read().inputFiles()) == {"0-0", "1-4", "5-5"}
+    assert batch_folders(table.superseded_folders()) == {"1-1", "2-2", "1-2", "3-3", "4-4"}
+    before = table.read()
+    table.compact()
+    assert batch_folders(table.read().inputFiles()) == {"0-5"}
+    assert (bag(table.read()), table.next_batch()) == (bag(before), 6)
 
 
 def test_a_stopped_batch_is_invisible_and_can_be_repeated(spark, table):
@@ -43,7 +51,7 @@ def test_a_stopped_batch_is_invisible_and_can_be_repeated(spark, table):
     update = price_table(spark, [(1, JANUARY, 2)])
     # A writer that died after its files were in place, but before it marked them complete.
     update.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-        f"{table.path}/0000000001-changes"
+        f"{table.path}/batches-1-1"
     )
     before = table.read()
     assert table.next_batch() == 1
@@ -52,6 +60,12 @@ def test_a_stopped_batch_is_invisible_and_can_be_repeated(spark, table):
     assert bag(table.read(), "fund_id", "nav") == {(1, 2): 1, (2, 1): 1}
 
 
+def test_a_table_with_a_batch_missing_is_not_read_as_whole(spark, table):
+    price_table(spark, [(1, JANUARY, 1)]).write.parquet(f"{table.path}/batches-3-3")
+    with pytest.raises(FileNotFoundError, match="batch 2"):
+        table.read()
+
+
 def test_lookup_reads_only_the_months_it_needs(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["fund_id", "nav_date"], date_key="nav_date")
     table.upsert(price_table(spark, [(1, JANUARY, 1), (1, MARCH, 3), (2, MARCH, 4)]))

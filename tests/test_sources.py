@@ -1,5 +1,6 @@
 """Schemas, files, databases and the shared folder."""
 
+import re
 from contextlib import closing
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,10 +11,11 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
+from fundwatch.operators.positions import for_clients
 from fundwatch.operators.prices import daily_prices
 from fundwatch.sources import folders
 from fundwatch.sources.catalog import FileTable, Sources
-from fundwatch.sources.database import Database, read_unit_prices
+from fundwatch.sources.database import Database, DatabaseTable, read_unit_prices
 from fundwatch.sources.files import FORMATS, write_table
 from fundwatch.sources.schemas import PRICE_COLUMNS, SCHEMAS, SchemaError, conform
 from tests.awkward import TEXTS
@@ -40,6 +42,12 @@ def database_url(spark):
             " (portfolio INT, series VARCHAR(20), valued_on DATE, nav DECIMAL(18, 8))"
         )
         statement.execute(f"INSERT INTO figures VALUES {DATABASE_ROWS}")
+        # The same rows in the types that older systems use for ids and dates.
+        statement.execute(
+            "CREATE VIEW old_figures (portfolio, series, valued_on, nav) AS SELECT"
+            " CAST(portfolio AS DECIMAL(30, 10)), series, TIMESTAMP(valued_on, TIME('00:00:00')),"
+            " nav FROM figures"
+        )
     return url
 
 
@@ -99,25 +107,43 @@ def test_an_export_never_replaces_someone_elses_files(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
-@pytest.mark.parametrize("connections", [1, 4])
-def test_database_read_loses_and_doubles_nothing(spark, database_url, connections):
+@pytest.mark.parametrize(
+    "table, connections, date_limit",
+    [
+        ("figures", 1, "*LessThanOrEqual(VALUED_ON,2022-03-11)"),
+        ("figures", 4, "*LessThanOrEqual(VALUED_ON,2022-03-11)"),
+        ("old_figures", 4, "*LessThan(VALUED_ON,2022-03-12 00:00:00.0)"),
+    ],
+)
+def test_database_read_is_whole_and_narrow(spark, database_url, table, connections, date_limit):
     database = Database(database_url, connections=connections)
     first, last = day("2022-02-10"), day("2022-03-11")
-    prices = read_unit_prices(spark, database, "figures", first, last, SOURCE_NAMES)
-    assert bag(prices) == {
-        (1, first, 2): 2,
-        (9, last, dec("1234567890.12345678")): 1,
-        (None, day("2022-02-20"), None): 1,
-    }
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = plan_of(prices.select("*"))
-    assert f"numPartitions={connections}" in plan
-    assert "*EqualTo(SERIES,@VCOTA)" in plan and "*LessThanOrEqual(VALUED_ON,2022-03-11)" in plan
-
-
-def test_table_names_are_never_taken_for_sql(spark, database_url):
+    java_zone = spark._jvm.java.time.ZoneId.systemDefault().getId()
+    for zone in ("America/Sao_Paulo", "Asia/Tokyo", java_zone):
+        chosen = {"spark.sql.session.timeZone": zone, "spark.sql.maxMetadataStringLength": "1000"}
+        with settings(spark, chosen):
+            prices = read_unit_prices(spark, database, table, first, last, SOURCE_NAMES)
+            assert bag(prices) == {
+                (1, first, 2): 2,
+                (9, last, dec("1234567890.12345678")): 1,
+                (None, day("2022-02-20"), None): 1,
+            }
+            plan = plan_of(prices)
+        assert f"numPartitions={connections}" in plan and "*EqualTo(SERIES,@VCOTA)" in plan
+    assert date_limit in plan
+
+
+def test_a_list_of_clients_reaches_a_database_with_decimal_ids(spark, database_url):
+    names = {"client_id": "portfolio"}
+    location = DatabaseTable(Database(database_url), "old_figures", "portfolio", source_names=names)
+    listed = for_clients(Sources(spark, {"watchlist": location}).read("watchlist"), [9, 12])
+    assert re.search(r"\*In\(PORTFOLIO, \[(9,12|12,9)\]\)", plan_of(listed))
+    assert bag(listed) == {(9,): 2}
+
+
+def test_table_names_are_never_taken_for_sql(database_url):
     with pytest.raises(ValueError, match="plain SQL"):
-        Database(database_url).read(spark, "figures WHERE 1 = 1")
+        DatabaseTable(Database(database_url), "figures WHERE 1 = 1")
 
 
 def test_config_mixes_databases_and_files(spark, database_url, small_dir, tmp_path, monkeypatch):
