@@ -93,7 +93,7 @@ def build_parser() -> ArgumentParser:
         "export": (_export, "table --output --format"),
         "intake": (_intake, "--files --output --at --unstamped"),
         "merge": (_merge, "--output"),
-        "stream": (_stream, "job --files --format --output --checkpoint --every"),
+        "stream": (_stream, "job --files --format --output --checkpoint --every --threshold"),
         "query": (_query, "name --save --format"),
     }
 
@@ -193,7 +193,8 @@ def _stream(sources: Sources, args: Namespace) -> None:
     start, arriving, static = STREAMS[args.job]
     rows = read_arrivals(sources.spark, args.files, arriving, args.format)
     tables = sources.read_all(static).values()
-    start(rows, *tables, args.output, args.checkpoint, args.every).awaitTermination()
+    options = {"threshold_pct": args.threshold} if args.job == "alerts" else {}
+    start(rows, *tables, args.output, args.checkpoint, args.every, **options).awaitTermination()
 
 
 def _query(sources: Sources, args: Namespace) -> None:

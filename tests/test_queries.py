@@ -1,5 +1,7 @@
 """Every ready-made query that has SQL beside it returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fundwatch.queries.index import all_queries, sql_of
@@ -22,17 +24,30 @@ EMPTY_INPUT_MATTERS = [
     "stale_price_reach",
 ]
 
+CASES = [(name, folder) for name in WITH_SQL for folder in ("sample_dir", "awkward_dir")]
+CASES += [(name, "empty_dir") for name in EMPTY_INPUT_MATTERS]
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases, run a few at a time, since each alone leaves most cores idle."""
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(QUERIES[name]), data_dir)
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(QUERIES[name]), data_dir)
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["folder"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (name, folder): pool.submit(compare, name, request.getfixturevalue(folder))
+        for name, folder in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", EMPTY_INPUT_MATTERS)
-def test_query_matches_its_sql_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), sql_of(QUERIES[name]), empty_dir)
+@pytest.mark.parametrize("name, folder", CASES)
+def test_query_matches_its_sql(comparisons, name, folder):
+    comparisons[name, folder].result()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
