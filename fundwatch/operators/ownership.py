@@ -3,6 +3,9 @@
 Funds are clients too, so holdings form a graph, several levels deep and sometimes circular. The
 search runs over the fund-to-fund part only, and meets the far more numerous holdings of ordinary
 clients once, at the end.
+
+It keeps one table of *chains* of holdings, each with the ``fund_id`` it starts from and its
+``depth``. A chain has either arrived at a ``stale_fund_id``, or is open and goes on ``via`` a fund.
 """
 
 from pyspark.sql import DataFrame
@@ -12,15 +15,15 @@ from fundwatch.functions.codes import id_of_code
 from fundwatch.relational import lookup, union_all
 from fundwatch.sources.folders import Scratch, materialize
 
-# The levels found so far are rewritten as one table when there are this many, to keep plans small.
-_LEVELS_PER_MERGE = 8
+# Only a chain that keeps going around a circle gets longer than this.
+_LONGEST_CHAIN = 2**31 - 2
 
 
 def stale_price_reach(stale: DataFrame, holdings: DataFrame) -> DataFrame:
     """``client_id, depth, stale_fund_id`` for everyone whose holdings lead to a stale fund.
 
     ``depth`` is the length of the shortest chain, 1 for a direct holding, and ``stale_fund_id``
-    the smallest stale fund at that depth. The search goes breadth first, up from the stale funds.
+    the smallest stale fund at that depth.
     """
     edges = (
         holdings.where(F.col("qtdcotas") > 0)
@@ -28,27 +31,51 @@ def stale_price_reach(stale: DataFrame, holdings: DataFrame) -> DataFrame:
         .dropna()
     )
     held = edges.select(F.col("fund_id").alias("client_id")).distinct()
+    between_funds = lookup(edges, held, "client_id", "left_semi").toDF("fund_id", "via").distinct()
     own_id = id_of_code(F.col("fund_code"))
-    sources = stale.select(
-        own_id.alias("fund_id"), F.lit(0).alias("depth"), own_id.alias("stale_fund_id")
-    )
+    at_stale = stale.select(own_id.alias("fund_id"), own_id.alias("stale_fund_id"))
+    chains = union_all([between_funds, at_stale])
+    reached = _shortest_chains(chains.withColumn("depth", F.isnotnull("via").cast("bigint")))
 
-    with Scratch(holdings.sparkSession) as scratch:
-        between_funds = scratch.save(lookup(edges, held, "client_id", "left_semi").distinct())
-        frontier = scratch.save(sources)
-        levels = [frontier]
-        while not frontier.isEmpty():
-            holders = _holders(between_funds, frontier).withColumnRenamed("client_id", "fund_id")
-            frontier = scratch.save(holders.join(union_all(levels), "fund_id", "left_anti"))
-            levels.append(frontier)
-            if len(levels) == _LEVELS_PER_MERGE:
-                levels = [scratch.save(union_all(levels))]
-        reached = materialize(union_all(levels), "stale-reach")
-    return _holders(edges, reached)
-
-
-def _holders(edges: DataFrame, reached: DataFrame) -> DataFrame:
-    """The clients who hold any of the reached funds, each with their nearest stale fund."""
-    nearest = F.min(F.struct((F.col("depth") + 1).alias("depth"), "stale_fund_id"))
+    nearest = F.min(F.struct((F.col("depth") + 1).cast("int").alias("depth"), "stale_fund_id"))
     holders = lookup(edges, reached, "fund_id").groupBy("client_id").agg(nearest.alias("nearest"))
     return holders.select("client_id", "nearest.*")
+
+
+def _shortest_chains(chains: DataFrame) -> DataFrame:
+    """Each fund's best arrived chain, found by extending chains until none of those improves."""
+    with Scratch(chains.sparkSession) as scratch:
+        chains = scratch.save(chains)
+        while True:
+            chains = scratch.save(_extended(chains))
+            arrived = chains.where(F.col("via").isNull())
+            if arrived.where("is_new").isEmpty():
+                return materialize(arrived.drop("via", "is_new"), "stale-reach")
+
+
+def _extended(chains: DataFrame) -> DataFrame:
+    """Continue each open chain with what is known of the fund it goes via.
+
+    It gives an arrived chain if that fund has one. And it ends, jumps ahead or waits, as that fund
+    has no, one or several open chains. So open chains never multiply, while a long line of funds
+    that each hold the next is halved by every pass.
+    """
+    is_open = F.col("via").isNotNull()
+    chain = F.struct("depth", "stale_fund_id", "via")
+    wait = F.struct(
+        F.lit(0).alias("depth"), F.lit(None).alias("stale_fund_id"), F.col("fund_id").alias("via")
+    )
+    ahead = F.when(F.count("via") > 1, wait).otherwise(F.min(F.when(is_open, chain)))
+    sequels = F.array_compact(F.array(F.min(F.when(~is_open, chain)), ahead))
+    onward = chains.groupBy("fund_id").agg(sequels).toDF("via", "sequels")
+
+    continued = (
+        lookup(chains.where(is_open), onward, "via")
+        .select("fund_id", F.col("depth").alias("so_far"), F.inline("sequels"))
+        .withColumns({"depth": F.col("so_far") + F.col("depth"), "is_new": F.lit(True)})
+        .where(~F.col("via").eqNullSafe(F.col("fund_id")) & (F.col("depth") <= _LONGEST_CHAIN))
+    )
+    known = chains.where(~is_open).withColumn("is_new", F.lit(False))
+    best = F.min(F.struct("depth", "stale_fund_id", "is_new")).alias("best")
+    merged = union_all([known, continued]).groupBy("fund_id", "via").agg(best)
+    return merged.select("fund_id", "via", "best.*")

@@ -60,28 +60,50 @@ def test_identity_groups_span_long_chains_and_crowded_codes(spark):
     }
 
 
+def reach_of(spark, rows, stale_funds) -> dict:
+    stale = make_table(spark, "holdings", [{"fund_code": str(fund)} for fund in stale_funds])
+    reach = stale_price_reach(stale.select("fund_code"), holdings_table(spark, rows))
+    return by_key(reach, "client_id", "depth", "stale_fund_id")
+
+
 def test_reach_follows_deep_chains_and_circles(spark):
-    chain = [(fund + 1, str(fund), 1) for fund in range(10, 22)]
+    chain = [(fund + 1, str(fund), 1) for fund in range(100, 600)]
     others = [
-        (10, "13", 1),
-        (30, "20", 1),
+        (100, "103", 1),
+        (30, "120", 1),
         (30, "5", 1),
-        (30, "10", 1),
+        (30, "100", 1),
         (31, "05", 1),
         (32, "5", 0),
         (33, "34", 1),
         (34, "33", 1),
         (None, "5", 1),
     ]
-    stale = make_table(spark, "holdings", [{"fund_code": "5"}, {"fund_code": "10"}])
-    reach = stale_price_reach(stale.select("fund_code"), holdings_table(spark, chain + others))
-    assert by_key(reach, "client_id", "depth", "stale_fund_id") == {
-        **{10 + depth: (depth, 10) for depth in range(1, 13)},
-        10: (4, 10),
+    assert reach_of(spark, chain + others, stale_funds=[5, 100]) == {
+        **{100 + depth: (depth, 100) for depth in range(1, 501)},
+        100: (4, 100),
         30: (1, 5),
     }
 
 
+def test_reach_equals_a_breadth_first_search(spark):
+    random = Random(9)
+    holders = random.choices(range(3000), k=4500)
+    rows = [(holder, str(holder + random.randint(-9, 4)), 1) for holder in holders]
+    stale_funds = random.sample(range(3000), 150)
+
+    expected, frontier, depth = {}, {str(fund): fund for fund in stale_funds}, 0
+    while frontier:
+        depth, found = depth + 1, defaultdict(list)
+        for holder, fund, _ in rows:
+            if fund in frontier and holder not in expected:
+                found[holder].append(frontier[fund])
+        expected |= {holder: (depth, min(sources)) for holder, sources in found.items()}
+        frontier = {str(holder): min(sources) for holder, sources in found.items()}
+    assert depth > 8
+    assert reach_of(spark, rows, stale_funds) == expected
+
+
 def test_look_through_solves_slow_circles_closed_circles_and_deep_chains(spark):
     slow_circle = [(10, "11", 10**12), (11, "12", 1), (12, "10", 10**12)]
     leaks = [(10, "A", 1), (12, "B", 3)]

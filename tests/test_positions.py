@@ -1,7 +1,7 @@
 """Position extracts and their consolidation."""
 
 from collections import Counter
-from itertools import product
+from itertools import islice, product
 
 import pytest
 from hypothesis import example, given
@@ -61,3 +61,14 @@ def test_one_large_client_is_shared_by_all_tasks_even_if_its_rows_are_copies(spa
     per_task = [size for _, size in combined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 60**3
     assert max(per_task) < 60**3 / 5
+
+
+def test_losing_the_shuffle_files_halfway_loses_and_doubles_no_row(spark):
+    securities = [str(number) for number in range(12)]
+    combined = consolidate(spark, [[(1, s) for s in securities]] * 3, [1], rows_per_cell=8)
+    rows = combined.select(*SECURITIES).toLocalIterator()
+    first_half = list(islice(rows, 12**3 // 2))
+    # What the loss of an executor does: the remaining tasks must have their input made again.
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(map(tuple, [*first_half, *rows])) == sorted(product(securities, repeat=3))
