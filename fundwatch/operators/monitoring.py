@@ -54,6 +54,15 @@ def latest_nav(changes: DataFrame) -> DataFrame:
     return _labelled(changes.groupBy("fund_code").agg(F.max("nav_date").alias("nav_date"), *newest))
 
 
+def latest_changes(nav: DataFrame, as_of: date) -> DataFrame:
+    """The evening check's snapshot: each fund's newest change in the look-back window.
+
+    A price on the report date is always its fund's newest, so this one table holds both the alerts
+    and the stale funds.
+    """
+    return latest_nav(nav_changes(nav, as_of))
+
+
 def latest_breach(changes: DataFrame, threshold_pct: Percent = ALERT_THRESHOLD_PCT) -> DataFrame:
     """Each fund's newest breach, even if calmer prices followed it."""
     return latest_nav(nav_breaches(changes, threshold_pct))

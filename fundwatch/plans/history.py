@@ -30,7 +30,7 @@ def record_run(
     """
     as_of = clock.report_date(run_time.date())
     with Scratch(nav.sparkSession) as scratch:
-        snapshot = scratch.save(monitoring.latest_nav(monitoring.nav_changes(nav, as_of)))
+        snapshot = scratch.save(monitoring.latest_changes(nav, as_of))
         sections = {
             "alert": monitoring.nav_alerts(snapshot, as_of, threshold_pct),
             "stale": monitoring.stale_prices(snapshot),

@@ -14,14 +14,12 @@ from fundwatch.sources.folders import child_names, is_complete
 
 FORMATS = ("parquet", "csv")
 
-# RFC 4180 quoting with a header. A null is an empty field and an empty text is "". The line
-# separator is fixed, because detecting it would rewrite line breaks inside quoted values.
+# RFC 4180 quoting with a header. A null is an empty field and an empty text is "".
 CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -83,8 +81,8 @@ def write_table(table: DataFrame, path: str, file_format: str = "parquet") -> Da
         replacing_writer(table, path).parquet(path)
     else:
         writer = replacing_writer(_without_exponents(table), path).options(**CSV_DIALECT)
-        writer = writer.option("maxRecordsPerFile", CSV_ROWS_PER_FILE)
-        writer.option("timestampNTZFormat", CSV_TIME_FORMAT).csv(path)
+        writer.options(maxRecordsPerFile=CSV_ROWS_PER_FILE, timestampNTZFormat=CSV_TIME_FORMAT)
+        writer.csv(path, lineSep="\n")
     return read_table(table.sparkSession, path, file_format, table.schema)
 
 

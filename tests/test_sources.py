@@ -93,6 +93,15 @@ def test_csv_sources_are_read_by_header_name(spark, awkward_dir, tmp_path):
     assert ",0.00000000," in text
 
 
+def test_a_list_saved_by_a_spreadsheet_program_is_read(spark, tmp_path):
+    text = 'note,Client_Id\r\n"two\r\nlines",7\r\n,8\r\n'
+    (tmp_path / "watchlist.csv").write_bytes(text.encode("utf-8"))
+    (tmp_path / "fund_accounts.csv").write_bytes("tax_id,account_code\r\n01,2".encode("utf-8-sig"))
+    sources = Sources.in_folder(spark, str(tmp_path), "csv")
+    assert bag(sources.read("watchlist")) == {(7,): 1, (8,): 1}
+    assert bag(sources.read("fund_accounts")) == {("01", 2): 1}
+
+
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_a_second_export_replaces_the_first(spark, tmp_path, file_format):
     for clients in ([1, 2, 3], [4], []):
