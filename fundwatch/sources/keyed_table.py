@@ -127,9 +127,13 @@ class KeyedTable:
         rows, *later = [self._scan(batches).where(in_reach) for batches in live]
         if later:
             changes = union_all(later)
-            untouched = rows.join(changes, list(self.keys), "left_anti")
+            # Months without any change need no join.
+            may_have_changed = F.lit(True)
+            if self.date_key:
+                may_have_changed = F.col(_MONTH).isin(self._stored_months(live[1:]))
+            kept = rows.where(may_have_changed).join(changes, list(self.keys), "left_anti")
             newest = changes if len(later) == 1 else self._newest(changes)
-            rows = untouched.unionByName(newest.where(~F.col(_REMOVED)))
+            rows = union_all([rows.where(~may_have_changed), kept, newest.where(~F.col(_REMOVED))])
         return rows.select(*self.schema.names)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
