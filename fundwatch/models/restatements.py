@@ -93,8 +93,10 @@ class RestatementModel:
         spark = examples.sparkSession
         rounded = [(F.rint(F.col(n) * _FEATURE_STEPS) / _FEATURE_STEPS).alias(n) for n in FEATURES]
         label = F.col("restated").cast("double").alias("label")
+        # Sorted, so that the same examples give the same weights however they were partitioned.
+        counted = examples.groupBy(label, *rounded).count().orderBy("label", *FEATURES)
         with Scratch(spark) as scratch:
-            weights = _fitted_weights(scratch.save(examples.groupBy(label, *rounded).count()))
+            weights = _fitted_weights(scratch.save(counted))
         write_table(one_row(spark, WEIGHTS_SCHEMA, weights), folder)
         return cls.load(spark, folder)
 

@@ -45,15 +45,18 @@ def current_items(items: DataFrame) -> DataFrame:
 
 
 def collateral_reconciliation(collateral: DataFrame, items: DataFrame) -> DataFrame:
-    """Per client, the deposit that no pledged item explains and the requirement left uncovered."""
-    entries = union_all(
-        [current_collateral(collateral), current_items(items).select("client_id", "valor")]
-    )
+    """Per client, the deposit that no pledged item explains and the requirement left uncovered.
+
+    Every client of either table is listed, also one whose items all lack a position date.
+    """
+    pledged = current_items(items).select("client_id", "dataposicao", "valor")
+    undated = items.where(F.isnull("dataposicao")).select("client_id").dropna()
+    entries = union_all([current_collateral(collateral), pledged, undated])
     unexplained = or_zero(F.col("deposited")) - or_zero(F.col("valor"))
     return entries.groupBy("client_id").agg(
         total("deposited").alias("deposited"),
         total("required").alias("required"),
-        F.count_if(F.col("required").isNull()).alias("item_count"),
+        F.count("dataposicao").alias("item_count"),
         total("valor").alias("pledged"),
         total(unexplained).alias("unexplained"),
         total(shortfall()).alias("shortfall"),

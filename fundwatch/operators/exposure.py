@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fundwatch.functions.amounts import total, total_if
 from fundwatch.operators.collateral import current_collateral, current_items
-from fundwatch.operators.positions import POSITION_TABLES, for_clients
+from fundwatch.operators.positions import POSITION_TABLES
 from fundwatch.relational import union_all
 
 # For each table that is summed over all its rows: the column to sum and the name of its total.
@@ -42,8 +42,7 @@ def client_exposure(positions: Mapping[str, DataFrame], watchlist: DataFrame) ->
             columns.append(F.col(source).alias(name))
         entries.append(positions[table].select(*columns))
     entries.append(current_collateral(positions["collateral"]).select("client_id", "required"))
-    pledged = current_items(for_clients(positions["collateral_items"], watchlist))
-    entries.append(pledged.select("client_id", "valor"))
+    entries.append(current_items(positions["collateral_items"]).select("client_id", "valor"))
 
     return (
         union_all(entries)

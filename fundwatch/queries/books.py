@@ -79,13 +79,15 @@ def collateral_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COLLATERAL_RECONCILIATION_SQL = f"""
 WITH {CURRENT_COLLATERAL}, {CURRENT_ITEMS},
+clients AS (SELECT client_id FROM collateral UNION SELECT client_id FROM collateral_items),
 items AS (SELECT client_id, count(*) AS n, sum(valor) AS worth FROM current_items GROUP BY ALL)
 SELECT client_id,
        coalesce(garantia_depositada, 0)::DECIMAL(38, 8) AS deposited,
        coalesce(garantia_requerida, 0)::DECIMAL(38, 8) AS required,
        coalesce(n, 0) AS item_count, coalesce(worth, 0) AS pledged,
        deposited - pledged AS unexplained, greatest(required - deposited, 0) AS shortfall
-FROM current_collateral FULL JOIN items USING (client_id)
+FROM clients LEFT JOIN current_collateral USING (client_id) LEFT JOIN items USING (client_id)
+WHERE client_id IS NOT NULL
 """
 
 
