@@ -53,7 +53,8 @@ def stale_price_estimate(
         fits = materialize(_fund_fits(steps, index, usual_noise), "stale-price-fits")
 
     today = position(F.lit(as_of))
-    gap, market_move = today - F.col("last_day"), index[today] - index[F.col("last_day")]
+    gap = today - F.col("last_day")
+    market_move = _market_move(index, today, gap)
     change = F.col("drift") * gap + F.col("beta") * market_move
     # The noise of the gap itself, then the uncertainty of the fitted drift and of beta.
     variance = F.col("noise") * (
@@ -101,11 +102,16 @@ def _market(steps: DataFrame, days: int) -> tuple[Column, float]:
     return F.lit(index), fmean([row.variance for row in daily] or [0.0])
 
 
+def _market_move(index: Column, day: Column, gap: Column) -> Column:
+    """How far the index moved in the ``gap`` weekdays up to ``day``; null for a null gap."""
+    return F.get(index, day) - F.get(index, day - gap)
+
+
 def _fund_fits(steps: DataFrame, index: Column, usual_noise: float) -> DataFrame:
     """Per fund, the regression of its change per weekday on the market's, weighted by the gap."""
     gap = F.when(_is_example(), F.col("gap"))
     own = F.col("change") / gap
-    market = (index[F.col("day")] - index[F.col("day") - gap]) / gap
+    market = _market_move(index, F.col("day"), gap) / gap
 
     def mean(value: Column) -> Column:
         return F.sum(gap * value) / F.sum(gap)

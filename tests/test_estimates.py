@@ -295,3 +295,5 @@ def test_estimate_recovers_a_known_beta_and_leaves_unpriceable_funds_blank(spark
         "4": pytest.approx(100 * np.exp(market[-1])),
         "5": None,
     }
+    (blank,) = [row for row in found.collect() if row.fund_code == "5"]
+    assert (blank.low, blank.high, blank.market_move_pct, blank.return_count) == (None,) * 3 + (0,)
