@@ -58,7 +58,7 @@ def enriched_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered funds that moved 3% or more on the report date, with tax id and name."""
     nav, *registers = tables(spark, data_dir, "nav", *REGISTERS)
     alerts = monitoring.nav_alerts(monitoring.nav_changes(nav, AS_OF, months=0), AS_OF)
-    return directory.enriched_alerts(alerts, directory.fund_directory(*registers))
+    return directory.enriched_alerts(alerts, directory.counted_directory(*registers))
 
 
 ENRICHED_ALERTS_SQL = f"""
@@ -71,7 +71,7 @@ def enriched_stale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered stale funds, with tax id and name."""
     nav, *registers = tables(spark, data_dir, "nav", *REGISTERS)
     stale = monitoring.stale_funds(snapshot(nav))
-    return directory.enriched_stale(stale, directory.fund_directory(*registers))
+    return directory.enriched_stale(stale, directory.counted_directory(*registers))
 
 
 ENRICHED_STALE_SQL = f"""
@@ -158,5 +158,5 @@ SELECT tax_id, min(other) AS group_id, count(*) AS group_size FROM linked GROUP
 
 def _price_list(spark: SparkSession, data_dir: str, keep_unpriced: bool) -> DataFrame:
     nav, *registers = tables(spark, data_dir, "nav", *REGISTERS)
-    entries = directory.fund_directory(*registers)
+    entries = directory.counted_directory(*registers)
     return directory.current_navs(snapshot(nav), entries, CODE_MAPPING, keep_unpriced)

@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fundwatch.session import shuffle_partitions
+
+COPIES_PER_BATCH = 10_000
+
 _ANY_NUMBER_OF_PARTITIONS = 2**30
 
 # Ranking cuts the number line into bands about 0.4% wide: under 50,000 for any decimal.
@@ -45,6 +49,24 @@ def lookup(
     return joined.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
+def repeated(rows: DataFrame, count: str, batch: int = COPIES_PER_BATCH) -> DataFrame:
+    """Each row as many times as its positive ``count`` column says, without that column.
+
+    This lets exact copies travel through joins as one counted row. A row with more than ``batch``
+    copies is cut into batches that are spread over all tasks; the others are not shuffled.
+    """
+    copies = F.col(count)
+    spread = (
+        rows.where(copies > batch)
+        .withColumn("skipped", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(batch))))
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "skipped")
+        .withColumn(count, F.least(copies - F.col("skipped"), F.lit(batch)))
+        .drop("skipped")
+    )
+    batches = rows.where(copies <= batch).unionByName(spread)
+    return batches.withColumn(count, F.explode(F.sequence(F.lit(1), copies))).drop(count)
+
+
 def rank_descending(rows: DataFrame, group: str, value: str) -> DataFrame:
     """Add ``rank`` (1 for the highest ``value``, shared by ties) and ``group_size`` per group.
 
