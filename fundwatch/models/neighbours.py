@@ -92,7 +92,10 @@ def _in_cells(
 def _needed_reach(
     members: DataFrame, cells: Cells, count: int, slack: float, accuracy: float
 ) -> int:
-    """How many vectors a seeker must be compared with, going by an exact search for a few."""
+    """How many vectors a seeker must be compared with, going by an exact search for a few.
+
+    Only the trial's seekers and their best neighbours are collected, a fixed number of each.
+    """
     trial = members.orderBy(F.hash("id"), "id").limit(TRIAL_SEEKERS).toArrow()
     examined = max(TRIAL_NEIGHBOURS, count)
 

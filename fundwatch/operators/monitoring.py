@@ -91,6 +91,7 @@ def stale_funds(snapshot: DataFrame, fresh_dates: int = FRESH_DATES) -> DataFram
 
 def stale_prices(snapshot: DataFrame, fresh_dates: int = FRESH_DATES) -> DataFrame:
     """The snapshot rows of the ``stale_funds``, with all their columns."""
+    # No more than fresh_dates rows, however many funds there are.
     fresh = F.broadcast(newest_dates(snapshot, fresh_dates))
     return snapshot.join(fresh, "nav_date", "left_anti").select(*snapshot.columns)
 
