@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from fundwatch.session import shuffle_partitions
 
 COPIES_PER_BATCH = 10_000
+BROADCAST_ROWS = 2_000_000
 
 _ANY_NUMBER_OF_PARTITIONS = 2**30
 
@@ -49,6 +50,11 @@ def lookup(
     return joined.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
+def broadcast_if_few(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count a stored table of narrow rows, and have it broadcast only if it has few enough."""
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 def repeated(rows: DataFrame, count: str, batch: int = COPIES_PER_BATCH) -> DataFrame:
     """Each row as many times as its positive ``count`` column says, without that column.
 
