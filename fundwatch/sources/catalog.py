@@ -2,11 +2,14 @@
 
 import os
 import tomllib
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fundwatch.functions.dates import within
 from fundwatch.session import map_concurrently
 from fundwatch.sources.database import DEFAULT_CONNECTIONS, Database, DatabaseTable
 from fundwatch.sources.files import read_table
@@ -29,6 +32,11 @@ class Sources:
     spark: SparkSession
     locations: Mapping[str, FileTable | DatabaseTable]
 
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> "Sources":
+        """The tables that a ``.toml`` file lists, or else those in a folder of Parquet files."""
+        return (cls.from_config if location.endswith(".toml") else cls.in_folder)(spark, location)
+
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> "Sources":
         """Tables that lie side by side as ``<folder>/<table>.<file_format>``."""
@@ -69,6 +77,30 @@ class Sources:
         """Several tables by name, with their files listed and schemas fetched at the same time."""
         return dict(zip(tables, map_concurrently(self.spark, self.read, tables)))
 
+    def read_nav(self, start: date, end: date, columns: Sequence[str] | None = None) -> DataFrame:
+        """The nav rows dated ``start`` through ``end``. A database sends them in parallel parts."""
+        nav = {name: place.dated(start, end) for name, place in self._in_databases(["nav"]).items()}
+        rows = replace(self, locations={**self.locations, **nav}).read("nav", columns)
+        return rows.where(within(F.col("nav_date"), start, end))
+
+    def fetching_only(
+        self, clients: DataFrame | Collection[int], tables: Sequence[str]
+    ) -> "Sources":
+        """These sources, with databases asked for only the given clients' rows of ``tables``.
+
+        Files are not affected. The ids become part of SQL statements, so a table of clients is
+        collected, but only if one of ``tables`` lies in a database.
+        """
+        remote = self._in_databases(tables)
+        if remote and isinstance(clients, DataFrame):
+            clients = clients.select("client_id").dropna().distinct().toArrow()[0].to_pylist()
+        narrowed = {name: replace(place, clients=tuple(clients)) for name, place in remote.items()}
+        return replace(self, locations={**self.locations, **narrowed})
+
+    def _in_databases(self, tables: Sequence[str]) -> dict[str, DatabaseTable]:
+        places = {name: self.locations.get(name) for name in tables}
+        return {name: place for name, place in places.items() if isinstance(place, DatabaseTable)}
+
 
 def _database(
     url: str,

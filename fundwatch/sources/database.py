@@ -1,9 +1,10 @@
 """Reading source tables from SQL databases over JDBC, in parallel."""
 
 import re
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-from datetime import date, timedelta
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from datetime import date, datetime, timedelta
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,16 @@ from fundwatch.sources.schemas import PRICE_COLUMNS, SCHEMAS, conform
 DEFAULT_CONNECTIONS = 8
 FETCH_ROWS = 10_000
 
+# The most values that all common databases accept in one IN list.
+IDS_PER_STATEMENT = 1000
+
+# Unless told otherwise, a table is read in ranges of the first of these that it has.
+SPLIT_COLUMNS = ("nav_date", "dt_datmov", "id", "client_id", "account_code")
+
 _IDENTIFIER = re.compile(r"[A-Za-z_][\w$#]*(\.[A-Za-z_][\w$#]*)*")
 
 Bound = int | date
+Columns = Mapping[str, T.StructField]
 
 
 @dataclass(frozen=True)
@@ -33,19 +41,30 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = DEFAULT_CONNECTIONS
 
-    def load(self, spark: SparkSession, **options: str) -> DataFrame:
-        """The table or query that further JDBC options name."""
-        settings = {"url": self.url, "fetchsize": str(FETCH_ROWS), **self.options, **options}
-        return spark.read.format("jdbc").options(**settings).load()
+    def load(
+        self, spark: SparkSession, conditions: list[str] | None = None, **options: str
+    ) -> DataFrame:
+        """The table or query that further JDBC options name.
+
+        Given SQL ``conditions``, only the rows that meet them are read, with one statement each.
+        """
+        settings = {"fetchsize": str(FETCH_ROWS), **self.options, **options}
+        if conditions is None:
+            return spark.read.format("jdbc").options(url=self.url, **settings).load()
+        table = settings.pop("dbtable")
+        parts = spark.read.options(**settings).jdbc(self.url, table, predicates=conditions)
+        return parts.coalesce(self.connections)
 
 
 @dataclass(frozen=True)
 class DatabaseTable:
     """A source table in a SQL database.
 
-    If ``split_column`` names a number or date column, ranges of it are read in parallel. ``bounds``
-    only place the cuts, and are asked of the database if not given: nulls and values outside them
-    are still read exactly once.
+    Ranges of a number or date column are read in parallel: of ``split_column``, or else of one of
+    ``SPLIT_COLUMNS``. ``bounds`` only place the cuts, and are asked of the database if not given:
+    nulls and values outside them are still read exactly once.
+
+    If ``clients`` is given, the database returns their rows only, in parallel batches of ids.
     """
 
     database: Database
@@ -53,42 +72,70 @@ class DatabaseTable:
     split_column: str | None = None
     bounds: tuple[Bound, Bound] | None = None
     source_names: Mapping[str, str] = field(default_factory=dict)
+    clients: Sequence[int] | None = field(default=None, repr=False)
 
     def __post_init__(self) -> None:
         for name in filter(None, (self.table, self.split_column)):
-            if not _IDENTIFIER.fullmatch(name):
-                raise ValueError(f"{name!r} is not a plain SQL table or column name")
+            _plain(name)
+
+    def dated(self, start: date, end: date) -> "DatabaseTable":
+        """This nav table with its cuts placed evenly in a period, for a read of just that period.
+
+        A fund that is sent again all day is then shared by all connections.
+        """
+        bounds = (start, end + timedelta(days=1))
+        return replace(self, split_column=self._source_name("nav_date"), bounds=bounds)
 
     def load(self, spark: SparkSession, declared: T.StructType) -> DataFrame:
         """The table under its own column names. Later filters are handed to the database."""
-        types = self._whole_number_columns(spark, declared)
-        split = self._split(spark)
-        table = self.database.load(spark, dbtable=self.table, customSchema=types, **split)
-        return _with_stored_times(table)
-
-    def _whole_number_columns(self, spark: SparkSession, declared: T.StructType) -> str:
+        stored = {f.name.lower(): f for f in self.database.load(spark, dbtable=self.table).schema}
+        options = {"dbtable": self.table, "customSchema": self._whole_numbers(stored, declared)}
+        if self.clients is None:
+            rows = self.database.load(spark, **options, **self._split(spark, stored))
+        else:
+            rows = self.database.load(spark, self._client_batches(stored), **options)
+        return _with_stored_times(rows)
+
+    def _source_name(self, name: str) -> str:
+        return self.source_names.get(name, name)
+
+    def _stored_type(self, stored: Columns, name: str) -> T.DataType | None:
+        column = stored.get(self._source_name(name).lower())
+        return column and column.dataType
+
+    def _whole_numbers(self, stored: Columns, declared: T.StructType) -> str:
         """The ids and flags that the database keeps as decimals, with their declared types.
 
         They are fetched as those types, since filters on a column that Spark converts afterwards
         would not reach the database.
         """
-        wanted = {self.source_names.get(f.name, f.name).lower(): f.dataType for f in declared}
-        overrides = []
-        for column in self.database.load(spark, dbtable=self.table).schema:
-            kind = wanted.get(column.name.lower())
-            if isinstance(column.dataType, T.DecimalType) and isinstance(kind, T.IntegralType):
-                overrides.append(f"`{column.name}` {kind.simpleString()}")
-        return ", ".join(overrides)
-
-    def _split(self, spark: SparkSession) -> dict[str, str]:
-        column = self.split_column
-        if column is None:
+        return ", ".join(
+            f"`{stored[self._source_name(f.name).lower()].name}` {f.dataType.simpleString()}"
+            for f in declared
+            if isinstance(f.dataType, T.IntegralType)
+            and isinstance(self._stored_type(stored, f.name), T.DecimalType)
+        )
+
+    def _client_batches(self, stored: Columns) -> list[str]:
+        column = _plain(self._source_name("client_id"))
+        if isinstance(self._stored_type(stored, "client_id"), T.StringType):
+            column = f"CAST({column} AS DECIMAL(19))"
+        ids = map(str, sorted(set(map(int, self.clients))))
+        batches = [f"{column} IN ({', '.join(some)})" for some in batched(ids, IDS_PER_STATEMENT)]
+        return batches or ["1 = 0"]
+
+    def _split(self, spark: SparkSession, stored: Columns) -> dict[str, str]:
+        ordered = (T.NumericType, T.DateType, T.TimestampType)
+        usable = (n for n in SPLIT_COLUMNS if isinstance(self._stored_type(stored, n), ordered))
+        column = self.split_column or next(map(self._source_name, usable), None)
+        if column is None or isinstance(self._stored_type(stored, column), T.StringType):
             return {}
-        extent = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self.table}"
-        bounds = self.bounds or self.database.load(spark, query=extent).first()
+        extent = f"MIN({_plain(column)}) AS lowest, MAX({column}) AS highest"
+        query = f"SELECT {extent} FROM {self.table}"
+        bounds = self.bounds or self.database.load(spark, query=query).first()
         if bounds[0] is None:
             return {}
-        lower, upper = (str(bound if isinstance(bound, date) else int(bound)) for bound in bounds)
+        lower, upper = map(_bound_text, bounds)
         return {
             "partitionColumn": column,
             "lowerBound": lower,
@@ -112,8 +159,7 @@ def read_unit_prices(
     date rather than by fund, so a fund that is sent again all day is shared by all connections.
     """
     names = source_names or {}
-    bounds = (start, end + timedelta(days=1))
-    location = DatabaseTable(database, table, names.get("nav_date", "nav_date"), bounds, names)
+    location = DatabaseTable(database, table, source_names=names).dated(start, end)
     return (
         conform(location.load(spark, SCHEMAS["nav"]), "nav", PRICE_COLUMNS, names)
         .where(equals_exactly(F.col("series"), series) & within(F.col("nav_date"), start, end))
@@ -121,6 +167,18 @@ def read_unit_prices(
     )
 
 
+def _plain(name: str) -> str:
+    if not _IDENTIFIER.fullmatch(name):
+        raise ValueError(f"{name!r} is not a plain SQL table or column name")
+    return name
+
+
+def _bound_text(bound: Bound) -> str:
+    if isinstance(bound, datetime):
+        bound = bound.date()
+    return str(bound if isinstance(bound, date) else int(bound))
+
+
 def _with_stored_times(table: DataFrame) -> DataFrame:
     """Make timestamps read as the database shows them, whatever the session's time zone is.
 

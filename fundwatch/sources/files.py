@@ -1,6 +1,7 @@
 """Tables and reports as Parquet or CSV folders. Both formats round-trip without loss."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from uuid import uuid4
 
@@ -10,10 +11,14 @@ from pyspark.sql.types import DecimalType, StructType
 
 from fundwatch.functions.amounts import decimal_text
 from fundwatch.session import map_concurrently, shuffle_partitions
-from fundwatch.sources.folders import child_names, is_complete
+from fundwatch.sources.folders import child_names, is_complete, read_note, write_note
 
 FORMATS = ("parquet", "csv")
 
+# The file in a report's folder that says whether its tables belong together, and its two texts.
+STATUS_FILE = "_STATUS"
+COMPLETE, INCOMPLETE = "complete\n", "incomplete\n"
+
 # RFC 4180 quoting with a header. A null is an empty field and an empty text is "".
 CSV_DIALECT = {
     "header": "true",
@@ -98,6 +103,22 @@ def write_report(
     return dict(zip(tables, map_concurrently(spark, write, tables)))
 
 
+@contextmanager
+def publishing(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Mark a report as incomplete while its tables are replaced, and as complete if all were.
+
+    A run that fails or is stopped midway leaves tables of two runs, each of which looks whole.
+    """
+    write_note(spark, f"{folder}/{STATUS_FILE}", INCOMPLETE)
+    yield
+    write_note(spark, f"{folder}/{STATUS_FILE}", COMPLETE)
+
+
+def is_published(spark: SparkSession, folder: str) -> bool:
+    """Whether all tables of a report are from one finished run. Ask before sending it out."""
+    return read_note(spark, f"{folder}/{STATUS_FILE}") == COMPLETE
+
+
 def replace_dates(
     rows: DataFrame, folder: str, date_column: str, dates: Iterable[date], order: Sequence[str]
 ) -> DataFrame:
@@ -110,6 +131,12 @@ def replace_dates(
     present = set(child_names(spark, folder))
     rewritten = {day for day in dates if f"{date_column}={day}" in present}
 
+    def dates_of(table: DataFrame) -> list[date]:
+        return table.agg(F.collect_set(date_column)).first()[0]
+
+    def make_empty(day: date) -> None:
+        write_table(rows.drop(date_column).limit(0), f"{folder}/{date_column}={day}")
+
     rows = rows.persist()
     try:
         spread = rows.repartitionByRange(shuffle_partitions(spark), date_column, *order)
@@ -117,9 +144,9 @@ def replace_dates(
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
         if rewritten:
             # A dynamic overwrite passes over dates that have lost all their rows.
-            filled = rows.agg(F.collect_set(date_column)).first()[0]
-            for day in sorted(rewritten.difference(filled)):
-                write_table(rows.drop(date_column).limit(0), f"{folder}/{date_column}={day}")
+            stored = read_table(spark, folder, schema=rows.schema)
+            passed_over = F.col(date_column).isin(rewritten.difference(dates_of(rows)))
+            map_concurrently(spark, make_empty, dates_of(stored.where(passed_over)))
     finally:
         rows.unpersist()
     return read_table(spark, folder, schema=rows.schema).select(*rows.columns)

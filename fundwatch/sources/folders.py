@@ -6,6 +6,7 @@ true size, so the joins of the next step are planned on facts.
 """
 
 import tempfile
+from contextlib import closing
 from functools import cache
 from uuid import uuid4
 
@@ -59,12 +60,6 @@ class Scratch:
         return _written(table, f"{self._own_folder}/{uuid4().hex}")
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether there is a file or folder at ``location``."""
-    file_system, path = _locate(spark, location)
-    return file_system.exists(path)
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     file_system, path = _locate(spark, folder)
@@ -75,7 +70,24 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder ran to its end, which leaves a marker file last."""
-    return exists(spark, f"{folder}/_SUCCESS")
+    file_system, marker = _locate(spark, f"{folder}/_SUCCESS")
+    return file_system.exists(marker)
+
+
+def read_note(spark: SparkSession, location: str) -> str | None:
+    """The text of a small file; None if there is none."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small text file, in place of any earlier one."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, True)) as stream:
+        stream.write(text.encode())
 
 
 def _written(table: DataFrame, folder: str) -> DataFrame:

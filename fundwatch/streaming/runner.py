@@ -1,18 +1,31 @@
 """What all streaming jobs share: reading arriving files and applying each batch exactly once."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from fundwatch.sources.files import read_options
-from fundwatch.sources.folders import exists
+from fundwatch.sources.folders import read_note, write_note
 from fundwatch.sources.keyed_table import KeyedTable
 from fundwatch.sources.schemas import SCHEMAS
 
 # Spark skips files that are dated a week before the newest it has seen. Copies keep their dates.
 _NEVER_TOO_OLD = "36500d"
 
+# What a column reads as where a Parquet file lacks it: values of each type that no source sends.
+_ABSENT = {
+    T.LongType: "-9182736455463728190",
+    T.IntegerType: "-1928374655",
+    T.DecimalType: "-9182736455.46372819",
+    T.StringType: "'column absent from file 9182736455'",
+    T.DateType: "'-91827-03-06'",
+    T.TimestampNTZType: "'-91827-03-06 04:55:46'",
+}
+
 
 def read_arrivals(
     spark: SparkSession,
@@ -21,10 +34,15 @@ def read_arrivals(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The files arriving in ``inbox`` as a stream with the declared schema of a source table."""
+    """The files arriving in ``inbox`` as a stream with the declared schema of a source table.
+
+    A file that lacks a declared column fails its batch, which is tried again on the next start.
+    """
     reader = spark.readStream.options(**read_options(file_format), maxFileAge=_NEVER_TOO_OLD)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if file_format == "parquet":
+        return _parquet_with_all_columns(reader, inbox, table)
     return reader.load(inbox, file_format, SCHEMAS[table])
 
 
@@ -40,16 +58,23 @@ def maintain(
 
     The table's batch numbers thus equal the stream's. A micro-batch that is replayed, because the
     job stopped after writing it but before its checkpoint, is recognised and not applied again.
+    Batch numbers mean nothing under another checkpoint, so the table remembers the stream that
+    built it and refuses any other.
 
     Without an ``interval`` such as ``"5 minutes"``, the job ends when it has read all files.
     """
-    if table.next_batch() > 0 and not exists(table.spark, checkpoint):
+    spark, builder_note = table.spark, f"{table.path}/_stream_id"
+    builder = read_note(spark, builder_note)
+    started = builder or table.next_batch() > 0
+    if started and (not builder or builder != _stream_id(spark, checkpoint)):
         raise ValueError(f"{table.path} was not built with the checkpoint {checkpoint}")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         due = table.next_batch()
-        if batch_id > due:
-            raise ValueError(f"{table.path} lacks batches that {checkpoint} counts as done")
+        if batch_id not in (due, due - 1):
+            raise ValueError(f"{table.path} awaits batch {due}, but {checkpoint} is at {batch_id}")
+        if due == 0:
+            write_note(spark, builder_note, _stream_id(spark, checkpoint))
         if batch_id == due:
             apply(batch)
         elif output_mode != "append":
@@ -59,3 +84,22 @@ def maintain(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def _stream_id(spark: SparkSession, checkpoint: str) -> str | None:
+    """The id that Spark gave the stream of a checkpoint; None if none has started there."""
+    metadata = read_note(spark, f"{checkpoint}/metadata")
+    return metadata and json.loads(metadata)["id"]
+
+
+def _parquet_with_all_columns(reader: DataStreamReader, inbox: str, table: str) -> DataFrame:
+    """Spark would read a missing column as nulls. Given a default, it shows on every row instead."""
+    schema, missing = T.StructType(), []
+    for field in SCHEMAS[table]:
+        absent = f"CAST({_ABSENT[type(field.dataType)]} AS {field.dataType.simpleString()})"
+        schema.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": absent})
+        missing.append(F.when(F.col(field.name) == F.expr(absent), f"{table}.{field.name}"))
+    complaint = F.concat_ws(" is missing from ", F.coalesce(*missing), "_metadata.file_name")
+    rows = reader.load(inbox, "parquet", schema)
+    checked = rows.where(F.assert_true(F.coalesce(*missing).isNull(), complaint).isNull())
+    return checked.select(*(F.col(name).alias(name, metadata={}) for name in schema.names))

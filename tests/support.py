@@ -11,11 +11,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fundwatch.rules import PRICE_SERIES
+from fundwatch.sources.folders import Scratch
 from fundwatch.sources.schemas import SCHEMAS
 
 LONG_AGO = "2000-01-01 00:00"
@@ -130,6 +132,21 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def saved_tables():
+    """The intermediate tables that jobs save during a ``with`` block, as a list of Arrow tables."""
+    tables, save = [], Scratch.save
+
+    def save_and_keep(scratch: Scratch, table: DataFrame) -> DataFrame:
+        saved = save(scratch, table)
+        tables.append(pq.read_table([file.removeprefix("file://") for file in saved.inputFiles()]))
+        return saved
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Scratch, "save", save_and_keep)
+        yield tables
+
+
 def plan_of(table: DataFrame) -> str:
     """The physical plan as text; the final one if the table has been collected."""
     with redirect_stdout(StringIO()) as printed:

@@ -11,15 +11,16 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from fundwatch.operators.positions import for_clients
+from fundwatch.operators.positions import POSITION_TABLES, for_clients
 from fundwatch.operators.prices import daily_prices
+from fundwatch.plans import reports
 from fundwatch.sources import folders
 from fundwatch.sources.catalog import FileTable, Sources
 from fundwatch.sources.database import Database, DatabaseTable, read_unit_prices
 from fundwatch.sources.files import FORMATS, write_table
 from fundwatch.sources.schemas import PRICE_COLUMNS, SCHEMAS, SchemaError, conform
 from tests.awkward import TEXTS
-from tests.support import bag, day, dec, make_table, plan_of, settings
+from tests.support import bag, day, dec, make_table, plan_of, settings, write_tables
 
 SOURCE_NAMES = {"fund_id": "portfolio", "nav_date": "valued_on"}
 
@@ -150,6 +151,43 @@ def test_a_list_of_clients_reaches_a_database_with_decimal_ids(spark, database_u
     assert bag(listed) == {(9,): 2}
 
 
+@pytest.mark.parametrize("table", ["figures", "old_figures"])
+def test_a_table_is_read_in_parallel_without_being_told_how(spark, database_url, table):
+    location = DatabaseTable(Database(database_url, connections=4), table, None, None, SOURCE_NAMES)
+    nav = Sources(spark, {"nav": location}).read("nav", PRICE_COLUMNS)
+    assert "numPartitions=4" in plan_of(nav) and nav.count() == 10
+
+
+def test_a_report_has_the_database_filter_a_long_watchlist(spark, database_url, tmp_path):
+    database = Database(database_url, connections=2)
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(database_url)) as link:
+        for name in POSITION_TABLES:
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS[name])
+            if name == "lent":
+                columns = columns.replace("client_id bigint", "client_id string")
+            quote = "'" * (name == "lent")
+            ids = ", ".join(f"({quote}{client}{quote})" for client in (1, 1, 2500, 9999))
+            statement = link.createStatement()
+            statement.execute(f"CREATE TABLE {name} ({columns.replace('string', 'VARCHAR(99)')})")
+            statement.execute(f"INSERT INTO {name} (client_id) VALUES {ids}")
+    folder = write_tables(tmp_path, watchlist=[(client,) for client in [1, *range(1, 2501)]])
+    locations = dict(Sources.in_folder(spark, folder).locations)
+    locations |= {name: DatabaseTable(database, name) for name in POSITION_TABLES}
+    locations["nav"] = DatabaseTable(database, "figures", source_names=SOURCE_NAMES)
+
+    fetched, load = {}, DatabaseTable.load
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DatabaseTable, "load", lambda t, *a: fetched.setdefault(t.table, load(t, *a)))
+        sources = Sources(spark, locations)
+        clients, output = sources.read("watchlist"), f"{tmp_path}/report"
+        report = reports.run_positions_report(sources, day("2022-03-14"), clients, {}, output)
+
+    assert report.priced_funds == 1 and "numPartitions=2" in plan_of(fetched["figures"])
+    for name in POSITION_TABLES:
+        assert "numPartitions=3" in plan_of(fetched[name]) and fetched[name].count() == 3
+        assert bag(report.tables[name], "client_id") == {(1,): 2, (2500,): 1}
+
+
 def test_table_names_are_never_taken_for_sql(database_url):
     with pytest.raises(ValueError, match="plain SQL"):
         DatabaseTable(Database(database_url), "figures WHERE 1 = 1")
