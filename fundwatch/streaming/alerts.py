@@ -27,7 +27,7 @@ def alerts_table(spark: SparkSession, target: str) -> KeyedTable:
     Unlike the enriched tables of the report, it has exactly one row per alert: ``tax_id_count``
     says how many tax ids have the fund's code, and ``tax_id`` is the smallest, if any.
     """
-    return KeyedTable(spark, f"{target}/alerts", ALERTS_SCHEMA, CHANGE_KEYS)
+    return KeyedTable(spark, f"{target}/alerts", ALERTS_SCHEMA, CHANGE_KEYS, date_key="nav_date")
 
 
 def maintain_alerts(

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from fundwatch.functions.amounts import PRICE
 from fundwatch.functions.codes import code_of_id, id_of_code
 from fundwatch.operators.monitoring import as_changes
-from fundwatch.operators.prices import FUND_DAY, on_both_days, price_rows
+from fundwatch.operators.prices import FUND_DAY, daily_prices, on_both_days
 from fundwatch.relational import union_all
+from fundwatch.sources.folders import Scratch
 from fundwatch.sources.keyed_table import KeyedTable
 from fundwatch.sources.schemas import DATE, TEXT, schema_of
 from fundwatch.streaming.runner import maintain
@@ -38,9 +39,15 @@ def merge_prices(table: KeyedTable, nav: DataFrame) -> None:
     """Recompute the change of each arrived fund and date, and that of the day after it.
 
     Those two rows depend on the prices of three days, which the table itself holds. So a batch
-    reads only the months it touches and never goes back to earlier files.
+    reads only the months it touches and never goes back to earlier files. Its own files are read
+    once, into one row per fund and day.
     """
-    arrived = price_rows(nav).select(*FUND_DAY, "nav", F.lit(True).alias("affected"))
+    with Scratch(table.spark) as scratch:
+        table.upsert(_changes_around(scratch.save(daily_prices(nav)), table))
+
+
+def _changes_around(prices: DataFrame, table: KeyedTable) -> DataFrame:
+    arrived = prices.withColumn("affected", F.lit(True))
     day = F.col("nav_date")
     around = arrived.select(
         code_of_id(F.col("fund_id")).alias("fund_code"),
@@ -54,4 +61,4 @@ def merge_prices(table: KeyedTable, nav: DataFrame) -> None:
         .agg(*[F.max(name).alias(name) for name in ("nav", "prev_nav", "affected")])
         .where(F.col("affected") & F.col("nav").isNotNull())
     )
-    table.upsert(as_changes(pairs))
+    return as_changes(pairs)

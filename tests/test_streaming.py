@@ -10,9 +10,10 @@ from pyspark.sql import SparkSession
 from fundwatch.operators.monitoring import nav_changes
 from fundwatch.sources.catalog import Sources
 from fundwatch.sources.keyed_table import KeyedTable
+from fundwatch.sources.schemas import SCHEMAS
 from fundwatch.streaming import alerts, changes, latest, load_monitor, returns, shortfalls
 from fundwatch.streaming.runner import read_arrivals
-from tests.support import as_nav_rows, bag, by_key, day, make_table, settings
+from tests.support import as_nav_rows, bag, by_key, day, make_table, price_table, settings
 
 THURSDAY, FRIDAY, SATURDAY = day("2022-03-31"), day("2022-04-01"), day("2022-04-02")
 
@@ -149,3 +150,47 @@ def test_an_older_row_does_not_put_a_covered_client_back(spark, feed):
     assert deliver(first) == {1: (20, True), 2: (7, False)}
     assert deliver([(9, 1, 30, 30), (6, 2, 1, 7)]) == {2: (6, False)}
     assert deliver([(7, 1, 0, 99), (None, 2, 0, 99)]) == {2: (6, False)}
+
+
+def test_an_empty_or_foreign_checkpoint_is_refused(spark, feed):
+    other = Feed(spark, feed.folder / "other")
+    for each in (feed, other):
+        each.deliver(changes.maintain_changes, [(1, FRIDAY, 1)])
+    (feed.folder / "empty").mkdir()
+    stream = read_arrivals(spark, f"{feed.folder}/inbox", "nav")
+    for checkpoint in (feed.folder / "empty", other.folder / "checkpoint"):
+        with pytest.raises(ValueError, match="not built with the checkpoint"):
+            changes.maintain_changes(stream, feed.target, str(checkpoint))
+
+
+def test_a_checkpoint_that_is_more_than_one_batch_behind_is_refused(spark, feed):
+    feed.deliver(changes.maintain_changes, [(1, FRIDAY, 1)])
+    table = changes.changes_table(spark, feed.target)
+    for _ in range(2):
+        table.upsert(table.read())
+    with pytest.raises(StreamingQueryException, match="awaits batch 3"):
+        feed.deliver(changes.maintain_changes, [(2, FRIDAY, 1)])
+
+
+@pytest.mark.parametrize("column", SCHEMAS["nav"].names)
+def test_a_file_that_lacks_a_column_stops_the_job(spark, feed, column):
+    job = latest.maintain_latest if column == "nav" else changes.maintain_changes
+    renamed = price_table(spark, [(2, FRIDAY, 1)]).withColumnRenamed(column, "other")
+    renamed.write.parquet(f"{feed.folder}/inbox")
+    with pytest.raises(StreamingQueryException, match=f"nav.{column} is missing from part-"):
+        feed.deliver(job, [(1, FRIDAY, 1)])
+
+
+def test_an_alert_batch_does_not_read_untouched_months(spark, feed):
+    registers = [make_table(spark, name, []) for name in ("fund_registry", "fund_accounts")]
+    feed.deliver(alerts.maintain_alerts, [(1, "2021-06-15", 0), (1, FRIDAY, 0)], *registers)
+    june = {file: file.read_bytes() for file in Path(feed.target).rglob("month=202106/part-*")}
+    assert len(june) == 2
+    for file in june:
+        # Deliberately corrupted for the test: reading the file would fail the batch.
+        file.write_bytes(b"unreadable")
+    feed.deliver(alerts.maintain_alerts, [(1, FRIDAY, 5)], *registers)
+    for file, content in june.items():
+        file.write_bytes(content)
+    standing = alerts.alerts_table(spark, feed.target).read()
+    assert bag(standing, "nav_date") == {(day("2021-06-15"),): 1}
