@@ -4,6 +4,7 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 from datetime import date, datetime
+from inspect import signature
 
 from pyspark.sql import DataFrame
 
@@ -40,6 +41,18 @@ STREAMS = {
     "shortfalls": (shortfalls.maintain_shortfalls, "collateral", ("watchlist",)),
 }
 
+# How to open the stored table of each job that keeps one.
+STORED_TABLES = {
+    "changes": changes.changes_table,
+    "alerts": alerts.alerts_table,
+    "latest": latest.latest_table,
+    "returns": returns.returns_table,
+    "loads": load_monitor.loads_table,
+    "shortfalls": shortfalls.shortfalls_table,
+    "snapshot": snapshot.snapshot_table,
+    "merge": nav_store.nav_store,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
@@ -47,8 +60,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fundwatch").setLevel(logging.INFO)
     spark = build_session(f"fundwatch {args.command}")
-    open_sources = Sources.from_config if args.sources.endswith(".toml") else Sources.in_folder
-    args.run(open_sources(spark, args.sources), args)
+    args.run(Sources.at(spark, args.sources), args)
 
 
 def build_parser() -> ArgumentParser:
@@ -62,6 +74,7 @@ def build_parser() -> ArgumentParser:
         "--format": {"choices": FORMATS, "default": "parquet"},
         "--at": moment | {"help": "office time of the run (default: now)"},
         "--as-of": day | {"required": True, "help": "report date"},
+        "--date": day | {"help": "report date (default: that of the sample tables)"},
         "--start": day | {"required": True, "help": "first run date"},
         "--end": day | {"required": True, "help": "last run date"},
         "--threshold": {"type": _percent, "default": ALERT_THRESHOLD_PCT, "help": "in percent"},
@@ -77,6 +90,7 @@ def build_parser() -> ArgumentParser:
         "list": {"choices": ("alerts", "stale")},
         "table": {"choices": SCHEMAS},
         "job": {"choices": STREAMS},
+        "stored": {"choices": STORED_TABLES},
         "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "%(choices)s"},
     }
     commands = {
@@ -94,7 +108,8 @@ def build_parser() -> ArgumentParser:
         "intake": (_intake, "--files --output --at --unstamped"),
         "merge": (_merge, "--output"),
         "stream": (_stream, "job --files --format --output --checkpoint --every --threshold"),
-        "query": (_query, "name --save --format"),
+        "compact": (_compact, "stored --output"),
+        "query": (_query, "name --date --save --format"),
     }
 
     parser = ArgumentParser("fundwatch", description="Fund price checks and position reports.")
@@ -197,9 +212,18 @@ def _stream(sources: Sources, args: Namespace) -> None:
     start(rows, *tables, args.output, args.checkpoint, args.every, **options).awaitTermination()
 
 
+def _compact(sources: Sources, args: Namespace) -> None:
+    """Rewrite a stored table as one folder, for faster reading. Stop its job first."""
+    STORED_TABLES[args.stored](sources.spark, args.output).compact()
+
+
 def _query(sources: Sources, args: Namespace) -> None:
-    """Run a ready-made query, with its standard arguments, on a folder of tables."""
-    _show_or_save(all_queries()[args.name](sources.spark, args.sources), args)
+    """Run a ready-made query."""
+    query = all_queries()[args.name]
+    if args.date and "as_of" not in signature(query).parameters:
+        raise SystemExit(f"{args.name} is not about one report date, so it takes no --date")
+    dated = {"as_of": args.date} if args.date else {}
+    _show_or_save(query(sources.spark, args.sources, **dated), args)
 
 
 def _prices(sources: Sources) -> DataFrame:

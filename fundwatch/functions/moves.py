@@ -56,3 +56,8 @@ def relative_change(later: Column, earlier: Column) -> Column:
 def percent_change(later: Column, earlier: Column) -> Column:
     """``relative_change`` in percent."""
     return relative_change(later, earlier) * 100
+
+
+def move_pct(nav: Column, prev_nav: Column) -> Column:
+    """The move in percent of the current price, which is how ``is_breach`` measures it."""
+    return F.try_divide((nav - prev_nav).cast("double") * 100, nav.cast("double"))

@@ -115,6 +115,9 @@ def nav_consistency(nav: DataFrame, tolerance_pct: float = 0.01) -> DataFrame:
 
     This is the one check that needs no other day, so it also catches a price that is wrong from
     the start, stays wrong, or is off by less than the alert threshold.
+
+    Only days on which a fund also sent positive net assets and units can be checked, and most funds
+    send those far less often than prices. So the absence of a row does not vouch for a price.
     """
     figures = {"nav": PRICE_SERIES, "net_assets": NET_ASSETS_SERIES, "units": UNITS_SERIES}
     series = F.col("series")

@@ -40,6 +40,8 @@ def remap_candidates(snapshot: DataFrame, owners: DataFrame, holdings: DataFrame
     Such a pair is probably one fund under two codes. Prices are put in logarithmic bands a little
     wider than the tolerance, so each target meets only the distinct prices in its own and the two
     adjoining bands. The funds behind a price are joined on only once it has passed the exact test.
+
+    The ``snapshot`` is used three times, so pass a stored one.
     """
     sources = (
         snapshot.where(F.col("nav") > 0)

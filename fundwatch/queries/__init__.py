@@ -1,8 +1,9 @@
 """Ready-made queries: each job and operator run on a folder of tables with standard arguments.
 
 Every query is a function of ``(spark, data_dir)`` that returns a DataFrame, and doubles as an
-example of how to call the library. Those that write put their output in a fresh folder under
-``spark.checkpoint.dir``.
+example of how to call the library. ``data_dir`` may also be a ``.toml`` file of locations, and the
+queries about one report date take that as ``as_of``. Those that write put their output in a fresh
+folder under ``spark.checkpoint.dir``.
 
 Beside most queries stands a ``..._SQL`` constant: the same result stated independently in DuckDB's
 dialect, as plainly as possible and with no regard for speed. The tests compare the two.

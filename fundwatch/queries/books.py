@@ -1,5 +1,7 @@
 """Totals of the position tables, per client and per security."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundwatch.operators import collateral, exposure, securities
@@ -11,7 +13,7 @@ from fundwatch.sources.catalog import Sources
 
 def client_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per watched client with totals from all eight position tables."""
-    sources = Sources.in_folder(spark, data_dir).read_all([*POSITION_TABLES, "watchlist"])
+    sources = Sources.at(spark, data_dir).read_all([*POSITION_TABLES, "watchlist"])
     return exposure.client_exposure(sources, sources["watchlist"])
 
 
@@ -91,9 +93,11 @@ WHERE client_id IS NOT NULL
 """
 
 
-def collateral_maturity_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+def collateral_maturity_ladder(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF
+) -> DataFrame:
     """Pledged value by kind of asset and time to maturity."""
-    return collateral.collateral_maturity_ladder(table(spark, data_dir, "collateral_items"), AS_OF)
+    return collateral.collateral_maturity_ladder(table(spark, data_dir, "collateral_items"), as_of)
 
 
 COLLATERAL_MATURITY_LADDER_SQL = f"""
@@ -130,9 +134,9 @@ FROM l FULL JOIN b USING (cod_isin)
 """
 
 
-def entitlement_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+def entitlement_schedule(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Dividends and similar claims per security, by when they are due."""
-    return securities.entitlement_schedule(table(spark, data_dir, "entitlements"), AS_OF)
+    return securities.entitlement_schedule(table(spark, data_dir, "entitlements"), as_of)
 
 
 ENTITLEMENT_SCHEDULE_SQL = """

@@ -1,11 +1,15 @@
 """The fund directory, the tables enriched with it, and the mismatches between its two systems."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundwatch.operators import directory, identity, monitoring, reconciliation
+from fundwatch.operators.prices import latest_prices
 from fundwatch.queries.definitions import DIRECTORY, EVENING, PRICE_LIST
-from fundwatch.queries.standard import AS_OF, CODE_MAPPING, snapshot, table, tables
+from fundwatch.queries.standard import AS_OF, CODE_MAPPING, table, tables
+from fundwatch.sources.folders import materialize
 
 REGISTERS = ("fund_registry", "fund_accounts")
 
@@ -37,9 +41,9 @@ def fund_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 FUND_DIRECTORY_SQL = f"WITH {DIRECTORY} SELECT * FROM directory"
 
 
-def remap_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def remap_codes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The price snapshot with each fund's code before and after a mapping."""
-    prices = snapshot(table(spark, data_dir, "nav"))
+    prices = latest_prices(table(spark, data_dir, "nav"), as_of)
     both_codes = prices.select(F.col("fund_code").alias("source_code"), "*")
     return directory.remap_codes(both_codes, "fund_code", MERGING_CODE_MAPPING)
 
@@ -54,10 +58,10 @@ FROM latest l
 """
 
 
-def enriched_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_alerts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The registered funds that moved 3% or more on the report date, with tax id and name."""
     nav, *registers = tables(spark, data_dir, "nav", *REGISTERS)
-    alerts = monitoring.nav_alerts(monitoring.nav_changes(nav, AS_OF, months=0), AS_OF)
+    alerts = monitoring.nav_alerts(monitoring.nav_changes(nav, as_of, months=0), as_of)
     return directory.enriched_alerts(alerts, directory.counted_directory(*registers))
 
 
@@ -67,10 +71,10 @@ SELECT alerts.*, tax_id, fund_name FROM alerts JOIN directory USING (fund_code)
 """
 
 
-def enriched_stale(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_stale(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The registered stale funds, with tax id and name."""
     nav, *registers = tables(spark, data_dir, "nav", *REGISTERS)
-    stale = monitoring.stale_funds(snapshot(nav))
+    stale = monitoring.stale_funds(latest_prices(nav, as_of))
     return directory.enriched_stale(stale, directory.counted_directory(*registers))
 
 
@@ -80,26 +84,28 @@ SELECT stale.*, tax_id, fund_name FROM stale JOIN directory USING (fund_code)
 """
 
 
-def current_navs(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_navs(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The morning price list: the latest price of each registered fund."""
-    return _price_list(spark, data_dir, keep_unpriced=False)
+    return _price_list(spark, data_dir, as_of, keep_unpriced=False)
 
 
 CURRENT_NAVS_SQL = f"WITH {PRICE_LIST} SELECT * FROM price_list WHERE current_nav IS NOT NULL"
 
 
-def current_navs_with_unpriced(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_navs_with_unpriced(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF
+) -> DataFrame:
     """The morning price list, also showing registered funds without a price in the last month."""
-    return _price_list(spark, data_dir, keep_unpriced=True)
+    return _price_list(spark, data_dir, as_of, keep_unpriced=True)
 
 
 CURRENT_NAVS_WITH_UNPRICED_SQL = f"WITH {PRICE_LIST} SELECT * FROM price_list"
 
 
-def fund_code_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def fund_code_reconciliation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Why funds vanish from, or repeat in, the enriched tables."""
     nav, *registers = tables(spark, data_dir, "nav", *REGISTERS)
-    return reconciliation.fund_code_reconciliation(snapshot(nav), directory.code_owners(*registers))
+    return reconciliation.fund_code_reconciliation(latest_prices(nav, as_of), directory.code_owners(*registers))
 
 
 FUND_CODE_RECONCILIATION_SQL = f"""
@@ -114,11 +120,12 @@ WHERE fund_code IS NOT NULL GROUP BY fund_code
 """
 
 
-def remap_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def remap_candidates(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Code mappings that are probably missing, going by the price at which holdings are booked."""
     nav, holdings, *registers = tables(spark, data_dir, "nav", "holdings", *REGISTERS)
     owners = directory.code_owners(*registers)
-    return reconciliation.remap_candidates(snapshot(nav), owners, holdings)
+    prices = materialize(latest_prices(nav, as_of), "snapshot")
+    return reconciliation.remap_candidates(prices, owners, holdings)
 
 
 REMAP_CANDIDATES_SQL = f"""
@@ -156,7 +163,7 @@ SELECT tax_id, min(other) AS group_id, count(*) AS group_size FROM linked GROUP
 """
 
 
-def _price_list(spark: SparkSession, data_dir: str, keep_unpriced: bool) -> DataFrame:
+def _price_list(spark: SparkSession, data_dir: str, as_of: date, keep_unpriced: bool) -> DataFrame:
     nav, *registers = tables(spark, data_dir, "nav", *REGISTERS)
     entries = directory.counted_directory(*registers)
-    return directory.current_navs(snapshot(nav), entries, CODE_MAPPING, keep_unpriced)
+    return directory.current_navs(latest_prices(nav, as_of), entries, CODE_MAPPING, keep_unpriced)

@@ -22,10 +22,10 @@ LATENESS_SCORED_FROM = date(2022, 1, 1)
 RESTATEMENTS_SCORED_FROM = date(2021, 10, 1)
 
 
-def approx_peer_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_peer_funds(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """For each fund, the five whose prices moved most alike over the last three months."""
     nav = table(spark, data_dir, "nav")
-    return peers.approx_peer_funds(nav, months_before(AS_OF, PEER_MONTHS), AS_OF)
+    return peers.approx_peer_funds(nav, months_before(as_of, PEER_MONTHS), as_of)
 
 
 def fund_risk_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +58,6 @@ def lending_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return lending_rates.expected_borrowing_rates(*tables(spark, data_dir, "lent", "borrowed"))
 
 
-def stale_price_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_price_estimate(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The report-date price of each stale fund, estimated with a 95% range."""
-    return stale_prices.stale_price_estimate(table(spark, data_dir, "nav"), AS_OF)
+    return stale_prices.stale_price_estimate(table(spark, data_dir, "nav"), as_of)

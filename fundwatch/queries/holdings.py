@@ -1,10 +1,15 @@
 """What fund prices mean for the clients who hold the funds."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fundwatch.clock import months_before
 from fundwatch.operators import look_through, monitoring, ownership, valuation
+from fundwatch.operators.prices import latest_prices
 from fundwatch.queries.definitions import EVENING, PRICES, WATCHED
-from fundwatch.queries.standard import AS_OF, WINDOW_START, snapshot, tables
+from fundwatch.queries.standard import AS_OF, tables
+from fundwatch.rules import LOOK_BACK_MONTHS
 
 HELD = """
 held AS (
@@ -14,10 +19,10 @@ held AS (
 )"""
 
 
-def holdings_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdings_revaluation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """All fund holdings at the latest price, flagged where the booked value disagrees."""
     holdings, nav = tables(spark, data_dir, "holdings", "nav")
-    return valuation.holdings_revaluation(holdings, snapshot(nav))
+    return valuation.holdings_revaluation(holdings, latest_prices(nav, as_of))
 
 
 HOLDINGS_REVALUATION_SQL = f"""
@@ -31,10 +36,10 @@ FROM held LEFT JOIN latest USING (fund_code)
 """
 
 
-def alert_client_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_client_impact(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Who holds the funds that alerted on the report date, and what the move did to them."""
     nav, holdings, watchlist = tables(spark, data_dir, "nav", "holdings", "watchlist")
-    alerts = monitoring.nav_alerts(monitoring.nav_changes(nav, AS_OF, months=0), AS_OF)
+    alerts = monitoring.nav_alerts(monitoring.nav_changes(nav, as_of, months=0), as_of)
     return valuation.alert_client_impact(alerts, holdings, watchlist)
 
 
@@ -46,10 +51,11 @@ FROM held JOIN alerts USING (fund_code)
 """
 
 
-def client_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_value_history(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The daily value of each watched client's present fund holdings over the last month."""
     holdings, nav, watchlist = tables(spark, data_dir, "holdings", "nav", "watchlist")
-    return valuation.client_value_history(holdings, nav, watchlist, WINDOW_START, AS_OF)
+    start = months_before(as_of, LOOK_BACK_MONTHS)
+    return valuation.client_value_history(holdings, nav, watchlist, start, as_of)
 
 
 CLIENT_VALUE_HISTORY_SQL = f"""
@@ -66,10 +72,10 @@ WHERE isodow(value_date) <= 5 GROUP BY ALL
 """
 
 
-def stale_price_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_price_reach(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every client exposed to a stale fund, directly or through funds that hold funds."""
     nav, holdings = tables(spark, data_dir, "nav", "holdings")
-    return ownership.stale_price_reach(monitoring.stale_funds(snapshot(nav)), holdings)
+    return ownership.stale_price_reach(monitoring.stale_funds(latest_prices(nav, as_of)), holdings)
 
 
 STALE_PRICE_REACH_SQL = f"""

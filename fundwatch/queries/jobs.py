@@ -53,7 +53,7 @@ LOAD_CUTS = (datetime(2022, 3, 1), datetime(2022, 3, 12))
 
 def variation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the evening report, and return its four tables of funds stacked."""
-    sources = Sources.in_folder(spark, data_dir)
+    sources = Sources.at(spark, data_dir)
     report = reports.run_variation_report(sources, RUN_TIME, new_folder(spark, "variation"))
     names = ("nav_alerts", "stale_funds", "enriched_alerts", "enriched_stale")
     stacked = union_all(report.tables[name].withColumn("table_name", F.lit(name)) for name in names)
@@ -79,7 +79,7 @@ SELECT '14-03-2022_17-00' AS run_stamp, * FROM (
 
 def consolidated_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the consolidation with its three extracts, and return the consolidation."""
-    sources = Sources.in_folder(spark, data_dir)
+    sources = Sources.at(spark, data_dir)
     output = new_folder(spark, "consolidation")
     written = reports.run_consolidation_report(sources, sources.read("watchlist"), output)
     return written["consolidated"]
@@ -94,7 +94,7 @@ FULL JOIN ({positions.EQUITY_POSITIONS_SQL}) USING (client_id)
 
 def positions_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the morning report, and return the row count and control total of its ten tables."""
-    sources = Sources.in_folder(spark, data_dir)
+    sources = Sources.at(spark, data_dir)
     clients, output = sources.read("watchlist"), new_folder(spark, "positions")
     report = reports.run_positions_report(sources, RUN_TIME.date(), clients, CODE_MAPPING, output)
     return reports.control_totals(report.tables)
@@ -120,7 +120,7 @@ SELECT table_name, row_count, coalesce(amount, 0) AS control_total FROM totals
 
 def scheduled_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both reports from Friday to Monday, with a stop after Friday, and return the record."""
-    sources, output = Sources.in_folder(spark, data_dir), new_folder(spark, "schedule")
+    sources, output = Sources.at(spark, data_dir), new_folder(spark, "schedule")
     options = schedule.ReportOptions(CODE_MAPPING)
     for until in (datetime.combine(AS_OF, EVENING_RUN), RUN_TIME):
         schedule.run_due_reports(sources, AS_OF, until, output, options)

@@ -11,7 +11,7 @@ from fundwatch.sources.schemas import SCHEMAS, SYSTEM_TABLES
 
 def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the eleven system tables against their schemas, and count nulls, blanks and repeats."""
-    return validation.source_validation(Sources.in_folder(spark, data_dir).read_all(SYSTEM_TABLES))
+    return validation.source_validation(Sources.at(spark, data_dir).read_all(SYSTEM_TABLES))
 
 
 SOURCE_VALIDATION_SQL = " UNION ALL ".join(

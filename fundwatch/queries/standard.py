@@ -5,7 +5,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fundwatch.clock import months_before, report_date
-from fundwatch.operators.prices import latest_prices
 from fundwatch.rules import LOOK_BACK_MONTHS
 from fundwatch.sources.catalog import Sources
 
@@ -23,15 +22,10 @@ CODE_MAPPING = {"1000418": "1000926"}
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One source table of the folder."""
-    return Sources.in_folder(spark, data_dir).read(name)
+    """One source table of the folder or ``.toml`` file."""
+    return Sources.at(spark, data_dir).read(name)
 
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several source tables of the folder, in the order named."""
-    return list(Sources.in_folder(spark, data_dir).read_all(names).values())
-
-
-def snapshot(nav: DataFrame) -> DataFrame:
-    """Each fund's latest price as of the standard report date."""
-    return latest_prices(nav, AS_OF)
+    """Several source tables, in the order named."""
+    return list(Sources.at(spark, data_dir).read_all(names).values())

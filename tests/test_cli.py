@@ -66,6 +66,21 @@ def test_results_are_shown_or_saved(run, tmp_path, capsys):
     assert pq.read_table(tmp_path / "profile").num_rows == 77
 
 
+def test_a_query_runs_for_another_date_on_sources_listed_in_a_file(spark, small_dir, tmp_path):
+    config = tmp_path / "sources.toml"
+    config.write_text(f'[tables.nav]\npath = "{small_dir}/nav.parquet"')
+    main(f"--sources {config} query latest_nav --date 2021-06-30 --save {tmp_path}/out".split())
+    assert str(pq.read_table(tmp_path / "out").to_pandas().nav_date.max()) == "2021-06-30"
+    with pytest.raises(SystemExit, match="takes no --date"):
+        main(f"--sources {config} query nav_gaps --date 2021-06-30".split())
+
+
+def test_a_stored_table_is_compacted(run, tmp_path):
+    for line in ("snapshot --as-of 2022-03-10", "snapshot --as-of 2022-03-11", "compact snapshot"):
+        run(line + " --output {out}")
+    assert pq.read_table(tmp_path / "batches-0-1").num_rows > 0
+
+
 @pytest.mark.parametrize("line", ["morning --map 12", "evening --threshold nan", "export nothing"])
 def test_bad_arguments_are_refused(run, line):
     with pytest.raises(SystemExit):

@@ -162,7 +162,27 @@ def test_triage_names_the_cause_of_each_alert(spark):
         "7": "decimal_slip",
         "8": "not_positive",
     }
-    assert set(bag(found, "market_move_pct")) == {(-5.0,)}
+    assert set(bag(found, "market_move_pct")) == {(-500 / 95,)}
+
+
+def test_a_flat_market_is_not_blamed(spark):
+    rows = [(fund, "2024-03-14", 100) for fund in range(5)] + [(0, AS_OF, 97.05)]
+    rows += [(fund, AS_OF, 100) for fund in range(1, 5)]
+    found = triage.alert_triage(price_table(spark, rows), AS_OF)
+    assert by_key(found, "fund_code", "market_move_pct", "cause") == {"0": (0, "own")}
+
+
+def test_a_small_market_move_explains_a_fall_only_in_a_fund_that_amplifies_it(spark):
+    def prices(fund, beta, today):
+        price = 100
+        for ago, move in enumerate([today, *[2 * beta, -2 * beta] * 10, 0]):
+            yield fund, AS_OF - timedelta(days=ago), round(price, 8)
+            price *= 1 - move / 100
+
+    rows = [*prices(1, 0.1, -3.5), *prices(2, 4, -3.5), *prices(3, 4, 3.5)]
+    rows += [row for fund in range(4, 9) for row in prices(fund, 1, -0.7)]
+    found = triage.alert_triage(price_table(spark, rows), AS_OF)
+    assert by_key(found, "fund_code", "cause") == {"1": "own", "2": "market", "3": "own"}
 
 
 def test_overdue_depends_on_the_funds_own_rhythm(spark):
@@ -173,3 +193,15 @@ def test_overdue_depends_on_the_funds_own_rhythm(spark):
     overdue = triage.overdue_funds(price_table(spark, rows), AS_OF)
     found = by_key(overdue, "fund_code", "usual_gap", "silent_days")
     assert found == {"2": (1, 2), "4": (5, 6), "5": (1, 40)}
+
+
+def test_overdue_forgets_neither_long_silent_funds_nor_those_with_one_price(spark):
+    rows = [(1, "2021-03-11", 1), (1, "2021-03-12", 1), (2, "2024-03-13", 1), (3, "2024-03-14", 1)]
+    rows += [(4, "2024-02-15", 1), (5, "2024-02-14", 1), (6, "2024-03-18", 1)]
+    overdue = triage.overdue_funds(price_table(spark, rows), AS_OF)
+    assert by_key(overdue, "fund_code", "usual_gap", "silent_days", "status") == {
+        "1": (1, 785, "silent"),
+        "2": (None, 2, "late"),
+        "4": (None, 21, "late"),
+        "5": (None, 22, "silent"),
+    }
