@@ -4,13 +4,21 @@ A fund with holdings of its own *passes* on what it receives, in proportion to t
 Any other is an *end* fund. Where one unit put into each passing fund ends up is worked out once,
 as a table of *routes*, and then applied to the money of all clients.
 
-Routes are found by substituting the table into itself, which doubles the length of the paths it
-covers. Deep chains and circles that leak slowly therefore take few passes.
+The table starts as each fund's own ``share`` of each ``fund_code``. A share has either *arrived* or
+is *open*: it points at a passing fund. Two steps close the open shares and keep the table sparse:
+
+- A fund with at most one open share is substituted into its holders. Open shares never multiply by
+  that, and it solves trees, chains and plain circles exactly, however slowly they leak.
+- In what is left, the arrived shares are pulled through the open ones until they stop growing.
+
+Only if that crawls, as in a dense circle that hardly leaks, are wider funds substituted too.
 """
 
 from itertools import count
+from math import inf
+from sys import float_info
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundwatch.functions.codes import code_of_id
@@ -20,12 +28,9 @@ from fundwatch.sources.folders import Scratch, materialize
 
 HUB_HOLDINGS = 100
 
-# Tracing ends once a pass adds less than this fraction to every share. What could still arrive
-# after that is at most about the square of this fraction of each share.
-_NEGLIGIBLE_GAIN = 1e-6
-
-# Rounding errors double with each pass, so shares are scaled back to a sum of 1 this often.
-_PASSES_PER_RESCALING = 8
+# Pulling ends once a round adds less than this fraction to every share.
+_NEGLIGIBLE_GAIN = 1e-10
+_PULLS_PER_ROUND = 8
 
 
 def holdings_look_through(
@@ -53,11 +58,16 @@ def holdings_look_through(
         passing = owned.groupBy("holder").agg((F.count("*") > hub_holdings).alias("is_hub"))
         hubs, others = passing.where("is_hub"), passing.where(~F.col("is_hub"))
 
-        routes = _routes(_rescaled(owned.withColumnRenamed("exposure", "share")), others, scratch)
+        money = materialize(money, "invested")
+        entries = money.select(F.col("fund_code").alias("holder")).union(hubs.select("holder"))
+        entries = entries.distinct()
+
+        direct = _rescaled(owned.withColumnRenamed("exposure", "share"))
+        routes = _routes(direct, others, entries, scratch)
         money = _passed_on(money, routes)
         if not hubs.isEmpty():
             from_hubs = lookup(routes, hubs, "holder", "left_semi")
-            money = _passed_on(money, _routes(from_hubs, hubs, scratch))
+            money = _passed_on(money, _routes(from_hubs, hubs, entries, scratch))
     return money
 
 
@@ -77,41 +87,118 @@ def _passed_on(money: DataFrame, routes: DataFrame) -> DataFrame:
     return _summed(moved.where(F.col("fund_code").isNotNull()), "client_id")
 
 
-def _routes(direct: DataFrame, through: DataFrame, scratch: Scratch) -> DataFrame:
-    """Extend ``holder, fund_code, share`` until no share points at one of the ``through`` funds.
+def _routes(
+    direct: DataFrame, through: DataFrame, entries: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """``holder, fund_code, share`` for the ``entries``, with no share left in a ``through`` fund.
 
-    What never gets out of those funds is given a null ``fund_code``.
+    Every passing entry has a row; one with a null ``fund_code`` stands for money that is lost.
     """
     onward = through.select(F.col("holder").alias("fund_code"), F.lit(False).alias("arrived"))
     shares = scratch.save(lookup(direct, onward, "fund_code", "left").fillna({"arrived": True}))
-    for passes in count(1):
-        shares = scratch.save(_doubled(shares))
-        if shares.where(F.col("arrived") & F.col("growing")).isEmpty():
-            break
-        if passes % _PASSES_PER_RESCALING == 0:
-            shares = scratch.save(_rescaled(shares))
-    destination = F.when(F.col("arrived"), F.col("fund_code")).alias("fund_code")
-    return materialize(shares.select("holder", destination, "share"), "look-through")
-
-
-def _doubled(shares: DataFrame) -> DataFrame:
-    """Replace each share that is still under way by the shares of the fund it has got to."""
-    under_way = shares.where(~F.col("arrived")).select(
-        "holder", F.col("fund_code").alias("via"), F.col("share").alias("inflow")
-    )
-    gains = lookup(under_way, shares.withColumnRenamed("holder", "via"), "via").select(
-        "holder", "fund_code", "arrived", (F.col("inflow") * F.col("share")).alias("gain")
-    )
-    settled = shares.where("arrived").select("holder", "fund_code", "arrived", "share")
-    before, gain = F.sum("share"), F.zeroifnull(F.sum("gain"))
-    return (
-        union_all([settled, gains])
-        .groupBy("holder", "fund_code", "arrived")
-        .agg(
-            (F.zeroifnull(before) + gain).alias("share"),
-            (before.isNull() | (gain > before * _NEGLIGIBLE_GAIN)).alias("growing"),
+    widest, routes = 1, None
+    while routes is None:
+        shares = _reachable(_contracted(shares, entries, widest, scratch), entries, scratch)
+        routes, widest = _pulled(shares, scratch), 2 * widest
+    # Without this row, a fund that leads nowhere would pass for an end fund.
+    present = shares.select("holder", F.lit(0.0).alias("share")).distinct()
+    wanted = lookup(union_all([routes, present]), entries, "holder", "left_semi")
+    return materialize(wanted, "look-through")
+
+
+def _contracted(shares: DataFrame, entries: DataFrame, widest: int, scratch: Scratch) -> DataFrame:
+    """Substitute the funds with at most ``widest`` open shares, until none of them is held.
+
+    In each pass a fund goes only if it draws a lower lot than all that it holds, so a circle never
+    goes at once but shrinks to one fund that holds itself.
+    """
+    for turn in count():
+        held = _open(shares).select(F.col("fund_code").alias("holder")).distinct()
+        other = F.when(~F.col("arrived") & ~_holds_itself(), F.xxhash64("fund_code", F.lit(turn)))
+        narrow = (
+            shares.groupBy("holder")
+            .agg(F.count(other).alias("width"), F.min(other).alias("lowest_lot"))
+            .where(F.col("width") <= widest)
         )
+        if narrow.join(held, "holder", "left_semi").isEmpty():
+            return shares
+        lot = F.xxhash64("holder", F.lit(turn))
+        going = narrow.where(F.isnull("lowest_lot") | (lot < F.col("lowest_lot")))
+        needed = lookup(shares, held.union(entries), "holder", "left_semi")
+        shares = scratch.save(_substituted(needed, lookup(shares, going, "holder", "left_semi")))
+
+
+def _substituted(shares: DataFrame, replacements: DataFrame) -> DataFrame:
+    """Replace the shares in some funds by those funds' own shares.
+
+    What a fund then holds of itself is passed on again like the rest, or lost if there is no rest.
+    """
+    inner = replacements.select("holder", "fund_code", "share", "arrived")
+    inner = inner.toDF("fund_code", "to", "part", "ends")
+    moved = lookup(_open(shares), inner, "fund_code", "left").select(
+        "holder",
+        F.when(F.isnull("part"), F.col("fund_code")).otherwise(F.col("to")).alias("fund_code"),
+        (F.col("share") * F.coalesce("part", F.lit(1.0))).alias("share"),
+        F.coalesce("ends", "arrived").alias("arrived"),
+    )
+    # Marked as lost with the least possible weight, which matters only if it stands alone.
+    looped = _holds_itself()
+    unlooped = moved.withColumns(
+        {
+            "fund_code": F.when(~looped, F.col("fund_code")),
+            "share": F.when(looped, float_info.min).otherwise(F.col("share")),
+            "arrived": F.col("arrived") | looped,
+        }
     )
+    stacked = union_all([shares.where("arrived"), unlooped])
+    merged = stacked.groupBy("holder", "fund_code", "arrived").agg(F.sum("share").alias("share"))
+    return _rescaled(merged)
+
+
+def _reachable(shares: DataFrame, entries: DataFrame, scratch: Scratch) -> DataFrame:
+    """The shares of the funds that money put into the ``entries`` can get to."""
+    found = [lookup(shares, entries, "holder", "left_semi")]
+    while not _open(found[-1]).isEmpty():
+        ahead = _open(found[-1]).select(F.col("fund_code").alias("holder"))
+        unseen = ahead.subtract(union_all(found).select("holder"))
+        found.append(scratch.save(lookup(shares, unseen, "holder", "left_semi")))
+    return scratch.save(union_all(found))
+
+
+def _pulled(shares: DataFrame, scratch: Scratch) -> DataFrame | None:
+    """The routes, by repeated pulling; None as soon as a round fails to halve the gain."""
+    own = routes = shares.where("arrived").drop("arrived")
+    links = _open(shares).select("holder", "fund_code", "share").toDF("holder", "via", "weight")
+    gain, settled = inf, links.isEmpty()
+    while not settled:
+        before = routes.withColumnRenamed("share", "before")
+        for pull in range(1, _PULLS_PER_ROUND + 1):
+            passed = lookup(links, routes.withColumnRenamed("holder", "via"), "via").select(
+                "holder", "fund_code", (F.col("weight") * F.col("share")).alias("share")
+            )
+            routes = _added([own, passed, before] if pull == _PULLS_PER_ROUND else [own, passed])
+        routes = scratch.save(routes)
+        added = F.col("share") - F.zeroifnull("before")
+        growing = F.isnull("before") | (added > F.col("share") * _NEGLIGIBLE_GAIN)
+        earlier_gain, gain = gain, routes.where(growing).agg(F.sum(added)).first()[0]
+        routes, settled = routes.drop("before"), gain is None
+        if not settled and gain > earlier_gain / 2:
+            return None
+    return routes
+
+
+def _added(parts: list[DataFrame]) -> DataFrame:
+    stacked, keys = union_all(parts), ["holder", "fund_code"]
+    amounts = [F.sum(name).alias(name) for name in stacked.columns if name not in keys]
+    return stacked.groupBy(*keys).agg(*amounts)
+
+
+def _open(shares: DataFrame) -> DataFrame:
+    return shares.where(~F.col("arrived"))
+
+
+def _holds_itself() -> Column:
+    return ~F.col("arrived") & (F.col("fund_code") == F.col("holder"))
 
 
 def _rescaled(shares: DataFrame) -> DataFrame:

@@ -4,8 +4,7 @@ Funds are clients too, so holdings form a graph, several levels deep and sometim
 search runs over the fund-to-fund part only, and meets the far more numerous holdings of ordinary
 clients once, at the end.
 
-It keeps one table of *chains* of holdings, each with the ``fund_id`` it starts from and its
-``depth``. A chain has either arrived at a ``stale_fund_id``, or is open and goes on ``via`` a fund.
+A *chain* ``fund_id, via, steps`` says that one fund leads to another in so many holdings.
 """
 
 from pyspark.sql import DataFrame
@@ -15,9 +14,6 @@ from fundwatch.functions.codes import id_of_code
 from fundwatch.relational import lookup, union_all
 from fundwatch.sources.folders import Scratch, materialize
 
-# Only a chain that keeps going around a circle gets longer than this.
-_LONGEST_CHAIN = 2**31 - 2
-
 
 def stale_price_reach(stale: DataFrame, holdings: DataFrame) -> DataFrame:
     """``client_id, depth, stale_fund_id`` for everyone whose holdings lead to a stale fund.
@@ -25,57 +21,74 @@ def stale_price_reach(stale: DataFrame, holdings: DataFrame) -> DataFrame:
     ``depth`` is the length of the shortest chain, 1 for a direct holding, and ``stale_fund_id``
     the smallest stale fund at that depth.
     """
-    edges = (
+    holds = (
         holdings.where(F.col("qtdcotas") > 0)
-        .select("client_id", id_of_code(F.col("fund_code")).alias("fund_id"))
+        .select("client_id", id_of_code(F.col("fund_code")), F.lit(1).cast("bigint"))
+        .toDF("fund_id", "via", "steps")
         .dropna()
     )
-    held = edges.select(F.col("fund_id").alias("client_id")).distinct()
-    between_funds = lookup(edges, held, "client_id", "left_semi").toDF("fund_id", "via").distinct()
+    held = holds.select(F.col("via").alias("fund_id")).distinct()
     own_id = id_of_code(F.col("fund_code"))
-    at_stale = stale.select(own_id.alias("fund_id"), own_id.alias("stale_fund_id"))
-    chains = union_all([between_funds, at_stale])
-    reached = _shortest_chains(chains.withColumn("depth", F.isnotnull("via").cast("bigint")))
-
-    nearest = F.min(F.struct((F.col("depth") + 1).cast("int").alias("depth"), "stale_fund_id"))
-    holders = lookup(edges, reached, "fund_id").groupBy("client_id").agg(nearest.alias("nearest"))
-    return holders.select("client_id", "nearest.*")
+    at_stale = stale.select(own_id, F.lit(0).cast("bigint"), own_id)
 
+    with Scratch(holdings.sparkSession) as scratch:
+        at_stale = scratch.save(at_stale.toDF("fund_id", "depth", "stale_fund_id"))
+        between_funds = lookup(holds, held, "fund_id", "left_semi").distinct()
+        chains = scratch.save(lookup(between_funds, at_stale, "fund_id", "left_anti"))
+        single = chains.groupBy("fund_id").count().where("count = 1")
+        shortcuts = _shortcuts(lookup(chains, single, "fund_id", "left_semi"), scratch)
+        branching = _extended(lookup(chains, single, "fund_id", "left_anti"), shortcuts)
+        reached = _searched(at_stale, scratch.save(branching), scratch)
+        reached = materialize(reached.union(_nearest(shortcuts, reached)), "stale-reach")
 
-def _shortest_chains(chains: DataFrame) -> DataFrame:
-    """Each fund's best arrived chain, found by extending chains until none of those improves."""
-    with Scratch(chains.sparkSession) as scratch:
-        chains = scratch.save(chains)
-        while True:
-            chains = scratch.save(_extended(chains))
-            arrived = chains.where(F.col("via").isNull())
-            if arrived.where("is_new").isEmpty():
-                return materialize(arrived.drop("via", "is_new"), "stale-reach")
+    holders = _nearest(holds, reached).withColumn("depth", F.col("depth").cast("int"))
+    return holders.withColumnRenamed("fund_id", "client_id")
 
 
-def _extended(chains: DataFrame) -> DataFrame:
-    """Continue each open chain with what is known of the fund it goes via.
+def _shortcuts(chains: DataFrame, scratch: Scratch) -> DataFrame:
+    """Follow the funds that hold just one other to the end of their line, halving it in each pass.
 
-    It gives an arrived chain if that fund has one. And it ends, jumps ahead or waits, as that fund
-    has no, one or several open chains. So open chains never multiply, while a long line of funds
-    that each hold the next is halved by every pass.
+    Some chains reach their end in every pass, so once as many move on as before, those only go
+    round in circles, and lead nowhere.
     """
-    is_open = F.col("via").isNotNull()
-    chain = F.struct("depth", "stale_fund_id", "via")
-    wait = F.struct(
-        F.lit(0).alias("depth"), F.lit(None).alias("stale_fund_id"), F.col("fund_id").alias("via")
-    )
-    ahead = F.when(F.count("via") > 1, wait).otherwise(F.min(F.when(is_open, chain)))
-    sequels = F.array_compact(F.array(F.min(F.when(~is_open, chain)), ahead))
-    onward = chains.groupBy("fund_id").agg(sequels).toDF("via", "sequels")
-
-    continued = (
-        lookup(chains.where(is_open), onward, "via")
-        .select("fund_id", F.col("depth").alias("so_far"), F.inline("sequels"))
-        .withColumns({"depth": F.col("so_far") + F.col("depth"), "is_new": F.lit(True)})
-        .where(~F.col("via").eqNullSafe(F.col("fund_id")) & (F.col("depth") <= _LONGEST_CHAIN))
+    moved_before = None
+    while True:
+        chains = scratch.save(_extended(chains, chains))
+        moved = chains.where("moved").count()
+        if moved in (0, moved_before):
+            return chains.where("NOT moved")
+        moved_before = moved
+
+
+def _extended(chains: DataFrame, onward: DataFrame) -> DataFrame:
+    """Lengthen each chain by the one ``onward`` chain that starts at its end, if there is one."""
+    sequels = onward.select("fund_id", "via", "steps").toDF("via", "beyond", "further")
+    return lookup(chains, sequels, "via", "left").select(
+        "fund_id",
+        F.coalesce("beyond", "via").alias("via"),
+        (F.col("steps") + F.zeroifnull("further")).alias("steps"),
+        F.isnotnull("beyond").alias("moved"),
     )
-    known = chains.where(~is_open).withColumn("is_new", F.lit(False))
-    best = F.min(F.struct("depth", "stale_fund_id", "is_new")).alias("best")
-    merged = union_all([known, continued]).groupBy("fund_id", "via").agg(best)
-    return merged.select("fund_id", "via", "best.*")
+
+
+def _searched(at_stale: DataFrame, chains: DataFrame, scratch: Scratch) -> DataFrame:
+    """Spread outwards from the stale funds. A pass joins and writes only what has just improved."""
+    found = [at_stale]
+    while not found[-1].isEmpty():
+        offers = _nearest(chains, found[-1])
+        known = union_all(found).toDF("known_id", "known_depth", "known_source")
+        no_worse = F.expr("(known_depth, known_source) <= (depth, stale_fund_id)")
+        beaten = (F.col("fund_id") == F.col("known_id")) & no_worse
+        found.append(scratch.save(offers.join(known, beaten, "left_anti")))
+    return _best(union_all(found))
+
+
+def _nearest(chains: DataFrame, reached: DataFrame) -> DataFrame:
+    """The nearest stale fund of each holder, among the ``reached`` funds that it leads to."""
+    joined = lookup(chains, reached.withColumnRenamed("fund_id", "via"), "via")
+    return _best(joined.withColumn("depth", F.col("depth") + F.col("steps")))
+
+
+def _best(candidates: DataFrame) -> DataFrame:
+    best = F.min(F.struct("depth", "stale_fund_id")).alias("best")
+    return candidates.groupBy("fund_id").agg(best).select("fund_id", "best.*")

@@ -10,7 +10,7 @@ from fundwatch.operators.identity import fund_identity_groups
 from fundwatch.operators.look_through import holdings_look_through
 from fundwatch.operators.ownership import stale_price_reach
 from fundwatch.queries import holdings as holdings_queries
-from tests.support import by_key, duck, make_table
+from tests.support import by_key, duck, make_table, saved_tables
 
 
 def holdings_table(spark, rows):
@@ -104,6 +104,32 @@ def test_reach_equals_a_breadth_first_search(spark):
     assert reach_of(spark, rows, stale_funds) == expected
 
 
+def test_reach_writes_each_fund_of_a_deep_branching_graph_once(spark):
+    rows = [(fund, str(fund // 2 * 2 - step), 1) for fund in range(2, 26) for step in (1, 2)]
+    with saved_tables() as saved:
+        assert reach_of(spark, rows, [0, 1]) == {fund: (fund // 2, 0) for fund in range(2, 26)}
+    assert sum(map(len, saved)) <= 3 * len(rows)
+
+
+def test_look_through_keeps_thousands_of_interlinked_funds_sparse(spark):
+    random, funds = Random(5), range(100, 2100)
+    rows = [(fund, str(held), 1) for fund in funds for held in random.sample(funds, 3)]
+    rows += [(fund, "END", 3) for fund in funds] + [(1, "100", 50)]
+    with saved_tables() as saved:
+        found = holdings_look_through(holdings_table(spark, rows), [1])
+    assert by_key(found, "fund_code", "exposure") == {"END": pytest.approx(50, rel=1e-9)}
+    assert max(map(len, saved)) <= len(rows)
+
+
+def test_look_through_solves_a_dense_circle_that_hardly_leaks_and_one_that_is_closed(spark):
+    def interlinked(funds):
+        return [(fund, str(held), 10**12) for fund in funds for held in funds if held != fund]
+
+    rows = interlinked(range(10, 14)) + interlinked(range(20, 28))
+    rows += [(10, "A", 1), (12, "B", 3), (1, "11", 100), (1, "20", 5)]
+    assert_exposures(holdings_look_through(holdings_table(spark, rows), [1]), rows, [1])
+
+
 def test_look_through_solves_slow_circles_closed_circles_and_deep_chains(spark):
     slow_circle = [(10, "11", 10**12), (11, "12", 1), (12, "10", 10**12)]
     leaks = [(10, "A", 1), (12, "B", 3)]
