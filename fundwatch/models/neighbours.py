@@ -1,148 +1,103 @@
-"""Approximate nearest neighbours among unit vectors, at a measured accuracy.
+"""Approximate nearest neighbours among unit vectors, in work proportional to their number.
 
-K-means divides the vectors into cells, and each vector is compared only with those in the cells
-nearest to it. How far it has to *reach* depends on the data, so that is measured and not assumed:
-a few hundred vectors are searched exactly, and the reach is set to what they needed.
+Vectors are only ever compared within *groups* of bounded size. The first groups are the cells of a
+few random projections. After that, each vector introduces its neighbours to each other, since a
+neighbour's neighbour is likely to be near (Dong et al., "Efficient K-Nearest Neighbor Graph
+Construction", 2011). That is repeated until the lists settle.
 
-Crowded cells, such as many copies of one vector, are cut into shards, and the seekers of a popular
-shard into teams. No task ever holds more than one shard and one team.
+A crowded group, such as many copies of one vector, is dealt at random into several.
 """
 
-from math import ceil, isqrt
-
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundwatch.models import vector_blocks
-from fundwatch.models.vector_blocks import MATCH_SCHEMA, VISIT_SCHEMA, Cells, best_matches
+from fundwatch.models.vector_blocks import MATCH_SCHEMA, SEAT_SCHEMA, best_matches, projected_cells
 from fundwatch.relational import lookup
 from fundwatch.session import shuffle_partitions
 from fundwatch.sources.folders import Scratch, materialize
 
 cloudpickle.register_pickle_by_value(vector_blocks)
 
-# The centres go to every task, so their number has a ceiling; beyond it, cells get more shards.
-MAX_CELLS = 16_384
-CELL_ROWS = 1_000
-TRAINING_ROWS_PER_CELL = 100
-SHARD_ROWS = 4_000
-TEAM_ROWS = 20_000
-
-# How many vectors are searched exactly, and how many of their true neighbours are examined.
-TRIAL_SEEKERS = 400
-TRIAL_NEIGHBOURS = 50
-
-
-def nearest_neighbours(
-    vectors: DataFrame,
-    count: int,
-    slack: float = 0.02,
-    accuracy: float = 0.97,
-    shard_rows: int = SHARD_ROWS,
-    team_rows: int = TEAM_ROWS,
-) -> DataFrame:
+GROUP_ROWS = 64
+PROJECTIONS = 6
+
+# Lists are kept this much longer than asked for, as the spare places lead to better neighbours.
+SPARE_NEIGHBOURS = 10
+
+# The lists have settled when a pass changes no more than this share of the places asked for.
+SETTLED_SHARE = 0.02
+
+_BELOW_ANY_SIMILARITY = -2.0
+
+
+def nearest_neighbours(vectors: DataFrame, count: int, group_rows: int = GROUP_ROWS) -> DataFrame:
     """``id, rank, neighbour, similarity``: ``count`` rows per vector, or all others if fewer.
 
     ``vectors`` has a unique ``id`` and a ``vector`` of length 1. Every similarity is the pair's
-    true cosine. About ``accuracy`` of the rows are within ``slack`` of the true last neighbour.
+    true cosine.
     """
-    spark = vectors.sparkSession
-    with Scratch(spark) as scratch:
+    kept = count + SPARE_NEIGHBOURS
+    group_rows = max(group_rows, 4 * kept)
+    with Scratch(vectors.sparkSession) as scratch:
         vectors = scratch.save(vectors.select("id", "vector"))
         size = vectors.count()
-        if size < 2:
-            return _top(spark.createDataFrame([], MATCH_SCHEMA), count).drop("cell", "shard")
-        members, cells = _in_cells(vectors, size, shard_rows, scratch)
-        reach = _needed_reach(members, cells, count, slack, accuracy)
-
-        def plan_visits(batches):
-            for batch in batches:
-                yield from cells.visits(batch, reach)
-
-        seekers = scratch.save(vectors.mapInArrow(plan_visits, VISIT_SCHEMA))
-        matches = _search(seekers, members, count, team_rows).drop("cell", "shard")
-        return materialize(_top(matches, count), "neighbours")
-
-
-def _in_cells(
-    vectors: DataFrame, size: int, shard_rows: int, scratch: Scratch
-) -> tuple[DataFrame, Cells]:
-    """The vectors with their ``cell`` and ``shard``, and the description of the cells."""
-    wanted = min(max(2, isqrt(size) // 3, size // CELL_ROWS), MAX_CELLS)
-    points = vectors.withColumn("features", array_to_vector("vector"))
-    training = points.sample(min(1.0, wanted * TRAINING_ROWS_PER_CELL / size), seed=0)
-    # Random starts put more centres where there are more vectors, which keeps cells even.
-    kmeans = KMeans(k=wanted, initMode="random", maxIter=5, seed=0, predictionCol="cell")
-    model = kmeans.fit(training)
-    placed = scratch.save(model.transform(points).drop("features"))
-
-    centres = np.array(model.clusterCenters())
-    counted = dict(placed.groupBy("cell").count().collect())
-    sizes = np.array([counted.get(cell, 0) for cell in range(len(centres))])
-    shards = np.ceil(sizes / shard_rows).astype(np.int32)
-    shard = F.pmod(F.xxhash64("id"), F.lit(shards)[F.col("cell")]).cast("int")
-    return placed.withColumn("shard", shard), Cells(centres, sizes, shards)
-
-
-def _needed_reach(
-    members: DataFrame, cells: Cells, count: int, slack: float, accuracy: float
-) -> int:
-    """How many vectors a seeker must be compared with, going by an exact search for a few.
-
-    Only the trial's seekers and their best neighbours are collected, a fixed number of each.
-    """
-    trial = members.orderBy(F.hash("id"), "id").limit(TRIAL_SEEKERS).toArrow()
-    examined = max(TRIAL_NEIGHBOURS, count)
-
-    def search_exactly(batches):
-        for batch in batches:
-            yield from best_matches(trial, pa.table(batch), examined).to_batches()
-
-    truth = _top(members.mapInArrow(search_exactly, MATCH_SCHEMA), examined).toArrow().to_pandas()
-    passed = dict(zip(trial["id"].to_pylist(), cells.passed_before(vector_blocks.as_matrix(trial))))
-    shard_size = cells.sizes / np.maximum(cells.shards, 1)
-
-    needs = []
-    for seeker, found in truth.groupby("id"):
-        good = found[found.similarity >= found.similarity.nlargest(count).min() - slack]
-        reached_at = passed[seeker][good.cell] + good.shard * shard_size[good.cell] + 1
-        needs.extend(reached_at.nsmallest(count))
-    return max(ceil(np.quantile(needs, accuracy, method="higher")), examined + 1)
-
-
-def _search(seekers: DataFrame, members: DataFrame, count: int, team_rows: int) -> DataFrame:
-    """The best matches of each seeker in each shard that it visits."""
-    shard_key, task_key = ["cell", "shard"], ["cell", "shard", "team"]
-    visits = (
-        seekers.select("id", "vector", F.inline("visits"))
-        .withColumn("shard", _each_below("shards"))
-        .drop("shards")
-    )
-    teams = visits.groupBy(*shard_key).agg(F.ceil(F.count("*") / team_rows).alias("teams"))
-    teamed = lookup(visits, teams, shard_key).withColumn("team", F.pmod(F.hash("id"), "teams"))
-    hosts = lookup(members, teams, shard_key).withColumn("team", _each_below("teams"))
-
-    # A fixed width, as the work is in the products and not in the size of the blocks.
-    width = shuffle_partitions(seekers.sparkSession)
-    left, right = (
-        side.select("id", "vector", *task_key).repartition(width, *task_key).groupBy(*task_key)
-        for side in (teamed, hosts)
-    )
-    return left.cogroup(right).applyInArrow(
-        lambda team, shard: best_matches(team, shard, count), MATCH_SCHEMA
+        bits = (size // group_rows).bit_length()
+
+        def cells(batches):
+            return (projected_cells(batch, PROJECTIONS, bits) for batch in batches)
+
+        def compared(seats: DataFrame) -> DataFrame:
+            return _compared(scratch.save(_dealt(seats, group_rows)), vectors, kept)
+
+        seats = vectors.mapInArrow(cells, SEAT_SCHEMA)
+        found = compared(seats.withColumn("to_beat", F.lit(_BELOW_ANY_SIMILARITY)))
+        while True:
+            lists = scratch.save(_top(found, kept))
+            wanted = lists.where(F.col("rank") <= count)
+            if wanted.where("is_new").count() <= SETTLED_SHARE * count * size:
+                return materialize(wanted.drop("is_new"), "neighbours")
+            known = lists.drop("rank").withColumn("is_new", F.lit(False))
+            found = known.unionByName(compared(_introductions(lists, kept)))
+
+
+def _introductions(lists: DataFrame, kept: int) -> DataFrame:
+    """A group around each vector: those that it lists, and those that list it."""
+    pairs = lists.select("id", "neighbour")
+    seats = pairs.union(pairs.select("neighbour", "id")).toDF("id", "group").distinct()
+    last = lists.where(F.col("rank") == kept).select("id", F.col("similarity").alias("to_beat"))
+    return lookup(seats, last, "id", "left").fillna({"to_beat": _BELOW_ANY_SIMILARITY})
+
+
+def _dealt(seats: DataFrame, group_rows: int) -> DataFrame:
+    """Add the ``part`` of its group that each seat is in."""
+    parts = seats.groupBy("group").agg(F.ceil(F.count("*") / group_rows).alias("parts"))
+    part = F.pmod(F.xxhash64("group", "id"), "parts")
+    return lookup(seats, parts, "group").withColumn("part", part).drop("parts")
+
+
+def _compared(seats: DataFrame, vectors: DataFrame, kept: int) -> DataFrame:
+    def matches(members: pa.Table) -> pa.Table:
+        return best_matches(members, kept)
+
+    return (
+        lookup(seats, vectors, "id")
+        # A fixed width, as the work is in the products and not in the size of the groups.
+        .repartition(shuffle_partitions(seats.sparkSession), "group", "part")
+        .groupBy("group", "part")
+        .applyInArrow(matches, MATCH_SCHEMA)
+        .withColumn("is_new", F.lit(True))
     )
 
 
-def _each_below(limit: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(limit) - 1))
-
-
 def _top(matches: DataFrame, count: int) -> DataFrame:
     best_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour")
-    ranked = matches.withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= count).select("id", "rank", *matches.columns[1:])
+    return (
+        matches.groupBy("id", "neighbour")
+        .agg(F.max("similarity").alias("similarity"), F.bool_and("is_new").alias("is_new"))
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= count)
+        .select("id", "rank", "neighbour", "similarity", "is_new")
+    )

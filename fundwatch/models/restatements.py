@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fundwatch.functions.moves import relative_change
 from fundwatch.operators.prices import FUND_DAY, first_loaded, fund_history, price_rows
-from fundwatch.relational import one_row
+from fundwatch.relational import one_row, union_all
 from fundwatch.sources.files import read_table, write_table
 from fundwatch.sources.folders import Scratch
 from fundwatch.sources.schemas import REAL, schema_of
@@ -24,9 +24,14 @@ RESTATED_PARTS = 200
 FEATURES = ("move", "large_move", "unusual_move", "rebound", "repeat", "first_repeat")
 WEIGHTS_SCHEMA = schema_of(intercept=REAL, **dict.fromkeys(FEATURES, REAL))
 
-# With fewer examples of either class, prices are simply ranked by the size of their move.
-MIN_EXAMPLES = 30
-MOVE_ONLY_WEIGHTS = dict.fromkeys(WEIGHTS_SCHEMA.names, 0.0) | {"move": 1.0}
+# What is believed before any example: the odds of a fault are even at a move of this many decades,
+# and grow with the move. Each level of move enters the fit as this many examples.
+PRIOR_EVEN_MOVE = 5
+PRIOR_EXAMPLES = 5.0
+PRIOR_MOVES = 7
+
+# The ridge penalty on the summed loss, so that it too fades as examples add up.
+PENALTY = 1.0
 
 USUAL_MOVE_PRICES = 10
 SMALLEST_MOVE = 1e-6
@@ -93,10 +98,10 @@ class RestatementModel:
         spark = examples.sparkSession
         rounded = [(F.rint(F.col(n) * _FEATURE_STEPS) / _FEATURE_STEPS).alias(n) for n in FEATURES]
         label = F.col("restated").cast("double").alias("label")
-        # Sorted, so that the same examples give the same weights however they were partitioned.
-        counted = examples.groupBy(label, *rounded).count().orderBy("label", *FEATURES)
+        counted = union_all([examples.groupBy(label, *rounded).count(), _prior_examples(spark)])
         with Scratch(spark) as scratch:
-            weights = _fitted_weights(scratch.save(counted))
+            # Sorted, so that the same examples give the same weights however they were partitioned.
+            weights = _fitted_weights(scratch.save(counted.fillna(0).orderBy("label", *FEATURES)))
         write_table(one_row(spark, WEIGHTS_SCHEMA, weights), folder)
         return cls.load(spark, folder)
 
@@ -111,12 +116,21 @@ class RestatementModel:
         return examples.withColumn("risk_score", 1 / (1 + F.exp(-log_odds))).drop(*FEATURES)
 
 
+def _prior_examples(spark: SparkSession) -> DataFrame:
+    """Weighted rows under which a model without real examples ranks prices by their move."""
+    faulty = PRIOR_EXAMPLES / (1 + F.exp(PRIOR_EVEN_MOVE - F.col("id")))
+    by_label = F.posexplode(F.array(PRIOR_EXAMPLES - faulty, faulty)).alias("label", "count")
+    return spark.range(PRIOR_MOVES, numPartitions=1).select(F.col("id").alias("move"), by_label)
+
+
 def _fitted_weights(counted: DataFrame) -> dict[str, float]:
-    class_sizes = [F.sum(F.when(F.col("label") == label, F.col("count"))) for label in (0, 1)]
-    if any((size or 0) < MIN_EXAMPLES for size in counted.agg(*class_sizes).first()):
-        return MOVE_ONLY_WEIGHTS
-    training = counted.withColumn("features", array_to_vector(F.array(*FEATURES)))
-    model = LogisticRegression(weightCol="count", regParam=1e-5, maxIter=40, tol=1e-5).fit(training)
+    model = LogisticRegression(
+        weightCol="count",
+        regParam=PENALTY / counted.agg(F.sum("count")).first()[0],
+        standardization=False,
+        maxIter=40,
+        tol=1e-5,
+    ).fit(counted.withColumn("features", array_to_vector(F.array(*FEATURES))))
     return {"intercept": model.intercept, **dict(zip(FEATURES, map(float, model.coefficients)))}
 
 

@@ -2,18 +2,22 @@
 
 Over a gap of some weekdays, a fund's log return is modelled as its own drift per weekday, plus
 ``beta`` times the move of the average fund that did report, plus noise that grows with the square
-root of the gap. The three are fitted by least squares on the fund's last year. Gaps of any length
-are examples, so funds that price weekly or monthly are fitted like daily ones.
+root of the gap. The three are fitted to the fund's whole history, with older returns weighing less.
+Gaps of any length are examples, so funds that price weekly or monthly are fitted like daily ones.
+
+Every fit is drawn towards the average fund, and the more so the less its own returns say. A fund
+without any simply follows the market.
 """
 
 from datetime import date
-from itertools import accumulate
-from statistics import NormalDist, fmean
+from statistics import NormalDist
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundwatch.clock import months_before, weekdays
 from fundwatch.functions.codes import code_of_id
 from fundwatch.functions.dates import weekday_number
 from fundwatch.operators.monitoring import stale_prices
@@ -21,47 +25,52 @@ from fundwatch.operators.prices import daily_prices, latest_prices, with_previou
 from fundwatch.operators.risk import PLAUSIBLE_MOVE_PCT
 from fundwatch.sources.folders import Scratch, materialize
 
-# A fund with fewer returns than this is assumed to follow the market like the average fund.
-MIN_RETURNS = 6
+HALF_LIFE_DAYS = 130
+
+# What is assumed of any fund: the standard deviations of its drift around 0 and of its beta around
+# 1, and how many returns of its own the usual noise is worth.
+DRIFT_SPREAD = 0.001
+BETA_SPREAD = 1.0
+USUAL_NOISE_RETURNS = 3
+
+_LEAST_NOISE = 1e-16
 
 
 def stale_price_estimate(
-    nav: DataFrame, as_of: date, history_months: int = 12, confidence: float = 0.95
+    nav: DataFrame, as_of: date, half_life_days: float = HALF_LIFE_DAYS, confidence: float = 0.95
 ) -> DataFrame:
     """One row per stale fund: its last price, and ``estimate``, ``low`` and ``high`` for ``as_of``.
 
     The true price should lie in the range with probability ``confidence``. ``return_count`` says
-    how many of its own returns the fund's fit rests on. No price after ``as_of`` is used, and a
-    fund without any positive price has no estimate.
+    how many of its own returns the fund's fit rests on; their weight halves every
+    ``half_life_days`` weekdays. No price after ``as_of`` is used, and a fund without any positive
+    price has no estimate.
     """
-    start = months_before(as_of, history_months)
 
-    def position(day: Column) -> Column:
-        return weekday_number(day) - weekday_number(F.lit(start))
+    def age(day: str) -> Column:
+        return weekday_number(F.lit(as_of)) - weekday_number(F.col(day))
 
-    steps = with_previous_price(daily_prices(nav, start, as_of).where(F.col("nav") > 0)).select(
+    steps = with_previous_price(daily_prices(nav, end=as_of).where(F.col("nav") > 0)).select(
         code_of_id(F.col("fund_id")).alias("fund_code"),
         "nav_date",
         "nav",
-        position(F.col("nav_date")).alias("day"),
-        (position(F.col("nav_date")) - position(F.col("prev_date"))).alias("gap"),
+        age("nav_date").alias("age"),
+        age("prev_date").alias("prev_age"),
+        (age("prev_date") - age("nav_date")).alias("gap"),
         (F.log("nav") - F.log("prev_nav")).alias("change"),
     )
     with Scratch(nav.sparkSession) as scratch:
         steps = scratch.save(steps)
-        index, usual_noise = _market(steps, days=len(weekdays(start, as_of)) + 1)
-        fits = materialize(_fund_fits(steps, index, usual_noise), "stale-price-fits")
+        market, usual_noise = _market(steps)
+        fits = _fund_fits(_fund_sums(steps, market, half_life_days), usual_noise)
+        fits = materialize(fits, "stale-price-fits")
 
-    today = position(F.lit(as_of))
-    gap = today - F.col("last_day")
-    market_move = _market_move(index, today, gap)
+    gap, market_move = F.col("age"), F.col("market_since")
     change = F.col("drift") * gap + F.col("beta") * market_move
-    # The noise of the gap itself, then the uncertainty of the fitted drift and of beta.
-    variance = F.col("noise") * (
-        F.greatest(gap, F.lit(1))
-        + F.col("drift_doubt") * gap**2
-        + F.col("beta_doubt") * (market_move - F.col("market_drift") * gap) ** 2
-    )
+    # The noise of the gap itself, and the uncertainty of the fitted drift and beta.
+    doubt = gap * (F.col("drift_doubt") * gap + 2 * F.col("joint_doubt") * market_move)
+    doubt += F.col("beta_doubt") * market_move**2
+    variance = F.col("noise") * (F.greatest(gap, F.lit(1)) + doubt)
     margin = _t_quantile((1 + confidence) / 2, F.col("freedom")) * F.sqrt(variance)
     base = F.col("base").cast("double")
     return (
@@ -86,68 +95,78 @@ def _is_example() -> Column:
     return (F.col("gap") > 0) & (F.abs("change") * 100 <= PLAUSIBLE_MOVE_PCT)
 
 
-def _market(steps: DataFrame, days: int) -> tuple[Column, float]:
-    """The average fund's log index as an array by weekday, and the variance of funds around it.
+def _market(steps: DataFrame) -> tuple[DataFrame, float]:
+    """The average fund's log return since each ``age``, and the variance of funds around it.
 
-    Only one row per weekday of the history is collected.
+    Only one row per weekday of the calendar is collected, and later broadcast.
     """
-    daily = (
-        steps.where(_is_example() & (F.col("gap") == 1))
-        .groupBy("day")
-        .agg(F.avg("change").alias("change"), F.var_pop("change").alias("variance"))
-        .collect()
-    )
-    changes = {row.day: row.change for row in daily}
-    index = list(accumulate(changes.get(day, 0.0) for day in range(days)))
-    return F.lit(index), fmean([row.variance for row in daily] or [0.0])
+    daily_change = F.when(_is_example() & (F.col("gap") == 1), F.col("change"))
+    daily = steps.groupBy("age").agg(F.zeroifnull(F.avg(daily_change)), F.var_pop(daily_change))
+    ages, changes, variances = daily.toArrow().sort_by("age").columns
+    since = np.cumsum(changes.to_numpy()) - changes.to_numpy()
+    market = steps.sparkSession.createDataFrame(pa.table({"age": ages, "market_since": since}))
+    return F.broadcast(market), max(pc.mean(variances).as_py() or 0.0, _LEAST_NOISE)
 
 
-def _market_move(index: Column, day: Column, gap: Column) -> Column:
-    """How far the index moved in the ``gap`` weekdays up to ``day``; null for a null gap."""
-    return F.get(index, day) - F.get(index, day - gap)
+def _fund_sums(steps: DataFrame, market: DataFrame, half_life_days: float) -> DataFrame:
+    """Per fund, the weighted sums of products of gap, market move and its own excess over that."""
+    gap, move = F.col("gap").cast("double"), F.col("market_before") - F.col("market_since")
+    excess = F.col("change") - move
+    recency = F.when(_is_example(), F.pow(0.5, F.col("age") / half_life_days))
 
+    def products(left: Column, right: Column) -> Column:
+        return F.zeroifnull(F.sum(F.try_divide(recency * left * right, gap)))
 
-def _fund_fits(steps: DataFrame, index: Column, usual_noise: float) -> DataFrame:
-    """Per fund, the regression of its change per weekday on the market's, weighted by the gap."""
-    gap = F.when(_is_example(), F.col("gap"))
-    own = F.col("change") / gap
-    market = _market_move(index, F.col("day"), gap) / gap
+    return (
+        steps.join(market, "age")
+        .join(market.toDF("prev_age", "market_before"), "prev_age", "left")
+        .groupBy("fund_code")
+        .agg(
+            F.min("age").alias("age"),
+            F.min_by("market_since", "age").alias("market_since"),
+            F.max_by("nav", "nav_date").alias("base"),
+            F.count(recency).alias("return_count"),
+            F.greatest(F.sum(recency) - 2, F.lit(0.0)).alias("own_freedom"),
+            products(gap, gap).alias("gap_gap"),
+            products(gap, move).alias("gap_move"),
+            products(move, move).alias("move_move"),
+            products(gap, excess).alias("gap_excess"),
+            products(move, excess).alias("move_excess"),
+            products(excess, excess).alias("excess_excess"),
+        )
+    )
 
-    def mean(value: Column) -> Column:
-        return F.sum(gap * value) / F.sum(gap)
 
-    def products(left: Column, right: Column) -> Column:
-        return F.sum(gap * left * right) - F.sum(gap) * mean(left) * mean(right)
-
-    sums = steps.groupBy("fund_code").agg(
-        F.max("day").alias("last_day"),
-        F.max_by("nav", "nav_date").alias("base"),
-        F.count(gap).alias("return_count"),
-        F.sum(gap).alias("days"),
-        mean(own).alias("own_drift"),
-        mean(market).alias("market_drift"),
-        products(own, own).alias("own_own"),
-        products(own, market).alias("own_market"),
-        products(market, market).alias("market_market"),
+def _fund_fits(sums: DataFrame, usual_noise: float) -> DataFrame:
+    """A nearly free fit measures a fund's noise, which then says how far to trust its returns."""
+    explained = F.col("drift") * F.col("gap_excess") + (F.col("beta") - 1) * F.col("move_excess")
+    own_freedom = F.col("own_freedom")
+    own_noise = F.try_divide(F.col("excess_excess") - explained, own_freedom)
+    freedom = own_freedom + USUAL_NOISE_RETURNS
+    # Noise differs between funds by orders of magnitude, so it is shrunk on a logarithmic scale.
+    ratio = F.greatest(own_noise, F.lit(_LEAST_NOISE)) / usual_noise
+    noise = usual_noise * F.pow(ratio, own_freedom / freedom)
+    rough = _ridge(sums.withColumn("noise", F.lit(max(usual_noise / 100, _LEAST_NOISE))))
+    return _ridge(rough.withColumns({"noise": noise, "freedom": freedom}))
+
+
+def _ridge(sums: DataFrame) -> DataFrame:
+    """Set ``drift`` and ``beta``, and their variances and covariance in units of ``noise``."""
+    for_drift = F.col("gap_gap") + F.col("noise") / DRIFT_SPREAD**2
+    for_beta = F.col("move_move") + F.col("noise") / BETA_SPREAD**2
+    determinant = for_drift * for_beta - F.col("gap_move") ** 2
+    drift_doubt, joint_doubt, beta_doubt = (
+        F.try_divide(entry, determinant) for entry in (for_beta, -F.col("gap_move"), for_drift)
+    )
+    return sums.withColumns(
+        {
+            "drift": drift_doubt * F.col("gap_excess") + joint_doubt * F.col("move_excess"),
+            "beta": 1 + joint_doubt * F.col("gap_excess") + beta_doubt * F.col("move_excess"),
+            "drift_doubt": drift_doubt,
+            "joint_doubt": joint_doubt,
+            "beta_doubt": beta_doubt,
+        }
     )
-
-    # A little is added, so that a flat market cannot give a wild beta.
-    market_spread = F.col("market_market") + max(usual_noise / 100, 1e-18)
-    beta = F.col("own_market") / market_spread
-    freedom = F.col("return_count") - 2
-    unexplained = F.greatest(F.col("own_own") - beta * F.col("own_market"), F.lit(0.0))
-    fitted_or_usual = {
-        "beta": (beta, 1.0),
-        "drift": (F.col("own_drift") - beta * F.col("market_drift"), 0.0),
-        "market_drift": (F.col("market_drift"), 0.0),
-        "noise": (unexplained / freedom, usual_noise),
-        "drift_doubt": (1 / F.col("days"), 0.0),
-        "beta_doubt": (1 / market_spread, 0.0),
-        "freedom": (freedom, MIN_RETURNS - 2),
-    }
-    enough = F.col("return_count") >= MIN_RETURNS
-    chosen = [F.when(enough, a).otherwise(b).alias(n) for n, (a, b) in fitted_or_usual.items()]
-    return sums.select("fund_code", "last_day", "base", "return_count", *chosen)
 
 
 def _t_quantile(probability: float, freedom: Column) -> Column:

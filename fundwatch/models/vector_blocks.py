@@ -3,84 +3,42 @@
 This module is sent to the executors with each task, so it imports nothing else of the package.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 
-MATCH_SCHEMA = "id bigint, neighbour bigint, similarity double, cell int, shard int"
-VISIT_SCHEMA = "id bigint, vector array<double>, visits array<struct<cell: int, shards: int>>"
+SEAT_SCHEMA = "id bigint, group bigint"
+MATCH_SCHEMA = "id bigint, neighbour bigint, similarity double"
 
 # Similarities are rounded, so that equal vectors tie in whichever block they are multiplied.
 _SIMILARITY_DECIMALS = 12
-_ROWS_PER_PRODUCT = 512
-
-
-def as_matrix(block: pa.Table) -> np.ndarray:
-    """The ``vector`` column of a block that is not empty, with one row per vector."""
-    return block["vector"].combine_chunks().flatten().to_numpy().reshape(block.num_rows, -1)
 
 
-@dataclass(frozen=True)
-class Cells:
-    """The centre of each cell, how many vectors it holds, and in how many equal shards."""
+def projected_cells(batch: pa.RecordBatch, projections: int, bits: int) -> pa.RecordBatch:
+    """Each vector's cell in each projection: on which side of ``bits`` random planes it lies.
 
-    centres: np.ndarray
-    sizes: np.ndarray
-    shards: np.ndarray
+    The first projection has a single cell, so that a vector far from all others gets company too.
+    """
+    vectors = _as_matrix(pa.table(batch))
+    planes = np.random.default_rng(0).normal(size=(projections, vectors.shape[1], bits))
+    planes[0] = 0
+    cells = (vectors @ planes > 0) @ (1 << np.arange(bits))
+    groups = cells * projections + np.arange(projections)[:, None]
+    return pa.record_batch({"id": np.tile(batch["id"], projections), "group": groups.ravel()})
 
-    def passed_before(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector and cell, how many vectors lie in the cells that are nearer."""
-        distance = (self.centres**2).sum(axis=1) - 2 * vectors @ self.centres.T
-        order = np.argsort(distance, axis=1, kind="stable")
-        sizes = self.sizes[order]
-        passed = np.empty_like(sizes)
-        np.put_along_axis(passed, order, np.cumsum(sizes, axis=1) - sizes, axis=1)
-        return passed
 
-    def visits(self, batch: pa.RecordBatch, reach: int):
-        """Give each vector the nearest cells, and shards of them, that hold ``reach`` vectors."""
-        for start in range(0, batch.num_rows, _ROWS_PER_PRODUCT):
-            block = batch.slice(start, _ROWS_PER_PRODUCT)
-            lacking = reach - self.passed_before(as_matrix(pa.table(block)))
-            wanted = np.ceil(lacking * (self.shards / np.maximum(self.sizes, 1)))
-            taken = np.clip(wanted, 0, self.shards).astype(np.int32)
-            row, cell = np.nonzero(taken)
-            pairs = pa.StructArray.from_arrays(
-                [cell.astype(np.int32), taken[row, cell]], ["cell", "shards"]
-            )
-            offsets = np.searchsorted(row, np.arange(block.num_rows + 1)).astype(np.int32)
-            yield block.append_column("visits", pa.ListArray.from_arrays(offsets, pairs))
-
-
-def best_matches(seekers: pa.Table, members: pa.Table, count: int) -> pa.Table:
-    """For each seeker, the ``count`` most similar members other than itself."""
-    seeker, member = np.empty((2, 0), dtype=np.int64)
-    similarity = np.empty(0)
-    if seekers.num_rows and members.num_rows:
-        seeker, member, similarity = _best_positions(seekers, members, count)
-    matched = members.select(["id", "cell", "shard"]).take(member)
+def best_matches(members: pa.Table, count: int) -> pa.Table:
+    """For each member, the ``count`` most similar others, if they exceed its ``to_beat``."""
+    ids, vectors = members["id"].to_numpy(), _as_matrix(members)
+    similarity = (vectors @ vectors.T).round(_SIMILARITY_DECIMALS)
+    np.fill_diagonal(similarity, -np.inf)
+    best = np.lexsort((np.broadcast_to(ids, similarity.shape), -similarity))[:, :count]
+    values = np.take_along_axis(similarity, best, axis=1)
+    row, place = np.nonzero(values > members["to_beat"].to_numpy()[:, None])
     return pa.table(
-        {
-            "id": seekers["id"].take(seeker),
-            "neighbour": matched["id"],
-            "similarity": similarity.round(_SIMILARITY_DECIMALS),
-            "cell": matched["cell"],
-            "shard": matched["shard"],
-        }
+        {"id": ids[row], "neighbour": ids[best[row, place]], "similarity": values[row, place]}
     )
 
 
-def _best_positions(seekers: pa.Table, members: pa.Table, count: int) -> list[np.ndarray]:
-    member_ids, member_vectors = members["id"].to_numpy(), as_matrix(members)
-    count = min(count, members.num_rows)
-    found = []
-    for start in range(0, seekers.num_rows, _ROWS_PER_PRODUCT):
-        block = seekers.slice(start, _ROWS_PER_PRODUCT)
-        similarity = as_matrix(block) @ member_vectors.T
-        similarity[block["id"].to_numpy()[:, None] == member_ids] = -np.inf
-        best = np.argpartition(similarity, -count, axis=1)[:, -count:]
-        values = np.take_along_axis(similarity, best, axis=1)
-        row, place = np.nonzero(np.isfinite(values))
-        found.append((row + start, best[row, place], values[row, place]))
-    return [np.concatenate(column) for column in zip(*found)]
+def _as_matrix(block: pa.Table) -> np.ndarray:
+    """The ``vector`` column of a block that is not empty, with one row per vector."""
+    return block["vector"].combine_chunks().flatten().to_numpy().reshape(block.num_rows, -1)

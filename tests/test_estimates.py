@@ -14,7 +14,7 @@ from fundwatch.operators.securities import approx_security_holders
 from fundwatch.queries import books, estimates, quality
 from fundwatch.queries.definitions import DEADLINE, EVENING, PRICE_ROWS, PRICES, STEPS
 from fundwatch.sources.catalog import Sources
-from tests.support import by_key, day, duck, make_table, price_table
+from tests.support import by_key, day, duck, make_table, price_table, saved_tables
 
 FUND_DAY = ["fund_id", "nav_date"]
 
@@ -135,10 +135,22 @@ def test_neighbours_among_pure_noise_and_many_copies(spark, size):
     vectors[: size // 3] = vectors[0]
     ids = np.arange(size) * 2**32
     table = spark.createDataFrame(pa.table({"id": ids, "vector": list(vectors)}))
-    found = nearest_neighbours(table, count=5, shard_rows=100, team_rows=200)
+    found = nearest_neighbours(table, count=5)
     assert_good_neighbours(frame(found), ids, vectors)
 
 
+def test_comparisons_per_vector_stay_nearly_flat_over_a_tenfold_range(spark):
+    def comparisons_per_vector(size: int) -> float:
+        vectors = unit_length(np.random.default_rng(size).normal(size=(size, 8)))
+        table = spark.createDataFrame(pa.table({"id": np.arange(size), "vector": list(vectors)}))
+        with saved_tables() as saved:
+            assert_good_neighbours(frame(nearest_neighbours(table, 5)), np.arange(size), vectors)
+        seatings = [each.to_pandas() for each in saved if "part" in each.column_names]
+        return sum((seats.groupby(["group", "part"]).size() ** 2).sum() for seats in seatings) / size
+
+    assert comparisons_per_vector(4000) < 1.6 * comparisons_per_vector(400)
+
+
 def test_clusters_are_settled_and_tighter_than_quartiles(spark, data_dir):
     exact = sql_frame(
         data_dir,
@@ -217,6 +229,18 @@ def test_restatement_model_ranks_as_well_as_the_size_of_the_move(spark, data_dir
     assert area_under_curve(both.risk_score, both.restated) >= baseline - 0.02
 
 
+def test_restatement_weights_move_gradually_from_the_prior(spark, tmp_path):
+    def weights(faults: int) -> dict[str, float]:
+        examples = spark.range(faults).select(F.lit(True).alias("restated"))
+        features = {name: F.lit(float(name == "repeat")) for name in restatements.FEATURES}
+        fit = restatements.RestatementModel.fit
+        return fit(examples.withColumns(features), str(tmp_path)).weights
+
+    none, one, many = map(weights, (0, 1, 30))
+    assert none["move"] > 0.5 and none["repeat"] == 0
+    assert 0 < one["repeat"] < many["repeat"]
+
+
 def test_restatement_features_see_neither_corrections_nor_later_days(spark):
     rows = [(1, f"2022-03-0{n}", value) for n, value in enumerate([10, 11, 11, 50, 12], start=1)]
     afterwards = [(1, "2022-03-04", 11.5, "2022-03-09 10:00"), (1, "2022-03-06", 900)]
@@ -297,3 +321,22 @@ def test_estimate_recovers_a_known_beta_and_leaves_unpriceable_funds_blank(spark
     }
     (blank,) = [row for row in found.collect() if row.fund_code == "5"]
     assert (blank.low, blank.high, blank.market_move_pct, blank.return_count) == (None,) * 3 + (0,)
+
+
+def test_beta_moves_towards_a_funds_own_with_every_return_however_old(spark):
+    days = weekdays(day("2020-06-01"), day("2022-03-11"))
+    market, scatter = 0.01 * (np.arange(len(days)) % 2), 0.01 * (np.arange(len(days)) % 3)
+
+    def priced(fund, level, on):
+        return [(fund, days[n], round(100 * np.exp(level[n]), 8)) for n in on]
+
+    rows = priced(100, market + scatter, range(len(days)))
+    rows += priced(101, market - scatter, range(len(days) - 1))
+    for returns in range(8):
+        rows += priced(returns, 3 * market, range(len(days) - 6 - returns, len(days) - 5))
+    # Priced every third day, so that it does not count towards the market itself.
+    rows += priced(8, 3 * market, [*range(0, 150, 3), len(days) - 6])
+    betas = by_key(stale_price_estimate(price_table(spark, rows), days[-1]), "fund_code", "beta")
+    steps = np.diff([betas[str(returns)] for returns in range(8)])
+    assert betas["0"] == 1 and (steps > 0).all() and (steps < 1).all()
+    assert betas["8"] == pytest.approx(3, abs=0.2)
