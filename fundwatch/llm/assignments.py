@@ -29,6 +29,7 @@ _OPERAND = re.compile(
     """,
     re.VERBOSE,
 )
+_VALUE_START = re.compile(r"[^\s,;&(){}\[\]<>]")
 _JOINT = re.compile(r"""[ \t]*+\+\s*+|[ \t]*+(?=["']|\$\{)""")
 _INTERPOLATION = re.compile(r"\$?\{([A-Za-z_][\w.]*+)\}|\$([A-Za-z_]\w*+)")
 
@@ -67,7 +68,7 @@ def parse_assignments(text: str) -> list[Assignment]:
 def _only_a_label(text: str, position: int) -> bool:
     """Whether another assignment follows at once, as in ``Note: password = ...``."""
     following = _TARGET.match(text, position)
-    return bool(following and _OPERAND.match(text, following.end()))
+    return bool(following and _VALUE_START.match(text, following.end()))
 
 
 def _read_value(assignment: Assignment, text: str, position: int, latest: dict[str, int]) -> int:

@@ -3,9 +3,13 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
+import pytest
+
 from fundwatch.llm import queries
+from fundwatch.llm.assignments import parse_assignments
 from fundwatch.llm.secret_scan import name_weight, redact_secrets, scan_secrets
 from tests.llm.support import documents, odd_documents, read_rows, write_corpus
 from tests.support import bag, by_key
@@ -31,20 +35,22 @@ LITERALS = {
 
 
 def pattern_report(text: str) -> tuple:
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = "(password|passwd|secret|token|api_?key)"
+    assign += r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     matches = {
         "assign": [m for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 8],
         "access": [m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16],
         "hex": [m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32],
     }
-    spans = [(m.start(), f"{kind}:{m.start()}:{m.end()}") for kind in matches for m in matches[kind]]
-    listed = ",".join(span for _, span in sorted(spans, key=lambda span: span[0]))
+    spans = [(kind, *match.span()) for kind in matches for match in matches[kind]]
+    listed = ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1]))
     return (*map(len, matches.values()), hashlib.sha256(listed.encode()).hexdigest(), listed)
 
 
 def test_pattern_matches_are_those_of_plain_regular_expressions(spark, tmp_path, sample_dir):
     chance = random.Random(1)
-    parts = ["ToKeN", "api_key", "ſecret", " = ", ":", '"', "'", "AKIA", "Q7" * 6, "a1" * 8, "é😀", " "]
+    parts = ["ToKeN", "api_key", "ſecret", " = ", ":", '"', "'"]
+    parts += ["AKIA", "Q7" * 6, "a1" * 8, "é😀", " "]
     rows = [(n, "".join(chance.choices(parts, k=25))) for n in range(500)]
     rows += odd_documents() + read_rows(sample_dir, "documents", "doc_id", "text")
     report = queries.secret_spans(spark, write_corpus(tmp_path, documents=rows)).collect()
@@ -70,6 +76,16 @@ def test_a_value_that_doubles_thousands_of_times_is_followed_to_its_source(spark
     assert [(f.start, f.end) for f in row.findings] == [(5, 7)]
 
 
+@pytest.mark.parametrize("unit", ["k:v", "a=", '"', "x='", "<a>", "${", "-", "token="])
+def test_a_long_run_of_one_shape_is_lexed_in_linear_time(unit):
+    def seconds(repeats: int) -> float:
+        started = time.process_time()
+        parse_assignments(unit * repeats)
+        return time.process_time() - started
+
+    assert seconds(100_000) < 40 * seconds(10_000) + 0.1
+
+
 def test_names_are_weighed_by_their_words():
     names = ["DB_PASSWORD2", "awsAccessKey", "sort_key", "tokenizer", "token_count", "compass"]
     assert [name_weight(name) for name in names] == [1.0, 1.0, 0.5, 0.0, 0.0, 0.0]
