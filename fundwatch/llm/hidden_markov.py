@@ -52,7 +52,7 @@ class HiddenMarkov:
         return np.log10(scales.T.ravel()[: len(symbols)])
 
     def expected_counts(self, symbols: np.ndarray) -> np.ndarray:
-        """The expectation step: a row of moves for each state, then of emissions for each symbol."""
+        """The expectation step: a row of moves per state, then a row of emissions per symbol."""
         lanes = _folded(symbols)
         likelihood = self._likelihood(lanes)
         transfers = self._transfers(likelihood)

@@ -95,7 +95,7 @@ def repeated_spans_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The credentials in each document: counts and a digest of the pattern matches, and all spans."""
+    """Each document's credentials: counts and a digest of the pattern matches, and all spans."""
 
     def count_of(kind: str) -> Column:
         own = F.filter("findings", lambda finding: finding["kind"] == kind)

@@ -82,7 +82,10 @@ def _paths(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """
     parents = nodes.select(F.col("parent").alias("node")).distinct()
     leaves = nodes.join(parents, "node", "left_anti").select(
-        F.lit(True).alias("on_path"), F.col("node").alias("origin"), "node", F.lit(0).alias("height")
+        F.lit(True).alias("on_path"),
+        F.col("node").alias("origin"),
+        "node",
+        F.lit(0).alias("height"),
     )
     replies = nodes.select(
         F.lit(False).alias("on_path"),

@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from itertools import batched
 from pathlib import Path
 
 import duckdb
@@ -47,8 +48,7 @@ def prose(seed: int, n_words: int, lang: str = "aa", sentence_words: int = 9) ->
     """Sentences of invented words. Different seeds share no run of several words."""
     chance = random.Random(seed)
     words = ["".join(chance.choices(SYLLABLES[lang], k=3)) for _ in range(n_words)]
-    sentences = (words[first : first + sentence_words] for first in range(0, n_words, sentence_words))
-    return " ".join(" ".join(sentence) + "." for sentence in sentences)
+    return " ".join(" ".join(sentence) + "." for sentence in batched(words, sentence_words))
 
 
 def odd_documents() -> list[tuple]:

@@ -35,17 +35,19 @@ def covered_by_brute_force(docs, items, window, slop) -> set[tuple]:
                     ends = [next((at for at, word in rest if word == due), None) for due in phrase]
                     if None not in ends:
                         span = range(start, ends[-1] + 1)
-                        covered |= {(doc_id, str(item_id), len(span) == len(phrase), at) for at in span}
+                        exact = len(span) == len(phrase)
+                        covered |= {(doc_id, str(item_id), exact, at) for at in span}
     return covered
 
 
 @pytest.mark.parametrize("slop", [0, 2])
 def test_passages_are_those_of_a_brute_force_search_in_any_segments_and_blocks(spark, slop):
     chance = random.Random(slop)
-    docs, items = (
-        [(n, " ".join(chance.choices("aaabbcdefg", k=chance.randrange(most)))) for n in range(count)]
-        for count, most in ((60, 50), (25, 9))
-    )
+
+    def text(most_words: int) -> str:
+        return " ".join(chance.choices("aaabbcdefg", k=chance.randrange(most_words)))
+
+    docs, items = [(n, text(50)) for n in range(60)], [(n, text(9)) for n in range(25)]
     index = materialize(build_index(documents(spark, docs), segment_bytes=500), "index")
     found = find_passages(index, table(spark, "benchmark", items), 4, slop, block_bytes=100)
     assert index.select("segment").distinct().count() > 4
@@ -64,7 +66,8 @@ def test_nine_words_are_no_hit_and_an_inserted_word_is_only_nearby(spark):
         (3, " ".join(words[9:])),
         (4, " ".join([*words[:5], "really", *words[5:]])),
     ]
-    report = contamination(documents(spark, docs), table(spark, "benchmark", [(7, " ".join(words))]))
+    items = table(spark, "benchmark", [(7, " ".join(words))])
+    report = contamination(documents(spark, docs), items)
     assert by_key(report, "doc_id", "n_words", "n_hit", "item_ids", "nearby_item_ids") == {
         1: (11, 10, ["7"], []),
         2: (9, 0, [], []),
@@ -81,7 +84,8 @@ def test_report_matches_sql_on_the_sample(spark, sample_dir):
 
 def test_report_matches_sql_on_odd_rows(spark, tmp_path):
     tail = odd_documents()[-1][1][-200:]
-    items = [(10, tail), (9, tail), (9, tail), (None, prose(9007, 12)), (3, "345"), (4, None), (5, "?")]
+    items = [(10, tail), (9, tail), (9, tail), (None, prose(9007, 12))]
+    items += [(3, "345"), (4, None), (5, "?")]
     folder = write_corpus(tmp_path, documents=odd_documents(), benchmark=items)
     report = queries.benchmark_contamination(spark, folder)
     assert report.where("contaminated").count() == 4

@@ -21,8 +21,8 @@ def kernel(texts: list[str], others: list[str]) -> np.ndarray:
         data = f" {text} ".encode().lower()
         return {data[at : at + n] for n in GRAM_LENGTHS for at in range(len(data) - n + 1)}
 
-    theirs = list(map(grams, others))
-    return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in theirs] for a in map(grams, texts)])
+    mine, theirs = list(map(grams, texts)), list(map(grams, others))
+    return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in theirs] for a in mine])
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +32,8 @@ def classifier(spark):
 
 
 def test_with_every_example_a_landmark_it_is_full_kernel_ridge_regression(spark, classifier):
-    taught, asked = [row[1] for row in TAUGHT], [prose(900 + n, 8, LANGUAGES[n % 3]) for n in range(9)]
+    taught = [row[1] for row in TAUGHT]
+    asked = [prose(900 + n, 8, LANGUAGES[n % 3]) for n in range(9)]
     labels = np.equal.outer([row[2] for row in TAUGHT], LANGUAGES)
     dual = np.linalg.solve(kernel(taught, taught) + RIDGE * np.eye(len(taught)), labels)
     outputs = kernel(asked, taught) @ dual
@@ -53,8 +54,9 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
 
 def test_a_rare_language_survives_a_small_sample_and_few_landmarks(spark):
     rows = [(n, prose(n, 20), "aa") for n in range(300)] + [(300, prose(0, 20, "bb"), "bb")]
-    learned = train_language_classifier(documents(spark, rows), examples_per_language=20, landmarks=4)
-    assert identify_languages(documents(spark, [(1, prose(7, 20, "bb"))]), learned).first()[1] == "bb"
+    docs, unseen = documents(spark, rows), documents(spark, [(1, prose(7, 20, "bb"))])
+    learned = train_language_classifier(docs, examples_per_language=20, landmarks=4)
+    assert identify_languages(unseen, learned).first().lang_pred == "bb"
 
 
 def test_odd_rows_are_undetermined_exactly_if_they_have_no_letter(spark, classifier):

@@ -41,8 +41,10 @@ def test_roots_match_a_tree_built_by_hand_and_differ_whenever_texts_do(spark):
 
 def test_likeness_and_first_edit(spark):
     long, changed = "\n".join(LINES), "\n".join([*LINES[:150], "new", *LINES[151:]])
-    pairs = [(long, long), ("aaa\nb", "aaa\nc"), ("a", "b"), (long, changed), ("a\n", "a\n\nb"), (None, "")]
-    both = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string")
+    pairs = [(long, long), ("aaa\nb", "aaa\nc"), ("a", "b"), (long, changed)]
+    pairs += [("a\n", "a\n\nb"), (None, "")]
+    rows = [(n, *pair) for n, pair in enumerate(pairs)]
+    both = spark.createDataFrame(rows, "n int, a string, b string")
     trees = both.select("n", *(merkle_tree(F.col(side)).alias(side) for side in "ab"))
     compared = trees.withColumns(
         {"like": likeness(F.col("a"), F.col("b")), "edit": first_edit(F.col("a"), F.col("b"))}
@@ -73,6 +75,7 @@ def test_edits_are_located_and_disturb_only_their_own_sections(spark):
         (None, "added", 0),
     }
     before, after = (
-        set(trees.where("doc_id = 1").select("tree.sections.hash").first()[0]) for trees in (old, new)
+        set(trees.where("doc_id = 1").select("tree.sections.hash").first()[0])
+        for trees in (old, new)
     )
     assert len(before) > 15 and len(after - before) <= 4

@@ -97,7 +97,7 @@ def test_odd_rows(spark):
 def test_exactly_one_row_of_each_class_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
     rows = [(5, text), (3, text + " more"), (3, text + " more"), (None, text), (3, other)]
-    docs = documents(spark, [*rows, (None, "no id"), (None, "no id")])
+    docs = documents(spark, [*rows, (None, "x"), (None, "x")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert bag(kept, "doc_id", "text") == Counter([(3, text + " more"), (3, other), (None, "no id")])
+    assert bag(kept, "doc_id", "text") == {(3, text + " more"): 1, (3, other): 1, (None, "x"): 1}

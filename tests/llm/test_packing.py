@@ -14,10 +14,17 @@ from fundwatch.llm import queries
 from fundwatch.llm.bin_evolution import Island
 from fundwatch.llm.packing import Evolution, assemble_sequences, pack_pieces
 from fundwatch.llm.tokens import Encoder, token_pieces
-from tests.llm.support import documents, odd_documents, prose, read_rows, tokenizer_file, write_corpus
+from tests.llm.support import (
+    documents,
+    odd_documents,
+    prose,
+    read_rows,
+    tokenizer_file,
+    write_corpus,
+)
 from tests.support import bag
 
-TRICKY = [*"aJİßΣé.,'s1 \n\x0b\x1c ̌́😀語", "<|endoftext|>", "<|ENDOFTEXT|>", "word"]
+TRICKY = [*"aJİßΣé.,'$=_|s1 \n\x0b\x1c ̌́😀語", "<|endoftext|>", "<|ENDOFTEXT|>", "word"]
 
 
 def sequences_of(rows, capacity: int) -> dict:

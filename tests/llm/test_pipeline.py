@@ -35,7 +35,8 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs, folder), name)
         assert kept.dtypes == docs.dtypes
-        gone[name] = Counter(doc_id for (doc_id,) in (bag(docs, "doc_id") - bag(kept, "doc_id")).elements())
+        dropped = bag(docs, "doc_id") - bag(kept, "doc_id")
+        gone[name] = Counter(doc_id for (doc_id,) in dropped.elements())
         docs = kept
 
     assert gone == {

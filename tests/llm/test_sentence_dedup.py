@@ -9,7 +9,7 @@ from tests.support import bag, by_key
 def cleaned_by_brute_force(docs: dict[int, list[str]], rule: SpanRule) -> dict[int, str]:
     def is_span(run: list[str]) -> bool:
         words = len(" ".join(run).split())
-        return words >= rule.enough_words or (len(run) >= rule.sentences and words >= rule.min_words)
+        return words >= (rule.min_words if len(run) >= rule.sentences else rule.enough_words)
 
     seen, cleaned = set(), {}
     for doc_id, sentences in sorted(docs.items()):

@@ -56,7 +56,8 @@ def test_unknown_slang_is_learned_but_not_the_words_of_a_much_copied_text(spark)
     rows = [(n, abusive(n) if n % 8 == 0 else prose(n, 40)) for n in range(400)]
     copied = prose(999, 40, "bb")
     rows += [(n, copied + " zorg1 zorg2") for n in range(400, 600, 8)]
-    labels = [(n, int(n % 8 == 0)) for n, _ in rows[200:]] + [(0, None), (None, 1), (201, 0), (7777, 1)]
+    labels = [(n, int(n % 8 == 0)) for n, _ in rows[200:]]
+    labels += [(0, None), (None, 1), (201, 0), (7777, 1)]
     classifier = train_toxicity_classifier(documents(spark, rows), table(spark, "labels", labels))
 
     unseen = [(1, abusive(1001)), (2, prose(1002, 40)), (3, prose(1003, 200, "bb"))]
@@ -75,6 +76,7 @@ def test_without_labels_the_voters_alone_teach_it_and_odd_rows_are_clean(spark):
 def test_held_out_precision_and_recall_on_the_sample(spark, sample_dir):
     truth = dict(read_rows(sample_dir, "labels", "doc_id", "toxic"))
     scores = queries.toxicity_scores(spark, sample_dir).where("held_out").collect()
-    toxic, flagged = np.array([(truth[r.doc_id], r.predicted) for r in scores if r.doc_id in truth]).T
+    judged = [(truth[row.doc_id], row.predicted) for row in scores if row.doc_id in truth]
+    toxic, flagged = np.transpose(judged)
     assert toxic[flagged == 1].mean() > 0.9
     assert flagged[toxic == 1].mean() > 0.6
