@@ -105,7 +105,8 @@ CURRENT_NAVS_WITH_UNPRICED_SQL = f"WITH {PRICE_LIST} SELECT * FROM price_list"
 def fund_code_reconciliation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Why funds vanish from, or repeat in, the enriched tables."""
     nav, *registers = tables(spark, data_dir, "nav", *REGISTERS)
-    return reconciliation.fund_code_reconciliation(latest_prices(nav, as_of), directory.code_owners(*registers))
+    owners = directory.code_owners(*registers)
+    return reconciliation.fund_code_reconciliation(latest_prices(nav, as_of), owners)
 
 
 FUND_CODE_RECONCILIATION_SQL = f"""

@@ -93,7 +93,7 @@ def _stream_id(spark: SparkSession, checkpoint: str) -> str | None:
 
 
 def _parquet_with_all_columns(reader: DataStreamReader, inbox: str, table: str) -> DataFrame:
-    """Spark would read a missing column as nulls. Given a default, it shows on every row instead."""
+    """Spark would read a missing column as nulls. Given a default, it shows on every row."""
     schema, missing = T.StructType(), []
     for field in SCHEMAS[table]:
         absent = f"CAST({_ABSENT[type(field.dataType)]} AS {field.dataType.simpleString()})"

@@ -146,7 +146,8 @@ def test_comparisons_per_vector_stay_nearly_flat_over_a_tenfold_range(spark):
         with saved_tables() as saved:
             assert_good_neighbours(frame(nearest_neighbours(table, 5)), np.arange(size), vectors)
         seatings = [each.to_pandas() for each in saved if "part" in each.column_names]
-        return sum((seats.groupby(["group", "part"]).size() ** 2).sum() for seats in seatings) / size
+        group_sizes = pd.concat(seats.groupby(["group", "part"]).size() for seats in seatings)
+        return (group_sizes**2).sum() / size
 
     assert comparisons_per_vector(4000) < 1.6 * comparisons_per_vector(400)
 

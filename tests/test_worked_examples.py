@@ -118,9 +118,10 @@ def test_only_holders_of_alerting_funds_are_affected(run):
 
 def test_reconciliation_has_a_case_of_each_status(run):
     accounts = [("A", 10), ("B", 20), ("C", 30), ("D", 31), ("E", 40), ("H", 50), ("A", 9)]
+    prices = [(fund, "2022-02-11", 1) for fund in (1, 2, 3, 5)] + [(4, "2022-02-10", 1)]
     found = run(
         directory.fund_code_reconciliation,
-        nav=as_nav_rows([*((fund, "2022-02-11", 1) for fund in (1, 2, 3, 5)), (4, "2022-02-10", 1)]),
+        nav=as_nav_rows(prices),
         fund_registry=[*((tax_id, "", 1) for tax_id in "ABBCDE"), ("H", "", 0, 2)],
         fund_accounts=accounts,
     )
@@ -134,7 +135,8 @@ def test_reconciliation_has_a_case_of_each_status(run):
 
 
 def test_risk_profile_skips_prices_that_are_not_positive(run):
-    found = run(performance.fund_risk_profile, nav=daily(1, [100, 200, 0, 50, 150]) + daily(2, [4, 5]))
+    nav = daily(1, [100, 200, 0, 50, 150]) + daily(2, [4, 5])
+    found = run(performance.fund_risk_profile, nav=nav)
     assert by_key(found, *found.columns) == {
         1: (4, after(-4), AS_OF, 50, pytest.approx(stdev([100, -75, 200])), 75),
         2: (2, after(-1), AS_OF, 25, None, 0),
@@ -179,4 +181,7 @@ def test_validation_counts_nulls_blanks_and_surplus_rows(run):
     found = run(quality.source_validation, fund_accounts=accounts)
     filled = found.where("row_count > 0")
     assert found.count() == 77
-    assert by_key(filled, *found.columns[1:]) == {"tax_id": (6, 2, 2, 1), "account_code": (6, 3, 0, 1)}
+    assert by_key(filled, *found.columns[1:]) == {
+        "tax_id": (6, 2, 2, 1),
+        "account_code": (6, 3, 0, 1),
+    }
