@@ -11,6 +11,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fundwatch.llm.expressions import let
+
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
@@ -18,6 +20,8 @@ TURN_END = "<|im_end|>\n"
 _TEXT_ESCAPES = (("&", "&amp;"), ("<|", "&lt;|"))
 _ROLE_ESCAPES = (*_TEXT_ESCAPES, ("\n", "&#10;"))
 
+_SPANS_PER_BLOCK = 128
+
 
 def escape(text: Column) -> Column:
     """A text without control strings."""
@@ -47,12 +51,27 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def loss_text(formatted: Column, loss_spans: Column) -> Column:
-    """All text under a loss mask, unescaped, with nothing between the spans."""
+    """All text under a loss mask, unescaped, with nothing between the spans.
+
+    Finding a code point means walking up to it. So the stretch for a block of spans is cut out
+    first, and a conversation of many turns is not walked from its start for each of them.
+    """
+
+    def under(spans: Column) -> Column:
+        base, end = F.get(spans, 0)["start"], F.try_element_at(spans, F.lit(-1))["end"]
+
+        def texts(stretch: Column) -> Column:
+            return F.transform(spans, lambda s: _range(stretch, s["start"] - base, s["end"] - base))
+
+        return let(_range(formatted, base, end), texts)
+
+    firsts = F.sequence(F.lit(1), F.size(loss_spans) + 1, F.lit(_SPANS_PER_BLOCK))
+    blocks = F.transform(firsts, lambda first: F.slice(loss_spans, first, _SPANS_PER_BLOCK))
+    return F.array_join(F.transform(F.flatten(F.transform(blocks, under)), unescape), "")
 
-    def under(span: Column) -> Column:
-        return unescape(F.substr(formatted, span["start"] + 1, span["end"] - span["start"]))
 
-    return F.array_join(F.transform(loss_spans, under), "")
+def _range(text: Column, start: Column, end: Column) -> Column:
+    return F.substr(text, start + 1, end - start)
 
 
 def _replaced(text: Column, replacements: Iterable[tuple[str, str]]) -> Column:

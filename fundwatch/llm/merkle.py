@@ -8,12 +8,11 @@ A *tree* is a struct of ``root`` and ``sections``. A section has a ``hash``, the
 ``first`` paragraph and its ``paragraphs``, each written as ``<SHA-256>:<code points>``.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundwatch.llm.corpus import ids_and_texts
+from fundwatch.llm.expressions import let
 from fundwatch.relational import lookup
 
 # Hashes are hexadecimal, so one in eight sorts before this.
@@ -26,8 +25,8 @@ def merkle_tree(text: Column) -> Column:
         F.split(F.coalesce(text, F.lit("")), "\n"),
         lambda paragraph: F.concat_ws(":", _digest("paragraph", paragraph), F.length(paragraph)),
     )
-    return _let(
-        _let(paragraphs, _sections),
+    return let(
+        let(paragraphs, _sections),
         lambda sections: F.struct(
             _digest("document", sections["hash"]).alias("root"), sections.alias("sections")
         ),
@@ -62,7 +61,7 @@ def first_edit(tree: Column, other: Column) -> Column:
         return F.coalesce(mine["first"], theirs["first"]) + F.coalesce(agreeing, F.lit(0))
 
     section = _common_length(tree["sections"]["hash"], other["sections"]["hash"])
-    return F.when(tree["root"] != other["root"], _let(section, within))
+    return F.when(tree["root"] != other["root"], let(section, within))
 
 
 def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -114,7 +113,7 @@ def _sections(paragraphs: Column) -> Column:
             ends, lambda end, number: section(F.coalesce(F.get(ends, number - 1), F.lit(0)), end)
         )
 
-    return _let(F.filter(F.transform(paragraphs, end_after), lambda end: end.isNotNull()), between)
+    return let(F.filter(F.transform(paragraphs, end_after), lambda end: end.isNotNull()), between)
 
 
 def _digest(level: str, content: Column) -> Column:
@@ -135,8 +134,3 @@ def _common_length(mine: Column, theirs: Column) -> Column:
     """How many leading elements two different arrays share."""
     agrees = F.zip_with(mine, theirs, lambda a, b: a.eqNullSafe(b))
     return (F.array_position(agrees, False) - 1).cast("int")
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often a lambda in the body uses it."""
-    return F.transform(F.array(value), body)[0]
