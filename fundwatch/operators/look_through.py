@@ -109,8 +109,8 @@ def _routes(
 def _contracted(shares: DataFrame, entries: DataFrame, widest: int, scratch: Scratch) -> DataFrame:
     """Substitute the funds with at most ``widest`` open shares, until none of them is held.
 
-    In each pass a fund goes only if it draws a lower lot than all that it holds, so a circle never
-    goes at once but shrinks to one fund that holds itself.
+    A fund goes if it draws a lower lot than all that it holds, so a circle never goes at once but
+    shrinks to one fund that holds itself. Every other pass also halves all plain chains.
     """
     for turn in count():
         held = _open(shares).select(F.col("fund_code").alias("holder")).distinct()
@@ -123,7 +123,7 @@ def _contracted(shares: DataFrame, entries: DataFrame, widest: int, scratch: Scr
         if narrow.join(held, "holder", "left_semi").isEmpty():
             return shares
         lot = F.xxhash64("holder", F.lit(turn))
-        going = narrow.where(F.isnull("lowest_lot") | (lot < F.col("lowest_lot")))
+        going = narrow.where((F.col("width") <= 1 - turn % 2) | (lot < F.col("lowest_lot")))
         needed = lookup(shares, held.union(entries), "holder", "left_semi")
         shares = scratch.save(_substituted(needed, lookup(shares, going, "holder", "left_semi")))
 
