@@ -92,18 +92,22 @@ def _routes(
 ) -> DataFrame:
     """``holder, fund_code, share`` for the ``entries``, with no share left in a ``through`` fund.
 
-    Every passing entry has a row; one with a null ``fund_code`` stands for money that is lost.
+    Each holder's shares add up to 1. What never gets out is given a null ``fund_code``.
     """
     onward = through.select(F.col("holder").alias("fund_code"), F.lit(False).alias("arrived"))
     shares = scratch.save(lookup(direct, onward, "fund_code", "left").fillna({"arrived": True}))
-    widest, routes = 1, None
-    while routes is None:
+    widest = 1
+    while True:
         shares = _reachable(_contracted(shares, entries, widest, scratch), entries, scratch)
-        routes, widest = _pulled(shares, scratch), 2 * widest
-    # Without this row, a fund that leads nowhere would pass for an end fund.
-    present = shares.select("holder", F.lit(0.0).alias("share")).distinct()
-    wanted = lookup(union_all([routes, present]), entries, "holder", "left_semi")
-    return materialize(wanted, "look-through")
+        routes = _pulled(shares, scratch)
+        if routes is None:
+            widest *= 2
+            continue
+        trapped = shares.select("holder").subtract(routes.select("holder"))
+        if trapped.isEmpty():
+            return materialize(lookup(routes, entries, "holder", "left_semi"), "look-through")
+        lost = trapped.withColumns({"share": F.lit(1.0), "arrived": F.lit(True)})
+        shares = scratch.save(union_all([lookup(shares, trapped, "holder", "left_anti"), lost]))
 
 
 def _contracted(shares: DataFrame, entries: DataFrame, widest: int, scratch: Scratch) -> DataFrame:

@@ -130,6 +130,13 @@ def test_look_through_solves_a_dense_circle_that_hardly_leaks_and_one_that_is_cl
     assert_exposures(holdings_look_through(holdings_table(spark, rows), [1]), rows, [1])
 
 
+def test_money_that_a_hub_loses_in_a_closed_circle_is_not_handed_to_its_other_funds(spark):
+    rows = [(fund, str(held), 1) for fund in (20, 21, 22) for held in (20, 21, 22) if held != fund]
+    rows += [(10, fund, 1) for fund in ("20", "A", "B")] + [(11, f, 1) for f in ("10", "12", "C")]
+    rows += [(12, str(fund), 1) for fund in (20, 21, 22)] + [(1, "11", 9)]
+    assert_exposures(holdings_look_through(holdings_table(spark, rows), [1], 2), rows, [1])
+
+
 def test_look_through_solves_slow_circles_closed_circles_and_deep_chains(spark):
     slow_circle = [(10, "11", 10**12), (11, "12", 1), (12, "10", 10**12)]
     leaks = [(10, "A", 1), (12, "B", 3)]
