@@ -128,7 +128,8 @@ class DatabaseTable:
         ordered = (T.NumericType, T.DateType, T.TimestampType)
         usable = (n for n in SPLIT_COLUMNS if isinstance(self._stored_type(stored, n), ordered))
         column = self.split_column or next(map(self._source_name, usable), None)
-        if column is None or isinstance(self._stored_type(stored, column), T.StringType):
+        kind = column and self._stored_type(stored, column)
+        if column is None or kind and not isinstance(kind, ordered):
             return {}
         extent = f"MIN({_plain(column)}) AS lowest, MAX({column}) AS highest"
         query = f"SELECT {extent} FROM {self.table}"
