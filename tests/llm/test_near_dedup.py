@@ -9,7 +9,7 @@ import pytest
 from fundwatch.llm.near_dedup import Nearness, drop_near_duplicates, near_duplicate_classes
 from fundwatch.llm.prob_minhash import Shingles
 from tests.llm.support import documents, odd_documents, prose
-from tests.support import bag, by_key
+from tests.support import bag, by_key, saved_tables
 
 
 def by_definition(first: str, second: str, width: int) -> float:
@@ -87,6 +87,17 @@ def test_no_link_within_a_bucket_is_lost_when_pivots_miss_it_and_blocks_are_smal
     assert by_key(classes, "doc_id", "class_id") == classes_of(len(families), links)
 
 
+def test_a_huge_family_and_a_common_passage_are_settled_without_meeting_in_pairs(spark):
+    text, passage = prose(1, 150), prose(2, 70)
+    texts = [text] * 1000 + [f"{text} copy{n}" for n in range(1000)]
+    texts += [f"{passage} {prose(100 + n, 30)}" for n in range(1000)]
+    with saved_tables() as saved:
+        classes = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert bag(classes, "class_size") == {(2000,): 2000, (1,): 1000}
+    (left_for_blocks,) = (table for table in saved if "size" in table.column_names)
+    assert len(left_for_blocks) == 0
+
+
 def test_odd_rows(spark):
     classes = near_duplicate_classes(documents(spark, odd_documents()))
     blank = [(doc_id, 9001, 4) for doc_id in (9001, 9002, 9003, None)]
