@@ -176,6 +176,18 @@ def test_a_volatility_alert_needs_twenty_earlier_returns_and_five_deviations(run
     assert by_key(found, "fund_id", "return_pct", "volatility_pct") == {1: expected}
 
 
+def test_a_price_is_checked_only_against_its_own_days_assets_and_units(run):
+    figures = {1: (10.0009, 1000, 100), 2: (10.0011, 1000, 100), 3: (5, 1000, 100)}
+    figures |= {4: (5, 1000, 0), 5: (5, None, 100)}
+    nav = [
+        (fund, series, AS_OF, value)
+        for fund in figures
+        for series, value in zip(("@VCOTA", "@PATLIQ", "@QTCOTAS"), figures[fund])
+    ]
+    found = run(quality.nav_consistency, nav=[*nav, (5, "@PATLIQ", after(-1), 1000)])
+    assert by_key(found, "fund_id", "difference_pct") == pytest.approx({2: 0.011, 3: -50})
+
+
 def test_validation_counts_nulls_blanks_and_surplus_rows(run):
     accounts = [("", 1), ("  ", 1), ("\t", None), (None, None), (None, None), ("a", 2)]
     found = run(quality.source_validation, fund_accounts=accounts)
