@@ -5,7 +5,6 @@ a closing quote or bracket). Spans are compared by their words, so white space a
 do not matter. Only their 64-bit hashes and lengths are joined, never their text.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
