@@ -1,16 +1,18 @@
 """Turning documents into pieces of token ids, with a ready-made ``tokenizers`` vocabulary."""
 
-import re
 from collections.abc import Iterator
+from itertools import batched
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from fundwatch.llm.arrays import bounds_of, ranges
+from fundwatch.llm.arrays import bounds_of, ranges, utf8_bytes
 from fundwatch.llm.batches import map_chunks
 from fundwatch.llm.corpus import ids_and_texts
 from fundwatch.llm.words import WHITE_SPACE, split_words
@@ -20,10 +22,12 @@ END_ID = 0
 
 _ID = np.dtype("<u4")
 _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+_KNOWN_SCHEMA = pa.schema({"word": pa.string(), "ids": pa.binary()})
 
-_REMEMBERED_WORDS = 500_000
+_CHUNK_BYTES = 4 * 2**20
+_REMEMBERED_BYTES = 64 * 2**20
 _WORDS_PER_CALL = 500
-_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _PROBE = " It's 2024,\tÉTÉ  in Köln...\r\nStraße, (x+y)=Z! 你好 é A.B,c Word word. "
 
 
@@ -38,32 +42,34 @@ def token_pieces(
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive")
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker keeps its copy of a broadcast between tasks, and with it the words it has encoded.
+    shared = docs.sparkSession.sparkContext.broadcast((Path(tokenizer_file).read_bytes(), []))
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        (definition, known), encoder = shared.value, None
         for part in parts:
-            encoder = encoder or Encoder(Tokenizer.from_str(definition))
+            encoder = encoder or Encoder(Tokenizer.from_buffer(definition), known)
             ids, bounds = encoder.encode(part["text"])
             ended = np.insert(ids, bounds[1:], end_id)
             yield _pieces(part["doc_id"], ended, np.diff(bounds) + 1, max_tokens)
 
-    return map_chunks(ids_and_texts(docs), cut, _PIECE_SCHEMA)
+    return map_chunks(ids_and_texts(docs), cut, _PIECE_SCHEMA, _CHUNK_BYTES)
 
 
 class Encoder:
     """Gives the ids that a tokenizer gives without added special tokens, only faster if it can.
 
-    A lower-casing vocabulary with word-end marks encodes a word the same wherever it stands. Each
-    distinct word is then encoded once, and a word of Latin letters goes straight to the merges.
-    A probe text tells whether a tokenizer is of that kind; any other gets the texts whole.
+    A lower-casing vocabulary with word-end marks encodes a word the same wherever it stands, and
+    apart from the punctuation after it. Each distinct word is then encoded once, and a word of
+    Latin letters goes straight to the merges. Probe texts tell whether a tokenizer is of that kind;
+    any other gets the texts whole.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, known: list[pa.RecordBatch] | None = None):
         tokenizer.no_padding()
         tokenizer.no_truncation()
         self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
+        self._known = [] if known is None else known
         self.by_word = False
         if word_end := getattr(tokenizer.model, "end_of_word_suffix", None):
             self._merges = Tokenizer(tokenizer.model)
@@ -71,7 +77,9 @@ class Encoder:
             vocabulary = tokenizer.get_vocab()
             self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self._ends_word[[n for token, n in vocabulary.items() if token.endswith(word_end)]] = 1
-            probe = pa.array([_PROBE])
+            special = "".join(map(str, tokenizer.get_added_tokens_decoder().values()))
+            self._marks = bytes(ord(mark) for mark in punctuation if mark not in special)
+            probe = pa.array([_PROBE, *(f"a{mark}{mark}s" for mark in punctuation)])
             self.by_word = np.array_equal(self._word_by_word(probe)[0], self._whole(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -79,41 +87,56 @@ class Encoder:
         return self._word_by_word(texts) if self.by_word else self._whole(texts)
 
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return _laid_out([self._ids_of(text.as_py()) for text in texts])
+        return _laid_out(self._one_by_one(texts))
 
     def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(texts, WHITE_SPACE, lower=False, detached=b".,")
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _REMEMBERED_WORDS:
+        words = split_words(texts, WHITE_SPACE, lower=False, detached=self._marks)
+        lowered = pc.utf8_lower(words.vocabulary)
+        forms = pc.if_else(_is_latin(words.vocabulary), lowered, words.vocabulary)
+        entries = self._entries(forms.unique())
+        encoded = entries["ids"].take(pc.index_in(forms, entries["word"])).combine_chunks()
+        ids, bounds = _laid_out(encoded.take(words.codes))
+        return ids, bounds[words.bounds]
+
+    def _entries(self, words: pa.Array) -> pa.Table:
+        """``word, ids`` for distinct words. New ones are encoded and remembered."""
+        if sum(batch.nbytes for batch in self._known) > _REMEMBERED_BYTES:
             self._known.clear()
-        self._learn([word for word in distinct if word not in self._known])
-        ids, bounds = _laid_out([self._known.get(word, b"") for word in distinct])
-        sizes = np.diff(bounds)[words.codes]
-        return ids[ranges(bounds[words.codes], sizes)], bounds_of(sizes)[words.bounds]
-
-    def _learn(self, words: list[str]) -> None:
-        latin = []
-        for word in words:
-            if _LATIN_WORD.fullmatch(word):
-                latin.append(word)
-            else:
-                self._known[word] = self._ids_of(word)
-        for first in range(0, len(latin), _WORDS_PER_CALL):
-            some = latin[first : first + _WORDS_PER_CALL]
-            lowered = [word.lower() for word in some]
-            (encoding,) = self._merges.encode_batch_fast([lowered], is_pretokenized=True)
-            ids = np.array(encoding.ids, _ID)
-            ends = ((np.flatnonzero(self._ends_word[ids]) + 1) * _ID.itemsize).tolist()
-            data = ids.tobytes()
-            self._known.update(zip(some, [data[a:b] for a, b in zip([0, *ends], ends)]))
-
-    def _ids_of(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, _ID).tobytes()
-
-
-def _laid_out(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // _ID.itemsize
-    return np.frombuffer(b"".join(encoded), _ID), bounds_of(sizes)
+        known = pa.Table.from_batches(self._known, _KNOWN_SCHEMA)
+        recalled = known.filter(pc.is_in(known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, recalled["word"].combine_chunks())))
+        latin, other = new.filter(_is_latin(new)), new.filter(pc.invert(_is_latin(new)))
+        learned = [
+            pa.record_batch([some, encode(some)], schema=_KNOWN_SCHEMA)
+            for some, encode in ((latin, self._merged), (other, self._one_by_one))
+            if len(some)
+        ]
+        self._known.extend(learned)
+        return pa.Table.from_batches([*recalled.to_batches(), *learned], _KNOWN_SCHEMA)
+
+    def _merged(self, words: pa.Array) -> pa.BinaryArray:
+        calls = ([list(some)] for some in batched(words.to_pylist(), _WORDS_PER_CALL))
+        encoded = (self._merges.encode_batch_fast(call, is_pretokenized=True)[0] for call in calls)
+        ids = np.concatenate([np.array(encoding.ids, _ID) for encoding in encoded])
+        return _cut_up(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
+
+    def _one_by_one(self, texts: pa.Array) -> pa.BinaryArray:
+        encoded = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        return pa.array([np.array(each.ids, _ID).tobytes() for each in encoded], pa.binary())
+
+
+def _is_latin(words: pa.Array) -> pa.BooleanArray:
+    return pc.match_substring_regex(words, _LATIN_WORD)
+
+
+def _cut_up(ids: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    offsets = pa.array(bounds * _ID.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(ids)])
+
+
+def _laid_out(encoded: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = utf8_bytes(encoded)
+    return data.view(_ID), bounds // _ID.itemsize
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, most: int) -> pa.RecordBatch:
@@ -121,13 +144,12 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, most: int) ->
     doc = np.repeat(np.arange(len(sizes)), n_pieces)
     piece = ranges(np.zeros_like(sizes), n_pieces)
     length = np.minimum(sizes[doc] - piece * most, most)
-    offsets = pa.array(bounds_of(length) * _ID.itemsize, pa.int32()).buffers()[1]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(doc),
             "piece": piece.astype(np.int32),
             "start": piece * most,
             "length": length,
-            "ids": pa.Array.from_buffers(pa.binary(), len(doc), [None, offsets, pa.py_buffer(ids)]),
+            "ids": _cut_up(ids, bounds_of(length)),
         }
     )
