@@ -6,12 +6,12 @@ control string of that form.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fundwatch.llm.expressions import let
+from fundwatch.llm.expressions import let, running_sums
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -38,6 +38,35 @@ def turn_header(role: Column) -> Column:
     return F.concat(F.lit(TURN_START), _replaced(role, _ROLE_ESCAPES), F.lit("\n"))
 
 
+def format_turns(turns: Column, loss_roles: Sequence[str]) -> Column:
+    """From structs of ``role`` and ``text``, a struct of ``n_turns, formatted, loss_spans``.
+
+    The spans are the ranges of ``formatted``, in code points, with the texts of the ``loss_roles``.
+    """
+
+    def rendered(turn: Column) -> Column:
+        body = escape(turn["text"])
+        return F.struct(
+            F.concat(turn_header(turn["role"]), body, F.lit(TURN_END)).alias("text"),
+            F.when(turn["role"].isin(*loss_roles), F.length(body)).alias("learned"),
+        )
+
+    def span(turn_end: Column, learned: Column) -> Column:
+        end = turn_end - len(TURN_END)
+        return F.struct((end - learned).alias("start"), end.alias("end"))
+
+    def assembled(parts: Column) -> Column:
+        ends = running_sums(F.transform(parts["text"], F.length))
+        spans = F.zip_with(ends, parts["learned"], span)
+        return F.struct(
+            F.size(parts).cast("long").alias("n_turns"),
+            F.array_join(parts["text"], "").alias("formatted"),
+            F.filter(spans, lambda each: each["start"].isNotNull()).alias("loss_spans"),
+        )
+
+    return let(F.transform(turns, rendered), assembled)
+
+
 def parse_turns(formatted: Column) -> Column:
     """The turns of a formatted conversation, as structs of ``role`` and ``text``."""
 

@@ -1,4 +1,4 @@
-"""A helper for Spark's higher-order functions."""
+"""Helpers for Spark's higher-order functions."""
 
 from collections.abc import Callable
 
@@ -9,3 +9,17 @@ from pyspark.sql import functions as F
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often a lambda in the body uses it."""
     return F.transform(F.array(value), body)[0]
+
+
+def running_sums(numbers: Column) -> Column:
+    """For each element of an array, the sum up to and including it, in n log n steps."""
+
+    def doubled(sums: Column, level: Column) -> Column:
+        stride = F.pow(F.lit(2), level).cast("int")
+        return F.transform(sums, lambda own, at: F.coalesce(own + F.get(sums, at - stride), own))
+
+    def summed(values: Column) -> Column:
+        top_level = F.log2(F.greatest(F.size(values), F.lit(1))).cast("int")
+        return F.aggregate(F.sequence(F.lit(0), top_level), values, doubled)
+
+    return let(numbers, summed)

@@ -1,8 +1,9 @@
 """From trees of replies to training conversations, in DataFrame operations only.
 
-A *message* is a row ``conv_id, message_id, parent_id, role, text, score``. Root-to-leaf paths are
-enumerated by self-joins that double their reach in each pass, so a thread of depth d takes about
-log2(d) passes. Only ids travel through those passes; texts are joined to the chosen paths once.
+A *message* is a row ``conv_id, message_id, parent_id, role, text, score``. Its *link* is the same
+row with a 64-bit hash, ``content``, in place of role and text. Root-to-leaf paths are enumerated by
+self-joins of the links that double their reach in each pass, so a thread of depth d takes about
+log2(d) passes. The texts take no part in that, and are fetched only for formatting.
 """
 
 from collections.abc import Sequence
@@ -10,24 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundwatch.llm.chat_template import TURN_END, escape, turn_header
+from fundwatch.llm.chat_template import format_turns
 from fundwatch.llm.corpus import whole_text
-from fundwatch.relational import lookup
+from fundwatch.llm.expressions import let
+from fundwatch.relational import broadcast_if_few, lookup, union_all
 from fundwatch.sources.folders import Scratch, materialize
 
 LOSS_ROLES = ("assistant",)
+TREE_BYTES = 8 * 2**20
 
-
-def turns_as_messages(turns: DataFrame) -> DataFrame:
-    """A log of ``conv_id, turn, role, text`` as messages that each reply to the one before.
-
-    Every row is kept. Null turns come last, and rows of the same turn go by role and then text.
-    """
-    order = (F.asc_nulls_last(column) for column in ("turn", "role", "text"))
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    numbered = turns.select("conv_id", place.alias("message_id"), "role", "text")
-    parent = F.when(F.col("message_id") > 1, F.col("message_id") - 1)
-    return numbered.withColumns({"parent_id": parent, "score": F.lit(0.0)})
+_LEAST_BYTES_PER_MESSAGE = 8192
 
 
 def format_reply_trees(
@@ -41,119 +34,161 @@ def format_reply_trees(
 
     A null role or text is empty, and a null ``conv_id`` is one conversation. A message whose
     parent is null or absent is a root. Of rows with the same ``message_id`` the best scored one
-    counts. Messages without an id, or in or below a circle of replies, lie on no path.
+    counts, and the same one in every run. Messages without an id, or in or below a circle of
+    replies, lie on no path. Other columns are ignored, and no messages give no rows.
     """
-    with Scratch(messages.sparkSession) as scratch:
-        nodes = scratch.save(_nodes(messages))
-        steps = _paths(nodes, scratch)
-        chosen = lookup(steps, _best_leaves(steps, nodes, branches), "leaf")
-        turns = lookup(chosen, nodes.select("node", "role", "text"), "node")
-        return materialize(_formatted(turns, loss_roles), "conversations")
+    return format_paths(choose_paths(reply_links(messages), branches), messages, loss_roles)
 
 
-def _nodes(messages: DataFrame) -> DataFrame:
-    """One row per message. Ids become structs, which compare equal even with a null inside."""
+def format_logs(turns: DataFrame, loss_roles: Sequence[str] = LOSS_ROLES) -> DataFrame:
+    """``format_reply_trees`` for a log of ``conv_id, turn, role, text``. See ``log_links``."""
+    return format_paths(choose_paths(log_links(turns)), turns, loss_roles)
 
-    def node_of(message_id: str) -> Column:
-        return F.struct("conv_id", F.col(message_id).cast(id_type).alias("message_id"))
 
-    id_type = messages.schema["message_id"].dataType
-    content = F.struct(
-        F.col("score").cast("double").alias("score"),
-        node_of("parent_id").alias("parent"),
-        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
-        whole_text().alias("text"),
-    )
-    return (
-        messages.where(F.col("message_id").isNotNull())
-        .select(node_of("message_id").alias("node"), content.alias("content"))
-        .groupBy("node")
-        .agg(F.max("content").alias("content"))
-        .select("node", "content.*")
-    )
+def reply_links(messages: DataFrame) -> DataFrame:
+    """The link of each message."""
+    return messages.select("conv_id", "message_id", "parent_id", "score", _content())
 
 
-def _paths(nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """``leaf, node, height``: every message from each leaf up, with its distance from the leaf.
+def log_links(turns: DataFrame) -> DataFrame:
+    """Links in which each row of a log replies to the one before.
 
-    A *jump* leads from a message to its ancestor ``stride`` levels up. In one join, each pass
-    extends the paths by their jumps and the jumps by themselves. Some jumps run off a root in
-    every pass, so once their number stays the same, those left only go round in circles.
+    Every row is kept. Null turns come last, and rows of the same turn go by role and then text.
+    Only such rows take their text into the sort.
     """
-    parents = nodes.select(F.col("parent").alias("node")).distinct()
-    leaves = nodes.join(parents, "node", "left_anti").select(
-        F.lit(True).alias("on_path"),
-        F.col("node").alias("origin"),
-        "node",
-        F.lit(0).alias("height"),
-    )
-    replies = nodes.select(
-        F.lit(False).alias("on_path"),
-        F.col("node").alias("origin"),
-        F.col("parent").alias("node"),
-        F.lit(1).alias("height"),
-    )
-    links = leaves.unionByName(lookup(replies, nodes.select("node"), "node", "left_semi"))
-
-    stride, n_before = 1, None
-    while True:
-        links = scratch.save(links)
-        paths, jumps = links.where("on_path"), links.where("NOT on_path")
-        n_jumps = jumps.count()
-        if n_jumps in (0, n_before):
-            return paths.select(F.col("origin").alias("leaf"), "node", "height")
-        onward = jumps.select(F.col("origin").alias("node"), F.col("node").alias("ancestor"))
-        extended = lookup(links, onward, "node").select(
-            "on_path",
-            "origin",
-            F.col("ancestor").alias("node"),
-            (F.col("height") + stride).alias("height"),
-        )
-        links, stride, n_before = paths.unionByName(extended), 2 * stride, n_jumps
-
-
-def _best_leaves(steps: DataFrame, nodes: DataFrame, branches: int | None) -> DataFrame:
-    """``leaf, score`` of the best paths among those that reach a root."""
-    known = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("is_reply"))
-    facts = lookup(nodes.select("node", "parent", "score"), known, "parent", "left")
-    scored = (
-        lookup(steps, facts, "node")
-        .groupBy("leaf")
-        .agg(F.avg("score").alias("score"), F.bool_or(F.isnull("is_reply")).alias("rooted"))
-        .where("rooted")
-        # Rounded, so that the order in which scores were added up cannot decide a tie.
-        .select("leaf", F.round("score", 9).alias("score"))
+    slotted = turns.select(F.struct("conv_id", "turn").alias("slot"), "role", "text")
+    tied = slotted.groupBy("slot").agg((F.count("*") > 1).alias("tied")).where("tied")
+    tied = broadcast_if_few(materialize(tied, "tied-turns"))
+    keys = lookup(slotted, tied, "slot", "left").select(
+        "slot.*", F.when(F.col("tied"), F.struct("role", "text")).alias("wording"), _content()
     )
-    if branches is None:
-        return scored
-    by_merit = Window.partitionBy("leaf.conv_id").orderBy(F.desc_nulls_last("score"), "leaf")
-    ranked = scored.withColumn("rank", F.row_number().over(by_merit))
-    return ranked.where(F.col("rank") <= branches).drop("rank")
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "wording")
+    numbered = keys.select("conv_id", F.row_number().over(in_order).alias("message_id"), "content")
+    parent = F.when(F.col("message_id") > 1, F.col("message_id") - 1)
+    return numbered.withColumns({"parent_id": parent, "score": F.lit(0.0)})
 
 
-def _formatted(turns: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
-    rendered = turns.select(
-        "leaf",
+def choose_paths(links: DataFrame, branches: int | None = 1) -> DataFrame:
+    """``conv_id, leaf_id, score, contents`` of the best paths, each listed from its root down."""
+    with Scratch(links.sparkSession) as scratch:
+        nodes = scratch.save(_nodes(links))
+        from_root = F.sort_array(F.collect_list(F.struct("height", "content")), asc=False)
+        paths = (
+            lookup(_steps(nodes, scratch), nodes.drop("parent"), "node")
+            .groupBy(F.col("leaf.conv_id"), F.col("leaf.message_id").alias("leaf_id"))
+            # Rounded, so that the order in which scores were added up cannot decide a tie.
+            .agg(F.round(F.avg("score"), 9).alias("score"), from_root["content"].alias("contents"))
+        )
+        if branches is not None:
+            by_merit = Window.partitionBy("conv_id").orderBy(F.desc_nulls_last("score"), "leaf_id")
+            ranked = paths.withColumn("rank", F.row_number().over(by_merit))
+            paths = ranked.where(F.col("rank") <= branches).drop("rank")
+        return materialize(paths, "reply-paths")
+
+
+def format_paths(
+    paths: DataFrame,
+    messages: DataFrame,
+    loss_roles: Sequence[str] = LOSS_ROLES,
+    tree_bytes: int = TREE_BYTES,
+) -> DataFrame:
+    """Format the result of ``choose_paths`` with the ``conv_id, role, text`` behind its links.
+
+    A tree's texts go to its paths together, in one shuffle. A tree of more than ``tree_bytes`` is
+    spread over the tasks message by message instead, and only the turns of a path ever meet.
+    Both ways give the same rows.
+    """
+    tree = F.struct("conv_id").alias("tree")
+    paths = paths.select(tree, "leaf_id", "score", "contents")
+    said = messages.select(tree, _content(), _turn().alias("turn"))
+    size = F.sum(F.greatest(F.octet_length("turn.text"), F.lit(_LEAST_BYTES_PER_MESSAGE)))
+    large = said.groupBy("tree").agg((size > tree_bytes).alias("large")).where("large")
+    large = broadcast_if_few(materialize(large.select("tree"), "large-trees"))
+
+    filled = union_all(
+        fill(lookup(paths, large, "tree", how), lookup(said, large, "tree", how))
+        for fill, how in ((_filled_by_tree, "left_anti"), (_filled_by_message, "left_semi"))
+    )
+    return filled.select(
+        "tree.conv_id",
+        "leaf_id",
         "score",
-        "height",
-        F.col("role").isin(*loss_roles).alias("learned"),
-        turn_header(F.col("role")).alias("header"),
-        escape(F.col("text")).alias("body"),
+        F.inline(F.array(format_turns(F.col("turns"), loss_roles))),
     )
-    from_root = Window.partitionBy("leaf").orderBy(F.desc("height"))
-    turn_end = F.sum(F.length("header") + F.length("body") + len(TURN_END)).over(from_root)
-    placed = rendered.withColumn("end", (turn_end - len(TURN_END)).cast("int"))
 
-    turn = F.struct("end", F.concat("header", "body", F.lit(TURN_END)).alias("text"))
-    span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
+
+def _turn() -> Column:
+    role = F.coalesce(F.col("role").cast("string"), F.lit(""))
+    return F.struct(role.alias("role"), whole_text().alias("text"))
+
+
+def _content() -> Column:
+    return F.xxhash64(_turn()).alias("content")
+
+
+def _nodes(links: DataFrame) -> DataFrame:
+    """One row per message. Ids become structs, which compare equal even with a null inside."""
+    parent_id = F.col("parent_id").cast(links.schema["message_id"].dataType).alias("parent_id")
+    facts = F.struct(F.col("score").cast("double").alias("score"), parent_id, "content")
     return (
-        placed.groupBy("leaf")
-        .agg(
-            F.first("score").alias("score"),
-            F.count("*").alias("n_turns"),
-            F.array_join(F.sort_array(F.collect_list(turn))["text"], "").alias("formatted"),
-            F.sort_array(F.collect_list(F.when(F.col("learned"), span))).alias("loss_spans"),
+        links.where(F.col("message_id").isNotNull())
+        .groupBy("conv_id", "message_id")
+        .agg(F.max(facts).alias("best"))
+        .select(
+            F.struct("conv_id", "message_id").alias("node"),
+            F.struct("conv_id", F.col("best.parent_id").alias("message_id")).alias("parent"),
+            "best.score",
+            "best.content",
         )
-        .select("leaf.conv_id", F.col("leaf.message_id").alias("leaf_id"), "*")
-        .drop("leaf")
     )
+
+
+def _steps(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """``leaf, node, height``: every message from each leaf up to its root, with its distance.
+
+    A *jump* leads from a message to its ancestor ``stride`` levels up. In one join, each pass
+    extends the steps by their jumps and the jumps by themselves. A step without a jump is final
+    and is set aside, so later passes work only on the deep threads. Some jumps run off a root in
+    every pass, so once their number stays the same, all that is left goes round in circles.
+    """
+    parents = nodes.select(F.col("parent").alias("node")).distinct()
+    steps = nodes.join(parents, "node", "left_anti").select(
+        F.col("node").alias("origin"), "node", F.lit(0).alias("height")
+    )
+    replies = nodes.select(F.col("node").alias("origin"), F.col("parent").alias("node"))
+    jumps = scratch.save(lookup(replies, nodes.select("node"), "node", "left_semi"))
+
+    final, stride, n_before, is_step = [], 1, None, F.col("height").isNotNull()
+    while (n_jumps := jumps.count()) not in (0, n_before):
+        onward = jumps.select(F.col("origin").alias("node"), F.col("node").alias("ancestor"))
+        tried = scratch.save(lookup(union_all([steps, jumps]), onward, "node", "left"))
+        final.append(tried.where(is_step & F.isnull("ancestor")))
+        going = tried.where(F.isnotnull("ancestor"))
+        moved = going.withColumns({"node": F.col("ancestor"), "height": F.col("height") + stride})
+        steps = going.union(moved).where(is_step).drop("ancestor")
+        jumps = moved.where(~is_step).select("origin", "node")
+        stride, n_before = 2 * stride, n_jumps
+    if n_jumps == 0:
+        final.append(steps)
+    return union_all(final).select(F.col("origin").alias("leaf"), "node", "height")
+
+
+def _filled_by_tree(paths: DataFrame, said: DataFrame) -> DataFrame:
+    """``paths`` with ``turns`` for ``contents``, picked from a list of all turns of the tree."""
+
+    def picked(known: Column) -> Column:
+        places = F.transform("contents", lambda content: F.array_position(known, content))
+        return F.transform(places, lambda place: F.element_at("stock", place.cast("int"))["turn"])
+
+    stocks = said.groupBy("tree").agg(F.collect_list(F.struct("content", "turn")).alias("stock"))
+    turns = let(F.col("stock.content"), picked)
+    return paths.join(stocks, "tree").select("tree", "leaf_id", "score", turns.alias("turns"))
+
+
+def _filled_by_message(paths: DataFrame, said: DataFrame) -> DataFrame:
+    """``paths`` with ``turns`` for ``contents``, each fetched by a join of its own key."""
+    keys = ["tree", "content"]
+    wanted = paths.select("*", F.posexplode("contents").alias("place", "content")).drop("contents")
+    turns = F.sort_array(F.collect_list(F.struct("place", "turn")))["turn"]
+    fetched = lookup(wanted, said.dropDuplicates(keys), keys)
+    return fetched.groupBy("tree", "leaf_id", "score").agg(turns.alias("turns"))
