@@ -1,11 +1,13 @@
 """Document fingerprints as Merkle trees, in built-in Spark expressions only.
 
-The leaves are paragraphs: the stretches between line breaks. Consecutive paragraphs form sections,
-and the sections form the root. A section ends at an empty line, or after one in eight paragraphs
-as chosen by their own hashes, so inserting a paragraph leaves the other sections as they were.
+Paragraphs are the stretches between line breaks. Consecutive paragraphs form sections, and the
+sections form the root. A section ends at an empty line, or after one in eight paragraphs as chosen
+by their own hashes, so inserting a paragraph leaves the other sections as they were. The leaves
+below a paragraph are its sentences, so an edit can be located even in a text without line breaks.
 
 A *tree* is a struct of ``root`` and ``sections``. A section has a ``hash``, the number of its
-``first`` paragraph and its ``paragraphs``, each written as ``<SHA-256>:<code points>``.
+``first`` paragraph and its ``paragraphs``. A paragraph has a ``hash`` and its ``sentences``, each
+written as ``<SHA-256>:<code points>``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,14 +19,12 @@ from fundwatch.relational import lookup
 
 # Hashes are hexadecimal, so one in eight sorts before this.
 _SECTION_END_BELOW = "2"
+_SENTENCE_BREAK = r"(?<=[.!?] |[。！？])(?!\z)"
 
 
 def merkle_tree(text: Column) -> Column:
     """The tree of a text; null counts as empty. Roots are equal exactly when the texts are."""
-    paragraphs = F.transform(
-        F.split(F.coalesce(text, F.lit("")), "\n"),
-        lambda paragraph: F.concat_ws(":", _digest("paragraph", paragraph), F.length(paragraph)),
-    )
+    paragraphs = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), _paragraph)
     return let(
         let(paragraphs, _sections),
         lambda sections: F.struct(
@@ -34,31 +34,38 @@ def merkle_tree(text: Column) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """For each row: ``doc_id`` and its ``tree``. Nothing is shuffled."""
+    """For each row, repeated or without an id too: ``doc_id`` and the ``tree`` of its whole text.
+
+    A null text has the tree of the empty one. Other columns are ignored, and nothing is shuffled.
+    """
     return ids_and_texts(docs).select("doc_id", merkle_tree(F.col("text")).alias("tree"))
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """From 0 to 1: the share of two texts, by length, that lies in paragraphs they both have.
+    """From 0 to 1: the share of two texts, by length, that lies in sentences they both have.
 
-    A paragraph counts once however often it occurs, and the order of paragraphs does not matter.
+    A sentence counts once however often it occurs, and the order of sentences does not matter.
     """
-    mine, theirs = (F.flatten(each["sections"]["paragraphs"]) for each in (tree, other))
+    mine, theirs = _leaves(tree), _leaves(other)
     both = _weight(F.array_distinct(mine)) + _weight(F.array_distinct(theirs))
     shared = 2 * _weight(F.array_intersect(mine, theirs)) / both
     return F.when(tree["root"] == other["root"], 1.0).otherwise(shared)
 
 
 def first_edit(tree: Column, other: Column) -> Column:
-    """The number of the first paragraph at which two texts part; null if they are equal.
+    """Where two texts part: the numbers of the ``paragraph`` and of its ``sentence``, from 0.
 
-    Only the paragraphs of the first differing section are looked at.
+    Null if the texts are equal. Only the first differing branch of each level is followed.
     """
 
     def within(number: Column) -> Column:
         mine, theirs = F.get(tree["sections"], number), F.get(other["sections"], number)
-        agreeing = _common_length(mine["paragraphs"], theirs["paragraphs"])
-        return F.coalesce(mine["first"], theirs["first"]) + F.coalesce(agreeing, F.lit(0))
+        place = _common_length(mine["paragraphs"]["hash"], theirs["paragraphs"]["hash"])
+        leaves = (F.get(each["paragraphs"], place)["sentences"] for each in (mine, theirs))
+        return F.struct(
+            (F.coalesce(mine["first"], theirs["first"]) + place).alias("paragraph"),
+            _common_length(*leaves).alias("sentence"),
+        )
 
     section = _common_length(tree["sections"]["hash"], other["sections"]["hash"])
     return F.when(tree["root"] != other["root"], let(section, within))
@@ -80,7 +87,8 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
         return roots.select("doc_id", F.inline("sections"))
 
     def paragraphs(parents: DataFrame) -> DataFrame:
-        return parents.select("doc_id", "first", F.posexplode("paragraphs").alias("place", "hash"))
+        numbered = F.posexplode("paragraphs.hash").alias("place", "hash")
+        return parents.select("doc_id", "first", numbered)
 
     def missing(mine: DataFrame, theirs: DataFrame) -> DataFrame:
         keys = ["doc_id", "hash"]
@@ -88,25 +96,34 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
 
     def only_in(mine: DataFrame, theirs: DataFrame, change: str) -> DataFrame:
         branches = missing(sections(mine), sections(theirs))
-        leaves = missing(paragraphs(branches), paragraphs(sections(theirs)))
+        changed = missing(paragraphs(branches), paragraphs(sections(theirs)))
         number = (F.col("first") + F.col("place")).alias("paragraph")
-        return leaves.select("doc_id", F.lit(change).alias("change"), number)
+        return changed.select("doc_id", F.lit(change).alias("change"), number)
 
     before, after = missing(nodes(old), nodes(new)), missing(nodes(new), nodes(old))
     return only_in(before, after, "removed").union(only_in(after, before, "added")).distinct()
 
 
+def _paragraph(text: Column) -> Column:
+    def leaf(sentence: Column) -> Column:
+        return F.concat_ws(":", _digest("sentence", sentence), F.length(sentence))
+
+    def above(leaves: Column) -> Column:
+        return F.struct(_digest("paragraph", leaves).alias("hash"), leaves.alias("sentences"))
+
+    return let(F.transform(F.split(text, _SENTENCE_BREAK), leaf), above)
+
+
 def _sections(paragraphs: Column) -> Column:
     def end_after(paragraph: Column, place: Column) -> Column:
         is_last = place == F.size(paragraphs) - 1
-        closes = (paragraph < _SECTION_END_BELOW) | paragraph.endswith(":0") | is_last
-        return F.when(closes, place + 1)
+        is_empty = paragraph["sentences"][0].endswith(":0")
+        return F.when((paragraph["hash"] < _SECTION_END_BELOW) | is_empty | is_last, place + 1)
 
     def section(first: Column, end: Column) -> Column:
         own = F.slice(paragraphs, first + 1, end - first)
-        return F.struct(
-            _digest("section", own).alias("hash"), first.alias("first"), own.alias("paragraphs")
-        )
+        hashed = _digest("section", own["hash"]).alias("hash")
+        return F.struct(hashed, first.alias("first"), own.alias("paragraphs"))
 
     def between(ends: Column) -> Column:
         return F.transform(
@@ -121,16 +138,20 @@ def _digest(level: str, content: Column) -> Column:
     return F.sha2(F.concat_ws(" ", F.lit(level), content), 256)
 
 
-def _weight(paragraphs: Column) -> Column:
-    """The length of paragraphs together, each with its line break."""
+def _leaves(tree: Column) -> Column:
+    return F.flatten(F.flatten(tree["sections"]["paragraphs"])["sentences"])
+
+
+def _weight(leaves: Column) -> Column:
+    """The length of sentences together, with one more for each so that empty lines count too."""
     return F.aggregate(
-        paragraphs,
+        leaves,
         F.lit(0).cast("long"),
-        lambda total, paragraph: total + F.substring_index(paragraph, ":", -1).cast("long") + 1,
+        lambda total, leaf: total + F.substring_index(leaf, ":", -1).cast("long") + 1,
     )
 
 
 def _common_length(mine: Column, theirs: Column) -> Column:
-    """How many leading elements two different arrays share."""
+    """How many leading elements two different arrays share; none if one is missing."""
     agrees = F.zip_with(mine, theirs, lambda a, b: a.eqNullSafe(b))
-    return (F.array_position(agrees, False) - 1).cast("int")
+    return F.coalesce(F.array_position(agrees, False) - 1, F.lit(0)).cast("int")

@@ -1,4 +1,5 @@
 import hashlib
+import re
 from collections import Counter
 
 import pytest
@@ -24,14 +25,17 @@ def root_by_hand(text: str) -> str:
 
     sections = [[]]
     for paragraph in text.split("\n"):
-        sections[-1].append(f"{digest('paragraph', paragraph)}:{len(paragraph)}")
+        sentences = re.findall(r".*?(?:[.!?] |[。！？])|.+", paragraph) or [""]
+        leaves = (f"{digest('sentence', sentence)}:{len(sentence)}" for sentence in sentences)
+        sections[-1].append(digest("paragraph", *leaves))
         if sections[-1][-1][0] in "01" or not paragraph:
             sections.append([])
-    return digest("document", *(digest("section", *leaves) for leaves in sections if leaves))
+    return digest("document", *(digest("section", *hashes) for hashes in sections if hashes))
 
 
 def test_roots_match_a_tree_built_by_hand_and_differ_whenever_texts_do(spark):
     texts = ["a\nb", "b\na", "a\nb\n", "a\n\nb", "a b", "\n", "\n".join(LINES * 100)]
+    texts += ["a. b", "a. \nb", "a. ", "a.  b", "a. \rb", "一。二！", "a? b! c.d"]
     rows = [*enumerate(texts), *odd_documents()]
     trees = fingerprint_documents(documents(spark, rows))
     assert "Python" not in plan_of(trees) and "Exchange" not in plan_of(trees)
@@ -42,7 +46,7 @@ def test_roots_match_a_tree_built_by_hand_and_differ_whenever_texts_do(spark):
 def test_likeness_and_first_edit(spark):
     long, changed = "\n".join(LINES), "\n".join([*LINES[:150], "new", *LINES[151:]])
     pairs = [(long, long), ("aaa\nb", "aaa\nc"), ("a", "b"), (long, changed)]
-    pairs += [("a\n", "a\n\nb"), (None, "")]
+    pairs += [("a\n", "a\n\nb"), (None, ""), ("aa. bb. c", "aa. bb. d")]
     rows = [(n, *pair) for n, pair in enumerate(pairs)]
     both = spark.createDataFrame(rows, "n int, a string, b string")
     trees = both.select("n", *(merkle_tree(F.col(side)).alias(side) for side in "ab"))
@@ -51,11 +55,12 @@ def test_likeness_and_first_edit(spark):
     )
     assert by_key(compared, "n", "like", "edit") == {
         0: (1.0, None),
-        1: (pytest.approx(4 / 6), 1),
-        2: (0.0, 0),
-        3: (pytest.approx(0.997, abs=0.001), 150),
-        4: (0.75, 2),
+        1: (pytest.approx(4 / 6), (1, 0)),
+        2: (0.0, (0, 0)),
+        3: (pytest.approx(0.997, abs=0.001), (150, 0)),
+        4: (0.75, (2, 0)),
         5: (1.0, None),
+        6: (pytest.approx(10 / 12), (0, 2)),
     }
 
 
@@ -79,3 +84,8 @@ def test_edits_are_located_and_disturb_only_their_own_sections(spark):
         for trees in (old, new)
     )
     assert len(before) > 15 and len(after - before) <= 4
+
+
+def test_no_documents_give_no_trees_and_no_edits(spark):
+    trees = fingerprint_documents(documents(spark, []))
+    assert trees.isEmpty() and locate_edits(trees, trees).isEmpty()
