@@ -21,6 +21,13 @@ def chunks(texts: pa.Array, max_bytes: int, max_rows: int) -> Iterator[slice]:
     return slices_within(np.maximum(sizes, max(max_bytes // max_rows, 1)), max_bytes)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and may then sit idle."""
+    pa.default_memory_pool().release_unused()
+    # This trims the C heap, where NumPy and the tokenizers allocate too.
+    pa.system_memory_pool().release_unused()
+
+
 def per_text(
     compute: Callable[[pa.Array], pa.Array],
     result_type: str,
@@ -35,6 +42,7 @@ def per_text(
         for texts in batches:
             for part in chunks(texts, max_bytes, max_rows):
                 yield compute(texts[part])
+        release_memory()
 
     # The mark only keeps the optimizer from copying the call into every filter on its result.
     return on_chunks.asNondeterministic()(text)
@@ -53,6 +61,7 @@ def map_chunks(
         yield from compute(
             batch[part] for batch in batches for part in chunks(batch["text"], max_bytes, max_rows)
         )
+        release_memory()
 
     return rows.mapInArrow(on_chunks, schema)
 
