@@ -96,7 +96,7 @@ def format_paths(
 
     A tree's texts go to its paths together, in one shuffle. A tree of more than ``tree_bytes`` is
     spread over the tasks message by message instead, and only the turns of a path ever meet.
-    Both ways give the same rows.
+    Both ways give the same rows. ``messages`` is read again here, so it must not have changed.
     """
     tree = F.struct("conv_id").alias("tree")
     paths = paths.select(tree, "leaf_id", "score", "contents")
