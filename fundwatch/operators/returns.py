@@ -7,9 +7,10 @@ row is empty has a null price rather than an earlier one.
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundwatch.functions.amounts import PRICE
 from fundwatch.functions.dates import is_weekday, month_start
 from fundwatch.functions.moves import percent_change, rounded_percent
 from fundwatch.operators.prices import observations
@@ -18,6 +19,12 @@ from fundwatch.rules import FIRST_RETURN_YEAR, PRICE_SERIES, ZERO_START_NAV
 
 RETURN_MONTHS = 12
 
+_ROLES = ("start", "end")
+
+# A price has ten digits before the point, so with the offset it is positive and below one day.
+_PRICE_OFFSET = 10**10
+_ONE_DAY = 10**11
+
 
 def month_end_navs(
     nav: DataFrame,
@@ -26,7 +33,7 @@ def month_end_navs(
     series: str = PRICE_SERIES,
 ) -> DataFrame:
     """``fund_id, nav_date, nav`` of each month's last observation, unless that is on a weekend."""
-    months = _per_month(_candidates(nav, fund_ids, min_year, series))
+    months = _per_month_unsorted(_candidates(nav, fund_ids, min_year, series))
     return months.select("fund_id", "start.*").where(is_weekday(F.col("nav_date")))
 
 
@@ -45,7 +52,7 @@ def return_periods(
     candidates = _candidates(nav, fund_ids, min_year, series)
     if not nav.isStreaming:
         # Fewer rows to double. A stream without a watermark allows only one aggregation.
-        candidates = _per_month(candidates)
+        candidates = _per_month_unsorted(candidates)
     back = F.col("months_back")
     filed = candidates.withColumn("months_back", F.explode(F.lit([0, RETURN_MONTHS]))).select(
         "fund_id",
@@ -126,5 +133,26 @@ def _candidates(
 
 def _per_month(candidates: DataFrame) -> DataFrame:
     """Keep the last of each. Observations order by date and then by value, a null value lowest."""
-    last = [F.max(role).alias(role) for role in ("start", "end")]
+    last = [F.max(role).alias(role) for role in _ROLES]
     return candidates.groupBy("fund_id", "month_start").agg(*last)
+
+
+def _per_month_unsorted(candidates: DataFrame) -> DataFrame:
+    """``_per_month`` for raw rows, each in its own month, with day and price packed in a number.
+
+    Spark finds the largest number in a hash table, but would sort all rows for the largest struct.
+    """
+
+    def packed(role: str) -> Column:
+        price = F.zeroifnull(F.col(f"{role}.nav").cast(PRICE) + _PRICE_OFFSET)
+        return (F.dayofmonth(f"{role}.nav_date") - 1) * _ONE_DAY + price
+
+    def unpacked(number: Column) -> Column:
+        price = number % _ONE_DAY
+        day = F.date_add("month_start", ((number - price) / _ONE_DAY).cast("int"))
+        nav = F.when(price > 0, price - _PRICE_OFFSET).cast(PRICE)
+        return F.when(number.isNotNull(), F.struct(day.alias("nav_date"), nav.alias("nav")))
+
+    last = [F.max(packed(role)).alias(role) for role in _ROLES]
+    months = candidates.groupBy("fund_id", "month_start").agg(*last)
+    return months.withColumns({role: unpacked(F.col(role)) for role in _ROLES})

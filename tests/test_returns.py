@@ -7,7 +7,7 @@ import pytest
 
 from fundwatch.operators import returns
 from fundwatch.relational import rank_descending
-from tests.support import by_key, day, dec, price_table
+from tests.support import by_key, day, dec, plan_of, price_table
 
 HISTORY = {
     "2019-12-31": 90,
@@ -59,3 +59,16 @@ def test_banded_ranking_equals_counting_the_higher_values(spark):
     for row in ranked:
         peers = [value for group, value in zip(groups, values) if group == row.month]
         assert (row.rank, row.group_size) == (1 + sum(v > row.value for v in peers), len(peers))
+
+
+def test_month_ends_keep_extreme_prices_exact_and_need_no_sort(spark):
+    most = "9999999999.99999999"
+    last = {1: f"-{most}", 2: most, 3: None, 4: "0", 5: "-0.00000001"}
+    rows = [(fund, "2022-03-30", most) for fund in last]
+    rows += [(fund, "2022-03-31", price) for fund in last for price in (None, last[fund])]
+    result = returns.month_end_navs(price_table(spark, [*rows, (6, "2022-03-01", None)]))
+    assert "SortAggregate" not in plan_of(result)
+    assert by_key(result, "fund_id", "nav_date", "nav") == {
+        6: (day("2022-03-01"), None),
+        **{fund: (day("2022-03-31"), price and dec(price)) for fund, price in last.items()},
+    }
