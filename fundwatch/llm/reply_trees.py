@@ -53,8 +53,8 @@ def reply_links(messages: DataFrame) -> DataFrame:
 def log_links(turns: DataFrame) -> DataFrame:
     """Links in which each row of a log replies to the one before.
 
-    Every row is kept. Null turns come last, and rows of the same turn go by role and then text.
-    Only such rows take their text into the sort.
+    Every row is kept. Rows of the same turn go by role and then text, and only those take their
+    text into the sort. A null turn, role or text comes last.
     """
     slotted = turns.select(F.struct("conv_id", "turn").alias("slot"), "role", "text")
     tied = slotted.groupBy("slot").agg((F.count("*") > 1).alias("tied")).where("tied")
@@ -62,7 +62,8 @@ def log_links(turns: DataFrame) -> DataFrame:
     keys = lookup(slotted, tied, "slot", "left").select(
         "slot.*", F.when(F.col("tied"), F.struct("role", "text")).alias("wording"), _content()
     )
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "wording")
+    order = map(F.asc_nulls_last, ("turn", "wording.role", "wording.text"))
+    in_order = Window.partitionBy("conv_id").orderBy(*order)
     numbered = keys.select("conv_id", F.row_number().over(in_order).alias("message_id"), "content")
     parent = F.when(F.col("message_id") > 1, F.col("message_id") - 1)
     return numbered.withColumns({"parent_id": parent, "score": F.lit(0.0)})
