@@ -19,7 +19,7 @@ from fundwatch.relational import lookup
 
 # Hashes are hexadecimal, so one in eight sorts before this.
 _SECTION_END_BELOW = "2"
-_SENTENCE_BREAK = r"(?<=[.!?] |[。！？])(?!\z)"
+_SENTENCE_ENDS = (". ", "! ", "? ", "。", "！", "？")
 
 
 def merkle_tree(text: Column) -> Column:
@@ -111,7 +111,14 @@ def _paragraph(text: Column) -> Column:
     def above(leaves: Column) -> Column:
         return F.struct(_digest("paragraph", leaves).alias("hash"), leaves.alias("sentences"))
 
-    return let(F.transform(F.split(text, _SENTENCE_BREAK), leaf), above)
+    return let(F.transform(_sentences(text), leaf), above)
+
+
+def _sentences(paragraph: Column) -> Column:
+    """A paragraph has no line breaks of its own, so they can mark where to cut it."""
+    for end in _SENTENCE_ENDS:
+        paragraph = F.replace(paragraph, F.lit(end), F.lit(end + "\n"))
+    return F.split(F.rtrim(paragraph, F.lit("\n")), "\n")
 
 
 def _sections(paragraphs: Column) -> Column:
