@@ -3,16 +3,23 @@
 A sentence ends at a line break, and at a word that ends in ``.``, ``!`` or ``?`` (perhaps before
 a closing quote or bracket). Spans are compared by their words, so white space and the case of A-Z
 do not matter. Only their 64-bit hashes and lengths are joined, never their text.
+
+A long passage may hold no whole span, if its sentences are very long or it has no punctuation.
+It is then represented by a *stretch*: its run of words with the smallest hash, as in winnowing
+(Schleimer, Wilkerson and Aiken, 2003). Stretches are joined together with the spans. As they are
+shorter than the passage, a few words at either end of such a repeat may stay.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundwatch.llm.arrays import GOLDEN_GAMMA, merge_ranges, mix, owners, utf8_bytes
+from fundwatch.llm.arrays import GOLDEN_GAMMA, merge_ranges, mix, owners, ranges, utf8_bytes
 from fundwatch.llm.batches import map_chunks
 from fundwatch.llm.corpus import document_key, ids_and_texts, seniority
 from fundwatch.llm.words import WHITE_SPACE, Words, byte_in, split_words
@@ -22,6 +29,8 @@ from fundwatch.sources.folders import Scratch, materialize
 _STOPS = b".!?"
 _CLOSERS = b"\"')]"
 
+_RangeHasher = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 _SPAN_SCHEMA = (
     "key bigint, seniority bigint, span bigint, words int, again boolean, start int, end int"
 )
@@ -34,24 +43,34 @@ class SpanRule:
 
     A span is ``sentences`` in a row. It grows until it has ``min_words``, so that a few curt
     sentences do not count, and it may stop early at ``enough_words``, so that long ones do.
+    A verbatim repeat of ``passage_words`` is always found, wherever its sentences begin and end.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
+    passage_words: int = 50
 
     def __post_init__(self):
         if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words:
             raise ValueError("A span needs a sentence, and 1 <= min_words <= enough_words")
+        if self.passage_words < self.stretch_words:
+            raise ValueError("passage_words must be at least twice min_words")
+
+    @property
+    def stretch_words(self) -> int:
+        """So many words always hold a whole sentence, or ``min_words`` of one."""
+        return 2 * self.min_words
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """For each row: ``doc_id``, the cleaned ``text``, ``removed_passages`` and ``removed_chars``.
 
     The first occurrence of a span is the earliest one in the document with the smallest id. Every
-    sentence under any other occurrence goes, with the white space after it; the rest of the text
-    is untouched. Null ids rank last, and rows with the same id never cut each other. A null text
-    stays null, and a text too short for one span stays whole.
+    sentence under any other occurrence goes, with the white space after it. A part of a sentence
+    goes only if it has ``min_words`` under one repeated stretch; the rest of the text is untouched.
+    Null ids rank last, and rows with the same id never cut each other. A null text stays null, and
+    a text too short for one span stays whole.
     """
     keyed = ids_and_texts(docs).select(
         document_key().alias("key"), seniority().alias("seniority"), "text"
@@ -87,19 +106,23 @@ def _spans(docs: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     data, text_bounds = utf8_bytes(docs["text"])
     words = split_words(docs["text"], WHITE_SPACE)
     sentence_bounds = _sentence_bounds(data, words)
-    doc, first, end = _runs(sentence_bounds, np.searchsorted(sentence_bounds, words.bounds), rule)
-    first, end = sentence_bounds[first], sentence_bounds[end]
+    hashed = _range_hasher(words.hashes())
+    runs = _runs(sentence_bounds, np.searchsorted(sentence_bounds, words.bounds), rule)
+    stretches = _stretches(_bare_passages(*runs, words.bounds, rule), hashed, rule)
+    first, end = _in_text_order(runs, stretches)
+    doc = np.searchsorted(words.bounds, first, "right") - 1
 
-    hashes = _range_hashes(words.hashes(), first, end)
+    hashes, n_words = hashed(first, end), end - first
     again = np.ones(len(doc), bool)
     again[np.unique(hashes ^ mix(doc), return_index=True)[1]] = False
+    first, end = _without_scraps(first, end, sentence_bounds, rule)
     next_word_at = np.minimum(np.append(words.starts, len(data))[end], text_bounds[doc + 1])
     return pa.record_batch(
         {
             "key": docs["key"].take(doc),
             "seniority": docs["seniority"].take(doc),
             "span": hashes.view(np.int64),
-            "words": (end - first).astype(np.int32),
+            "words": n_words.astype(np.int32),
             "again": again,
             "start": (words.starts[first] - text_bounds[doc]).astype(np.int32),
             "end": (next_word_at - text_bounds[doc]).astype(np.int32),
@@ -119,11 +142,11 @@ def _sentence_bounds(data: np.ndarray, words: Words) -> np.ndarray:
 
 def _runs(
     sentence_bounds: np.ndarray, doc_bounds: np.ndarray, rule: SpanRule
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray]:
     """The shortest span that begins, and the shortest that ends, with each sentence.
 
     Both are needed to cover a repeated passage from its first sentence to its last. Returned in
-    text order as document, first sentence and end.
+    text order as first word and end.
     """
     doc = owners(doc_bounds)
     sentence = np.arange(len(doc))
@@ -137,19 +160,67 @@ def _runs(
     fewest, most = rule.min_words, rule.enough_words
     end = np.clip(sentence + rule.sentences, end_after(fewest), end_after(most))
     first = np.clip(sentence + 1 - rule.sentences, first_before(most), first_before(fewest))
-    forward = (sentence << 32 | end)[end <= doc_bounds[doc + 1]]
-    backward = (first << 32 | sentence + 1)[first >= doc_bounds[doc]]
-    runs = np.sort(np.concatenate([forward, backward]))
-    first, end = np.divmod(runs[np.diff(runs, prepend=-1) > 0], 1 << 32)
-    return doc[first], first, end
+    forward, backward = end <= doc_bounds[doc + 1], first >= doc_bounds[doc]
+    first, end = _in_text_order(
+        (sentence[forward], end[forward]), (first[backward], sentence[backward] + 1)
+    )
+    return sentence_bounds[first], sentence_bounds[end]
+
+
+def _bare_passages(
+    first: np.ndarray, end: np.ndarray, doc_bounds: np.ndarray, rule: SpanRule
+) -> np.ndarray:
+    """The first words of all passages that have no span strictly inside them.
+
+    A span at the very edge does not count: in another text, no sentence need begin or end there.
+    """
+    starts = ranges(doc_bounds[:-1], np.maximum(np.diff(doc_bounds) - rule.passage_words + 1, 0))
+    next_end = np.full(doc_bounds[-1] + 1, doc_bounds[-1])
+    np.minimum.at(next_end, first, end)
+    next_end = np.minimum.accumulate(next_end[::-1])[::-1]
+    return starts[next_end[starts + 1] >= starts + rule.passage_words]
+
+
+def _stretches(
+    passages: np.ndarray, hashed: _RangeHasher, rule: SpanRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """The stretch with the smallest hash in each passage. Neighbours mostly choose the same one."""
+    if not len(passages):
+        return passages, passages
+    n_choices = rule.passage_words - rule.stretch_words + 1
+    lowest, beyond = merge_ranges(passages, passages + n_choices)
+    choices = ranges(lowest, beyond - lowest)
+    hashes = hashed(choices, choices + rule.stretch_words)
+    offsets = sliding_window_view(hashes, n_choices).argmin(axis=1)
+    first = passages + offsets[np.searchsorted(choices, passages)]
+    return first, first + rule.stretch_words
+
+
+def _in_text_order(*groups: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ranges of several groups, sorted by their first element and then their end."""
+    packed = np.sort(np.concatenate([first << 32 | end for first, end in groups]))
+    return np.divmod(packed[np.diff(packed, prepend=-1) > 0], 1 << 32)
+
+
+def _without_scraps(
+    first: np.ndarray, end: np.ndarray, sentence_bounds: np.ndarray, rule: SpanRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pull each end of a range back from a sentence of which it has only a short part."""
+    opening = sentence_bounds[np.searchsorted(sentence_bounds, first)]
+    closing = sentence_bounds[np.searchsorted(sentence_bounds, end, "right") - 1]
+    return (
+        np.where(opening - first < rule.min_words, opening, first),
+        np.where(end - closing < rule.min_words, closing, end),
+    )
 
 
-def _range_hashes(hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+def _range_hasher(hashes: np.ndarray) -> _RangeHasher:
     """Polynomial hashes of ranges of words, from prefix sums modulo 2**64."""
     inverse = np.uint64(pow(int(GOLDEN_GAMMA), -1, 2**64))
     powers = np.cumprod(np.full(len(hashes), GOLDEN_GAMMA))
     prefixes = np.append(np.uint64(0), np.cumsum(hashes * powers))
-    return mix((prefixes[end] - prefixes[first]) * np.cumprod(np.full(len(hashes), inverse))[first])
+    inverse_powers = np.cumprod(np.full(len(hashes), inverse))
+    return lambda first, end: mix((prefixes[end] - prefixes[first]) * inverse_powers[first])
 
 
 def _without_cuts(docs: pa.RecordBatch) -> pa.RecordBatch:
