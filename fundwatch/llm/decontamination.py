@@ -78,6 +78,7 @@ def find_passages(
     positions ``start`` and ``end`` (exclusive).
 
     The items are sent to the tasks in blocks of about ``block_bytes``, one pass for each block.
+    A block's matches are stored before the next is fetched, so only one is ever held in memory.
     """
     if window < 1 or slop < 0:
         raise ValueError("window must be positive and slop must not be negative")
@@ -150,7 +151,8 @@ def _search_block(index: DataFrame, items: pa.Table, window: int, slop: int) ->
         }
     )
     wanted = index.join(F.broadcast(index.sparkSession.createDataFrame(terms)), "term")
-    return wanted.drop("term").groupBy("segment").applyInArrow(search, _PASSAGE_SCHEMA)
+    passages = wanted.drop("term").groupBy("segment").applyInArrow(search, _PASSAGE_SCHEMA)
+    return materialize(passages, "passages")
 
 
 def _hits_per_document(passages: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from fundwatch.llm.decontamination import (
     drop_contaminated,
     find_passages,
 )
-from fundwatch.sources.folders import materialize
+from fundwatch.sources.folders import Scratch, materialize
 from tests.llm.support import (
     assert_agrees_with_sql,
     documents,
@@ -58,6 +58,14 @@ def test_passages_are_those_of_a_brute_force_search_in_any_segments_and_blocks(s
     } == covered_by_brute_force(docs, items, 4, slop)
 
 
+def test_each_block_is_searched_at_once_so_the_passages_outlive_their_index(spark):
+    texts = [(n, prose(n, 12)) for n in range(4)]
+    with Scratch(spark) as scratch:
+        index = scratch.save(build_index(documents(spark, texts)))
+        found = find_passages(index, table(spark, "benchmark", texts), block_bytes=200)
+    assert bag(found, "doc_id", "item_id") == {(n, str(n)): 1 for n in range(4)}
+
+
 def test_nine_words_are_no_hit_and_an_inserted_word_is_only_nearby(spark):
     words = prose(1, 10, sentence_words=99).split()
     docs = [
