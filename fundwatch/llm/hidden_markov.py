@@ -12,6 +12,7 @@ import numpy as np
 
 END = 0
 
+_GUESS_LENGTH = 64
 _LANE_LENGTH = 256
 _STEPS_BETWEEN_RESCALING = 4
 _TRANSITION_PRIOR = 0.1
@@ -24,14 +25,6 @@ class HiddenMarkov:
     transition: np.ndarray
     emission: np.ndarray
 
-    @classmethod
-    def random(cls, n_states: int, n_symbols: int, seed: int) -> "HiddenMarkov":
-        """A start for training, with ``n_states`` besides state 0, each tending to persist."""
-        size = n_states + 1
-        moves = 1 + 10 * size * np.diag(np.arange(size) > 0)
-        emitted = np.random.default_rng(seed).uniform(1, 2, (n_symbols, size))
-        return cls.from_counts(np.vstack([moves, emitted]))
-
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> "HiddenMarkov":
         """The maximisation step, from counts laid out as ``expected_counts`` gives them.
@@ -99,6 +92,28 @@ class HiddenMarkov:
         return forward, scales
 
 
+def guessed_counts(symbols: np.ndarray, n_states: int, n_symbols: int) -> np.ndarray:
+    """Counts to start training from, for ``n_states`` besides state 0, without any model.
+
+    Texts are cut into short stretches, and the commonest symbol of each picks its state. Stretches
+    of the same language or style tend to agree on that symbol, which sets the states apart. The
+    counts are laid out as ``expected_counts`` gives them, and add up over texts in the same way.
+    """
+    is_end, at = symbols == END, np.arange(len(symbols))
+    in_text = at - np.maximum.accumulate(at * np.roll(is_end, 1))
+    stretch = np.cumsum(in_text % _GUESS_LENGTH == 0)
+    pairs, occurrences = np.unique((stretch * n_symbols + symbols)[~is_end], return_counts=True)
+
+    # The least key belongs to the most occurrences, and among those to the smallest symbol.
+    least = np.zeros(stretch[-1] + 1, np.int64)
+    np.minimum.at(least, pairs // n_symbols, pairs % n_symbols - occurrences * n_symbols)
+    path = np.where(is_end, 0, (1 + least % n_symbols % n_states)[stretch])
+
+    size = n_states + 1
+    cells = np.concatenate([np.roll(path, 1), size + symbols]) * size + np.tile(path, 2)
+    return np.bincount(cells, minlength=(size + n_symbols) * size).reshape(-1, size)
+
+
 def _folded(stream: np.ndarray) -> np.ndarray:
     """A stream by step and lane. The last lane is filled up with zeros, which are empty texts."""
     return np.pad(stream, (0, -len(stream) % _LANE_LENGTH)).reshape(-1, _LANE_LENGTH).T.copy()

@@ -6,7 +6,7 @@ emits the class of words with its ending, and the class emits the word by its ex
 part of the model that tasks hold has a fixed size, while the counts of all words stay in a table.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from fundwatch.llm.arrays import bounds_of, lists, mix, part_sums, structs, utf8_bytes
 from fundwatch.llm.batches import map_chunks, per_text, sum_by_key
-from fundwatch.llm.corpus import drawn, ids_and_texts
-from fundwatch.llm.hidden_markov import END, HiddenMarkov
+from fundwatch.llm.corpus import ids_and_texts
+from fundwatch.llm.hidden_markov import END, HiddenMarkov, guessed_counts
 from fundwatch.llm.words import WHITE_SPACE, Words, split_words
 from fundwatch.relational import lookup
 from fundwatch.sources.folders import Scratch, materialize
@@ -26,14 +26,11 @@ from fundwatch.sources.folders import Scratch, materialize
 STATES = 8
 PASSES = 2
 FREQUENT_WORDS = 100_000
-SEED_TEXTS = 500
 
 _END_TOKEN = ""
 _FREQUENT_FROM = 3
 _ENDING_BYTES = 4
 _WORD_CLASSES = 4096
-_SEED_TEXT_BYTES = 4000
-_SEED_ROUNDS = 25
 
 _PARTIAL_SCORE = (
     "struct<n_tokens: bigint, n_known: bigint, log_counts: double, score: double, "
@@ -84,13 +81,12 @@ def train_language_model(
     states: int = STATES,
     passes: int = PASSES,
     frequent_words: int = FREQUENT_WORDS,
-    seed_texts: int = SEED_TEXTS,
 ) -> LanguageModel:
     """Count all tokens, and run ``passes`` rounds of Baum-Welch over all whole texts.
 
     In each round every task adds up the expected counts of its texts, and Spark sums them by
-    symbol. The rounds start from a rough fit to about ``seed_texts`` short texts, which only
-    serves to tell the states apart. Without documents the model is its smoothing alone.
+    symbol. The rounds start from ``guessed_counts``, summed over all texts in the same way, so
+    nothing is sampled or left to chance. Without documents the model is its smoothing alone.
     """
     if states < 1 or passes < 1:
         raise ValueError("A model needs at least one state and one pass")
@@ -115,10 +111,11 @@ def train_language_model(
         np.append(n_texts, frequent["occurrences"].to_numpy()),
     )
 
-    seeds = docs.where(drawn(seed_texts, n_texts) & (F.octet_length("text") <= _SEED_TEXT_BYTES))
-    chain = _rough_fit(seeds.orderBy("text").limit(2 * seed_texts), alphabet, states)
+    n_symbols = len(alphabet)
+    guessed = _summed(docs, alphabet, states, lambda some: guessed_counts(some, states, n_symbols))
+    chain = HiddenMarkov.from_counts(guessed)
     for _ in range(passes):
-        expected = _expected_counts(docs, alphabet, chain)
+        expected = _summed(docs, alphabet, states, chain.expected_counts)
         chain = HiddenMarkov.from_counts(expected)
     class_sizes = expected[-_WORD_CLASSES:].sum(axis=1).round()
     return LanguageModel(counts, n_tokens, n_distinct, alphabet, chain, class_sizes)
@@ -166,23 +163,17 @@ def _tally(docs: pa.RecordBatch) -> pa.Table:
     return pa.table({"token": tokens, "occurrences": np.append(words.counts(), len(docs))})
 
 
-def _rough_fit(seeds: DataFrame, alphabet: Alphabet, states: int) -> HiddenMarkov:
-    stream = np.append(alphabet.stream(seeds.toArrow()["text"].combine_chunks()), END)
-    chain = HiddenMarkov.random(states, len(alphabet), seed=0)
-    for _ in range(_SEED_ROUNDS):
-        chain = HiddenMarkov.from_counts(chain.expected_counts(stream))
-    return chain
-
-
-def _expected_counts(docs: DataFrame, alphabet: Alphabet, chain: HiddenMarkov) -> np.ndarray:
-    """One expectation step over the corpus. Only the summed table of fixed size is collected."""
-    states = [f"state_{number}" for number in range(len(chain.transition))]
+def _summed(
+    docs: DataFrame, alphabet: Alphabet, n_states: int, count: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """One counting pass over the corpus. Only the summed table of fixed size is collected."""
+    states = [f"state_{number}" for number in range(n_states + 1)]
     shape = (len(states) + len(alphabet), len(states))
 
     def of_partition(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape)
         for part in parts:
-            counts += chain.expected_counts(alphabet.stream(part["text"]))
+            counts += count(alphabet.stream(part["text"]))
         rows = np.flatnonzero(counts.any(axis=1))
         yield pa.record_batch({"row": rows} | dict(zip(states, counts[rows].T)))
 

@@ -1,4 +1,5 @@
 import itertools
+from statistics import multimode
 
 import numpy as np
 import pyarrow as pa
@@ -6,12 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundwatch.llm import queries
-from fundwatch.llm.hidden_markov import END, HiddenMarkov
+from fundwatch.llm.hidden_markov import END, HiddenMarkov, guessed_counts
 from fundwatch.llm.lm_scoring import score_documents, train_language_model
 from tests.llm.support import assert_agrees_with_sql, documents, odd_documents, prose, write_corpus
 from tests.support import by_key
 
 
+def random_chain(n_states: int, n_symbols: int, seed: int) -> HiddenMarkov:
+    size = n_states + 1
+    moves = 1 + 10 * size * np.diag(np.arange(size) > 0)
+    emitted = np.random.default_rng(seed).uniform(1, 2, (n_symbols, size))
+    return HiddenMarkov.from_counts(np.vstack([moves, emitted]))
+
+
 def forward_backward(chain: HiddenMarkov, text: np.ndarray) -> tuple[float, np.ndarray]:
     """The textbook recursions on one text: its log10 probability and its expected counts."""
     size = len(chain.transition)
@@ -30,7 +38,7 @@ def forward_backward(chain: HiddenMarkov, text: np.ndarray) -> tuple[float, np.n
 
 
 def test_probability_is_the_sum_over_all_state_paths():
-    chain, text = HiddenMarkov.random(2, 5, seed=1), np.array([3, 1, 4, 1, END])
+    chain, text = random_chain(2, 5, seed=1), np.array([3, 1, 4, 1, END])
     total = sum(
         np.prod(chain.transition[(0, *path[:-1]), path] * chain.emission[text, path])
         for path in itertools.product(range(3), repeat=len(text))
@@ -39,7 +47,7 @@ def test_probability_is_the_sum_over_all_state_paths():
 
 
 def test_folding_into_lanes_changes_neither_scores_nor_counts():
-    chance, chain = np.random.default_rng(1), HiddenMarkov.random(3, 40, seed=2)
+    chance, chain = np.random.default_rng(1), random_chain(3, 40, seed=2)
     texts = [np.append(chance.integers(1, 40, n), END) for n in (0, 254, 0, 3000, 1, 255, 256, 7)]
     scores, counts = zip(*(forward_backward(chain, text) for text in texts))
     stream = np.concatenate(texts)
@@ -48,6 +56,17 @@ def test_folding_into_lanes_changes_neither_scores_nor_counts():
     assert chain.expected_counts(stream) == pytest.approx(sum(counts))
 
 
+def test_the_first_guess_gives_each_stretch_the_state_of_its_commonest_symbol():
+    chance, expected = np.random.default_rng(1), np.zeros((4 + 9, 4))
+    texts = [chance.integers(1, 9, n).tolist() for n in (0, 1, 63, 0, 64, 65, 128, 1000)]
+    for text in texts:
+        path = [1 + min(multimode(some)) % 3 for some in itertools.batched(text, 64) for _ in some]
+        for before, state, symbol in zip([0, *path], [*path, 0], [*text, END]):
+            expected[[before, 4 + symbol], state] += 1
+    stream = np.concatenate([[*text, END] for text in texts])
+    assert np.array_equal(guessed_counts(stream, 3, 9), expected)
+
+
 @pytest.fixture(scope="module")
 def corpus() -> list[tuple]:
     return [(n, prose(n, 60, ("aa", "bb")[n % 2])) for n in range(120)]
