@@ -1,29 +1,34 @@
 """Reading ``name = value`` pairs out of source code and configuration, wherever they stand.
 
-One forgiving lexer covers the shapes that most languages share: ``=``, ``:``, ``:=`` and ``=>``,
-quoted or annotated names, ``#define`` and XML elements. A value is a chain of string literals,
-bare words and references, joined by ``+`` or by standing side by side.
+One forgiving lexer covers the shapes that most languages share: ``=``, ``:``, ``:=``, ``=>`` and
+``+=``, quoted or annotated names, ``#define`` and ``ENV``, XML elements, calls that name a setting
+and its value, ``name`` and ``value`` as two fields, and the password in a URL. A value is a YAML
+block, or a chain of string literals, bare words and references, joined by ``+`` or by standing
+side by side.
 """
 
 import re
 from dataclasses import dataclass, field
 
 # Every text with an assignment has one of these; it is searched for first, as it is much faster.
-ASSIGNMENT_HINT = r"[:=]|#define|</"
+ASSIGNMENT_HINT = r"""[:=]|#define|ENV|</|\(["']"""
 
 _TARGET = re.compile(
     r"""
-      \#define [ \t]++ (?P<defined>\w++) [ \t]++
+      (?: \#define | (?m:^ENV) ) [ \t]++ (?P<defined>\w++) [ \t]++
+    | (?<=\() (?: (?<=(?:get|set|put|env)\() | (?<=(?:define|option|config)\() | (?<=Property\() )
+      ["'] (?P<setting>[\w.-]++) ["'] , \s*+
     | <(?P<element>[A-Za-z_][\w.-]*+)> (?P<content>[^<>\n]++) </(?P=element)>
     | (?<![\w.-]) -*+ (?P<name>[A-Za-z_][\w.-]*+) ["']?+ \]?+ [ \t]*+
       (?: : [ \t]*+ [A-Za-z_&][\w.\[\]]*+ [ \t]++ (?==) )?
-      (?: := | => | =(?!=) | :(?![/:]) ) [ \t]*+
+      (?: (?P<append>\+=) | := | => | =(?!=) | :(?![/:]) ) [ \t]*+
     """,
     re.VERBOSE,
 )
 _OPERAND = re.compile(
     r"""
-      [bfru]{0,2}+ (?P<quote>"{3}|'{3}|["'`]) (?P<string>(?:\\.|(?!(?P=quote)).)*+) (?P=quote)
+      [bfru]{0,2}+ (?P<quote>(?P<triple>"{3}|'{3})|["'`])
+      (?P<string>(?: \\. | (?!(?P=quote)) (?(triple)(?s:.)|.) )*+) (?P=quote)
     | \$\{ (?P<variable>[\w.]++) \}
     | (?P<bare>[^\s"'`,;&(){}\[\]<>]++) (?P<call>[(\[])?
     """,
@@ -31,7 +36,12 @@ _OPERAND = re.compile(
 )
 _VALUE_START = re.compile(r"[^\s,;&(){}\[\]<>]")
 _JOINT = re.compile(r"""[ \t]*+\+\s*+|[ \t]*+(?=["']|\$\{)""")
+_BRACKET = re.compile(r"""\(\s*+(?=[bfru]{0,2}+["'])""")
+_JOINT_IN_BRACKETS = re.compile(r"""\s*+\+\s*+|\s*+(?=[bfru]{0,2}+["'])""")
+_BLOCK = re.compile(r"[|>][+-]?+[ \t\r]*+\n(?P<lines>(?P<indent> ++).*+(?:\n(?P=indent).*+)*+)")
+_BLOCK_LINE = re.compile(r"\S[^\r\n]*+")
 _INTERPOLATION = re.compile(r"\$?\{([A-Za-z_][\w.]*+)\}|\$([A-Za-z_]\w*+)")
+_URL_PASSWORD = re.compile(r"""://[^\s:/@"']*+:([^\s/@"']++)@""")
 
 
 @dataclass
@@ -49,22 +59,43 @@ class Assignment:
 
 
 def parse_assignments(text: str) -> list[Assignment]:
-    """The assignments of a text in order. A reference means the latest earlier one of that name."""
+    """The assignments of a text in order, and then the passwords of its URLs.
+
+    A reference means the latest earlier assignment of that name.
+    """
     found: list[Assignment] = []
     latest: dict[str, int] = {}
     position = 0
     while target := _TARGET.search(text, position):
-        assignment = Assignment(target["defined"] or target["element"] or target["name"])
-        position = target.end()
+        name = next(filter(None, target.group("defined", "setting", "element", "name")))
+        if name.lower() == "value" and found:
+            name = _name_given_by(found[-1], text) or name
+        assignment, position = Assignment(name), target.end()
+        if target["append"] and name in latest:
+            assignment.sources.append(latest[name])
         if target["element"]:
             _add_string(assignment, text, *target.span("content"), latest)
+        elif block := _BLOCK.match(text, position):
+            position = block.end()
+            for line in _BLOCK_LINE.finditer(text, *block.span("lines")):
+                _add_string(assignment, text, *line.span(), latest)
         elif not _only_a_label(text, position):
             position = _read_value(assignment, text, position, latest)
-        latest[assignment.name] = len(found)
+        latest[name] = len(found)
         found.append(assignment)
+    for url in _URL_PASSWORD.finditer(text):
+        found.append(Assignment("url_password"))
+        _add_string(found[-1], text, *url.span(1), latest)
     return found
 
 
+def _name_given_by(before: Assignment, text: str) -> str | None:
+    """The setting that a ``value`` belongs to, as in ``key="timeout" value="30"``."""
+    if before.name.lower() in ("name", "key") and len(before.literals) == 1:
+        return text[slice(*before.literals[0])]
+    return None
+
+
 def _only_a_label(text: str, position: int) -> bool:
     """Whether another assignment follows at once, as in ``Note: password = ...``."""
     following = _TARGET.match(text, position)
@@ -73,6 +104,9 @@ def _only_a_label(text: str, position: int) -> bool:
 
 def _read_value(assignment: Assignment, text: str, position: int, latest: dict[str, int]) -> int:
     """Add the operands that begin at ``position``, and return where they end."""
+    joints = _JOINT
+    if bracket := _BRACKET.match(text, position):
+        joints, position = _JOINT_IN_BRACKETS, bracket.end()
     while operand := _OPERAND.match(text, position):
         position = operand.end()
         reference = operand["variable"] or (operand["bare"] or "").removeprefix("$")
@@ -84,7 +118,7 @@ def _read_value(assignment: Assignment, text: str, position: int, latest: dict[s
             assignment.sources.append(latest[reference])
         elif operand["bare"]:
             assignment.literals.append(operand.span("bare"))
-        if joint := _JOINT.match(text, position):
+        if joint := joints.match(text, position):
             position = joint.end()
         elif not operand["variable"]:
             break

@@ -158,12 +158,15 @@ def _findings(texts: pa.Array, min_score: float) -> list[list[Finding]]:
                 if len(match["value"]) >= least
             ]
     for row, text in having(ASSIGNMENT_HINT):
-        found[row] += [literal for literal in _scored_literals(text) if literal.score >= min_score]
+        found[row] += _sensitive_literals(text, min_score)
     return [sorted(findings, key=lambda finding: finding.start) for findings in found]
 
 
-def _scored_literals(text: str) -> Iterator[Finding]:
-    """Shapes flow forward along references and scores flow back, so chains cost linear time."""
+def _sensitive_literals(text: str, min_score: float, offset: int = 0) -> Iterator[Finding]:
+    """Shapes flow forward along references and scores flow back, so chains cost linear time.
+
+    A string that is no credential may hold one, as a connection string does, and is lexed in turn.
+    """
     assignments = parse_assignments(text)
     best = [
         (round(name_weight(assignment.name) * shape.plausibility(), 3), assignment.name)
@@ -174,7 +177,10 @@ def _scored_literals(text: str) -> Iterator[Finding]:
         for source in assignment.sources:
             best[source] = max(best[source], best[number])
         for start, end in assignment.literals:
-            yield Finding(LITERAL, start, end, start, target, score)
+            if score >= min_score:
+                yield Finding(LITERAL, offset + start, offset + end, offset + start, target, score)
+            elif assignment.quoted:
+                yield from _sensitive_literals(text[start:end], min_score, offset + start)
 
 
 def _shapes(text: str, assignments: list[Assignment]) -> list[_Shape]:

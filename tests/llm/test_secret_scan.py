@@ -27,6 +27,20 @@ LITERALS = {
     "$x = 'p@ss'; 'token' => $x": [("p@ss", "token")],
     "Note: é😀 run --db-pass=a1!b2 now": [("a1!b2", "db-pass")],
     'a = "old1"\na = "new2"\ntoken = a': [("new2", "token")],
+    'p = "k3"\np += "y!9"\npwd = p': [("k3", "pwd"), ("y!9", "pwd")],
+    'token = (\n    "ab1"\n    "cd2"\n)\n"other"': [("ab1", "token"), ("cd2", "token")],
+    'private_key = """QUJD1\nREVG2"""': [("QUJD1\nREVG2", "private_key")],
+    "secret: |\n  QUJD1\n  REVG2\nport: 1": [("QUJD1", "secret"), ("REVG2", "secret")],
+    "FROM base\nENV DB_PASSWORD sw0rdfish": [("sw0rdfish", "DB_PASSWORD")],
+    "define('DB_PASSWORD', 'sw0rdfish')": [("sw0rdfish", "DB_PASSWORD")],
+    'x = os.getenv("API_TOKEN", "f4llback")': [("f4llback", "API_TOKEN")],
+    '<add key="SmtpPassword" value="m4il!"/>': [("m4il!", "SmtpPassword")],
+    "- name: DB_PWD\n  value: k8s!pw\n- name: HOST\n  value: db1!": [("k8s!pw", "DB_PWD")],
+    'link = "Server=db1;Uid=ann;Pwd=c0nn!;"': [("c0nn!", "Pwd")],
+    "see postgres://ann:s3same@db.example:5432/x": [("s3same", "url_password")],
+    'p = "s3same"\nurl = f"redis://:{p}@cache.example"': [("s3same", "url_password")],
+    "http://host.example:8080/a@b and ftp://ann:<password>@host.example": [],
+    'columns = ("password", "surname"); form.get("password", "")': [],
     'password = os.getenv("DB_PASS1")': [],
     'password = "changeme"; token = "${TOKEN}"; secret = None': [],
     'password_file = "/etc/pw1"; eos_token = "</s>"; colour = "r3d!"': [],
@@ -76,7 +90,10 @@ def test_a_value_that_doubles_thousands_of_times_is_followed_to_its_source(spark
     assert [(f.start, f.end) for f in row.findings] == [(5, 7)]
 
 
-@pytest.mark.parametrize("unit", ["k:v", "a=", '"', "x='", "<a>", "${", "-", "token="])
+@pytest.mark.parametrize(
+    "unit",
+    ["k:v", "a=", '"', "x='", "<a>", "${", "-", "token=", 'a="""\n', " a: |\n", "://a:", "a=( "],
+)
 def test_a_long_run_of_one_shape_is_lexed_in_linear_time(unit):
     def seconds(repeats: int) -> float:
         started = time.process_time()
