@@ -27,7 +27,7 @@ _TARGET = re.compile(
 )
 _OPERAND = re.compile(
     r"""
-      [bfru]{0,2}+ (?P<quote>(?P<triple>"{3}|'{3})|["'`])
+      [bfru]{0,2}+ (?<!\\) (?P<quote>(?P<triple>"{3}|'{3})|["'`])
       (?P<string>(?: \\. | (?!(?P=quote)) (?(triple)(?s:.)|.) )*+) (?P=quote)
     | \$\{ (?P<variable>[\w.]++) \}
     | (?P<bare>[^\s"'`,;&(){}\[\]<>]++) (?P<call>[(\[])?

@@ -47,6 +47,10 @@ LITERALS = {
     "The secret: nobody knows. if password == other": [],
 }
 
+# Beginnings that could send the lexer to the end of the text again and again.
+UNFINISHED = ["k:v", "a=", '"', "x='", "<a>", "${", "-", "token="]
+UNFINISHED += ['a="""\n', " a: |\n", "://a:", "a=( ", 'a=\\"']
+
 
 def pattern_report(text: str) -> tuple:
     assign = "(password|passwd|secret|token|api_?key)"
@@ -90,10 +94,7 @@ def test_a_value_that_doubles_thousands_of_times_is_followed_to_its_source(spark
     assert [(f.start, f.end) for f in row.findings] == [(5, 7)]
 
 
-@pytest.mark.parametrize(
-    "unit",
-    ["k:v", "a=", '"', "x='", "<a>", "${", "-", "token=", 'a="""\n', " a: |\n", "://a:", "a=( "],
-)
+@pytest.mark.parametrize("unit", UNFINISHED)
 def test_a_long_run_of_one_shape_is_lexed_in_linear_time(unit):
     def seconds(repeats: int) -> float:
         started = time.process_time()
