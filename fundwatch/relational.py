@@ -11,6 +11,8 @@ from fundwatch.session import shuffle_partitions
 
 COPIES_PER_BATCH = 10_000
 BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 64 * 2**20
+SALTS = 256
 
 _ANY_NUMBER_OF_PARTITIONS = 2**30
 
@@ -50,6 +52,27 @@ def lookup(
     return joined.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, salts: int = SALTS
+) -> DataFrame:
+    """An inner ``lookup`` between stored tables that splits crowded keys by itself.
+
+    The rows of a key are dealt out by a hash of ``spread_by``, and the key's entry is copied once
+    for each salt that occurs. So a rare key costs one copy, and no key more than ``salts``.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = salted.select(*on, "salt").distinct().join(table, list(on))
+    return salted.join(copies, [*on, "salt"]).drop("salt")
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a stored table of numbers and texts, and have it broadcast only if it is small."""
+    texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
+    row_bytes = sum(map(F.zeroifnull, map(F.octet_length, texts)), F.lit(16 * len(table.columns)))
+    size = table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+    return F.broadcast(table) if size <= max_bytes else table
+
+
 def broadcast_if_few(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Count a stored table of narrow rows, and have it broadcast only if it has few enough."""
     return F.broadcast(table) if table.count() <= max_rows else table
