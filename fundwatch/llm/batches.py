@@ -73,11 +73,20 @@ def sum_by_key(
 
     Each task sums what it can hold before passing it on, so a frequent key is never a large group.
     """
+    partial = sums_per_task(rows, tally, schema)
+    key, *amounts = partial.columns
+    return partial.groupBy(key).agg(*(F.sum(amount).alias(amount) for amount in amounts))
+
+
+def sums_per_task(
+    rows: DataFrame, tally: Callable[[pa.RecordBatch], pa.Table], schema: str, n_keys: int = 1
+) -> DataFrame:
+    """The tallies of all chunks, summed by their first ``n_keys`` columns without a shuffle."""
 
     def summed(tallies: list[pa.Table]) -> pa.Table:
-        key, *amounts = names = tallies[0].column_names
-        grouped = pa.concat_tables(tallies).group_by(key, use_threads=False)
-        return grouped.aggregate([(amount, "sum") for amount in amounts]).rename_columns(names)
+        names = tallies[0].column_names
+        grouped = pa.concat_tables(tallies).group_by(names[:n_keys], use_threads=False)
+        return grouped.aggregate([(name, "sum") for name in names[n_keys:]]).rename_columns(names)
 
     def partial_sums(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -90,6 +99,4 @@ def sum_by_key(
         if held:
             yield from summed(held).to_batches(CHUNK_ROWS)
 
-    partial = map_chunks(rows, partial_sums, schema)
-    key, *amounts = partial.columns
-    return partial.groupBy(key).agg(*(F.sum(amount).alias(amount) for amount in amounts))
+    return map_chunks(rows, partial_sums, schema)

@@ -11,9 +11,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def whole_text() -> Column:
-    """The ``text`` column, with null as empty and broken UTF-8 as replacement characters."""
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+def whole_text(name: str = "text") -> Column:
+    """A column of texts, with null as empty and broken UTF-8 as replacement characters."""
+    return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:

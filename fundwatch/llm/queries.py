@@ -1,8 +1,8 @@
 """Ready-made reports: each operator with its default settings, on a folder of corpus tables.
 
-The folder holds ``documents`` (``doc_id, text, lang``), ``benchmark`` (``item_id, text``) and
-``labels`` (``doc_id, toxic``). Learned models are fitted without a fold of the documents, marked
-``held_out``, so that each report also shows how well its model does on unseen text.
+The folder holds ``documents`` (``doc_id, text, lang, source``), ``benchmark`` (``item_id, text``)
+and ``labels`` (``doc_id, toxic``). Learned models are fitted without a fold of the documents,
+marked ``held_out``, so that each report also shows how well its model does on unseen text.
 """
 
 import os
@@ -16,9 +16,12 @@ from fundwatch.llm.language_id import identify_languages, train_language_classif
 from fundwatch.llm.lm_scoring import score_documents, train_language_model
 from fundwatch.llm.near_dedup import near_duplicate_classes
 from fundwatch.llm.packing import pack_pieces
+from fundwatch.llm.prefix_trie import PrefixTrie
 from fundwatch.llm.secret_scan import LITERAL, PATTERNS, scan_secrets
 from fundwatch.llm.sentence_dedup import remove_repeated_spans
-from fundwatch.llm.tokens import token_pieces
+from fundwatch.llm.source_divergence import audit_sources
+from fundwatch.llm.token_counts import chars_within, index_prefixes, token_count, tokens_in
+from fundwatch.llm.tokens import SEQUENCE_TOKENS, token_pieces
 from fundwatch.llm.toxicity import score_toxicity, train_toxicity_classifier
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -74,6 +77,36 @@ FROM tokens LEFT JOIN counts USING (token), totals
 GROUP BY line, doc_id, held_out, n
 """
 
+SOURCE_DIVERGENCE_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS line, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           regexp_extract_all(translate(coalesce(text, ''),
+               'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents),
+used AS (SELECT line, lang, source, unnest(terms) AS term FROM texts),
+kept AS (SELECT lang, term, count(*) AS n FROM used GROUP BY ALL HAVING count(DISTINCT line) >= 30),
+counts AS (SELECT lang, source, term, count(*) AS n FROM used GROUP BY ALL),
+sources AS (SELECT DISTINCT lang, source FROM texts),
+shares AS (
+    SELECT lang, source, term, coalesce(counts.n, 0) AS uses,
+           1 + 1000000000::HUGEINT * (uses + 5) // sum(uses + 5) OVER own AS p,
+           1 + 1000000000::HUGEINT * (kept.n + 5) // sum(kept.n + 5) OVER own AS q
+    FROM sources JOIN kept USING (lang) LEFT JOIN counts USING (lang, source, term)
+    WINDOW own AS (PARTITION BY lang, source)),
+gaps AS (
+    SELECT a.lang, a.source, b.source AS peer, sum(abs(a.p - b.p)) AS gap
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL),
+items AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, coalesce(gap, 0) AS value
+    FROM sources a JOIN sources b ON a.lang = b.lang AND a.source <> b.source
+    LEFT JOIN gaps g ON (g.lang, g.source, g.peer) = (a.lang, a.source, b.source)
+    UNION ALL SELECT lang, source, 'term', term, p - q FROM shares WHERE uses > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 50
+"""
+
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word phrases of benchmark items, and of which."""
@@ -129,15 +162,17 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a CRC-32 of its ids in place of the ids.
-
-    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
-    """
-    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+def tokenizer_file(folder: str | None = None) -> str:
+    """The standard vocabulary in a folder, by default the environment's ``TOKENIZER_DIR``."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise RuntimeError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
-    pieces = token_pieces(docs, os.path.join(folder, TOKENIZER_FILE))
+    return os.path.join(folder, TOKENIZER_FILE)
+
+
+def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document goes, with a CRC-32 of its ids in place of the ids."""
+    pieces = token_pieces(docs, tokenizer_file(tokenizer_dir))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -165,3 +200,41 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document with its class of exact and near copies."""
     return near_duplicate_classes(read_table(spark, sf_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each source of each language: its distance to the others, and the terms it overuses."""
+
+    def part(name: str, rows: DataFrame) -> DataFrame:
+        items = rows.toDF("lang", "source", "item", "value", "rank")
+        return items.select("lang", "source", F.lit(name).alias("part"), "item", "value", "rank")
+
+    audit = audit_sources(read_table(spark, sf_dir, "documents"))
+    return part("pair", audit.distances).union(part("term", audit.overused))
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's size in bytes and tokens, and how much of it fits into 2048 tokens."""
+    kept_chars = chars_within(SEQUENCE_TOKENS)
+    return index_prefixes(read_table(spark, sf_dir, "documents"), tokenizer_file()).select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        token_count().alias("n_tokens"),
+        (token_count() > SEQUENCE_TOKENS).alias("over_limit"),
+        kept_chars.alias("kept_chars"),
+        tokens_in(kept_chars).alias("kept_tokens"),
+    )
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """Each node under its smallest member and depth, with a digest of the ids that stop there."""
+    return trie.nodes.join(trie.end_digests(), "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
