@@ -6,11 +6,11 @@ row is empty has a null price rather than an earlier one.
 
 from collections.abc import Iterable
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundwatch.functions.amounts import PRICE
 from fundwatch.functions.dates import is_weekday, month_start
 from fundwatch.functions.moves import percent_change, rounded_percent
 from fundwatch.operators.prices import observations
@@ -19,10 +19,11 @@ from fundwatch.rules import FIRST_RETURN_YEAR, PRICE_SERIES, ZERO_START_NAV
 
 RETURN_MONTHS = 12
 
+_FUND_MONTH = ("fund_id", "month_start")
 _ROLES = ("start", "end")
 
-# A price has ten digits before the point, so with the offset it is positive and below one day.
-_PRICE_OFFSET = 10**10
+# A price has ten digits before the point, so these are below any price and above any difference.
+_NO_PRICE = Decimal(-(10**10))
 _ONE_DAY = 10**11
 
 
@@ -33,7 +34,7 @@ def month_end_navs(
     series: str = PRICE_SERIES,
 ) -> DataFrame:
     """``fund_id, nav_date, nav`` of each month's last observation, unless that is on a weekend."""
-    months = _per_month_unsorted(_candidates(nav, fund_ids, min_year, series))
+    months = _month_ends(_candidates(nav, fund_ids, min_year, series))
     return months.select("fund_id", "start.*").where(is_weekday(F.col("nav_date")))
 
 
@@ -52,7 +53,7 @@ def return_periods(
     candidates = _candidates(nav, fund_ids, min_year, series)
     if not nav.isStreaming:
         # Fewer rows to double. A stream without a watermark allows only one aggregation.
-        candidates = _per_month_unsorted(candidates)
+        candidates = _month_ends(candidates)
     back = F.col("months_back")
     filed = candidates.withColumn("months_back", F.explode(F.lit([0, RETURN_MONTHS]))).select(
         "fund_id",
@@ -60,7 +61,9 @@ def return_periods(
         F.when(back == 0, F.col("start")).alias("start"),
         F.when(back > 0, F.col("end")).alias("end"),
     )
-    return _per_month(filed.where(F.col("month_start") >= date(min_year, 1, 1)))
+    months = filed.where(F.col("month_start") >= date(min_year, 1, 1)).groupBy(*_FUND_MONTH)
+    last = F.max if nav.isStreaming else _only
+    return months.agg(*(last(role).alias(role) for role in _ROLES))
 
 
 def period_returns(periods: DataFrame) -> DataFrame:
@@ -118,7 +121,10 @@ def return_ranking(nav: DataFrame, min_year: int = FIRST_RETURN_YEAR) -> DataFra
 def _candidates(
     nav: DataFrame, fund_ids: Iterable[int] | None, min_year: int, series: str
 ) -> DataFrame:
-    """Each observation as a possible ``start`` and, on a weekday, a possible ``end``."""
+    """Each observation as a possible ``start`` and, on a weekday, a possible ``end``.
+
+    The last of each counts. Observations order by date and then by value, a null value lowest.
+    """
     rows = observations(nav, start=date(min_year, 1, 1), series=series)
     if fund_ids is not None:
         rows = rows.where(F.col("fund_id").isin(list(fund_ids)))
@@ -131,28 +137,26 @@ def _candidates(
     )
 
 
-def _per_month(candidates: DataFrame) -> DataFrame:
-    """Keep the last of each. Observations order by date and then by value, a null value lowest."""
-    last = [F.max(role).alias(role) for role in _ROLES]
-    return candidates.groupBy("fund_id", "month_start").agg(*last)
-
+def _month_ends(candidates: DataFrame) -> DataFrame:
+    """The last ``start`` and ``end`` of each fund and month.
 
-def _per_month_unsorted(candidates: DataFrame) -> DataFrame:
-    """``_per_month`` for raw rows, each in its own month, with day and price packed in a number.
-
-    Spark finds the largest number in a hash table, but would sort all rows for the largest struct.
+    Spark would sort all rows to find the largest struct, but finds the largest number in a hash
+    table. So day and price are packed into one, which only orders the rows and is never unpacked.
     """
+    day, price = F.col("start.nav_date"), F.col("start.nav")
+    days = (F.dayofmonth(day) * _ONE_DAY).cast("decimal(13, 0)")
+    ordered = candidates.withColumn("order", days + F.coalesce(price, F.lit(_NO_PRICE)))
+
+    def last(role: str) -> Column:
+        eligible = F.lit(True) if role == "start" else is_weekday(day)
+        newest = F.max(F.when(eligible, day)).alias("nav_date")
+        nav = F.max_by(price, F.when(eligible, F.col("order"))).alias("nav")
+        return F.when(newest.isNotNull(), F.struct(newest, nav)).alias(role)
 
-    def packed(role: str) -> Column:
-        price = F.zeroifnull(F.col(f"{role}.nav").cast(PRICE) + _PRICE_OFFSET)
-        return (F.dayofmonth(f"{role}.nav_date") - 1) * _ONE_DAY + price
+    return ordered.groupBy(*_FUND_MONTH).agg(*map(last, _ROLES))
 
-    def unpacked(number: Column) -> Column:
-        price = number % _ONE_DAY
-        day = F.date_add("month_start", ((number - price) / _ONE_DAY).cast("int"))
-        nav = F.when(price > 0, price - _PRICE_OFFSET).cast(PRICE)
-        return F.when(number.isNotNull(), F.struct(day.alias("nav_date"), nav.alias("nav")))
 
-    last = [F.max(packed(role)).alias(role) for role in _ROLES]
-    months = candidates.groupBy("fund_id", "month_start").agg(*last)
-    return months.withColumns({role: unpacked(F.col(role)) for role in _ROLES})
+def _only(role: str) -> Column:
+    """Aggregate: a group's one observation in a role, or null. Its fields need no sort."""
+    day, nav = (F.max(f"{role}.{name}").alias(name) for name in ("nav_date", "nav"))
+    return F.when(day.isNotNull(), F.struct(day, nav))
