@@ -4,16 +4,15 @@ Values pass through unchanged and nothing is summed. ``clients`` is a list of id
 with a ``client_id`` column; a client who is named twice is not doubled.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundwatch.relational import lookup
+from fundwatch.sources.client_rows import Clients
 from fundwatch.sources.schemas import SCHEMAS
 
-Clients = DataFrame | Collection[int]
-
 # The suffixes that tell the three consolidated extracts apart, and the columns that take none.
 EQUITY_SUFFIX = "_aot"
 LENT_SUFFIX = "_btcdoad"

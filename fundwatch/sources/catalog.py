@@ -2,7 +2,7 @@
 
 import os
 import tomllib
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from fundwatch.functions.dates import within
 from fundwatch.session import map_concurrently
+from fundwatch.sources.client_rows import Clients, fetch_client_rows
 from fundwatch.sources.database import DEFAULT_CONNECTIONS, Database, DatabaseTable
 from fundwatch.sources.files import read_table
+from fundwatch.sources.folders import Scratch
 from fundwatch.sources.schemas import SCHEMAS, conform
 
 
@@ -83,19 +85,17 @@ class Sources:
         rows = replace(self, locations={**self.locations, **nav}).read("nav", columns)
         return rows.where(within(F.col("nav_date"), start, end))
 
-    def fetching_only(
-        self, clients: DataFrame | Collection[int], tables: Sequence[str]
-    ) -> "Sources":
-        """These sources, with databases asked for only the given clients' rows of ``tables``.
+    def read_for_clients(
+        self, tables: Sequence[str], clients: Clients, scratch: Scratch
+    ) -> dict[str, DataFrame]:
+        """Like ``read_all``, but databases send only the clients' rows, which ``scratch`` keeps.
 
-        Files are not affected. The ids become part of SQL statements, so a table of clients is
-        collected, but only if one of ``tables`` lies in a database.
+        Tables in files are returned whole, for Spark to filter.
         """
         remote = self._in_databases(tables)
-        if remote and isinstance(clients, DataFrame):
-            clients = clients.select("client_id").dropna().distinct().toArrow()[0].to_pylist()
-        narrowed = {name: replace(place, clients=tuple(clients)) for name, place in remote.items()}
-        return replace(self, locations={**self.locations, **narrowed})
+        found = self.read_all([name for name in tables if name not in remote])
+        found |= fetch_client_rows(self.spark, remote, clients, scratch)
+        return {name: found[name] for name in tables}
 
     def _in_databases(self, tables: Sequence[str]) -> dict[str, DatabaseTable]:
         places = {name: self.locations.get(name) for name in tables}
@@ -107,6 +107,7 @@ def _database(
     options: Mapping[str, str] | None = None,
     options_from_env: Mapping[str, str] | None = None,
     connections: int = DEFAULT_CONNECTIONS,
+    work_schema: str | None = None,
 ) -> Database:
     secrets = {option: os.environ[name] for option, name in (options_from_env or {}).items()}
-    return Database(url, {**(options or {}), **secrets}, connections)
+    return Database(url, {**(options or {}), **secrets}, connections, work_schema)

@@ -1,45 +1,47 @@
 """Reading source tables from SQL databases over JDBC, in parallel."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta
-from itertools import batched
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundwatch.functions.codes import equals_exactly
 from fundwatch.functions.dates import within
 from fundwatch.rules import PRICE_SERIES
-from fundwatch.sources.schemas import PRICE_COLUMNS, SCHEMAS, conform
+from fundwatch.sources.ranges import ALL_ROWS, Divider
+from fundwatch.sources.schemas import PRICE_COLUMNS, SCHEMAS, SchemaError, conform
 
 DEFAULT_CONNECTIONS = 8
 FETCH_ROWS = 10_000
 
-# The most values that all common databases accept in one IN list.
-IDS_PER_STATEMENT = 1000
-
-# Unless told otherwise, a table is read in ranges of the first of these that it has.
-SPLIT_COLUMNS = ("nav_date", "dt_datmov", "id", "client_id", "account_code")
+# A table is read in ranges of the first of these that it has, and a crowded range by the next.
+SPLIT_COLUMNS = (
+    "nav_date dt_datmov id client_id account_code tax_id fund_id cod_isin fund_code fund_name"
+).split()
 
 _IDENTIFIER = re.compile(r"[A-Za-z_][\w$#]*(\.[A-Za-z_][\w$#]*)*")
 
 Bound = int | date
-Columns = Mapping[str, T.StructField]
 
 
 @dataclass(frozen=True)
 class Database:
     """A JDBC address with Spark's JDBC options, such as ``user`` and ``password``.
 
-    ``connections`` is how many may be open for one table at a time.
+    ``connections`` is how many may be open for one table at a time. ``work_schema`` names a schema
+    in which a job may keep a table of its own while it runs; without one, it only ever reads.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = DEFAULT_CONNECTIONS
+    work_schema: str | None = None
 
     def load(
         self, spark: SparkSession, conditions: list[str] | None = None, **options: str
@@ -55,16 +57,42 @@ class Database:
         parts = spark.read.options(**settings).jdbc(self.url, table, predicates=conditions)
         return parts.coalesce(self.connections)
 
+    def execute(self, spark: SparkSession, statement: str) -> None:
+        """Run a statement that returns no rows."""
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, str(value))
+        connect = spark._jvm.java.sql.DriverManager.getConnection
+        with closing(connect(self.url, properties)) as connection:
+            connection.createStatement().execute(statement)
+
+    @contextmanager
+    def uploaded(self, ids: DataFrame) -> Iterator[str]:
+        """The name of a new, indexed table of the column ``id``, dropped when the block ends.
+
+        The executors write it. A task that is run again may leave an id there twice.
+        """
+        spark, own_name = ids.sparkSession, f"fundwatch_{uuid4().hex[:16]}"
+        name = f"{_plain(self.work_schema)}.{own_name}"
+        kind = "VARCHAR(255)" if isinstance(ids.schema[0].dataType, T.StringType) else "DECIMAL(19)"
+        self.execute(spark, f"CREATE TABLE {name} (id {kind} NOT NULL)")
+        try:
+            settings = {**self.options, "numPartitions": str(self.connections)}
+            ids.write.options(**settings).jdbc(self.url, name, "append")
+            self.execute(spark, f"CREATE INDEX {own_name}_id ON {name} (id)")
+            yield name
+        finally:
+            self.execute(spark, f"DROP TABLE {name}")
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
     """A source table in a SQL database.
 
-    Ranges of a number or date column are read in parallel: of ``split_column``, or else of one of
-    ``SPLIT_COLUMNS``. ``bounds`` only place the cuts, and are asked of the database if not given:
-    nulls and values outside them are still read exactly once.
-
-    If ``clients`` is given, the database returns their rows only, in parallel batches of ids.
+    It is read in parallel, in ranges of ``split_column`` or else of one of ``SPLIT_COLUMNS``. That
+    may hold numbers, dates or texts, and the database is asked where to cut it into equal parts.
+    ``bounds`` of a ``split_column`` spare it the question: the cuts are then placed evenly between
+    them. Nulls and values outside the bounds are still read exactly once.
     """
 
     database: Database
@@ -72,7 +100,6 @@ class DatabaseTable:
     split_column: str | None = None
     bounds: tuple[Bound, Bound] | None = None
     source_names: Mapping[str, str] = field(default_factory=dict)
-    clients: Sequence[int] | None = field(default=None, repr=False)
 
     def __post_init__(self) -> None:
         for name in filter(None, (self.table, self.split_column)):
@@ -83,67 +110,87 @@ class DatabaseTable:
 
         A fund that is sent again all day is then shared by all connections.
         """
-        bounds = (start, end + timedelta(days=1))
-        return replace(self, split_column=self._source_name("nav_date"), bounds=bounds)
+        column = self.source_names.get("nav_date", "nav_date")
+        return replace(self, split_column=column, bounds=(start, end + timedelta(days=1)))
+
+    def open(self, spark: SparkSession, declared: T.StructType) -> "OpenTable":
+        """Ask the database for the table's columns."""
+        stored = self.database.load(spark, dbtable=self.table).schema
+        return OpenTable(spark, self, declared, {column.name.lower(): column for column in stored})
 
     def load(self, spark: SparkSession, declared: T.StructType) -> DataFrame:
         """The table under its own column names. Later filters are handed to the database."""
-        stored = {f.name.lower(): f for f in self.database.load(spark, dbtable=self.table).schema}
-        options = {"dbtable": self.table, "customSchema": self._whole_numbers(stored, declared)}
-        if self.clients is None:
-            rows = self.database.load(spark, **options, **self._split(spark, stored))
-        else:
-            rows = self.database.load(spark, self._client_batches(stored), **options)
-        return _with_stored_times(rows)
-
-    def _source_name(self, name: str) -> str:
-        return self.source_names.get(name, name)
-
-    def _stored_type(self, stored: Columns, name: str) -> T.DataType | None:
-        column = stored.get(self._source_name(name).lower())
-        return column and column.dataType
-
-    def _whole_numbers(self, stored: Columns, declared: T.StructType) -> str:
+        table = self.open(spark, declared)
+        if self.bounds is None:
+            return table.rows(table.conditions())
+        lower, upper = map(_bound_text, self.bounds)
+        return table.rows(
+            partitionColumn=table.split_columns()[0].name,
+            lowerBound=lower,
+            upperBound=upper,
+            numPartitions=str(self.database.connections),
+        )
+
+
+@dataclass(frozen=True)
+class OpenTable:
+    """A table whose ``stored`` columns are known, by their names in lower case."""
+
+    spark: SparkSession
+    place: DatabaseTable
+    declared: T.StructType
+    stored: Mapping[str, T.StructField]
+
+    def column(self, name: str) -> T.StructField | None:
+        """The stored column behind a declared name, for use in SQL; None if there is none."""
+        found = self._find(name)
+        return found and T.StructField(_plain(found.name), found.dataType)
+
+    def split_columns(self) -> list[T.StructField]:
+        """The columns to cut the table by, the most preferred first."""
+        chosen = self.place.split_column
+        if chosen and chosen.lower() not in self.stored:
+            raise SchemaError(f"{self.place.table} has no column {chosen} to be split by")
+        found = [chosen and self.stored[chosen.lower()], *map(self._find, SPLIT_COLUMNS)]
+        return list({c.name: c for c in found if c and _IDENTIFIER.fullmatch(c.name)}.values())
+
+    def conditions(self, where: str = ALL_ROWS, least_rows: int = 1) -> list[str]:
+        """Conditions that share out the rows that meet ``where`` among the connections."""
+        divider, parts = Divider(self.place.table, self._ask), self.place.database.connections
+        return divider.conditions(self.split_columns(), parts, where, least_rows)
+
+    def rows(self, conditions: list[str] | None = None, **options: str) -> DataFrame:
+        """The rows that meet the conditions, under the table's own column names."""
+        options |= {"dbtable": self.place.table, "customSchema": self._whole_numbers()}
+        return _with_stored_times(self.place.database.load(self.spark, conditions, **options))
+
+    def distinct(self, column: T.StructField) -> DataFrame:
+        """The different values of a column, read in ranges of it."""
+        database, table = self.place.database, self.place.table
+        parts = Divider(table, self._ask).conditions([column], database.connections)
+        values = f"(SELECT DISTINCT {column.name} FROM {table}) different"
+        return database.load(self.spark, parts, dbtable=values)
+
+    def _ask(self, query: str) -> list[Row]:
+        return self.place.database.load(self.spark, query=query).collect()
+
+    def _find(self, name: str) -> T.StructField | None:
+        return self.stored.get(self.place.source_names.get(name, name).lower())
+
+    def _whole_numbers(self) -> str:
         """The ids and flags that the database keeps as decimals, with their declared types.
 
         They are fetched as those types, since filters on a column that Spark converts afterwards
         would not reach the database.
         """
         return ", ".join(
-            f"`{stored[self._source_name(f.name).lower()].name}` {f.dataType.simpleString()}"
-            for f in declared
-            if isinstance(f.dataType, T.IntegralType)
-            and isinstance(self._stored_type(stored, f.name), T.DecimalType)
+            f"`{found.name}` {column.dataType.simpleString()}"
+            for column in self.declared
+            if isinstance(column.dataType, T.IntegralType)
+            and (found := self._find(column.name))
+            and isinstance(found.dataType, T.DecimalType)
         )
 
-    def _client_batches(self, stored: Columns) -> list[str]:
-        column = _plain(self._source_name("client_id"))
-        if isinstance(self._stored_type(stored, "client_id"), T.StringType):
-            column = f"CAST({column} AS DECIMAL(19))"
-        ids = map(str, sorted(set(map(int, self.clients))))
-        batches = [f"{column} IN ({', '.join(some)})" for some in batched(ids, IDS_PER_STATEMENT)]
-        return batches or ["1 = 0"]
-
-    def _split(self, spark: SparkSession, stored: Columns) -> dict[str, str]:
-        ordered = (T.NumericType, T.DateType, T.TimestampType)
-        usable = (n for n in SPLIT_COLUMNS if isinstance(self._stored_type(stored, n), ordered))
-        column = self.split_column or next(map(self._source_name, usable), None)
-        kind = column and self._stored_type(stored, column)
-        if column is None or kind and not isinstance(kind, ordered):
-            return {}
-        extent = f"MIN({_plain(column)}) AS lowest, MAX({column}) AS highest"
-        query = f"SELECT {extent} FROM {self.table}"
-        bounds = self.bounds or self.database.load(spark, query=query).first()
-        if bounds[0] is None:
-            return {}
-        lower, upper = map(_bound_text, bounds)
-        return {
-            "partitionColumn": column,
-            "lowerBound": lower,
-            "upperBound": upper,
-            "numPartitions": str(self.database.connections),
-        }
-
 
 def read_unit_prices(
     spark: SparkSession,

@@ -6,11 +6,13 @@ true size, so the joins of the next step are planned on facts.
 """
 
 import tempfile
+from collections.abc import Iterable
 from contextlib import closing
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -59,6 +61,15 @@ class Scratch:
         """Compute a table once and return it read back, with its lineage cut."""
         return _written(table, f"{self._own_folder}/{uuid4().hex}")
 
+    def save_all(self, parts: Iterable[DataFrame], schema: StructType) -> DataFrame:
+        """Compute any number of parts one after the other, and return them as one table."""
+        folder = f"{self._own_folder}/{uuid4().hex}"
+        file_system, path = _locate(self._spark, folder)
+        file_system.mkdirs(path)
+        for part in parts:
+            part.write.mode("append").parquet(folder)
+        return self._spark.read.schema(schema).parquet(folder)
+
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""

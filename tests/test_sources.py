@@ -10,13 +10,14 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from fundwatch.operators.positions import POSITION_TABLES, for_clients
 from fundwatch.operators.prices import daily_prices
 from fundwatch.plans import reports
 from fundwatch.sources import folders
 from fundwatch.sources.catalog import FileTable, Sources
-from fundwatch.sources.database import Database, DatabaseTable, read_unit_prices
+from fundwatch.sources.database import Database, DatabaseTable, OpenTable, read_unit_prices
 from fundwatch.sources.files import FORMATS, write_table
 from fundwatch.sources.schemas import PRICE_COLUMNS, SCHEMAS, SchemaError, conform
 from tests.awkward import TEXTS
@@ -155,7 +156,7 @@ def test_a_list_of_clients_reaches_a_database_with_decimal_ids(spark, database_u
 def test_a_table_is_read_in_parallel_without_being_told_how(spark, database_url, table):
     location = DatabaseTable(Database(database_url, connections=4), table, None, None, SOURCE_NAMES)
     nav = Sources(spark, {"nav": location}).read("nav", PRICE_COLUMNS)
-    assert "numPartitions=4" in plan_of(nav) and nav.count() == 10
+    assert nav.select(F.spark_partition_id()).distinct().count() == 4 and nav.count() == 10
 
 
 def test_a_report_has_the_database_filter_a_long_watchlist(spark, database_url, tmp_path):
@@ -175,16 +176,22 @@ def test_a_report_has_the_database_filter_a_long_watchlist(spark, database_url,
     locations |= {name: DatabaseTable(database, name) for name in POSITION_TABLES}
     locations["nav"] = DatabaseTable(database, "figures", source_names=SOURCE_NAMES)
 
-    fetched, load = {}, DatabaseTable.load
+    def recorded(table: OpenTable, *conditions, **options):
+        fetched[table.place.table] = rows(table, *conditions, **options)
+        return fetched[table.place.table]
+
+    fetched, rows = {}, OpenTable.rows
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DatabaseTable, "load", lambda t, *a: fetched.setdefault(t.table, load(t, *a)))
+        patch.setattr(OpenTable, "rows", recorded)
         sources = Sources(spark, locations)
         clients, output = sources.read("watchlist"), f"{tmp_path}/report"
         report = reports.run_positions_report(sources, day("2022-03-14"), clients, {}, output)
 
     assert report.priced_funds == 1 and "numPartitions=2" in plan_of(fetched["figures"])
     for name in POSITION_TABLES:
-        assert "numPartitions=3" in plan_of(fetched[name]) and fetched[name].count() == 3
+        # A text column is asked only for the ids that it holds, and they fit in one statement.
+        assert f"numPartitions={1 if name == 'lent' else 3}" in plan_of(fetched[name])
+        assert fetched[name].count() == 3
         assert bag(report.tables[name], "client_id") == {(1,): 2, (2500,): 1}
 
 
