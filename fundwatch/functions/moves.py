@@ -18,6 +18,14 @@ def is_breach(nav: Column, other: Column, threshold_pct: Percent) -> Column:
     return F.abs(nav - other) * 100 >= nav * F.lit(Decimal(str(threshold_pct)))
 
 
+def is_spike(
+    before: Column, nav: Column, after: Column, threshold_pct: Percent, undone_pct: Percent
+) -> Column:
+    """Whether a price is far from both its positive neighbours, while those two nearly agree."""
+    stands_out = is_breach(nav, before, threshold_pct) & is_breach(nav, after, threshold_pct)
+    return (before > 0) & (after > 0) & stands_out & ~is_breach(before, after, undone_pct)
+
+
 def change_label(nav: Column, prev_nav: Column) -> Column:
     """The move as a signed percentage of the current price, such as ``+2.9%`` or ``-0.0%``."""
     at_zero = F.when(prev_nav == 0, "0.0%").otherwise("-100.0%")

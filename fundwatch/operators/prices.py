@@ -48,6 +48,15 @@ def daily_prices(
     return price_rows(nav, start, end, series).groupBy(*FUND_DAY).agg(F.max("nav").alias("nav"))
 
 
+def corrected_prices(nav: DataFrame, end: date | None = None) -> DataFrame:
+    """Like ``daily_prices``, but the value loaded last counts, so a correction may be downward.
+
+    Of values loaded at the same time, the largest counts.
+    """
+    last_loaded = F.max(F.struct("loaded_at", "nav"))["nav"]
+    return price_rows(nav, end=end).groupBy(*FUND_DAY).agg(last_loaded.alias("nav"))
+
+
 def on_both_days(rows: DataFrame) -> DataFrame:
     """Each row twice: as ``nav`` under its own date, and as ``prev_nav`` under the next one.
 

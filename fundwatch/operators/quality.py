@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundwatch.functions.dates import weekdays_between
-from fundwatch.functions.moves import Percent, is_breach, percent_change
+from fundwatch.functions.moves import Percent, is_breach, is_spike, percent_change
 from fundwatch.operators.prices import (
     FUND_DAY,
     daily_prices,
@@ -75,9 +75,7 @@ def nav_spikes(
             "nav",
             F.lead("nav").over(history).alias("after_nav"),
         )
-        .where((before > 0) & (after > 0))
-        .where(is_breach(price, before, threshold_pct) & is_breach(price, after, threshold_pct))
-        .where(~is_breach(before, after, undone_pct))
+        .where(is_spike(before, price, after, threshold_pct, undone_pct))
     )
 
 
