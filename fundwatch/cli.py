@@ -3,15 +3,19 @@
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from inspect import signature
 
 from pyspark.sql import DataFrame
 
+from fundwatch.functions.dates import within
 from fundwatch.operators.positions import Clients
 from fundwatch.operators.validation import source_validation
 from fundwatch.plans import (
     backfill,
+    clean_prices,
+    daily_run,
+    futures_history,
     history,
     intake,
     nav_store,
@@ -51,6 +55,7 @@ STORED_TABLES = {
     "shortfalls": shortfalls.shortfalls_table,
     "snapshot": snapshot.snapshot_table,
     "merge": nav_store.nav_store,
+    "futures": futures_history.history_table,
 }
 
 
@@ -77,6 +82,7 @@ def build_parser() -> ArgumentParser:
         "--date": day | {"help": "report date (default: that of the sample tables)"},
         "--start": day | {"required": True, "help": "first run date"},
         "--end": day | {"required": True, "help": "last run date"},
+        "--since": day | {"help": "load again from this day (default: after the last one loaded)"},
         "--threshold": {"type": _percent, "default": ALERT_THRESHOLD_PCT, "help": "in percent"},
         "--min-move": {"type": _percent, "default": 0, "help": "in percent (default: all prices)"},
         "--clients": {"type": int, "nargs": "+", "help": "client ids (default: the watchlist)"},
@@ -96,6 +102,7 @@ def build_parser() -> ArgumentParser:
     commands = {
         "evening": (_evening, "--output --format --at --threshold"),
         "morning": (_morning, "--output --format --at --clients --map"),
+        "daily": (_daily, "--output --format --at --threshold --clients --map"),
         "consolidate": (_consolidate, "--output --format --clients"),
         "catch-up": (_catch_up, "--output --format --start --at --threshold --map --unstamped"),
         "history": (_history, "--output --at --threshold"),
@@ -107,6 +114,8 @@ def build_parser() -> ArgumentParser:
         "export": (_export, "table --output --format"),
         "intake": (_intake, "--files --output --at --unstamped"),
         "merge": (_merge, "--output"),
+        "repair": (_repair, "--output --format --threshold"),
+        "futures": (_futures, "--output --since"),
         "stream": (_stream, "job --files --format --output --checkpoint --every --threshold"),
         "compact": (_compact, "stored --output"),
         "query": (_query, "name --date --save --format"),
@@ -141,6 +150,15 @@ def _morning(sources: Sources, args: Namespace) -> None:
     _show(reports.control_totals(report.tables))
 
 
+def _daily(sources: Sources, args: Namespace) -> None:
+    """Write both reports from one reading of the sources, and account for every row read."""
+    clients, mapping = _clients(sources, args), dict(args.map)
+    run = daily_run.run_daily_reports(
+        sources, args.at, clients, mapping, args.output, args.threshold, args.format
+    )
+    _show(run.ledger.groupBy("table_name").sum("row_count", "control_total"))
+
+
 def _consolidate(sources: Sources, args: Namespace) -> None:
     """Write borrowed, lent and equity positions side by side."""
     reports.run_consolidation_report(sources, _clients(sources, args), args.output, args.format)
@@ -203,6 +221,23 @@ def _merge(sources: Sources, args: Namespace) -> None:
     nav_store.merge_load(sources.read("nav"), args.output)
 
 
+def _repair(sources: Sources, args: Namespace) -> None:
+    """Publish a repaired weekday price table, and a quarantine of rejected prices."""
+    published = clean_prices.publish_clean_prices(
+        sources.read("nav"), args.output, args.threshold, file_format=args.format
+    )
+    _show(published.quarantine.groupBy("reason").count())
+
+
+def _futures(sources: Sources, args: Namespace) -> None:
+    """Load new trading days into the stored history of futures positions."""
+    loaded = futures_history.trading_days(futures_history.history_table(sources.spark, args.output))
+    since = args.since or (loaded[-1] + timedelta(days=1) if loaded else None)
+    futures = sources.read("futures")
+    new_days = futures.where(within(futures["dt_datmov"], since, None))
+    futures_history.load_snapshots(new_days, args.output)
+
+
 def _stream(sources: Sources, args: Namespace) -> None:
     """Keep a stored table current from arriving files."""
     start, arriving, static = STREAMS[args.job]

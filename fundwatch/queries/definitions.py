@@ -9,6 +9,13 @@ price_rows AS (
 PRICES = f"""{PRICE_ROWS},
 prices AS (SELECT fund_id, nav_date, max(nav) AS nav FROM price_rows GROUP BY ALL)"""
 
+# The prices if the value loaded last counts.
+CORRECTED = f"""{PRICE_ROWS},
+corrected AS (
+    SELECT fund_id, nav_date, first(nav ORDER BY loaded_at DESC, nav DESC) AS nav
+    FROM price_rows GROUP BY ALL
+)"""
+
 # Each price with the one before it, however old.
 STEPS = f"""{PRICES},
 steps AS (

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fundwatch.clock import months_before
-from fundwatch.operators import look_through, monitoring, ownership, valuation
+from fundwatch.operators import look_through, monitoring, ownership, scenarios, units, valuation
 from fundwatch.operators.prices import latest_prices
-from fundwatch.queries.definitions import EVENING, PRICES, WATCHED
+from fundwatch.queries.definitions import CORRECTED, EVENING, IN_WINDOW, PRICES, WATCHED
 from fundwatch.queries.standard import AS_OF, tables
 from fundwatch.rules import LOOK_BACK_MONTHS
 
@@ -98,3 +98,71 @@ QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY depth, stale_fund_id)
 def holdings_look_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each watched client's money, traced through funds of funds to where it ends up."""
     return look_through.holdings_look_through(*tables(spark, data_dir, "holdings", "watchlist"))
+
+
+def client_value_at_risk(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """What each client's fund holdings would lose on the worst days of the last year."""
+    return scenarios.value_at_risk(*tables(spark, data_dir, "holdings", "nav"), as_of)
+
+
+CLIENT_VALUE_AT_RISK_SQL = f"""
+WITH {CORRECTED},
+kept AS (
+    SELECT fund_id::VARCHAR AS fund_code, nav_date, nav FROM corrected
+    WHERE nav > 0 AND nav_date <= DATE '2022-03-11'
+),
+days AS (
+    SELECT DATE '2021-03-12' + n::INT AS day, day - if(isodow(day) = 1, 3, 1) AS day_before
+    FROM range(365) AS numbers(n) WHERE isodow(day) <= 5
+),
+funds AS (SELECT DISTINCT fund_code FROM kept),
+moves AS (
+    SELECT g.fund_code, day, (later.nav - earlier.nav)::DOUBLE / earlier.nav AS move
+    FROM (FROM funds, days) g
+    ASOF JOIN kept later ON later.fund_code = g.fund_code AND later.nav_date <= day
+    ASOF JOIN kept earlier ON earlier.fund_code = g.fund_code AND earlier.nav_date <= day_before
+),
+used AS (
+    SELECT client_id, fund_code, sum(valorcorrigido) AS value,
+           coalesce(fund_code IN (FROM funds), false) AS modelled
+    FROM holdings WHERE client_id IS NOT NULL AND valorcorrigido IS NOT NULL
+    GROUP BY client_id, fund_code
+),
+losses AS (
+    SELECT client_id, sum(if(modelled, value, 0)) AS modelled_value,
+           sum(if(modelled, 0, value)) AS unmodelled_value,
+           coalesce(sum(-value::DOUBLE * move), 0) AS loss
+    FROM used CROSS JOIN days LEFT JOIN moves USING (fund_code, day) GROUP BY client_id, day
+    QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY loss DESC) <= 14
+)
+SELECT * EXCLUDE (loss), min(loss) AS value_at_risk, avg(loss) AS expected_shortfall
+FROM losses GROUP BY ALL
+"""
+
+
+def fund_unit_reconciliation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The units that clients hold against those that each fund has issued."""
+    return units.unit_reconciliation(*tables(spark, data_dir, "nav", "holdings"), as_of)
+
+
+FUND_UNIT_RECONCILIATION_SQL = f"""
+WITH {HELD},
+issued AS (
+    SELECT fund_id::VARCHAR AS fund_code, nav_date AS issued_date, nav AS issued_units FROM nav
+    WHERE series = '@QTCOTAS' AND fund_id IS NOT NULL AND nav IS NOT NULL AND {IN_WINDOW}
+    QUALIFY row_number() OVER (PARTITION BY fund_id ORDER BY nav_date DESC, nav DESC) = 1
+),
+funds AS (
+    SELECT fund_code, sum(qtdcotas) AS all_units FROM holdings
+    WHERE fund_code IS NOT NULL GROUP BY ALL
+),
+largest AS (
+    SELECT *, count(*) OVER (PARTITION BY fund_code) AS holders FROM held WHERE units > 0
+    QUALIFY row_number() OVER (PARTITION BY fund_code ORDER BY units DESC, client_id) = 1
+)
+SELECT fund_code, issued_date, issued_units, coalesce(all_units, 0) AS held_units,
+       coalesce(holders, 0) AS holder_count, client_id AS top_client_id, units AS top_units,
+       CASE WHEN issued_units IS NULL THEN 'unknown'
+            WHEN held_units > issued_units THEN 'over_held' ELSE 'covered' END AS status
+FROM funds LEFT JOIN largest USING (fund_code) FULL JOIN issued USING (fund_code)
+"""

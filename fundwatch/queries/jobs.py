@@ -3,17 +3,27 @@
 from datetime import date, datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundwatch.clock import run_stamp
 from fundwatch.functions.dates import office_time
 from fundwatch.operators.positions import POSITION_TABLES
-from fundwatch.plans import backfill, history, nav_store, reports, schedule, snapshot
+from fundwatch.plans import (
+    backfill,
+    clean_prices,
+    futures_history,
+    history,
+    nav_store,
+    reports,
+    schedule,
+    snapshot,
+)
 from fundwatch.queries import positions
 from fundwatch.queries.definitions import (
     BREACH,
     CHANGES,
+    CORRECTED,
     DIRECTORY,
     EVENING,
     PRICE_LIST,
@@ -50,6 +60,9 @@ HISTORY_RUNS = (
 EARLIER_AS_OF = date(2022, 2, 28)
 LOAD_CUTS = (datetime(2022, 3, 1), datetime(2022, 3, 12))
 
+# The first trading days of the second and third batch of futures snapshots.
+SNAPSHOT_CUTS = (date(2022, 3, 1), date(2022, 3, 11))
+
 
 def variation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the evening report, and return its four tables of funds stacked."""
@@ -260,8 +273,74 @@ def table_export(spark: SparkSession, data_dir: str) -> DataFrame:
 TABLE_EXPORT_SQL = "SELECT unnest(['csv', 'parquet']) AS file_format, * FROM collateral_items"
 
 
+def clean_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the repaired weekday prices and their quarantine, and return the prices."""
+    nav, output = table(spark, data_dir, "nav"), new_folder(spark, "clean-prices")
+    return clean_prices.publish_clean_prices(nav, output).prices
+
+
+CLEAN_PRICE_HISTORY_SQL = f"""
+WITH {CORRECTED},
+positive AS (SELECT fund_id, nav_date, nav::DECIMAL(28, 8) AS nav FROM corrected WHERE nav > 0),
+spikes AS (
+    SELECT p.fund_id, p.nav_date FROM positive p
+    ASOF JOIN positive b ON p.fund_id = b.fund_id AND p.nav_date > b.nav_date
+    ASOF JOIN positive a ON p.fund_id = a.fund_id AND p.nav_date < a.nav_date
+    WHERE least(abs(p.nav - b.nav), abs(p.nav - a.nav)) * 100 >= 3 * p.nav
+      AND abs(a.nav - b.nav) * 100 < b.nav
+),
+accepted AS (SELECT * FROM corrected ANTI JOIN spikes USING (fund_id, nav_date) WHERE nav > 0),
+offers AS (SELECT *, nav_date + unnest(range(35))::INT AS value_date FROM accepted),
+filled AS (
+    SELECT fund_id, value_date, arg_max(nav, nav_date) AS nav, max(nav_date) AS source_date
+    FROM offers
+    WHERE isodow(value_date) <= 5 AND nav_date >= value_date - INTERVAL 1 MONTH
+      AND value_date <= (SELECT max(nav_date) FROM corrected)
+    GROUP BY ALL
+)
+SELECT f.*, CASE WHEN source_date = value_date THEN 'published'
+                 WHEN c.nav IS NOT NULL THEN 'replaced' ELSE 'carried' END AS status
+FROM filled f LEFT JOIN corrected c ON c.fund_id = f.fund_id AND c.nav_date = f.value_date
+"""
+
+
+def futures_position_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the futures snapshots into an empty history in three batches, and return the history."""
+    futures, folder = table(spark, data_dir, "futures"), new_folder(spark, "futures-history")
+    for batch in _batches(futures, "dt_datmov", [F.lit(cut) for cut in SNAPSHOT_CUTS]):
+        futures_history.load_snapshots(batch, folder)
+    return futures_history.history_table(spark, folder).read()
+
+
+FUTURES_POSITION_HISTORY_SQL = """
+WITH days AS (SELECT DISTINCT dt_datmov FROM futures WHERE dt_datmov IS NOT NULL),
+held AS (
+    SELECT client_id, cd_commod, cd_serie, dt_datmov, sum(qt_posatu) AS quantity FROM futures
+    WHERE client_id IS NOT NULL AND cd_commod IS NOT NULL AND cd_serie IS NOT NULL GROUP BY ALL
+),
+daily AS (
+    SELECT client_id, cd_commod, cd_serie, dt_datmov, coalesce(held.quantity, 0) AS today,
+           lag(today) OVER (PARTITION BY client_id, cd_commod, cd_serie ORDER BY dt_datmov) AS was
+    FROM (SELECT DISTINCT client_id, cd_commod, cd_serie FROM held) CROSS JOIN days
+    LEFT JOIN held USING (client_id, cd_commod, cd_serie, dt_datmov)
+)
+SELECT client_id, cd_commod, cd_serie, dt_datmov AS valid_from,
+       lead(dt_datmov) OVER (
+           PARTITION BY client_id, cd_commod, cd_serie ORDER BY dt_datmov
+       ) AS valid_to,
+       today AS quantity,
+       CASE WHEN was IS NULL THEN 'initial' WHEN was = 0 THEN 'opened'
+            WHEN sign(was) <> sign(today) THEN 'reversed'
+            WHEN abs(today) > abs(was) THEN 'increased' ELSE 'reduced' END AS movement
+FROM daily WHERE today IS DISTINCT FROM was QUALIFY today <> 0
+"""
+
+
 def _loads(nav: DataFrame) -> list[DataFrame]:
-    cuts = [office_time(cut) for cut in LOAD_CUTS]
-    loaded_at = F.col("loaded_at")
-    between = [(loaded_at >= start) & (loaded_at < end) for start, end in pairwise(cuts)]
-    return [nav.where(period) for period in (loaded_at < cuts[0], *between, loaded_at >= cuts[-1])]
+    return _batches(nav, "loaded_at", [office_time(cut) for cut in LOAD_CUTS])
+
+
+def _batches(rows: DataFrame, column: str, cuts: list[Column]) -> list[DataFrame]:
+    value = F.col(column)
+    between = [(value >= start) & (value < end) for start, end in pairwise(cuts)]
+    return [rows.where(period) for period in (value < cuts[0], *between, value >= cuts[-1])]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundwatch.operators import returns, risk
+from fundwatch.operators import returns, risk, units
 from fundwatch.queries.definitions import PRICES, STEPS
 from fundwatch.queries.standard import table
 
@@ -110,3 +110,32 @@ SELECT fund_id, count(*) AS day_count,
        regr_intercept(own, market) AS alpha, regr_slope(own, market) AS beta
 FROM daily GROUP BY fund_id HAVING day_count >= 30 AND min(market) < max(market)
 """
+
+
+def fund_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fund's monthly change in assets: money paid in, money taken out, and price gain."""
+    return units.fund_flows(table(spark, data_dir, "nav"))
+
+
+FUND_FLOWS_SQL = f"""
+WITH {PRICES},
+issued AS (SELECT fund_id, nav_date, max(nav) AS n FROM nav WHERE series = '@QTCOTAS' GROUP BY ALL),
+sizes AS (
+    SELECT fund_id, nav_date, nav::DECIMAL(19, 8) AS price, n::DECIMAL(19, 8) AS units
+    FROM prices JOIN issued USING (fund_id, nav_date) WHERE nav > 0 AND n >= 0
+),
+pairs AS (
+    SELECT s.fund_id, s.nav_date, e.units * e.price AS opening, s.units * s.price AS closing,
+           (s.units - e.units) * s.price AS flow, e.units * (s.price - e.price) AS gain
+    FROM sizes s ASOF JOIN sizes e ON s.fund_id = e.fund_id AND s.nav_date > e.nav_date
+),
+months AS (
+    SELECT fund_id, date_trunc('month', nav_date)::DATE AS month_start,
+           first(opening ORDER BY nav_date) AS opening_assets, sum(greatest(flow, 0)) AS inflow,
+           sum(greatest(-flow, 0)) AS outflow, sum(gain) AS price_gain,
+           last(closing ORDER BY nav_date) AS closing_assets
+    FROM pairs GROUP BY ALL
+)
+SELECT fund_id, month_start, round(COLUMNS(* EXCLUDE (fund_id, month_start)), 2)::DECIMAL(38, 2)
+FROM months
+"""

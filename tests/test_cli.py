@@ -22,7 +22,9 @@ def run(spark, small_dir, tmp_path):
             "13-03-2022_09-30/nav_alerts",
         ),
         ("morning --at 2022-03-14 --clients 1000777 --map 1000418=1000926", "current_navs"),
+        ("daily --at 2022-03-14T17:00 --clients 1000777 --format csv", "ledger"),
         ("consolidate", "consolidated"),
+        ("repair --threshold 5", "quarantine"),
         ("catch-up --start 2022-03-14 --at 2022-03-14T12:00", "positions/14-03-2022_06-55/lent"),
         ("history --at 2022-03-14T17:00", "run_stamp=14-03-2022_17-00"),
         ("backfill alerts --start 2022-03-14 --end 2022-03-14", "run_date=2022-03-14"),
@@ -37,6 +39,12 @@ def test_command_writes_its_output(run, tmp_path, line, written):
     assert list((tmp_path / written).glob("part-*"))
 
 
+def test_futures_loads_only_the_days_that_the_history_lacks(run, tmp_path):
+    for options in ("--since 2022-03-10", "", "--since 2022-03-09"):
+        run(f"futures {options} --output {{out}}")
+    assert {path.name for path in tmp_path.glob("batches-*")} == {"batches-0-0", "batches-1-1"}
+
+
 def test_lists_for_people_are_sorted(run, tmp_path):
     run("returns --first-year 2021 --funds 1000003 1000418 --output {out}/returns")
     returns = pq.read_table(tmp_path / "returns").to_pandas()

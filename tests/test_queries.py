@@ -17,6 +17,9 @@ EMPTY_INPUT_MATTERS = [
     "alert_backfill",
     "nav_upsert",
     "table_export",
+    "clean_price_history",
+    "futures_position_history",
+    "client_value_at_risk",
     "report_summary",
     "reporting_calendar",
     "source_validation",
