@@ -14,11 +14,13 @@ from fundwatch.relational import lookup
 from fundwatch.sources.folders import Scratch, materialize
 
 
-def connected_stars(links: DataFrame) -> DataFrame:
+def connected_stars(links: DataFrame, keep_in: Scratch | None = None) -> DataFrame:
     """Rewire the links until each group's members all point straight at its smallest one.
 
     A *leaf* has just one link, to a smaller node, and belongs wherever that one ends up. Leaves
     are set aside before each pass, so later passes work only on the few long chains.
+
+    The result stays in the shared folder, or only as long as the caller's ``keep_in``.
     """
     with Scratch(links.sparkSession) as scratch:
         set_aside = []
@@ -33,7 +35,7 @@ def connected_stars(links: DataFrame) -> DataFrame:
         stars = set_aside.pop()
         for leaves in reversed(set_aside):
             stars = scratch.save(stars.unionByName(_followed(leaves, stars)))
-        return materialize(stars, "components")
+        return keep_in.save(stars) if keep_in else materialize(stars, "components")
 
 
 def _with_leaves_marked(links: DataFrame) -> DataFrame:
