@@ -26,7 +26,7 @@ class Shingles:
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> "Shingles":
         """Runs of ``width`` words. A shorter text, even an empty one, is a single shingle."""
-        words = split_words(texts, WHITE_SPACE)
+        words = split_words(texts, WHITE_SPACE, unspaced=True)
         n_words = np.diff(words.bounds)
         room = bounds_of(np.maximum(n_words, width))
         padded = np.zeros(room[-1] + width, np.uint64)

@@ -13,6 +13,11 @@ NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 LOWER_CASE = bytes.maketrans(ascii_uppercase.encode(), ascii_lowercase.encode())
 
+# Chinese and Japanese are written without spaces: their punctuation, kana and ideographs, and the
+# full-width forms. Closing brackets stay with the character before them.
+UNSPACED_RANGES = (("\u3000", "\u9fff"), ("\uff00", "\uffef"))
+UNSPACED_CLOSERS = "」』）"
+
 
 @dataclass(frozen=True)
 class Words:
@@ -34,9 +39,13 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word that depends on its spelling alone."""
+        return self.spelling_hashes()[self.codes]
+
+    def spelling_hashes(self) -> np.ndarray:
+        """The same for each word of the vocabulary."""
         data, bounds = utf8_bytes(self.vocabulary)
         places = ranges(np.zeros(len(bounds) - 1, np.int64), np.diff(bounds))
-        return mix(part_sums(mix(places << 8 | data), bounds))[self.codes]
+        return mix(part_sums(mix(places << 8 | data), bounds))
 
 
 def byte_in(data: bytes, wanted: bytes) -> np.ndarray:
@@ -45,11 +54,16 @@ def byte_in(data: bytes, wanted: bytes) -> np.ndarray:
 
 
 def split_words(
-    texts: pa.Array, separators: bytes, lower: bool = True, detached: bytes = b""
+    texts: pa.Array,
+    separators: bytes,
+    lower: bool = True,
+    detached: bytes = b"",
+    unspaced: bool = False,
 ) -> Words:
     """The runs of characters between ASCII ``separators``, with A-Z in lower case if asked.
 
-    A ``detached`` mark also begins a new word where it follows an ASCII letter.
+    A ``detached`` mark also begins a new word where it follows an ASCII letter. With
+    ``unspaced``, each character of a script without spaces is a word.
     """
     content, bounds = utf8_bytes(texts)
     data = content.tobytes()
@@ -60,6 +74,8 @@ def split_words(
     cut_before[bounds] = True
     if detached:
         cut_before[1:-1] |= byte_in(data, detached)[1:] & byte_in(data, ascii_letters.encode())[:-1]
+    if unspaced:
+        _cut_around_unspaced(content, cut_before)
     starts = np.flatnonzero(inside & cut_before[:-1])
     ends = np.flatnonzero(inside & cut_before[1:]) + 1
 
@@ -69,3 +85,19 @@ def split_words(
     encoded = words.dictionary_encode()
     codes = encoded.indices.to_numpy().astype(np.int64)
     return Words(encoded.dictionary, codes, np.searchsorted(starts, bounds), starts, ends)
+
+
+def _cut_around_unspaced(content: np.ndarray, cut_before: np.ndarray) -> None:
+    """All these characters have three bytes, which are compared as one number."""
+
+    def number(character: str) -> int:
+        return int.from_bytes(character.encode())
+
+    at = np.flatnonzero(content >= UNSPACED_RANGES[0][0].encode()[0])
+    found = content[at].astype(np.int32) << 16 | content[at + 1].astype(np.int32) << 8
+    found |= content[at + 2]
+    within = [(found >= number(low)) & (found <= number(high)) for low, high in UNSPACED_RANGES]
+    closers = at[np.isin(found, list(map(number, UNSPACED_CLOSERS)))]
+    at, before_closers = at[np.any(within, axis=0)], cut_before[closers]
+    cut_before[at] = cut_before[at + 3] = True
+    cut_before[closers] = before_closers

@@ -51,6 +51,12 @@ def prose(seed: int, n_words: int, lang: str = "aa", sentence_words: int = 9) ->
     return " ".join(" ".join(sentence) + "." for sentence in batched(words, sentence_words))
 
 
+def ideographs(seed: int, n_sentences: int) -> str:
+    """Sentences of twelve random Chinese characters, without any space."""
+    codes = random.Random(seed).choices(range(0x4E00, 0x9FA6), k=12 * n_sentences)
+    return "".join("".join(map(chr, sentence)) + "。" for sentence in batched(codes, 12))
+
+
 def odd_documents() -> list[tuple]:
     """Nulls, blanks, repeated rows and ids, other scripts, and a text longer than a chunk."""
     return [

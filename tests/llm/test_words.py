@@ -28,6 +28,14 @@ def test_words_are_those_of_a_regular_expression(texts, kind):
         assert listed(split_words(column, separators)) == expected
 
 
+def test_each_character_of_a_script_without_spaces_can_be_a_word():
+    texts = pa.array(["「日本。」Abc語！ 한국어 é😀 」x", "）"])
+    assert listed(split_words(texts, WHITE_SPACE, unspaced=True)) == [
+        ["「", "日", "本", "。」", "abc", "語", "！", "한국어", "é😀", "」", "x"],
+        ["）"],
+    ]
+
+
 def test_a_word_hashes_alike_in_any_chunk_and_unlike_its_anagram():
     first = split_words(pa.array(["ab ba ab\x00"]), WHITE_SPACE).hashes()
     second = split_words(pa.array(["x", "BA"]), WHITE_SPACE).hashes()
