@@ -1,13 +1,14 @@
 """Removing passages that a corpus has already said, by sliding spans of sentences.
 
-A sentence ends at a line break, and at a word that ends in ``.``, ``!`` or ``?`` (perhaps before
-a closing quote or bracket). Spans are compared by their words, so white space and the case of A-Z
-do not matter. Only their 64-bit hashes and lengths are joined, never their text.
+A sentence ends at a line break, and at a word that ends in a full stop, question or exclamation
+mark (perhaps before a closing quote or bracket). Spans are compared by their words, so white space
+and the case of A-Z do not matter; in Chinese and Japanese each character is a word. Only the
+spans' 64-bit hashes and lengths are joined, never their text.
 
 A long passage may hold no whole span, if its sentences are very long or it has no punctuation.
-It is then represented by a *stretch*: its run of words with the smallest hash, as in winnowing
-(Schleimer, Wilkerson and Aiken, 2003). Stretches are joined together with the spans. As they are
-shorter than the passage, a few words at either end of such a repeat may stay.
+On request it is then represented by a *stretch*: its run of words with the smallest hash, as in
+winnowing (Schleimer, Wilkerson and Aiken, 2003). Stretches are joined together with the spans. As
+they are shorter than the passage, a few words at either end of such a repeat may stay.
 """
 
 from collections.abc import Callable
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +24,11 @@ from pyspark.sql import functions as F
 from fundwatch.llm.arrays import GOLDEN_GAMMA, merge_ranges, mix, owners, ranges, utf8_bytes
 from fundwatch.llm.batches import map_chunks
 from fundwatch.llm.corpus import document_key, ids_and_texts, seniority
-from fundwatch.llm.words import WHITE_SPACE, Words, byte_in, split_words
+from fundwatch.llm.words import UNSPACED_CLOSERS, WHITE_SPACE, Words, split_words
 from fundwatch.relational import lookup
 from fundwatch.sources.folders import Scratch, materialize
 
-_STOPS = b".!?"
-_CLOSERS = b"\"')]"
+_LAST_WORD = f"[.!?。！？][]\"'){UNSPACED_CLOSERS}]?$"
 
 _RangeHasher = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -43,18 +44,20 @@ class SpanRule:
 
     A span is ``sentences`` in a row. It grows until it has ``min_words``, so that a few curt
     sentences do not count, and it may stop early at ``enough_words``, so that long ones do.
-    A verbatim repeat of ``passage_words`` is always found, wherever its sentences begin and end.
+
+    Only whole sentences go, unless ``passage_words`` is given. A verbatim repeat of so many words
+    is then always found, wherever its sentences begin and end.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
-    passage_words: int = 50
+    passage_words: int | None = None
 
     def __post_init__(self):
         if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words:
             raise ValueError("A span needs a sentence, and 1 <= min_words <= enough_words")
-        if self.passage_words < self.stretch_words:
+        if self.passage_words is not None and self.passage_words < self.stretch_words:
             raise ValueError("passage_words must be at least twice min_words")
 
     @property
@@ -67,10 +70,10 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     """For each row: ``doc_id``, the cleaned ``text``, ``removed_passages`` and ``removed_chars``.
 
     The first occurrence of a span is the earliest one in the document with the smallest id. Every
-    sentence under any other occurrence goes, with the white space after it. A part of a sentence
-    goes only if it has ``min_words`` under one repeated stretch; the rest of the text is untouched.
-    Null ids rank last, and rows with the same id never cut each other. A null text stays null, and
-    a text too short for one span stays whole.
+    sentence under any other occurrence goes, with the white space after it. If the rule asks for
+    stretches, so does a part of a sentence that has ``min_words`` under a repeated one. The rest of
+    the text is untouched. Null ids rank last, and rows with the same id never cut each other. A
+    null text stays null, and a text too short for one span stays whole.
     """
     keyed = ids_and_texts(docs).select(
         document_key().alias("key"), seniority().alias("seniority"), "text"
@@ -104,12 +107,13 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 def _spans(docs: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     """The spans of a chunk, with their byte ranges and whether their own text had them before."""
     data, text_bounds = utf8_bytes(docs["text"])
-    words = split_words(docs["text"], WHITE_SPACE)
+    words = split_words(docs["text"], WHITE_SPACE, unspaced=True)
     sentence_bounds = _sentence_bounds(data, words)
     hashed = _range_hasher(words.hashes())
-    runs = _runs(sentence_bounds, np.searchsorted(sentence_bounds, words.bounds), rule)
-    stretches = _stretches(_bare_passages(*runs, words.bounds, rule), hashed, rule)
-    first, end = _in_text_order(runs, stretches)
+    first, end = _runs(sentence_bounds, np.searchsorted(sentence_bounds, words.bounds), rule)
+    if rule.passage_words:
+        stretches = _stretches(_bare_passages(first, end, words.bounds, rule), hashed, rule)
+        first, end = _in_text_order((first, end), stretches)
     doc = np.searchsorted(words.bounds, first, "right") - 1
 
     hashes, n_words = hashed(first, end), end - first
@@ -132,9 +136,8 @@ def _spans(docs: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
 
 def _sentence_bounds(data: np.ndarray, words: Words) -> np.ndarray:
     """The bounds that divide a chunk's words into sentences."""
-    last = words.ends - 1
-    last -= byte_in(data[last].tobytes(), _CLOSERS) & (last > words.starts)
-    opens = np.append(True, byte_in(data[last].tobytes(), _STOPS))
+    is_last = np.asarray(pc.match_substring_regex(words.vocabulary, _LAST_WORD))
+    opens = np.append(True, is_last[words.codes])
     opens[np.searchsorted(words.starts, np.flatnonzero(data == ord("\n")))] = True
     opens[words.bounds] = True
     return np.flatnonzero(opens)

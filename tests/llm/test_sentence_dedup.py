@@ -4,9 +4,11 @@ from collections import Counter
 import pytest
 
 from fundwatch.llm.sentence_dedup import SpanRule, remove_repeated_spans
-from tests.llm.support import documents, odd_documents, prose
+from tests.llm.support import documents, ideographs, odd_documents, prose
 from tests.support import bag, by_key
 
+WITH_STRETCHES = SpanRule(passage_words=50)
+
 
 def cleaned_by_brute_force(docs: dict[int, list[str]], rule: SpanRule) -> dict[int, str]:
     def is_span(run: list[str]) -> bool:
@@ -51,7 +53,7 @@ def test_a_shared_passage_stays_once_and_short_boilerplate_stays_everywhere(spar
 
 
 def test_every_long_repeat_is_cut_wherever_its_sentences_begin_and_end(spark):
-    chance, length = random.Random(2), SpanRule().passage_words
+    chance, length = random.Random(2), WITH_STRETCHES.passage_words
     sentences = (prose(n, chance.choice([2, 9, 19, 28, 45, 300]), "aa", 300) for n in range(150))
     source = " ".join(sentences).split()
     starts = {doc_id: chance.randrange(len(source) - length) for doc_id in range(1, 400)}
@@ -59,7 +61,8 @@ def test_every_long_repeat_is_cut_wherever_its_sentences_begin_and_end(spark):
     rows = [(0, " ".join(source))]
     for doc_id, at in starts.items():
         rows.append((doc_id, " ".join([f"a{doc_id}", *source[at : at + length], f"z{doc_id}"])))
-    cleaned = by_key(remove_repeated_spans(documents(spark, rows)), "doc_id", "text")
+    result = remove_repeated_spans(documents(spark, rows), WITH_STRETCHES)
+    cleaned = by_key(result, "doc_id", "text")
     assert cleaned.pop(0) == rows[0][1]
     for doc_id, text in cleaned.items():
         before, *left, after = text.split()
@@ -74,21 +77,30 @@ def test_text_without_punctuation_loses_its_repeats_and_keeps_its_own_words(spar
     quoted = " ".join(shared.split()[:39])
     rows = [(1, shared), (2, f"{opening} {shared} {closing}"), (3, f"so {quoted} it went")]
     rows.append((4, "spam " * 5000))
-    cleaned = by_key(remove_repeated_spans(documents(spark, rows)), "doc_id", "text")
-    margin = SpanRule().passage_words - SpanRule().stretch_words
+    result = remove_repeated_spans(documents(spark, rows), WITH_STRETCHES)
+    cleaned = by_key(result, "doc_id", "text")
+    margin = WITH_STRETCHES.passage_words - WITH_STRETCHES.stretch_words
     assert (cleaned[1], cleaned[3], cleaned[4]) == (shared, rows[2][1], "spam " * (1 + margin))
     assert cleaned[2].startswith(opening) and cleaned[2].endswith(closing)
     assert len(cleaned[2].split()) <= 2 * (80 + margin)
 
 
-def test_sentences_of_ordinary_length_go_whole_or_not_at_all(spark):
+@pytest.mark.parametrize("rule", [SpanRule(), WITH_STRETCHES])
+def test_sentences_of_ordinary_length_go_whole_or_not_at_all(spark, rule):
     words = prose(1, 1900, sentence_words=19).split()
     edited = [f"new{at}" if at % 95 == 7 else word for at, word in enumerate(words)]
     rows = [(1, " ".join(words)), (2, " ".join(edited))]
-    cleaned = by_key(remove_repeated_spans(documents(spark, rows)), "doc_id", "text")
+    cleaned = by_key(remove_repeated_spans(documents(spark, rows), rule), "doc_id", "text")
     assert cleaned[2].split() == [word for at, word in enumerate(edited) if at % 95 < 19]
 
 
+def test_sentences_without_spaces_are_found_and_no_sentence_is_cut_unasked(spark):
+    shared, own, unbroken = ideographs(1, 8), f"「{ideographs(2, 1)}」", prose(3, 90, "aa", 90)
+    rows = [(1, shared), (2, own + shared + own), (3, unbroken), (4, f"and {unbroken}")]
+    cleaned = by_key(remove_repeated_spans(documents(spark, rows)), "doc_id", "text")
+    assert cleaned == dict(rows) | {2: own + own}
+
+
 def test_a_passage_must_have_room_for_a_stretch():
     with pytest.raises(ValueError, match="passage_words"):
         SpanRule(min_words=30, passage_words=50)
