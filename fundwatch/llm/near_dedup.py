@@ -8,8 +8,10 @@ effect, yet the pairs of a bucket are never listed:
    time.
 2. Where a bucket still has members of several classes, those that share too little with other
    classes to reach the threshold are ruled out. That clears buckets made by common boilerplate.
-3. The rest is cut into blocks of bounded size, and only blocks that can hold different classes
-   meet. They return just enough links to connect what they find.
+3. Two members that each have much of their own cannot be linked either, as the parts add up. That
+   keeps the pages of one template apart, however close to the threshold they come.
+4. The rest is cut into blocks of bounded size, and only blocks that can hold a new link meet. They
+   return just enough links to connect what they find.
 """
 
 from collections.abc import Iterator
@@ -53,6 +55,14 @@ class Nearness:
         if min(self.shingle_words, self.bands, self.rows) < 1 or not 0 < self.threshold <= 1:
             raise ValueError("Sizes must be positive, and the threshold above 0 and at most 1")
 
+    @property
+    def share_needed_on_one_side(self) -> float:
+        """The weight that at least one of two near-duplicates has on their common shingles.
+
+        With the weights a and b there, their similarity is at most 1 / (1/a + 1/b - 1).
+        """
+        return 2 * self.threshold / (1 + self.threshold)
+
     def holds(self, shingles: Shingles, first: int, second: int) -> bool:
         """Whether two texts are near-duplicates, by their exact similarity."""
         return shingles.similarity(first, second) >= self.threshold - _ROUNDING
@@ -63,19 +73,26 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """For each row: ``doc_id``, ``class_id`` (the smallest id in its class) and ``class_size``.
 
-    Words lie between white space, and the case of A-Z does not matter. A text with fewer words
-    than a shingle matches only the same words; all null, empty and blank texts form one class.
-    Repeated rows each count in the size. A class of null ids alone has a null ``class_id``.
+    Words lie between white space, and the case of A-Z does not matter; in Chinese and Japanese
+    each character is a word. A text with fewer words than a shingle matches only the same words;
+    all null, empty and blank texts form one class. Repeated rows each count in the size. A class
+    of null ids alone has a null ``class_id``.
     """
     return _classified(docs, nearness, block_bytes).select("doc_id", "class_id", "class_size")
 
 
 def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
-    """Exactly one row of each class, with all its columns: one with the smallest id."""
-    classes = _classified(docs, nearness, BLOCK_BYTES)
-    surplus = classes.where("key <> keeper").select("key").distinct()
+    """Exactly one row of each class, with all its columns: one with the smallest id.
+
+    Rows that are repeated are found by their keys, and only they are shuffled to be made one.
+    """
+    keys = _classified(docs, nearness, BLOCK_BYTES).groupBy("key", "keeper").count()
+    exceptions = materialize(keys.where("key <> keeper OR count > 1"), "surplus-keys")
+    repeated = broadcast_if_few(exceptions.where("key = keeper").select("key"))
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    return keyed.dropDuplicates(["key"]).join(surplus, "key", "left_anti").select("row.*")
+    single = lookup(keyed, broadcast_if_few(exceptions.select("key")), "key", "left_anti")
+    once = lookup(keyed, repeated, "key", "left_semi").dropDuplicates(["key"])
+    return single.union(once).select("row.*")
 
 
 def _classified(docs: DataFrame, nearness: Nearness, block_bytes: int) -> DataFrame:
@@ -97,10 +114,10 @@ def _classified(docs: DataFrame, nearness: Nearness, block_bytes: int) -> DataFr
         texts = scratch.save(texts.distinct())
 
         followers = members.where("node <> pivot")
-        stars = connected_stars(_pivot_links(followers, texts, nearness))
+        stars = connected_stars(_pivot_links(followers, texts, nearness), scratch)
         unsettled = scratch.save(_in_mixed_buckets(_labelled(followers.drop("pivot"), stars)))
         hopeful = scratch.save(_able_to_link(unsettled, texts, nearness))
-        mergers = connected_stars(_block_links(hopeful, texts, nearness, block_bytes))
+        mergers = connected_stars(_block_links(hopeful, texts, nearness, block_bytes), scratch)
 
         rows = scratch.save(_labelled(sketches.drop("buckets"), stars, mergers))
         classes = rows.groupBy("label").agg(
@@ -156,7 +173,8 @@ def _with_several_labels(rows: DataFrame, key: str) -> DataFrame:
 def _able_to_link(members: DataFrame, texts: DataFrame, nearness: Nearness) -> DataFrame:
     """The members with enough weight on shingles that other classes have too, and their ``size``.
 
-    A similarity never exceeds the weight that either text has on the shingles they share.
+    A similarity never exceeds the weight that either text has on the shingles they share. A
+    member is ``distant`` if it could be linked only to one that is not.
     """
 
     def weighted(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,47 +192,60 @@ def _able_to_link(members: DataFrame, texts: DataFrame, nearness: Nearness) -> D
         .agg(F.sum("weight").alias("shared"))
         .where(F.col("shared") >= nearness.threshold - 2 * _ROUNDING)
         .join(texts, "node")
-        .select("node", F.greatest(F.octet_length("text"), F.lit(_LEAST_BYTES_PER_TEXT)))
+        .select(
+            "node",
+            F.greatest(F.octet_length("text"), F.lit(_LEAST_BYTES_PER_TEXT)).alias("size"),
+            (F.col("shared") < nearness.share_needed_on_one_side - 2 * _ROUNDING).alias("distant"),
+        )
     )
-    return lookup(members, able.toDF("node", "size"), "node")
+    return lookup(members, able, "node")
 
 
 def _block_links(
     members: DataFrame, texts: DataFrame, nearness: Nearness, block_bytes: int
 ) -> DataFrame:
-    """Links between the labels of bucket members.
+    """Links between the labels of bucket members."""
+
+    def compared(meeting: pa.Table) -> pa.Table:
+        return _meeting_links(meeting, nearness)
 
-    A bucket's largest class fills the *main* blocks, which need not meet each other. Its other
-    members fill the *odd* blocks, numbered first, and each of those meets every block.
+    visits = lookup(plan_meetings(members, block_bytes), texts, "node").drop("node")
+    return visits.groupBy("bucket", "meeting").applyInArrow(compared, _LINK_SCHEMA).distinct()
+
+
+def plan_meetings(members: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """One row for each member of a bucket and each block that it is to be compared with.
+
+    A *party* has nothing to settle within itself: it is a class, or all distant members. A bucket's
+    largest party fills the *main* blocks, which do not meet each other. Its other members fill the
+    *odd* blocks, numbered first, and each of those meets every block.
     """
 
     def blocks_for(size: Column) -> Column:
         return F.ceil(size / block_bytes)
 
-    def compared(meeting: pa.Table) -> pa.Table:
-        return _meeting_links(meeting, nearness)
-
+    members = members.withColumn("party", F.when(~F.col("distant"), F.col("label")))
     layouts = (
-        members.groupBy("bucket", "label")
+        members.groupBy("bucket", "party")
         .agg(F.sum("size").alias("size"))
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("size", "label"))["label"].alias("main"),
+            F.max(F.struct("size", "party"))["party"].alias("main"),
             blocks_for(F.max("size")).alias("n_main"),
             blocks_for(F.sum("size") - F.max("size")).alias("n_odd"),
         )
         .where("n_odd > 0")
     )
-    n_odd, n_main, in_main = F.col("n_odd"), F.col("n_main"), F.col("label") == F.col("main")
+    n_odd, n_main = F.col("n_odd"), F.col("n_main")
+    in_main = F.col("party").eqNullSafe(F.col("main"))
     block = F.when(in_main, n_odd + F.pmod("node", n_main)).otherwise(F.pmod("node", n_odd))
     last_met = F.when(in_main, n_odd).otherwise(n_odd + n_main) - 1
-    visits = (
-        lookup(lookup(members, layouts, "bucket"), texts, "node")
+    return (
+        lookup(members, layouts, "bucket")
         .withColumns({"block": block, "met": F.explode(F.sequence(F.lit(0), last_met))})
         .withColumn("meeting", F.sort_array(F.array("block", "met")))
-        .select("bucket", "meeting", "block", "met", "label", "text")
+        .select("bucket", "meeting", "block", "met", "label", "node")
     )
-    return visits.groupBy("bucket", "meeting").applyInArrow(compared, _LINK_SCHEMA).distinct()
 
 
 def _meeting_links(members: pa.Table, nearness: Nearness) -> pa.Table:

@@ -6,9 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fundwatch.llm.near_dedup import Nearness, drop_near_duplicates, near_duplicate_classes
+from fundwatch.llm.near_dedup import (
+    Nearness,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    plan_meetings,
+)
 from fundwatch.llm.prob_minhash import Shingles
-from tests.llm.support import documents, odd_documents, prose
+from tests.llm.support import documents, ideographs, odd_documents, prose
 from tests.support import bag, by_key, saved_tables
 
 
@@ -98,6 +103,39 @@ def test_a_huge_family_and_a_common_passage_are_settled_without_meeting_in_pairs
     assert len(left_for_blocks) == 0
 
 
+def test_pages_of_a_template_just_under_the_threshold_take_linear_work(spark):
+    # Two pages have 0.75 in common. The last has 0.79 with each, and too little of its own to be
+    # ruled out, so it has to meet them all.
+    template, visits = prose(1, 172), []
+    for n_pages in (1000, 4000):
+        texts = [f"{template} own{n} {prose(100 + n, 27)}" for n in range(n_pages)]
+        texts.append(f"{template} last {prose(2, 16)}")
+        with saved_tables() as saved:
+            classes = near_duplicate_classes(documents(spark, enumerate(texts)))
+        assert bag(classes, "class_size") == {(1,): n_pages + 1}
+        (members,) = (table for table in saved if "size" in table.column_names)
+        visits.append(plan_meetings(spark.createDataFrame(members)).count())
+    assert 0 < visits[1] < 4.5 * visits[0]
+
+
+def test_no_similarity_exceeds_the_bound_that_rules_pairs_out():
+    chance = random.Random(1)
+    texts = [" ".join(chance.choices("aaaabbcd", k=chance.randrange(2, 60))) for _ in range(40)]
+    shingles = Shingles.of(pa.array(texts), 2)
+    cuts = shingles.bounds[1:-1]
+    hashes, weights = np.split(shingles.hashes, cuts), np.split(shingles.weights, cuts)
+    for x, y in itertools.combinations(range(len(texts)), 2):
+        a, b = (weights[i][np.isin(hashes[i], hashes[j])].sum() for i, j in ((x, y), (y, x)))
+        assert shingles.similarity(x, y) * (a + b - a * b) <= a * b + 1e-12
+
+
+def test_an_edited_text_without_spaces_is_a_near_copy(spark):
+    text = ideographs(1, 80)
+    texts = [text, text[:500] + "改" + text[501:], ideographs(2, 80)]
+    classes = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert by_key(classes, "doc_id", "class_id") == {0: 0, 1: 0, 2: 2}
+
+
 def test_odd_rows(spark):
     classes = near_duplicate_classes(documents(spark, odd_documents()))
     blank = [(doc_id, 9001, 4) for doc_id in (9001, 9002, 9003, None)]
