@@ -33,6 +33,7 @@ MIN_LEAD = 0.05
 _GRAM_BITS = 18
 _BATCH = {"max_bytes": 2**17, "max_rows": 128}
 _GRAMS_PER_PRODUCT = 8192
+_SLICE_BYTES = 2**17
 
 
 @dataclass(frozen=True)
@@ -67,16 +68,20 @@ def train_language_classifier(
     examples_per_language: int = EXAMPLES_PER_LANGUAGE,
     landmarks: int = LANDMARKS,
     ridge: float = RIDGE,
+    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageClassifier:
     """Fit to the whole texts of about ``examples_per_language`` documents of each ``lang``.
 
     Documents with a null ``lang`` or without letters teach nothing, and equal texts count once.
     The landmarks are taken evenly from the languages, at least one from each.
+
+    Every task holds up to a megabyte of weights per language. So more than ``max_languages``
+    values of ``lang``, which is likely the wrong column, raise ``ValueError``; none is dropped.
     """
     labelled = docs.select("doc_id", "text", F.col("lang").cast("string")).dropna(subset="lang")
-    sizes = labelled.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).toArrow()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    sizes = labelled.groupBy("lang").count().orderBy("lang").limit(max_languages + 1).toArrow()
+    if len(sizes) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} different values")
 
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.save(
@@ -166,19 +171,18 @@ def _presence_vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     blank, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
     content, bounds = utf8_bytes(pc.binary_join_element_wise(blank, texts, blank, nothing))
     data = np.frombuffer(content.tobytes().translate(LOWER_CASE), np.uint8)
+    if len(texts) == 1:
+        grams = _grams_in_slices(data)
+        return grams, np.full((1, len(grams)), len(grams) ** -0.5, np.float32)
     text_of = owners(bounds)
 
     # N-grams that reach into the next text go to an extra bucket, whose column is dropped.
     extra = 2**_GRAM_BITS
     seen = np.zeros(extra + 1, bool)
-    found, packed = [], data.astype(np.uint64) + 256
-    for length in range(1, max(GRAM_LENGTHS) + 1):
-        if length in GRAM_LENGTHS:
-            hashed = (packed * GOLDEN_GAMMA >> 64 - _GRAM_BITS).view(np.int64)
-            hashed[text_of[: len(hashed)] != text_of[length - 1 :]] = extra
-            seen[hashed] = True
-            found.append(hashed)
-        packed = packed[:-1] << 8 | data[length:]
+    found = list(_hashed_grams(data))
+    for length, hashed in zip(GRAM_LENGTHS, found):
+        hashed[text_of[: len(hashed)] != text_of[length - 1 :]] = extra
+        seen[hashed] = True
 
     grams = np.flatnonzero(seen[:extra])
     column_of = np.full(extra + 1, len(grams), np.int32)
@@ -192,6 +196,24 @@ def _presence_vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams, vectors
 
 
+def _grams_in_slices(data: np.ndarray) -> np.ndarray:
+    """The hashed n-grams of one text of any length. Its slices overlap, so that none is lost."""
+    seen = np.zeros(2**_GRAM_BITS, bool)
+    for first in range(0, len(data), _SLICE_BYTES):
+        for hashed in _hashed_grams(data[first : first + _SLICE_BYTES + max(GRAM_LENGTHS) - 1]):
+            seen[hashed] = True
+    return np.flatnonzero(seen)
+
+
+def _hashed_grams(data: np.ndarray) -> Iterator[np.ndarray]:
+    """For each of ``GRAM_LENGTHS``, the hash of the n-gram at every byte."""
+    packed = data.astype(np.uint64) + 256
+    for length in range(1, max(GRAM_LENGTHS) + 1):
+        if length in GRAM_LENGTHS:
+            yield (packed * GOLDEN_GAMMA >> 64 - _GRAM_BITS).view(np.int64)
+        packed = packed[:-1] << 8 | data[length:]
+
+
 def _landmarks(examples: DataFrame, count: int) -> pa.Table:
     """``lang`` and ``grams`` of the landmarks. A bitmap has a fixed size, however long its text."""
 

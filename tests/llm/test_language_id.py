@@ -1,4 +1,7 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fundwatch.llm import queries
@@ -72,6 +75,22 @@ def test_the_end_of_a_long_text_counts(spark, classifier):
     assert identify_languages(documents(spark, [(1, text)]), classifier).first().lang_pred == "cc"
 
 
+def test_a_huge_text_is_judged_in_little_memory_and_as_it_would_be_in_a_batch(classifier):
+    text = "1 " * 65_534 + prose(5, 3, "cc") + " 1" * 70_000
+    in_batch = classifier._predict(pa.array([text, "other"]))[0].as_py()
+    huge = pa.array([text + " 1" * 10_000_000])
+    tracemalloc.start()
+    alone = classifier._predict(huge)[0].as_py()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert alone == pytest.approx(in_batch, abs=1e-5) and peak < 3 * huge.nbytes
+
+
+def test_too_many_languages_are_refused_and_not_dropped(spark):
+    with pytest.raises(ValueError, match="more than 2 different"):
+        train_language_classifier(documents(spark, TAUGHT), max_languages=2)
+
+
 def test_texts_in_no_known_language_are_dropped(spark, classifier):
     docs = documents(spark, [(1, prose(77, 30)), (2, "これは日本語の文章です"), (3, "42"), (4, None)])
     kept = keep_identified(docs, classifier)
