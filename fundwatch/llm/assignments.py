@@ -3,12 +3,13 @@
 One forgiving lexer covers the shapes that most languages share: ``=``, ``:``, ``:=``, ``=>`` and
 ``+=``, quoted or annotated names, ``#define`` and ``ENV``, XML elements, calls that name a setting
 and its value, ``name`` and ``value`` as two fields, and the password in a URL. A value is a YAML
-block, or a chain of string literals, bare words and references, joined by ``+`` or by standing
-side by side.
+block, or a chain of string literals, bare words, references and calls, joined by ``+``, by a
+fallback such as ``or``, or by standing side by side. It may begin on the next line, and a list of
+names may be given a list of values.
 """
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 # Every text with an assignment has one of these; it is searched for first, as it is much faster.
 ASSIGNMENT_HINT = r"""[:=]|#define|ENV|</|\(["']"""
@@ -19,6 +20,8 @@ _TARGET = re.compile(
     | (?<=\() (?: (?<=(?:get|set|put|env)\() | (?<=(?:define|option|config)\() | (?<=Property\() )
       ["'] (?P<setting>[\w.-]++) ["'] , \s*+
     | <(?P<element>[A-Za-z_][\w.-]*+)> (?P<content>[^<>\n]++) </(?P=element)>
+    | (?m:^) [ \t]*+ \(?+ (?P<names>[A-Za-z_][\w.]*+ (?: , [ \t]*+ [A-Za-z_][\w.]*+ )++) \)?+
+      [ \t]*+ :?=(?!=) [ \t]*+ \(?+
     | (?<![\w.-]) -*+ (?P<name>[A-Za-z_][\w.-]*+) ["']?+ \]?+ [ \t]*+
       (?: : [ \t]*+ [A-Za-z_&][\w.\[\]]*+ [ \t]++ (?==) )?
       (?: (?P<append>\+=) | := | => | =(?!=) | :(?![/:]) ) [ \t]*+
@@ -35,9 +38,13 @@ _OPERAND = re.compile(
     re.VERBOSE,
 )
 _VALUE_START = re.compile(r"[^\s,;&(){}\[\]<>]")
-_JOINT = re.compile(r"""[ \t]*+\+\s*+|[ \t]*+(?=["']|\$\{)""")
-_BRACKET = re.compile(r"""\(\s*+(?=[bfru]{0,2}+["'])""")
-_JOINT_IN_BRACKETS = re.compile(r"""\s*+\+\s*+|\s*+(?=[bfru]{0,2}+["'])""")
+_OPERATOR = r"(?:\+|\|\||\?\?|or\b)\s*+"
+_JOINT = re.compile(rf"""[ \t]*+(?:{_OPERATOR}|(?=["']|\$\{{))""")
+_BRACKET = re.compile(r"""\(\s*+(?=[bfru]{0,2}+["']|[\w.]++\s*+[)+(])""")
+_JOINT_IN_BRACKETS = re.compile(rf"""\s*+(?:{_OPERATOR}|(?=[bfru]{{0,2}}+["']))""")
+_REST_OF_CALL = re.compile(rf"[^()\[\]\n]*+[)\]](?:\.\w++\(\))*+[ \t]*+{_OPERATOR}")
+_NEXT_LINE = re.compile(r"""\\?\r?\n(?:[ \t]++|(?=["']))""")
+_COMMA = re.compile(r"[ \t]*+,[ \t]*+")
 _BLOCK = re.compile(r"[|>][+-]?+[ \t\r]*+\n(?P<lines>(?P<indent> ++).*+(?:\n(?P=indent).*+)*+)")
 _BLOCK_LINE = re.compile(r"\S[^\r\n]*+")
 _INTERPOLATION = re.compile(r"\$?\{([A-Za-z_][\w.]*+)\}|\$([A-Za-z_]\w*+)")
@@ -49,13 +56,16 @@ class Assignment:
     """A name and what it is set to.
 
     ``literals`` are ranges of the text, and ``sources`` number the earlier assignments whose
-    values are part of this one.
+    values are part of this one. One that is ``nested`` stands before the ``end`` of another, and
+    is not read past its first call, so no part of a text is read more than twice.
     """
 
     name: str
     literals: list[tuple[int, int]] = field(default_factory=list)
     sources: list[int] = field(default_factory=list)
     quoted: bool = False
+    nested: bool = False
+    end: int = 0
 
 
 def parse_assignments(text: str) -> list[Assignment]:
@@ -65,12 +75,20 @@ def parse_assignments(text: str) -> list[Assignment]:
     """
     found: list[Assignment] = []
     latest: dict[str, int] = {}
-    position = 0
+    position = reached = 0
     while target := _TARGET.search(text, position):
-        name = next(filter(None, target.group("defined", "setting", "element", "name")))
+        name = next(filter(None, target.group("defined", "setting", "element", "names", "name")))
+        reached = max(reached, found[-1].end if found else 0)
+        nested = target.start() < reached
+        if target["names"]:
+            named = [Assignment(one.strip(), nested=nested) for one in name.split(",")]
+            assignments, position = _read_values(named, text, target.end(), latest)
+            latest |= {one.name: number for number, one in enumerate(assignments, len(found))}
+            found += assignments
+            continue
         if name.lower() == "value" and found:
             name = _name_given_by(found[-1], text) or name
-        assignment, position = Assignment(name), target.end()
+        assignment, position = Assignment(name, nested=nested), target.end()
         if target["append"] and name in latest:
             assignment.sources.append(latest[name])
         if target["element"]:
@@ -79,6 +97,8 @@ def parse_assignments(text: str) -> list[Assignment]:
             position = block.end()
             for line in _BLOCK_LINE.finditer(text, *block.span("lines")):
                 _add_string(assignment, text, *line.span(), latest)
+        elif (gap := _NEXT_LINE.match(text, position)) and not _is_target(text, gap.end()):
+            position = _read_value(assignment, text, gap.end(), latest)
         elif not _only_a_label(text, position):
             position = _read_value(assignment, text, position, latest)
         latest[name] = len(found)
@@ -102,16 +122,43 @@ def _only_a_label(text: str, position: int) -> bool:
     return bool(following and _VALUE_START.match(text, following.end()))
 
 
+def _is_target(text: str, position: int) -> bool:
+    """Whether a name is given a value here, perhaps in quotes."""
+    return bool(_TARGET.match(text, position + text.startswith(("'", '"'), position)))
+
+
+def _read_values(
+    assignments: list[Assignment], text: str, position: int, latest: dict[str, int]
+) -> tuple[list[Assignment], int]:
+    """One value for each name. With fewer, these are a call's arguments and the last has a name."""
+    first_end = end = _read_value(assignments[0], text, position, latest)
+    for assignment in assignments[1:]:
+        comma = _COMMA.match(text, end)
+        if not comma or _TARGET.match(text, comma.end()):
+            return [replace(assignments[0], name=assignments[-1].name)], first_end
+        end = _read_value(assignment, text, comma.end(), latest)
+    return assignments, end
+
+
 def _read_value(assignment: Assignment, text: str, position: int, latest: dict[str, int]) -> int:
-    """Add the operands that begin at ``position``, and return where they end."""
-    joints = _JOINT
+    """Add the operands that begin at ``position``, and return where to go on reading.
+
+    That is where they end, or else at the arguments of the first call, which may name settings.
+    """
+    joints, arguments = _JOINT, None
     if bracket := _BRACKET.match(text, position):
         joints, position = _JOINT_IN_BRACKETS, bracket.end()
     while operand := _OPERAND.match(text, position):
         position = operand.end()
         reference = operand["variable"] or (operand["bare"] or "").removeprefix("$")
         if operand["call"]:
-            break
+            arguments = arguments or position
+            if (receiver := reference.rpartition(".")[0]) in latest:
+                assignment.sources.append(latest[receiver])
+            if assignment.nested or not (rest := _REST_OF_CALL.match(text, position)):
+                break
+            position = rest.end()
+            continue
         if operand["quote"]:
             _add_string(assignment, text, *operand.span("string"), latest)
         elif reference in latest:
@@ -122,7 +169,8 @@ def _read_value(assignment: Assignment, text: str, position: int, latest: dict[s
             position = joint.end()
         elif not operand["variable"]:
             break
-    return position
+    assignment.end = position
+    return arguments or position
 
 
 def _add_string(

@@ -103,11 +103,12 @@ class _Shape(NamedTuple):
         return _Shape(length, *(mine or theirs for mine, theirs in zip(self[1:], other[1:])))
 
     def plausibility(self) -> float:
-        """From 0 to 1. A bare word stays below a half, since prose has colons too."""
+        """From 0 to 1. A bare word is below a half, as prose has colons too; a string never."""
         if self.length < _SHORTEST_SECRET:
             return 0.0
         signs = self.quoted + self.digits + self.symbols - self.spaces
-        return min(1.0, 0.3 + 0.3 * signs + 0.1 * (self.length >= _LONG_SECRET))
+        score = 0.3 + 0.3 * signs + 0.1 * (self.length >= _LONG_SECRET)
+        return min(1.0, max(score, 0.5 * self.quoted))
 
 
 def scan_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:

@@ -39,6 +39,17 @@ LITERALS = {
     'link = "Server=db1;Uid=ann;Pwd=c0nn!;"': [("c0nn!", "Pwd")],
     "see postgres://ann:s3same@db.example:5432/x": [("s3same", "url_password")],
     'p = "s3same"\nurl = f"redis://:{p}@cache.example"': [("s3same", "url_password")],
+    'passphrase = "horse battery staple"': [("horse battery staple", "passphrase")],
+    'password =\n"x9!kTq2z"\npwd = \\\n    "y8!j"': [("x9!kTq2z", "password"), ("y8!j", "pwd")],
+    "secret:\n  x9!kTq2z\ncredentials:\n  db1:\n    port: 1": [("x9!kTq2z", "secret")],
+    'a = "x9!k"\npwd = (a)': [("x9!k", "pwd")],
+    'a = " x9!k "\npassword = a.strip()': [(" x9!k ", "password")],
+    'pwd = os.environ.get("X") or "x9!kTq2z"': [("x9!kTq2z", "pwd")],
+    'token = env["T"] ?? "x9!k"; c = f(pwd="y8!j") or 1': [("x9!k", "token"), ("y8!j", "pwd")],
+    'user, password = "ann1", "x9!kTq2z"': [("x9!kTq2z", "password")],
+    'pwd, user = ("x9!k", "ann1")': [("x9!k", "pwd")],
+    'connect(\n  host, pwd="x9!k", name="db1!")': [("x9!k", "pwd")],
+    'sort_key = "last name first"\n"secret":\n  "user1": 5': [],
     "http://host.example:8080/a@b and ftp://ann:<password>@host.example": [],
     'columns = ("password", "surname"); form.get("password", "")': [],
     'password = os.getenv("DB_PASS1")': [],
@@ -50,6 +61,7 @@ LITERALS = {
 # Beginnings that could send the lexer to the end of the text again and again.
 UNFINISHED = ["k:v", "a=", '"', "x='", "<a>", "${", "-", "token="]
 UNFINISHED += ['a="""\n', " a: |\n", "://a:", "a=( ", 'a=\\"']
+UNFINISHED += ["a, ", "a,b=", "a=f(", "a=f() or ", "a=\n "]
 
 
 def pattern_report(text: str) -> tuple:
@@ -109,6 +121,11 @@ def test_names_are_weighed_by_their_words():
     assert [name_weight(name) for name in names] == [1.0, 1.0, 0.5, 0.0, 0.0, 0.0]
 
 
+def test_a_passphrase_is_masked_whole(spark):
+    docs = documents(spark, [(1, 'password = "mountain river lantern" # set')])
+    assert redact_secrets(docs).first().text == 'password = "[SECRET]" # set'
+
+
 def test_redaction_masks_values_only_and_keeps_odd_rows(spark):
     leaky = f'é token = "{"a1" * 20}" and AKIA{"Q7" * 8}, x = "p4ss!"; pwd = x.'
     docs = documents(spark, [(1, leaky[:-1]), *odd_documents()])
