@@ -89,7 +89,7 @@ def train_toxicity_classifier(
     with Scratch(spark) as scratch:
         marks = broadcast_if_few(scratch.save(_hand_labels(labels, max_examples)))
         marked = scratch.save(lookup(docs, marks, "doc_id").select("text", "label"))
-        voters = _with_lexicons_of(telling_cues(marked), voters)
+        voters = _with_lexicons_of(telling_cues(marked, scratch), voters)
         label_model, n_docs = _label_model(docs, marked, voters)
 
         def posterior(texts: pa.Array) -> pa.Array:
@@ -100,7 +100,7 @@ def train_toxicity_classifier(
                 "text", per_text(posterior, "double", "text").alias("label")
             )
         )
-        features = Features(voters, pa.array(telling_cues(examples), pa.string()))
+        features = Features(voters, pa.array(telling_cues(examples, scratch), pa.string()))
         cases = scratch.save(_weighted_cases(examples, features, label_model))
         return ToxicityClassifier(features, label_model, *_regression(cases, features))
 

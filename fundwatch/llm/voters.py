@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from fundwatch.llm.arrays import lists, owners
 from fundwatch.llm.batches import per_text, sum_by_key
+from fundwatch.llm.near_dedup import Nearness
+from fundwatch.llm.prob_minhash import Shingles
 from fundwatch.llm.words import NOT_ALPHANUMERIC, split_words
+from fundwatch.relational import broadcast_if_few, lookup
+from fundwatch.sources.folders import Scratch
 
 STEM_LENGTHS = (4, 5, 6)
 MAX_VOTERS = 20
-MAX_CUES = 100_000
 
 # Common English abuse, by kind.
 LEXICONS = {
@@ -45,7 +48,10 @@ PATTERNS = {
 # against chance.
 _LEAST_PRECISION = 0.7
 _LEAST_EVIDENCE = 8.0
-_NOMINATIONS_PER_TEXT = 2
+
+# A text has as many copies as share each of at least so many of its signatures.
+_SIGNATURES = 8
+_SHARED_WITH_COPIES = 3
 
 
 class Cues:
@@ -72,19 +78,16 @@ class Cues:
         word, cue = self.uses(known)
         return _distinct_pairs(self.text_of[word], cue)
 
-    def tally(self, labels: np.ndarray) -> pa.Table:
-        """For each cue: its uses and the texts that have it, in all and weighted by label."""
+    def tally(self, labels: np.ndarray, weights: np.ndarray) -> pa.Table:
+        """For each cue: its weighted uses and the texts that have it, in all and by label."""
         tallies = []
         for kind in map(pc.dictionary_encode, self._kinds):
             word, used = self._uses(kind.indices)
             text, had = _distinct_pairs(self.text_of[word], used)
-            columns = {
-                "cue": kind.dictionary,
-                "uses": np.bincount(used),
-                "positive_uses": np.bincount(used, labels[self.text_of[word]]).astype(float),
-                "texts": np.bincount(had),
-                "positive_texts": np.bincount(had, labels[text]).astype(float),
-            }
+            columns = {"cue": kind.dictionary}
+            for name, cue, owner in (("uses", used, self.text_of[word]), ("texts", had, text)):
+                for prefix, amounts in (("", weights), ("positive_", weights * labels)):
+                    columns[prefix + name] = np.bincount(cue, amounts[owner]).astype(float)
             tallies.append(pa.table(columns))
         return pa.concat_tables(tallies)
 
@@ -150,44 +153,47 @@ class Voters:
         return votes
 
 
-def telling_cues(examples: DataFrame, max_cues: int = MAX_CUES) -> list[str]:
-    """The cues that mark the positive texts of a stored sample of ``text, label`` (0 to 1).
+def telling_cues(examples: DataFrame, scratch: Scratch) -> list[str]:
+    """All cues that mark the positive texts of a stored sample of ``text, label`` (0 to 1).
 
     A cue qualifies if it is mostly used in positive texts, and in more of them than chance
-    explains. Every rare word of a much-copied positive text passes that test, so each positive text
-    then names only its strongest words and stems, and the cues that none names are left out.
+    explains. Every rare word of a much-copied positive text would pass that test, so the copies of
+    a text, exact or edited, count as one between them.
     """
-    rate = min(max(examples.agg(F.avg("label")).first()[0] or 0.0, 1e-6), 1 - 1e-6)
+    weights = broadcast_if_few(scratch.save(_copy_weights(examples, scratch)))
+    weighted = lookup(examples.withColumn("node", F.xxhash64("text")), weights, "node")
+    rate = weighted.agg(F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).first()[0]
+    rate = min(max(rate or 0.0, 1e-6), 1 - 1e-6)
     tallies = sum_by_key(
-        examples,
-        lambda part: Cues(part["text"]).tally(part["label"].to_numpy()),
-        "cue string, uses bigint, positive_uses double, texts bigint, positive_texts double",
+        weighted,
+        lambda part: Cues(part["text"]).tally(part["label"].to_numpy(), part["weight"].to_numpy()),
+        "cue string, uses double, positive_uses double, texts double, positive_texts double",
     )
     precise = F.col("positive_uses") >= _LEAST_PRECISION * F.col("uses")
     share = F.least(F.col("positive_texts") / F.col("texts"), F.lit(1 - 1e-9))
     divergence = share * F.log(share / rate) + (1 - share) * F.log((1 - share) / (1 - rate))
-    ranked = (
-        tallies.where(precise & (share > rate))
-        .select("cue", F.round(F.col("texts") * divergence, 6).alias("evidence"))
-        .where(F.col("evidence") >= _LEAST_EVIDENCE)
-        .orderBy(F.desc("evidence"), "cue")
-        .limit(max_cues)
-        .toArrow()["cue"]
-        .cast(pa.string())
-        .combine_chunks()
+    evident = F.round(F.col("texts") * divergence, 6) >= _LEAST_EVIDENCE
+    telling = tallies.where(precise & (share > rate) & evident)
+    return sorted(telling.select("cue").toArrow()["cue"].to_pylist())
+
+
+def _copy_weights(examples: DataFrame, scratch: Scratch) -> DataFrame:
+    """For the hash ``node`` of each text, a ``weight`` of one over its number of copies."""
+
+    def signatures(texts: pa.Array) -> pa.Array:
+        keys = Shingles.of(texts, Nearness.shingle_words).band_keys(_SIGNATURES, 1)
+        return lists(keys.ravel(), np.arange(len(texts) + 1) * _SIGNATURES)
+
+    signed = per_text(signatures, "array<bigint>", "text").alias("signatures")
+    entries = scratch.save(examples.select(F.xxhash64("text").alias("node"), signed))
+    entries = entries.select("node", F.explode("signatures").alias("signature"))
+    sharing = F.sort_array(F.collect_list("count"), asc=False)
+    return (
+        lookup(entries.distinct(), entries.groupBy("signature").count(), "signature")
+        .groupBy("node")
+        .agg((1 / F.element_at(sharing, _SHARED_WITH_COPIES)).alias("weight"))
     )
 
-    def strongest_first(texts: pa.Array) -> pa.Array:
-        text, cue = Cues(texts).among(ranked)
-        return lists(ranked.take(cue), np.searchsorted(text, np.arange(len(texts) + 1)))
-
-    found = per_text(strongest_first, "array<string>", "text").alias("cues")
-    stems = F.filter("cues", lambda cue: cue.endswith("*"))
-    kinds = (F.array_except("cues", stems), stems)
-    named = F.concat(*(F.slice(kind, 1, _NOMINATIONS_PER_TEXT) for kind in kinds))
-    nominated = examples.where("label > 0.5").select(found).select(F.explode(named)).distinct()
-    return sorted(cue for (cue,) in nominated.collect())
-
 
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     keys = np.sort(first << 32 | second)

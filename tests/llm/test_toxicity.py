@@ -1,6 +1,9 @@
 """Every abusive text in this file is made up for the test."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +12,18 @@ import pytest
 from fundwatch.llm import queries
 from fundwatch.llm.label_model import fit_label_model
 from fundwatch.llm.toxicity import score_toxicity, train_toxicity_classifier
-from fundwatch.llm.voters import Cues, Voters
-from tests.llm.support import documents, odd_documents, prose, read_rows, table
+from fundwatch.llm.voters import Cues, Voters, telling_cues
+from fundwatch.sources.folders import Scratch
+from tests.conftest import sample_tables
+from tests.llm.support import documents, odd_documents, prose, read_rows, table, write_corpus
 from tests.support import by_key
 
 
+def cues_by_word(text: str) -> list[set[str]]:
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+    return [{word, *(word[:n] + "*" for n in (4, 5, 6) if len(word) >= n)} for word in words]
+
+
 def test_voters_fire_on_words_stems_density_and_patterns():
     expected = {
         "a classic scumble on a trashcan": [],
@@ -73,10 +83,83 @@ def test_without_labels_the_voters_alone_teach_it_and_odd_rows_are_clean(spark):
     assert [row.doc_id for row in scores if row.predicted] == [1]
 
 
-def test_held_out_precision_and_recall_on_the_sample(spark, sample_dir):
-    truth = dict(read_rows(sample_dir, "labels", "doc_id", "toxic"))
-    scores = queries.toxicity_scores(spark, sample_dir).where("held_out").collect()
+def test_cues_are_all_those_with_enough_evidence_and_copies_count_once(spark):
+    chance = random.Random(1)
+    slang = [f"{first}{last}" for first in ("zor", "blarg", "qu") for last in ("ak", "ix", "um")]
+    rows = [(f"{prose(n, 30)} {' '.join(chance.sample(slang, 4))}", 1.0) for n in range(15)]
+    rows += [(f"{prose(n, 30)} {'quak' * (n % 9 == 0)}", n % 2 / 10) for n in range(15, 150)]
+    rows.append((prose(999, 200, "bb"), 1.0))
+
+    uses, texts = Counter(), Counter()
+    for text, label in rows:
+        cues = [cue for own in cues_by_word(text) for cue in own]
+        for tally, counted in ((uses, cues), (texts, set(cues))):
+            for cue in counted:
+                tally.update({(cue, "all"): 1, (cue, "positive"): label})
+
+    def is_telling(cue: str) -> bool:
+        rate = sum(label for _, label in rows) / len(rows)
+        share = min(texts[cue, "positive"] / texts[cue, "all"], 1 - 1e-9)
+        if share <= rate or uses[cue, "positive"] < 0.7 * uses[cue, "all"]:
+            return False
+        gap = share * math.log(share / rate) + (1 - share) * math.log((1 - share) / (1 - rate))
+        return texts[cue, "all"] * gap >= 8
+
+    expected = sorted(filter(is_telling, {cue for cue, _ in texts}))
+    copies = [rows[-1]] * 40 + [(f"{rows[-1][0]} edit{n}", 1.0) for n in range(40)]
+    with Scratch(spark) as scratch:
+        examples = scratch.save(spark.createDataFrame(rows + copies, "text string, label double"))
+        assert telling_cues(examples, scratch) == expected
+    assert len(expected) > 15 and "quak" not in expected
+
+
+def test_votes_posteriors_and_scores_equal_plain_arithmetic(spark):
+    chance = random.Random(1)
+    abuse = ["you idiot", "shut up", "vile scum", "zorgling", "WHAT IS THIS!", "bitching", "", ""]
+    texts = [" ".join([prose(n, 30), *chance.sample(abuse, n % 4)]) for n in range(200)]
+    docs = documents(spark, enumerate(texts))
+    labels = table(spark, "labels", [(n, int(n % 4 > 1)) for n in range(150)])
+    classifier = train_toxicity_classifier(docs, labels)
+    voters, model = classifier.features.voters, classifier.label_model
+    weights = dict(zip(classifier.features.names, classifier.weights))
+
+    for doc_id, score in by_key(score_toxicity(docs, classifier), "doc_id", "score").items():
+        words = cues_by_word(texts[doc_id])
+        votes = [
+            sum(not own.isdisjoint(lexicon.cues) for own in words)
+            >= max(lexicon.least_uses, lexicon.least_share * len(words))
+            for lexicon in voters.lexicons.values()
+        ]
+        votes += [bool(re.search(pattern, texts[doc_id])) for pattern in voters.patterns.values()]
+        present = {f"vote:{name}" for name, vote in zip(voters.names, votes) if vote}.union(*words)
+        margin = classifier.intercept + sum(weights.get(name, 0) for name in present)
+        assert score == pytest.approx(1 / (1 + math.exp(-margin)))
+
+        joint = np.array([1 - model.positive, model.positive])
+        for vote, parent, rates in zip(votes, model.parents, model.rates):
+            firing = rates[int(parent >= 0 and votes[parent])]
+            joint *= firing if vote else 1 - firing
+        pattern = np.array([sum(vote << bit for bit, vote in enumerate(votes))])
+        assert model.posterior(pattern)[0] == pytest.approx(joint[1] / joint.sum())
+
+
+@pytest.mark.parametrize("scale, least_recall", [("sf0.01", 0.6), ("sf0.1", 0.9)])
+def test_held_out_precision_and_recall_on_the_samples(spark, scale, least_recall):
+    folder = sample_tables(scale)
+    truth = dict(read_rows(folder, "labels", "doc_id", "toxic"))
+    scores = queries.toxicity_scores(spark, folder).where("held_out").collect()
     judged = [(truth[row.doc_id], row.predicted) for row in scores if row.doc_id in truth]
     toxic, flagged = np.transpose(judged)
     assert toxic[flagged == 1].mean() > 0.9
-    assert flagged[toxic == 1].mean() > 0.6
+    assert flagged[toxic == 1].mean() > least_recall
+
+
+def test_flipping_the_held_out_labels_changes_no_score(spark, small_dir, tmp_path):
+    scores = queries.toxicity_scores(spark, small_dir)
+    held_out = by_key(scores, "doc_id", "held_out")
+    given = read_rows(small_dir, "labels", "doc_id", "toxic")
+    labels = [(doc_id, toxic ^ held_out[doc_id]) for doc_id, toxic in given]
+    docs = read_rows(small_dir, "documents", "doc_id", "text")
+    again = queries.toxicity_scores(spark, write_corpus(tmp_path, documents=docs, labels=labels))
+    expected = by_key(scores, "doc_id", "score")
+    assert by_key(again, "doc_id", "score") == pytest.approx(expected, abs=1e-4)
