@@ -3,19 +3,24 @@
 Every text ends in the symbol ``END``, which state 0 alone emits. After it the chain starts afresh,
 so texts laid end to end stay independent. That stream is folded into lanes of equal length, which
 NumPy steps through side by side. Nothing is lost at the folds: each lane's transfer matrix carries
-the exact forward and backward vectors from one lane to the next.
+the exact forward and backward vectors from one lane to the next. So the lanes of a very long text
+can be taken a slice at a time.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 
 END = 0
 
-_GUESS_LENGTH = 64
 _LANE_LENGTH = 256
+_LANES_PER_SLICE = 1024
 _STEPS_BETWEEN_RESCALING = 4
 _TRANSITION_PRIOR = 0.1
+_PAIR_STARTS = 3
+_PAIR_ROUNDS = 150
 
 
 @dataclass(frozen=True)
@@ -32,39 +37,49 @@ class HiddenMarkov:
         Each symbol gets one more occurrence, shared among the states by their size.
         """
         moves, emitted = np.split(counts, [counts.shape[1]])
-        moves = moves + _TRANSITION_PRIOR
-        sizes = emitted.sum(axis=0) + 1
-        emitted = emitted + sizes / sizes.sum()
-        emitted[END, :], emitted[:, 0], emitted[END, 0] = 0, 0, 1
-        return cls(moves / moves.sum(axis=1, keepdims=True), emitted / emitted.sum(axis=0))
+        emission = smoothed_emission(emitted, emitted[1:].sum(axis=0), len(emitted) - 1)
+        emission[END] = np.eye(len(moves))[0]
+        return cls(smoothed_transition(moves), emission)
 
     def log_probabilities(self, symbols: np.ndarray) -> np.ndarray:
         """log10 P(symbol | all earlier symbols of its text), for each symbol of a stream."""
-        likelihood = self._likelihood(_folded(symbols))
-        _, scales = self._forward(likelihood, _entries(self._transfers(likelihood)))
-        return np.log10(scales.T.ravel()[: len(symbols)])
-
-    def expected_counts(self, symbols: np.ndarray) -> np.ndarray:
-        """The expectation step: a row of moves per state, then a row of emissions per symbol."""
-        lanes = _folded(symbols)
-        likelihood = self._likelihood(lanes)
-        transfers = self._transfers(likelihood)
-        entries = _entries(transfers)
-        forward, scales = self._forward(likelihood, entries)
-        real = _folded(np.ones(len(symbols)))
-
-        backward = _exits(transfers)
-        backward /= (backward * forward[-1]).sum(axis=0)
-        moves = np.zeros_like(self.transition)
-        occupancy = np.empty((len(moves), *lanes.shape))
-        for step in reversed(range(_LANE_LENGTH)):
-            occupancy[:, step] = forward[step] * backward * real[step]
-            arriving = backward * likelihood[step] / scales[step]
-            moves += (forward[step - 1] if step else entries) @ (arriving * real[step]).T
-            backward = self.transition @ arriving
-
-        emitted = [np.bincount(lanes.ravel(), own.ravel(), len(self.emission)) for own in occupancy]
-        return np.vstack([moves * self.transition, np.transpose(emitted)])
+        slices = self._slices(symbols)
+        scales = [self._forward(likelihood, entries)[1].T for _, likelihood, entries, _ in slices]
+        return np.log10(np.concatenate(scales).ravel()[: len(symbols)])
+
+    def expected_counts(self, symbols: np.ndarray) -> tuple[np.ndarray, float]:
+        """The expectation step, and the stream's log10 probability.
+
+        The counts are a row of moves per state, and then a row of emissions per symbol.
+        """
+        moves, emitted = np.zeros_like(self.transition), np.zeros(self.emission.T.shape)
+        log_probability = 0.0
+        for own, likelihood, entries, backward in self._slices(symbols):
+            lanes, real = _folded(own), _folded(np.ones(len(own)))
+            forward, scales = self._forward(likelihood, entries)
+            log_probability += (np.log10(scales) * real).sum()
+
+            backward = backward / (backward * forward[-1]).sum(axis=0)
+            occupancy = np.empty((len(moves), *lanes.shape))
+            for step in reversed(range(_LANE_LENGTH)):
+                occupancy[:, step] = forward[step] * backward * real[step]
+                arriving = backward * likelihood[step] / scales[step]
+                moves += (forward[step - 1] if step else entries) @ (arriving * real[step]).T
+                backward = self.transition @ arriving
+            for state, weights in enumerate(occupancy):
+                emitted[state] += np.bincount(lanes.ravel(), weights.ravel(), len(self.emission))
+        return np.vstack([moves * self.transition, emitted.T]), log_probability
+
+    def _slices(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Each slice's symbols and likelihood, and the vectors before and after its lanes."""
+        size = _LANE_LENGTH * _LANES_PER_SLICE
+        slices = np.split(symbols, range(size, len(symbols), size))
+        likelihood = lru_cache(1)(lambda number: self._likelihood(_folded(slices[number])))
+        transfers = np.concatenate([self._transfers(likelihood(n)) for n in range(len(slices))])
+        entries, exits = _entries(transfers), _exits(transfers)
+        for number, own in enumerate(slices):
+            lanes = slice(number * _LANES_PER_SLICE, (number + 1) * _LANES_PER_SLICE)
+            yield own, likelihood(number), entries[:, lanes], exits[:, lanes]
 
     def _likelihood(self, lanes: np.ndarray) -> np.ndarray:
         """Emission probabilities by step, state and lane."""
@@ -92,26 +107,42 @@ class HiddenMarkov:
         return forward, scales
 
 
-def guessed_counts(symbols: np.ndarray, n_states: int, n_symbols: int) -> np.ndarray:
-    """Counts to start training from, for ``n_states`` besides state 0, without any model.
+def smoothed_transition(moves: np.ndarray) -> np.ndarray:
+    """Transition probabilities from counts of moves."""
+    moves = moves + _TRANSITION_PRIOR
+    return moves / moves.sum(axis=1, keepdims=True)
+
+
+def smoothed_emission(emitted: np.ndarray, totals: np.ndarray, n_symbols: int) -> np.ndarray:
+    """Emission probabilities from counts. All ``n_symbols`` but ``END`` add up to ``totals``."""
+    prior = (totals + 1) / (totals + 1).sum()
+    emission = (emitted + prior) / (totals + n_symbols * prior)
+    emission[:, 0] = 0
+    return emission
+
+
+def fitted_to_pairs(pairs: np.ndarray, n_states: int) -> HiddenMarkov:
+    """A model to start from, with ``n_states`` besides state 0, from counts of adjacent symbols.
 
-    Texts are cut into short stretches, and the commonest symbol of each picks its state. Stretches
-    of the same language or style tend to agree on that symbol, which sets the states apart. The
-    counts are laid out as ``expected_counts`` gives them, and add up over texts in the same way.
+    It is the best of a few fits to those pairs alone, by expectation maximisation. That costs no
+    pass over the texts, and tells the states apart both by topic and by place in a phrase.
     """
-    is_end, at = symbols == END, np.arange(len(symbols))
-    in_text = at - np.maximum.accumulate(at * np.roll(is_end, 1))
-    stretch = np.cumsum(in_text % _GUESS_LENGTH == 0)
-    pairs, occurrences = np.unique((stretch * n_symbols + symbols)[~is_end], return_counts=True)
-
-    # The least key belongs to the most occurrences, and among those to the smallest symbol.
-    least = np.zeros(stretch[-1] + 1, np.int64)
-    np.minimum.at(least, pairs // n_symbols, pairs % n_symbols - occurrences * n_symbols)
-    path = np.where(is_end, 0, (1 + least % n_symbols % n_states)[stretch])
-
-    size = n_states + 1
-    cells = np.concatenate([np.roll(path, 1), size + symbols]) * size + np.tile(path, 2)
-    return np.bincount(cells, minlength=(size + n_symbols) * size).reshape(-1, size)
+    size, counts = n_states + 1, pairs + 1 / pairs.size
+    allowed = np.equal.outer(np.arange(len(pairs)) == END, np.arange(size) == 0)
+
+    def fit(seed: int) -> tuple[float, np.ndarray]:
+        emitted = np.random.default_rng(seed).exponential(size=allowed.shape) * allowed
+        moves = np.ones((size, size))
+        for _ in range(_PAIR_ROUNDS):
+            emission = emitted / emitted.sum(axis=0)
+            surprise = counts / (emission @ moves @ emission.T)
+            after, before = surprise @ emission, surprise.T @ emission
+            emitted = emission * (after @ moves.T + before @ moves) / 2 + 1e-12 * allowed
+            moves = moves * (emission.T @ after) + 1e-12
+        return (counts * np.log(surprise)).sum(), np.vstack([moves, emitted])
+
+    _, best = min(map(fit, range(_PAIR_STARTS)), key=lambda fitted: fitted[0])
+    return HiddenMarkov.from_counts(best)
 
 
 def _folded(stream: np.ndarray) -> np.ndarray:

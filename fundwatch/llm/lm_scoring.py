@@ -1,9 +1,9 @@
 """Scoring texts with a hidden Markov language model that is trained on the corpus itself.
 
-The tokens of a text are its words between white space, with A-Z in lower case, and then one end.
-The most frequent words are symbols of the model. Any other word is emitted in two steps: a state
-emits the class of words with its ending, and the class emits the word by its exact count. So the
-part of the model that tasks hold has a fixed size, while the counts of all words stay in a table.
+Every word that has been seen often enough to tell its states has emissions of its own, however
+many such words there are. Tasks hold those of the commonest; the others stay in a table and are
+joined to the blocks that use them. A rarer word is emitted in two steps: a state emits the class
+of words with its ending, and the class emits the word by its exact count.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,114 +11,134 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundwatch.llm.arrays import bounds_of, lists, mix, part_sums, structs, utf8_bytes
-from fundwatch.llm.batches import map_chunks, per_text, sum_by_key
+from fundwatch.llm.arrays import lists, part_sums
+from fundwatch.llm.batches import release_memory, sum_by_key
 from fundwatch.llm.corpus import ids_and_texts
-from fundwatch.llm.hidden_markov import END, HiddenMarkov, guessed_counts
-from fundwatch.llm.words import WHITE_SPACE, Words, split_words
+from fundwatch.llm.hidden_markov import (
+    END,
+    HiddenMarkov,
+    fitted_to_pairs,
+    smoothed_emission,
+    smoothed_transition,
+)
+from fundwatch.llm.token_blocks import BUCKETS, END_TOKEN, WORD_CLASSES, Block, token_blocks
+from fundwatch.llm.words import WHITE_SPACE, split_words
 from fundwatch.relational import lookup
 from fundwatch.sources.folders import Scratch, materialize
 
 STATES = 8
-PASSES = 2
-FREQUENT_WORDS = 100_000
-
-_END_TOKEN = ""
-_FREQUENT_FROM = 3
-_ENDING_BYTES = 4
-_WORD_CLASSES = 4096
+TOLERANCE = 0.005
+MAX_PASSES = 30
+OCCURRENCES_PER_STATE = 4
+FREQUENT_WORDS = 500_000
 
+_TOKENS_PER_TASK = 2**26
+_LOG_PROBABILITY_ROW = -1
 _PARTIAL_SCORE = (
-    "struct<n_tokens: bigint, n_known: bigint, log_counts: double, score: double, "
-    "rare: array<string>>"
+    "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, score double, "
+    "unlisted array<string>"
 )
 
 
 @dataclass(frozen=True)
-class Alphabet:
-    """The model's symbols: the end, the frequent ``tokens`` after it, and then the word classes."""
+class HeldCounts:
+    """The expected counts that tasks hold, by state.
 
-    tokens: pa.Array
-    counts: np.ndarray
-
-    def __len__(self) -> int:
-        return len(self.tokens) + _WORD_CLASSES
+    ``emitted`` has a row for each symbol of a block. ``totals`` and ``n_symbols`` are over all but
+    the end, and include the words that are joined.
+    """
 
-    def symbols(self, words: Words) -> np.ndarray:
-        """The symbol of each word."""
-        data, bounds = utf8_bytes(words.vocabulary)
-        ending = np.zeros(len(words.vocabulary), np.int64)
-        for back in range(1, _ENDING_BYTES + 1):
-            ending = ending << 8 | data[np.maximum(bounds[1:] - back, bounds[:-1])]
-        classes = len(self.tokens) + (mix(ending) % _WORD_CLASSES).astype(np.int64)
-        own = pc.index_in(words.vocabulary, self.tokens).fill_null(-1).to_numpy()
-        return np.where(own < 0, classes, own)[words.codes]
+    moves: np.ndarray
+    emitted: np.ndarray
+    totals: np.ndarray
+    n_symbols: int
 
-    def stream(self, texts: pa.Array) -> np.ndarray:
-        """The symbols of texts laid end to end."""
-        words = split_words(texts, WHITE_SPACE)
-        return np.insert(self.symbols(words), words.bounds[1:], END)
+    def chain_for(self, block: Block, row: pa.RecordBatch) -> HiddenMarkov:
+        """The model with the block's token numbers as its symbols."""
+        emitted = self.emitted[block.symbols]
+        numbers, counts = _joined_words(block, row, len(self.emitted) - WORD_CLASSES)
+        emitted[numbers] = counts.reshape(-1, len(self.moves))
+        emission = smoothed_emission(emitted, self.totals, self.n_symbols)
+        emission[END] = np.eye(len(self.moves))[0]
+        return HiddenMarkov(smoothed_transition(self.moves), emission)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``token_counts`` has ``token, occurrences`` for every training token."""
+    """A trained model.
+
+    ``token_counts`` has ``token, occurrences`` for every training token, and ``frequent`` for those
+    that tasks hold. ``other_words`` has ``token, emitted`` for the remaining ones with at least
+    ``own_from`` occurrences, if there are any. ``history`` is the log10 probability per training
+    token after each pass but the last.
+    """
 
     token_counts: DataFrame
     n_tokens: int
     n_distinct: int
-    alphabet: Alphabet
-    chain: HiddenMarkov
-    class_sizes: np.ndarray
+    own_from: int
+    frequent: pa.RecordBatch
+    held: HeldCounts
+    other_words: DataFrame | None
+    history: list[float]
 
 
 def train_language_model(
     docs: DataFrame,
     states: int = STATES,
-    passes: int = PASSES,
+    tolerance: float = TOLERANCE,
+    max_passes: int = MAX_PASSES,
     frequent_words: int = FREQUENT_WORDS,
 ) -> LanguageModel:
-    """Count all tokens, and run ``passes`` rounds of Baum-Welch over all whole texts.
+    """Count all tokens, and run Baum-Welch over all whole texts until it has converged.
 
-    In each round every task adds up the expected counts of its texts, and Spark sums them by
-    symbol. The rounds start from ``guessed_counts``, summed over all texts in the same way, so
-    nothing is sampled or left to chance. Without documents the model is its smoothing alone.
+    That is when a pass gains less than ``tolerance`` in log10 probability per token. In each pass
+    every task adds up the expected counts of its texts, and Spark sums them by symbol. The start
+    is fitted to the counts of all adjacent tokens, so nothing is sampled. ``frequent_words`` is how
+    many words a task holds, and changes no result. Without documents the model is its smoothing.
     """
-    if states < 1 or passes < 1:
+    if states < 1 or max_passes < 1:
         raise ValueError("A model needs at least one state and one pass")
-    docs = ids_and_texts(docs)
-    counts = sum_by_key(docs.select("text"), _tally, "token string, occurrences bigint")
-    counts = materialize(counts, "token-counts")
-    is_end = F.col("token") == _END_TOKEN
-    n_distinct, n_tokens, n_texts = counts.agg(
+    texts = ids_and_texts(docs).select("text")
+    counts = materialize(sum_by_key(texts, _tally, "token string, occurrences bigint"), "tokens")
+    own_from, occurrences = OCCURRENCES_PER_STATE * states, F.col("occurrences")
+    is_end = F.col("token") == END_TOKEN
+    has_own = ~is_end & (occurrences >= own_from)
+    n_distinct, n_own, n_tokens, n_texts = counts.agg(
         F.count("*"),
-        F.zeroifnull(F.sum("occurrences")),
-        F.zeroifnull(F.sum(F.when(is_end, F.col("occurrences")))),
+        F.count_if(has_own),
+        F.zeroifnull(F.sum(occurrences)),
+        F.zeroifnull(F.sum(F.when(is_end, occurrences))),
     ).first()
 
-    frequent = (
-        counts.where(~is_end & (F.col("occurrences") >= _FREQUENT_FROM))
-        .orderBy(F.desc("occurrences"), "token")
-        .limit(frequent_words)
-        .toArrow()
-    )
-    alphabet = Alphabet(
-        pa.concat_arrays([pa.array([_END_TOKEN]), *frequent["token"].cast(pa.string()).chunks]),
-        np.append(n_texts, frequent["occurrences"].to_numpy()),
-    )
-
-    n_symbols = len(alphabet)
-    guessed = _summed(docs, alphabet, states, lambda some: guessed_counts(some, states, n_symbols))
-    chain = HiddenMarkov.from_counts(guessed)
-    for _ in range(passes):
-        expected = _summed(docs, alphabet, states, chain.expected_counts)
-        chain = HiddenMarkov.from_counts(expected)
-    class_sizes = expected[-_WORD_CLASSES:].sum(axis=1).round()
-    return LanguageModel(counts, n_tokens, n_distinct, alphabet, chain, class_sizes)
+    words = counts.where(has_own).orderBy(F.desc(occurrences), "token").limit(frequent_words)
+    end = pa.table({"token": [END_TOKEN], "occurrences": [n_texts]})
+    listed = pa.concat_tables([end, words.toArrow().cast(end.schema)])
+    frequent = pa.concat_batches(listed.to_batches())
+
+    with Scratch(docs.sparkSession) as scratch:
+        blocks, others = token_blocks(docs, frequent["token"]).drop("doc_ids"), None
+        if n_own > frequent_words:
+            others = counts.where(has_own).select("token", F.lit([0.0]).alias("emitted"))
+        else:
+            blocks = blocks.withColumn("unlisted", F.slice("unlisted", 1, 0))
+        # Each task sends its whole table of counts, so there are few, large ones.
+        n_cores = docs.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(n_tokens // _TOKENS_PER_TASK, n_cores)
+        trainer = _Trainer(scratch.save(blocks), n_tasks, len(frequent), states + 1, scratch)
+
+        held, others, _ = trainer.counted(trainer.start(), others)
+        history = []
+        for _ in range(max_passes - 1):
+            held, others, log_probability = trainer.counted(held.chain_for, others)
+            history.append(log_probability / max(n_tokens, 1))
+            if len(history) > 1 and history[-1] - history[-2] < tolerance:
+                break
+        others = None if others is None else materialize(others, "word-emissions")
+    return LanguageModel(counts, n_tokens, n_distinct, own_from, frequent, held, others, history)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -128,83 +148,166 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     keeps one count for a word never seen. ``unigram_score`` is the same under add-one smoothed
     token counts, as a yardstick. A null or empty text is the end token alone.
     """
-    partial = per_text(_partial_scorer(model), _PARTIAL_SCORE, "text")
+    occurrences = F.col("occurrences")
     with Scratch(docs.sparkSession) as scratch:
-        scored = scratch.save(
-            ids_and_texts(docs)
-            .select("doc_id", partial.alias("partial"))
-            .select(F.monotonically_increasing_id().alias("row"), "doc_id", "partial.*")
-        )
-        rare_words = scored.select("row", F.explode("rare").alias("token"))
-        rare = (
-            lookup(rare_words, model.token_counts, "token")
+        blocks = token_blocks(docs, model.frequent["token"])
+        if model.other_words is not None:
+            blocks = _with_words(scratch.save(blocks), model.other_words)
+        scored = blocks.mapInArrow(_partial_scorer(model), _PARTIAL_SCORE)
+        scored = scratch.save(scored.withColumn("row", F.monotonically_increasing_id()))
+        unlisted = scored.select("row", F.explode("unlisted").alias("token"))
+        rest = (
+            lookup(unlisted, model.token_counts, "token")
             .groupBy("row")
             .agg(
-                F.count("*").alias("rare_known"),
-                F.sum(F.log10(F.col("occurrences") + 1)).alias("rare_log_counts"),
-                F.sum(F.log10("occurrences")).alias("rare_score"),
+                F.count("*").alias("more_known"),
+                F.sum(F.log10(occurrences + 1)).alias("more_log_counts"),
+                F.sum(F.when(occurrences < model.own_from, F.log10(occurrences))).alias("in_class"),
             )
         )
         log_total = F.log10(F.lit(model.n_tokens + model.n_distinct + 1))
-        log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts")
-        result = scored.join(rare, "row", "left").select(
+        log_counts = F.col("log_counts") + F.zeroifnull("more_log_counts")
+        result = scored.join(rest, "row", "left").select(
             "doc_id",
             "n_tokens",
-            (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
+            (F.col("n_known") + F.zeroifnull("more_known")).alias("n_known"),
             (log_counts - F.col("n_tokens") * log_total).alias("unigram_score"),
-            (F.col("score") + F.zeroifnull("rare_score")).alias("score"),
+            (F.col("score") + F.zeroifnull("in_class")).alias("score"),
         )
         return materialize(result, "text-scores")
 
 
+_ChainMaker = Callable[[Block, pa.RecordBatch], HiddenMarkov]
+
+
+@dataclass(frozen=True)
+class _Trainer:
+    """Passes over stored blocks, for a model of ``size`` states and ``n_listed`` listed tokens."""
+
+    blocks: DataFrame
+    n_tasks: int
+    n_listed: int
+    size: int
+    scratch: Scratch
+
+    def start(self) -> _ChainMaker:
+        """A first model, in which a word behaves as its bucket does among its neighbours."""
+
+        def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pairs = np.zeros(BUCKETS**2, np.int64)
+            for block, _ in _blocks_in(batches):
+                stream = block.buckets[block.codes]
+                np.add.at(pairs, np.roll(stream, 1) * BUCKETS + stream, 1)
+            yield pa.record_batch({"pair": np.flatnonzero(pairs), "n": pairs[pairs > 0]})
+
+        partial = self.blocks.coalesce(self.n_tasks).mapInArrow(of_partition, "pair long, n long")
+        cells, amounts = partial.groupBy("pair").sum("n").toArrow().columns
+        pairs = np.bincount(cells.to_numpy(), amounts.to_numpy(), BUCKETS**2)
+        chain = fitted_to_pairs(pairs.reshape(BUCKETS, BUCKETS), self.size - 1)
+        return lambda block, _: HiddenMarkov(chain.transition, chain.emission[block.buckets])
+
+    def counted(
+        self, chain_for: _ChainMaker, others: DataFrame | None
+    ) -> tuple[HeldCounts, DataFrame | None, float]:
+        """One pass: the counts to hold, those of the other words, and the log10 probability."""
+        size, n_listed = self.size, self.n_listed
+        states = [f"state_{number}" for number in range(size)]
+        shape = (size + n_listed + WORD_CLASSES + 1, size)
+
+        def rows(row: np.ndarray | None, token: pa.Array | None, counts: np.ndarray):
+            keys = {
+                "row": pa.nulls(len(counts), pa.int64()) if row is None else row,
+                "token": pa.nulls(len(counts), pa.string()) if token is None else token,
+            }
+            return pa.record_batch(keys | dict(zip(states, counts.T)))
+
+        def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = np.zeros(shape, order="F")
+            for block, row in _blocks_in(batches):
+                counts, log_probability = chain_for(block, row).expected_counts(block.codes)
+                moves, emitted = np.split(counts, [size])
+                numbers, _ = _joined_words(block, row, n_listed)
+                if len(numbers):
+                    places = np.cumsum(block.symbols >= n_listed)[numbers] - 1
+                    yield rows(None, block.unlisted.take(places), emitted[numbers])
+                    emitted[numbers] = 0
+                held[:size] += moves
+                held[_LOG_PROBABILITY_ROW, 0] += log_probability
+                for state in range(size):
+                    np.add.at(held[size:, state], block.symbols, emitted[:, state])
+            used = np.flatnonzero(held.any(axis=1))
+            yield rows(used, None, held[used])
+
+        blocks = self.blocks if others is None else _with_words(self.blocks, others)
+        schema = ", ".join(["row bigint", "token string", *(f"{name} double" for name in states)])
+        partial = blocks.coalesce(self.n_tasks).mapInArrow(of_partition, schema)
+        sums = [F.sum(name).alias(name) for name in states]
+        summed = self.scratch.save(partial.groupBy("row", "token").agg(*sums))
+
+        numbers, *columns = summed.where("row IS NOT NULL").drop("token").toArrow().columns
+        total = np.zeros(shape)
+        total[numbers.to_numpy()] = np.column_stack([column.to_numpy() for column in columns])
+        moves, emitted, last = np.split(total, [size, _LOG_PROBABILITY_ROW])
+        totals, n_symbols = emitted[1:].sum(axis=0), len(emitted) - 1
+        if others is not None:
+            others = summed.where("token IS NOT NULL")
+            n_others, *their_totals = others.agg(F.count("*"), *sums).first()
+            totals, n_symbols = totals + their_totals, n_symbols + n_others
+            others = others.select("token", F.array(*states).alias("emitted"))
+        return HeldCounts(moves, emitted, totals, n_symbols), others, last[0, 0]
+
+
 def _tally(docs: pa.RecordBatch) -> pa.Table:
     words = split_words(docs["text"], WHITE_SPACE)
-    tokens = pa.concat_arrays([words.vocabulary, pa.array([_END_TOKEN])])
+    tokens = pa.concat_arrays([words.vocabulary, pa.array([END_TOKEN])])
     return pa.table({"token": tokens, "occurrences": np.append(words.counts(), len(docs))})
 
 
-def _summed(
-    docs: DataFrame, alphabet: Alphabet, n_states: int, count: Callable[[np.ndarray], np.ndarray]
-) -> np.ndarray:
-    """One counting pass over the corpus. Only the summed table of fixed size is collected."""
-    states = [f"state_{number}" for number in range(n_states + 1)]
-    shape = (len(states) + len(alphabet), len(states))
+def _with_words(blocks: DataFrame, words: DataFrame) -> DataFrame:
+    """Add ``joined``: the ``place`` and ``emitted`` of each unlisted token that ``words`` has."""
+    wanted = blocks.select("block", F.posexplode("unlisted").alias("place", "token"))
+    found = F.collect_list(F.struct("place", "emitted")).alias("joined")
+    return blocks.join(lookup(wanted, words, "token").groupBy("block").agg(found), "block", "left")
+
+
+def _joined_words(block: Block, row: pa.RecordBatch, n_listed: int) -> tuple[np.ndarray, ...]:
+    """The token numbers of the words joined to a block, and their counts laid end to end."""
+    if "joined" not in row.column_names or not row["joined"][0].is_valid:
+        return np.zeros(0, np.int64), np.zeros(0)
+    places, emitted = row["joined"][0].values.flatten()
+    return np.flatnonzero(block.symbols >= n_listed)[places], emitted.flatten().to_numpy()
 
-    def of_partition(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape)
-        for part in parts:
-            counts += count(alphabet.stream(part["text"]))
-        rows = np.flatnonzero(counts.any(axis=1))
-        yield pa.record_batch({"row": rows} | dict(zip(states, counts[rows].T)))
 
-    schema = ", ".join(["row bigint", *(f"{state} double" for state in states)])
-    partial = map_chunks(docs.select("text"), of_partition, schema)
-    rows, *sums = partial.groupBy("row").sum(*states).toArrow().columns
-    total = np.zeros(shape)
-    total[rows.to_numpy()] = np.column_stack([column.to_numpy() for column in sums])
-    return total
+def _blocks_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, pa.RecordBatch]]:
+    for batch in batches:
+        for number in range(len(batch)):
+            row = batch.slice(number, 1)
+            yield Block.of(row), row
+    release_memory()
 
 
 def _partial_scorer(model: LanguageModel):
-    """Scores without the counts of the rare words, which are listed to be looked up."""
-    alphabet, chain = model.alphabet, model.chain
-    counts = np.pad(alphabet.counts, (0, _WORD_CLASSES))
-    log_counts = np.log10(counts + 1)
-    log_class_sizes = np.pad(np.log10(model.class_sizes + 1), (len(alphabet.tokens), 0))
-
-    def score(texts: pa.Array) -> pa.Array:
-        words = split_words(texts, WHITE_SPACE)
-        symbols = alphabet.symbols(words)
-        stream = np.insert(symbols, words.bounds[1:], END)
-        bounds = bounds_of(np.diff(words.bounds) + 1)
-        rare = np.flatnonzero(symbols >= len(alphabet.tokens))
-        rare_words = words.vocabulary.take(words.codes[rare])
-        return structs(
-            n_tokens=np.diff(bounds),
-            n_known=part_sums(np.sign(counts[stream]), bounds),
-            log_counts=part_sums(log_counts[stream], bounds),
-            score=part_sums(chain.log_probabilities(stream) - log_class_sizes[stream], bounds),
-            rare=lists(rare_words, np.searchsorted(rare, words.bounds)),
+    """Scores without the counts of the unlisted words, which are passed on to be looked up."""
+    held, n_listed = model.held, len(model.frequent)
+    counts = np.pad(model.frequent["occurrences"].to_numpy(), (0, WORD_CLASSES))
+    class_sizes = np.pad(held.emitted[n_listed:].sum(axis=1).round(), (n_listed, 0))
+
+    def score(block: Block, row: pa.RecordBatch) -> pa.RecordBatch:
+        codes, bounds, is_unlisted = block.codes, block.bounds, block.symbols >= n_listed
+        log_class_sizes = np.log10(class_sizes[block.symbols] + 1)
+        log_class_sizes[_joined_words(block, row, n_listed)[0]] = 0
+        log_probabilities = held.chain_for(block, row).log_probabilities(codes)
+        at = np.flatnonzero(is_unlisted[codes])
+        unlisted = block.unlisted.take(np.cumsum(is_unlisted)[codes[at]] - 1)
+        return pa.record_batch(
+            {
+                "doc_id": row["doc_ids"][0].values,
+                "n_tokens": np.diff(bounds),
+                "n_known": part_sums(np.sign(counts[block.symbols])[codes], bounds),
+                "log_counts": part_sums(np.log10(counts[block.symbols] + 1)[codes], bounds),
+                "score": part_sums(log_probabilities - log_class_sizes[codes], bounds),
+                "unlisted": lists(unlisted, np.searchsorted(at, bounds)),
+            }
         )
 
-    return score
+    return lambda batches: (score(block, row) for block, row in _blocks_in(batches))

@@ -1,14 +1,15 @@
 import itertools
-from statistics import multimode
+import random
+from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fundwatch.llm import queries
-from fundwatch.llm.hidden_markov import END, HiddenMarkov, guessed_counts
+from fundwatch.llm import hidden_markov, queries
+from fundwatch.llm.hidden_markov import END, HiddenMarkov
 from fundwatch.llm.lm_scoring import score_documents, train_language_model
+from fundwatch.llm.token_blocks import Block, token_blocks
 from tests.llm.support import assert_agrees_with_sql, documents, odd_documents, prose, write_corpus
 from tests.support import by_key
 
@@ -46,62 +47,85 @@ def test_probability_is_the_sum_over_all_state_paths():
     assert chain.log_probabilities(text).sum() == pytest.approx(np.log10(total))
 
 
-def test_folding_into_lanes_changes_neither_scores_nor_counts():
+@pytest.mark.parametrize("lanes", [1, 4, 1024])
+def test_folding_into_lanes_and_slices_changes_neither_scores_nor_counts(monkeypatch, lanes):
+    monkeypatch.setattr(hidden_markov, "_LANES_PER_SLICE", lanes)
     chance, chain = np.random.default_rng(1), random_chain(3, 40, seed=2)
     texts = [np.append(chance.integers(1, 40, n), END) for n in (0, 254, 0, 3000, 1, 255, 256, 7)]
     scores, counts = zip(*(forward_backward(chain, text) for text in texts))
     stream = np.concatenate(texts)
     starts = np.cumsum([0, *map(len, texts[:-1])])
     assert np.add.reduceat(chain.log_probabilities(stream), starts) == pytest.approx(scores)
-    assert chain.expected_counts(stream) == pytest.approx(sum(counts))
+    expected, score = chain.expected_counts(stream)
+    assert expected == pytest.approx(sum(counts)) and score == pytest.approx(sum(scores))
 
 
-def test_the_first_guess_gives_each_stretch_the_state_of_its_commonest_symbol():
-    chance, expected = np.random.default_rng(1), np.zeros((4 + 9, 4))
-    texts = [chance.integers(1, 9, n).tolist() for n in (0, 1, 63, 0, 64, 65, 128, 1000)]
-    for text in texts:
-        path = [1 + min(multimode(some)) % 3 for some in itertools.batched(text, 64) for _ in some]
-        for before, state, symbol in zip([0, *path], [*path, 0], [*text, END]):
-            expected[[before, 4 + symbol], state] += 1
-    stream = np.concatenate([[*text, END] for text in texts])
-    assert np.array_equal(guessed_counts(stream, 3, 9), expected)
+def chain_and_streams(spark, model, texts) -> tuple[HiddenMarkov, list[np.ndarray]]:
+    """A model whose words are all held, as one table, and each text in its symbols."""
+    blocks = token_blocks(documents(spark, enumerate(texts)).coalesce(1), model.frequent["token"])
+    block = Block.of(blocks.toArrow().to_batches()[0])
+    chain = HiddenMarkov.from_counts(np.vstack([model.held.moves, model.held.emitted]))
+    return chain, np.split(block.symbols[block.codes], block.bounds[1:-1])
 
 
 @pytest.fixture(scope="module")
 def corpus() -> list[tuple]:
-    return [(n, prose(n, 60, ("aa", "bb")[n % 2])) for n in range(120)]
+    return [(n, prose(n, 160, ("aa", "bb")[n % 2])) for n in range(120)]
 
 
 @pytest.fixture(scope="module")
 def model(spark, corpus):
     docs = documents(spark, corpus).repartition(5)
-    return train_language_model(docs, states=3, passes=1, frequent_words=200)
+    return train_language_model(docs, states=3, max_passes=1)
 
 
 def test_a_pass_over_partitions_is_one_step_of_baum_welch(spark, corpus, model):
-    further = train_language_model(documents(spark, corpus), states=3, passes=2, frequent_words=200)
-    streams = [model.alphabet.stream(pa.array([text])) for _, text in corpus]
-    before, counts = zip(*(forward_backward(model.chain, stream) for stream in streams))
-    expected = HiddenMarkov.from_counts(sum(counts))
-    assert np.allclose(further.chain.transition, expected.transition, rtol=1e-6, atol=0)
-    assert np.allclose(further.chain.emission, expected.emission, rtol=1e-6, atol=0)
-    assert further.chain.log_probabilities(np.concatenate(streams)).sum() > sum(before)
+    further = train_language_model(documents(spark, corpus), states=3, max_passes=2)
+    chain, streams = chain_and_streams(spark, model, [text for _, text in corpus])
+    before, counts = zip(*(forward_backward(chain, stream) for stream in streams))
+    assert np.vstack([further.held.moves, further.held.emitted]) == pytest.approx(sum(counts))
+    assert further.history == pytest.approx([sum(before) / model.n_tokens])
+    after = HiddenMarkov.from_counts(sum(counts)).log_probabilities(np.concatenate(streams))
+    assert after.sum() > sum(before)
 
 
-def test_rare_and_unseen_words_are_scored_within_their_classes(spark, model):
+def test_rare_and_unseen_words_are_scored_within_their_classes(spark, corpus, model):
     texts = [prose(500, 80), prose(501, 30, "cc"), ""]
     counts = by_key(model.token_counts, "token", "occurrences")
+    chain, streams = chain_and_streams(spark, model, [*texts, *(text for _, text in corpus)])
+    class_sizes = Counter(np.concatenate(streams[len(texts) :]))
     expected = {}
     for n, text in enumerate(texts):
-        stream = model.alphabet.stream(pa.array([text]))
-        expected[n] = forward_backward(model.chain, stream)[0] + sum(
-            np.log10(counts.get(word, 1) / (model.class_sizes[word_class] + 1))
-            for word, word_class in zip(text.split(), stream - len(model.alphabet.tokens))
-            if word_class >= 0
+        expected[n] = forward_backward(chain, streams[n])[0] + sum(
+            np.log10(counts.get(word, 1) / (class_sizes[symbol] + 1))
+            for word, symbol in zip(text.split(), streams[n])
+            if symbol >= len(model.frequent)
         )
     scores = score_documents(documents(spark, enumerate(texts)), model)
     assert by_key(scores, "doc_id", "score") == pytest.approx(expected)
-    assert model.class_sizes.sum() + model.alphabet.counts.sum() == model.n_tokens
+
+
+def test_the_number_of_words_that_tasks_hold_changes_no_score(spark, corpus):
+    docs = documents(spark, [*corpus, (500, prose(500, 80)), (501, None)]).repartition(3)
+    scores = []
+    for held in (10**6, 50):
+        trained = train_language_model(docs.where("doc_id < 500"), 2, 0, 3, frequent_words=held)
+        assert (trained.other_words is None) == (held > 50)
+        scores.append(np.array(sorted(score_documents(docs, trained).collect())))
+    assert np.allclose(*scores, rtol=1e-9, atol=0)
+
+
+def test_word_order_is_learned_and_training_stops_by_itself(spark):
+    # A made-up grammar: four classes of words in strict rotation.
+    chance = random.Random(1)
+    texts = [[f"{'abcd'[at % 4]}{chance.randrange(40)}" for at in range(80)] for _ in range(2001)]
+    unseen = texts.pop()
+    trained = train_language_model(documents(spark, enumerate(map(" ".join, texts))))
+    variants = [unseen, unseen[::-1], chance.sample(unseen, len(unseen))]
+    scores = score_documents(documents(spark, enumerate(map(" ".join, variants))), trained)
+    ordered, *others = [row.score / row.n_tokens for row in sorted(scores.collect())]
+    assert ordered > -np.log10(40) - 0.1 and max(others) < ordered - 1
+    assert len(trained.history) < 6
 
 
 def test_counts_match_sql_and_the_model_beats_them_on_unseen_text(spark, sample_dir):
