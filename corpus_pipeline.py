@@ -1,4 +1,4 @@
-"""From raw documents to the layout of packed training sequences.
+"""From raw documents to a cleaned corpus and packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns that they were given. ``sf_dir`` is the folder with the tables
@@ -12,9 +12,12 @@ from fundwatch.llm.corpus import read_table
 from fundwatch.llm.decontamination import drop_contaminated
 from fundwatch.llm.language_id import keep_identified, train_language_classifier
 from fundwatch.llm.near_dedup import drop_near_duplicates
-from fundwatch.llm.queries import packing_layout
+from fundwatch.llm.packing import assemble_sequences, pack_pieces
+from fundwatch.llm.queries import tokenizer_file
 from fundwatch.llm.secret_scan import redact_secrets
-from fundwatch.sources.folders import Scratch, materialize
+from fundwatch.llm.tokens import token_pieces
+from fundwatch.sources.files import publishing, write_table
+from fundwatch.sources.folders import Scratch, new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,13 +43,22 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank out credentials and bring ``n_chars`` up to date. Every row stays."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Blank out credentials, and bring ``n_chars`` up to date if there is such a column.
+
+    Every row stays, repeated or not. A null text stays null, and so does its length.
+    """
+    length = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
+    return redact_secrets(docs).withColumns(length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its sequence and its offset there."""
-    return packing_layout(docs)
+    """One row per piece of a document, with its token ids, its sequence and its offset there.
+
+    A null or empty text is the end token alone. A text too long for one sequence is cut into full
+    pieces and a rest, and a repeated row is packed again.
+    """
+    pieces = pack_pieces(token_pieces(docs, tokenizer_file()))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -58,11 +70,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to shared storage and read back."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return where each piece of a document went.
+
+    Each result is written to shared storage and read back. ``output``, by default a new folder
+    there, keeps the cleaned ``documents``, their ``pieces``, and the ``sequences`` to train on.
+    """
+    output = output or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    *cleaning, (name, last) = STAGES
-    with Scratch(spark) as scratch:
-        for _, stage in cleaning:
-            docs = scratch.save(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir), name)
+    *filters, last_cleaning, packing = (stage for _, stage in STAGES)
+    with publishing(spark, output):
+        with Scratch(spark) as scratch:
+            for stage in filters:
+                docs = scratch.save(stage(spark, docs, sf_dir))
+            docs = write_table(last_cleaning(spark, docs, sf_dir), f"{output}/documents")
+        pieces = write_table(packing(spark, docs, sf_dir), f"{output}/pieces")
+        write_table(assemble_sequences(pieces), f"{output}/sequences")
+    return pieces.drop("ids")
