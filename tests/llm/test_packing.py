@@ -92,6 +92,21 @@ def test_islands_beat_best_fit_decreasing_and_do_so_repeatably(spark):
     assert bag(packed.select("*")) == Counter(map(tuple, rows))
 
 
+def test_small_cases_take_as_few_sequences_as_an_exhaustive_search_finds(spark):
+    def fewest(sizes: list[int], fills: tuple[int, ...] = ()) -> int:
+        if not sizes:
+            return len(fills)
+        size, *rest = sizes
+        fitting = [at for at, fill in enumerate(fills) if fill + size <= 100]
+        grown = [(*fills[:at], fills[at] + size, *fills[at + 1 :]) for at in fitting]
+        return min(fewest(rest, tried) for tried in [*grown, (*fills, size)])
+
+    # Best-fit decreasing needs one sequence too many for the first two.
+    for sizes in ([44, 44, 32, 32, 24, 24], [50, 40, 40, 35, 35, 30, 25, 25, 20], [51, 51, 50, 9]):
+        packed = pack_pieces(spark.createDataFrame(pa.table({"length": sizes})), 100)
+        assert len(sequences_of(packed.collect(), 100)) == fewest(sizes)
+
+
 def test_assembled_sequences_hold_each_document_at_its_offset(spark):
     texts = {n: prose(n, n) for n in range(1, 12)}
     pieces = token_pieces(documents(spark, texts.items()), tokenizer_file(), 64, end_id=7)

@@ -1,11 +1,15 @@
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fundwatch.llm import queries
+from fundwatch.sources.files import is_published
 from fundwatch.sources.folders import materialize
-from tests.llm.support import documents, odd_documents, prose, write_corpus
+from tests.llm.support import documents, odd_documents, prose, tokenizer_file, write_corpus
 from tests.support import bag, by_key
 
 REPORTS = [
@@ -61,6 +65,25 @@ def test_run_chains_the_stages_on_a_corpus_without_languages(spark, tmp_path):
     assert len({row.sequence_id for row in packed}) == 1
 
 
+def test_a_run_leaves_the_cleaned_corpus_and_sequences_that_hold_it(spark, tmp_path):
+    # The credential is made up for the test.
+    texts = {1: prose(1, 3000), 2: prose(2, 30) + ' passphrase = "mountain river lantern"'}
+    folder, output = write_corpus(tmp_path, documents=texts.items()), f"{tmp_path}/out"
+    layout = corpus_pipeline.run(spark, folder, output).orderBy("doc_id", "piece").collect()
+
+    cleaned = by_key(spark.read.parquet(f"{output}/documents"), "doc_id", "text")
+    assert cleaned == texts | {2: texts[2].replace("mountain river lantern", "[SECRET]")}
+    sequences = by_key(spark.read.parquet(f"{output}/sequences"), "sequence_id", "ids")
+    stored = {doc_id: [] for doc_id in texts}
+    for piece in layout:
+        ids = np.frombuffer(sequences[piece.sequence_id], "<u4")[piece.offset :][: piece.length]
+        assert zlib.crc32(ids) == piece.ids_crc32
+        stored[piece.doc_id] += ids.tolist()
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    assert stored == {doc_id: [*tokenizer.encode(text).ids, 0] for doc_id, text in cleaned.items()}
+    assert is_published(spark, output)
+
+
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
 def test_empty_tables_give_an_empty_result(spark, tmp_path, report):
     assert report(spark, write_corpus(tmp_path)).collect() == []
