@@ -15,7 +15,7 @@ from fundwatch.llm.decontamination import contamination
 from fundwatch.llm.language_id import identify_languages, train_language_classifier
 from fundwatch.llm.lm_scoring import score_documents, train_language_model
 from fundwatch.llm.near_dedup import near_duplicate_classes
-from fundwatch.llm.packing import pack_pieces
+from fundwatch.llm.packing import assemble_sequences, pack_pieces
 from fundwatch.llm.prefix_trie import PrefixTrie
 from fundwatch.llm.secret_scan import LITERAL, PATTERNS, scan_secrets
 from fundwatch.llm.sentence_dedup import remove_repeated_spans
@@ -23,6 +23,7 @@ from fundwatch.llm.source_divergence import audit_sources
 from fundwatch.llm.token_counts import chars_within, index_prefixes, token_count, tokens_in
 from fundwatch.llm.tokens import SEQUENCE_TOKENS, token_pieces
 from fundwatch.llm.toxicity import score_toxicity, train_toxicity_classifier
+from fundwatch.relational import lookup
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -176,6 +177,21 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def sequences_of_layout(
+    docs: DataFrame, layout: DataFrame, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The sequences that a stored ``packing_layout`` of these documents describes.
+
+    The texts are encoded again, which spares the search for a packing from carrying their ids.
+    """
+    key = F.struct("doc_id", "piece", "length", "ids_crc32").alias("key")
+    pieces = token_pieces(docs, tokenizer_file(tokenizer_dir))
+    ids = pieces.withColumn("ids_crc32", F.crc32("ids")).select(key, "ids")
+    placed = lookup(layout.select(key, "doc_id", "sequence_id", "offset"), ids, "key")
+    once = placed.repartition("sequence_id").dropDuplicates(["sequence_id", "offset"])
+    return assemble_sequences(once)
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents laid out in sequences of at most 2048 tokens."""
     return packing_layout(read_table(spark, sf_dir, "documents"))
