@@ -12,10 +12,8 @@ from fundwatch.llm.corpus import read_table
 from fundwatch.llm.decontamination import drop_contaminated
 from fundwatch.llm.language_id import keep_identified, train_language_classifier
 from fundwatch.llm.near_dedup import drop_near_duplicates
-from fundwatch.llm.packing import assemble_sequences, pack_pieces
-from fundwatch.llm.queries import tokenizer_file
+from fundwatch.llm.queries import packing_layout, sequences_of_layout
 from fundwatch.llm.secret_scan import redact_secrets
-from fundwatch.llm.tokens import token_pieces
 from fundwatch.sources.files import publishing, write_table
 from fundwatch.sources.folders import Scratch, new_folder
 
@@ -52,13 +50,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids, its sequence and its offset there.
+    """One row per piece of a document, with its sequence and its offset there.
 
     A null or empty text is the end token alone. A text too long for one sequence is cut into full
     pieces and a rest, and a repeated row is packed again.
     """
-    pieces = pack_pieces(token_pieces(docs, tokenizer_file()))
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return packing_layout(docs)
 
 
 STAGES = [
@@ -74,7 +71,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to ``documents``, and return where each piece of a document went.
 
     Each result is written to shared storage and read back. ``output``, by default a new folder
-    there, keeps the cleaned ``documents``, their ``pieces``, and the ``sequences`` to train on.
+    there, keeps the cleaned ``documents``, their ``layout``, and the ``sequences`` to train on.
     """
     output = output or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
@@ -84,6 +81,6 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             for stage in filters:
                 docs = scratch.save(stage(spark, docs, sf_dir))
             docs = write_table(last_cleaning(spark, docs, sf_dir), f"{output}/documents")
-        pieces = write_table(packing(spark, docs, sf_dir), f"{output}/pieces")
-        write_table(assemble_sequences(pieces), f"{output}/sequences")
-    return pieces.drop("ids")
+        layout = write_table(packing(spark, docs, sf_dir), f"{output}/layout")
+        write_table(sequences_of_layout(docs, layout), f"{output}/sequences")
+    return layout
