@@ -5,6 +5,7 @@ and the last one ends.
 """
 
 from collections.abc import Iterator
+from math import prod
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,20 @@ _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
 
+class Workspace:
+    """Large arrays that a task uses again and again, as fresh memory is slow to touch."""
+
+    def __init__(self):
+        self._arrays: dict[str, np.ndarray] = {}
+
+    def array(self, name: str, *shape: int) -> np.ndarray:
+        """Room for doubles, in place of the array that had this name before."""
+        size = prod(shape)
+        if name not in self._arrays or len(self._arrays[name]) < size:
+            self._arrays[name] = np.empty(size + size // 4)
+        return self._arrays[name][:size].reshape(shape)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers into unsigned 64-bit values that look independent and uniform."""
     mixed = values.astype(np.uint64)

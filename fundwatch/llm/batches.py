@@ -1,10 +1,11 @@
 """Running vectorised Python on whole texts inside Spark tasks, a bounded amount at a time."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundwatch.llm.arrays import slices_within, utf8_bytes
@@ -13,6 +14,7 @@ CHUNK_BYTES = 2**20
 CHUNK_ROWS = 4096
 
 _ROWS_HELD_FOR_SUMMING = 1_000_000
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def chunks(texts: pa.Array, max_bytes: int, max_rows: int) -> Iterator[slice]:
@@ -28,6 +30,17 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand rows to Python a chunk at a time during the block, for tables of very large rows."""
+    before = spark.conf.get(_BATCH_BYTES_SETTING)
+    spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES_SETTING, before)
+
+
 def per_text(
     compute: Callable[[pa.Array], pa.Array],
     result_type: str,

@@ -2,21 +2,25 @@
 
 Every text ends in the symbol ``END``, which state 0 alone emits. After it the chain starts afresh,
 so texts laid end to end stay independent. That stream is folded into lanes of equal length, which
-NumPy steps through side by side. Nothing is lost at the folds: each lane's transfer matrix carries
-the exact forward and backward vectors from one lane to the next. So the lanes of a very long text
-can be taken a slice at a time.
+NumPy steps through side by side. Nothing is lost at the folds: a lane starts from a guess, and is
+done again until it starts where its neighbour ends. As a chain soon forgets its past, a short
+run-up mostly gives the right guess. The lanes of a very long text are taken a slice at a time.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import lru_cache
+from collections.abc import Iterable
+from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 
+from fundwatch.llm.arrays import Workspace
+
 END = 0
 
 _LANE_LENGTH = 256
-_LANES_PER_SLICE = 1024
+_LANES_PER_SLICE = 1000
+_RUN_UP = 64
+_ROUNDING = 1e-12
 _STEPS_BETWEEN_RESCALING = 4
 _TRANSITION_PRIOR = 0.1
 _PAIR_STARTS = 3
@@ -29,6 +33,7 @@ class HiddenMarkov:
 
     transition: np.ndarray
     emission: np.ndarray
+    room: Workspace = field(default_factory=Workspace)
 
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> "HiddenMarkov":
@@ -41,70 +46,95 @@ class HiddenMarkov:
         emission[END] = np.eye(len(moves))[0]
         return cls(smoothed_transition(moves), emission)
 
+    def for_symbols(self, symbols: np.ndarray, room: Workspace) -> "HiddenMarkov":
+        """The same model with only these symbols, numbered in this order."""
+        emission = room.array("emission", len(self.transition), len(symbols))
+        self._by_state.take(symbols, axis=1, out=emission, mode="clip")
+        return HiddenMarkov(self.transition, emission.T, room)
+
     def log_probabilities(self, symbols: np.ndarray) -> np.ndarray:
         """log10 P(symbol | all earlier symbols of its text), for each symbol of a stream."""
-        slices = self._slices(symbols)
-        scales = [self._forward(likelihood, entries)[1].T for _, likelihood, entries, _ in slices]
-        return np.log10(np.concatenate(scales).ravel()[: len(symbols)])
+        entry, probabilities = np.eye(len(self.transition))[0], []
+        for own in _slices(symbols):
+            forward, scales = self._recursion(self._likelihood(own), entry)
+            entry, sums = forward[-1, :, -1].copy(), forward.sum(axis=1)
+            probabilities.append((scales * sums[1:] / sums[:-1]).T.ravel()[: len(own)])
+        return np.log10(np.concatenate(probabilities))
 
     def expected_counts(self, symbols: np.ndarray) -> tuple[np.ndarray, float]:
         """The expectation step, and the stream's log10 probability.
 
-        The counts are a row of moves per state, and then a row of emissions per symbol.
+        The counts are a row of moves per state, and then a row of emissions per symbol. They lie
+        in the workspace, so the next call replaces them.
         """
-        moves, emitted = np.zeros_like(self.transition), np.zeros(self.emission.T.shape)
-        log_probability = 0.0
-        for own, likelihood, entries, backward in self._slices(symbols):
-            lanes, real = _folded(own), _folded(np.ones(len(own)))
-            forward, scales = self._forward(likelihood, entries)
-            log_probability += (np.log10(scales) * real).sum()
-
-            backward = backward / (backward * forward[-1]).sum(axis=0)
-            occupancy = np.empty((len(moves), *lanes.shape))
-            for step in reversed(range(_LANE_LENGTH)):
-                occupancy[:, step] = forward[step] * backward * real[step]
-                arriving = backward * likelihood[step] / scales[step]
-                moves += (forward[step - 1] if step else entries) @ (arriving * real[step]).T
-                backward = self.transition @ arriving
-            for state, weights in enumerate(occupancy):
-                emitted[state] += np.bincount(lanes.ravel(), weights.ravel(), len(self.emission))
-        return np.vstack([moves * self.transition, emitted.T]), log_probability
-
-    def _slices(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Each slice's symbols and likelihood, and the vectors before and after its lanes."""
-        size = _LANE_LENGTH * _LANES_PER_SLICE
-        slices = np.split(symbols, range(size, len(symbols), size))
-        likelihood = lru_cache(1)(lambda number: self._likelihood(_folded(slices[number])))
-        transfers = np.concatenate([self._transfers(likelihood(n)) for n in range(len(slices))])
-        entries, exits = _entries(transfers), _exits(transfers)
-        for number, own in enumerate(slices):
-            lanes = slice(number * _LANES_PER_SLICE, (number + 1) * _LANES_PER_SLICE)
-            yield own, likelihood(number), entries[:, lanes], exits[:, lanes]
-
-    def _likelihood(self, lanes: np.ndarray) -> np.ndarray:
+        size, slices = len(self.transition), _slices(symbols)
+        exits = [np.ones(size) for _ in slices]
+        for number in reversed(range(1, len(slices))):
+            if slices[number - 1][-1] != END:
+                likelihood = self._likelihood(slices[number])
+                exits[number - 1][:] = self._arriving(likelihood, exits[number])[0, :, 0]
+
+        counts = self.room.array("counts", size, size + len(self.emission)).T
+        counts.fill(0)
+        moves, entry, log_probability = np.zeros((size, size)), np.eye(size)[0], 0.0
+        for own, after in zip(slices, exits):
+            likelihood = self._likelihood(own)
+            forward, scales = self._recursion(likelihood, entry)
+            for step, arriving in enumerate(self._arriving(likelihood, after)):
+                joint = (self.transition.T @ forward[step]) * arriving
+                factor = 1 / joint.sum(axis=0)
+                moves += (forward[step] * factor) @ arriving.T
+                np.multiply(joint, factor, out=likelihood[step])
+            lanes = _folded(own).ravel()
+            for state, occupancy in enumerate(likelihood.swapaxes(0, 1)):
+                np.add.at(counts[size:, state], lanes, occupancy.ravel())
+            entry = forward[-1, :, -1].copy()
+            log_probability += np.log10(scales).sum()
+
+        # The empty texts that fill up the last lanes do not count.
+        filling = sum(-len(own) % _LANE_LENGTH for own in slices)
+        counts[:size] = moves * self.transition
+        counts[[0, size + END], 0] -= filling
+        return counts, log_probability - filling * np.log10(self.transition[0, 0])
+
+    @cached_property
+    def _by_state(self) -> np.ndarray:
+        return np.ascontiguousarray(self.emission.T)
+
+    def _likelihood(self, symbols: np.ndarray) -> np.ndarray:
         """Emission probabilities by step, state and lane."""
-        return np.stack([self.emission.take(symbols, axis=0).T for symbols in lanes]).copy("C")
-
-    def _transfers(self, likelihood: np.ndarray) -> np.ndarray:
-        """By lane, last state and state before the lane: the lane's probability, up to a factor."""
-        _, n_states, n_lanes = likelihood.shape
-        product = np.repeat(np.eye(n_states)[:, :, None], n_lanes, axis=2)
-        for step, emitting in enumerate(likelihood, 1):
-            product = (self.transition.T @ product.reshape(n_states, -1)).reshape(product.shape)
-            product *= emitting[:, None, :]
-            if step % _STEPS_BETWEEN_RESCALING == 0:
-                product *= 1 / product.sum(axis=(0, 1))
-        return product.transpose(2, 0, 1).copy()
-
-    def _forward(self, likelihood: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The scaled forward recursion: state probabilities, and the scale of each step."""
-        forward = np.empty_like(likelihood)
-        scales = np.empty_like(likelihood[:, 0])
-        for step, emitting in enumerate(likelihood):
-            joint = (self.transition.T @ state) * emitting
-            scales[step] = joint.sum(axis=0)
-            state = np.divide(joint, scales[step], out=forward[step])
-        return forward, scales
+        lanes = _folded(symbols)
+        likelihood = self.room.array("likelihood", len(self.transition), *lanes.shape)
+        return self._by_state.take(lanes, axis=1, out=likelihood, mode="clip").swapaxes(0, 1)
+
+    def _arriving(self, likelihood: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """The backward recursion: P(this symbol and all later ones | state), up to a factor."""
+        return self._recursion(likelihood[::-1], after, way=-1)[0][:0:-1]
+
+    def _recursion(
+        self, likelihood: np.ndarray, first: np.ndarray, way: int = 1
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors before and after each step, and their scales; backwards if ``way`` is -1."""
+        matrix = self.transition.T if way > 0 else self.transition
+        vectors = self.room.array(f"way {way}", _LANE_LENGTH + 1, *likelihood.shape[1:])
+
+        def handed_on(ends: np.ndarray) -> np.ndarray:
+            entries = np.roll(ends, way, axis=1)
+            entries[:, min(way, 0)] = first
+            return entries
+
+        _step_through(matrix, likelihood[-_RUN_UP:], 1, vectors)
+        scales = _step_through(matrix, likelihood, handed_on(vectors[_RUN_UP]), vectors)
+        while True:
+            entries = handed_on(vectors[-1])
+            wrong = np.flatnonzero((abs(vectors[0] - entries) > _ROUNDING * entries).any(axis=0))
+            if not len(wrong):
+                return vectors, scales
+            again = self.room.array("again", _LANE_LENGTH + 1, len(matrix), len(wrong))
+            emitting = (step.take(wrong, axis=1) for step in likelihood)
+            scales[:, wrong] = _step_through(matrix, emitting, entries[:, wrong], again)
+            for own, redone in zip(vectors, again):
+                own[:, wrong] = redone
 
 
 def smoothed_transition(moves: np.ndarray) -> np.ndarray:
@@ -150,21 +180,24 @@ def _folded(stream: np.ndarray) -> np.ndarray:
     return np.pad(stream, (0, -len(stream) % _LANE_LENGTH)).reshape(-1, _LANE_LENGTH).T.copy()
 
 
-def _entries(transfers: np.ndarray) -> np.ndarray:
-    """The state probabilities just before each lane."""
-    return _carried(transfers, np.eye(transfers.shape[1])[0]).T.copy()
-
-
-def _exits(transfers: np.ndarray) -> np.ndarray:
-    """The backward vector at the last step of each lane, up to a factor."""
-    backwards = transfers[::-1].transpose(0, 2, 1)
-    return _carried(backwards, np.ones(transfers.shape[1]))[::-1].T.copy()
-
-
-def _carried(matrices: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    before = np.empty(matrices.shape[:2])
-    for lane, matrix in enumerate(matrices):
-        before[lane] = vector
-        vector = matrix @ vector
-        vector /= vector.sum()
-    return before
+def _slices(stream: np.ndarray) -> list[np.ndarray]:
+    """Parts of bounded size. Only a text that is longer than that is cut."""
+    slices = []
+    while len(stream):
+        part = stream[: _LANE_LENGTH * _LANES_PER_SLICE]
+        slices.append(part[: len(part) - np.argmax(part[::-1] == END)])
+        stream = stream[len(slices[-1]) :]
+    return slices
+
+
+def _step_through(
+    matrix: np.ndarray, likelihood: Iterable[np.ndarray], entries: np.ndarray | int, out: np.ndarray
+) -> np.ndarray:
+    """The scaled recursion in each lane. Fills ``out`` with the vectors, and returns the scales."""
+    out[0], scales = entries, np.ones((_LANE_LENGTH, out.shape[2]))
+    for step, emitting in enumerate(likelihood, 1):
+        joint = np.matmul(matrix, out[step - 1], out=out[step])
+        joint *= emitting
+        if step % _STEPS_BETWEEN_RESCALING == 0:
+            joint /= joint.sum(axis=0, out=scales[step - 1])
+    return scales

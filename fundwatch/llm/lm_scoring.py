@@ -8,14 +8,15 @@ of words with its ending, and the class emits the word by its exact count.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundwatch.llm.arrays import lists, part_sums
-from fundwatch.llm.batches import release_memory, sum_by_key
+from fundwatch.llm.arrays import Workspace, lists, part_sums
+from fundwatch.llm.batches import map_chunks, release_memory, small_batches, sum_by_key
 from fundwatch.llm.corpus import ids_and_texts
 from fundwatch.llm.hidden_markov import (
     END,
@@ -24,7 +25,14 @@ from fundwatch.llm.hidden_markov import (
     smoothed_emission,
     smoothed_transition,
 )
-from fundwatch.llm.token_blocks import BUCKETS, END_TOKEN, WORD_CLASSES, Block, token_blocks
+from fundwatch.llm.token_blocks import (
+    BUCKETS,
+    END_TOKEN,
+    WORD_CLASSES,
+    Block,
+    block_maker,
+    token_blocks,
+)
 from fundwatch.llm.words import WHITE_SPACE, split_words
 from fundwatch.relational import lookup
 from fundwatch.sources.folders import Scratch, materialize
@@ -56,14 +64,19 @@ class HeldCounts:
     totals: np.ndarray
     n_symbols: int
 
-    def chain_for(self, block: Block, row: pa.RecordBatch) -> HiddenMarkov:
+    def chain_for(self, block: Block, row: pa.RecordBatch, room: Workspace) -> HiddenMarkov:
         """The model with the block's token numbers as its symbols."""
-        emitted = self.emitted[block.symbols]
+        chain = self._chain.for_symbols(block.symbols, room)
         numbers, counts = _joined_words(block, row, len(self.emitted) - WORD_CLASSES)
-        emitted[numbers] = counts.reshape(-1, len(self.moves))
-        emission = smoothed_emission(emitted, self.totals, self.n_symbols)
+        emitted = counts.reshape(-1, len(self.moves))
+        chain.emission[numbers] = smoothed_emission(emitted, self.totals, self.n_symbols)
+        return chain
+
+    @cached_property
+    def _chain(self) -> HiddenMarkov:
+        emission = smoothed_emission(self.emitted, self.totals, self.n_symbols)
         emission[END] = np.eye(len(self.moves))[0]
-        return HiddenMarkov(smoothed_transition(self.moves), emission)
+        return HiddenMarkov(smoothed_transition(self.moves), np.asfortranarray(emission))
 
 
 @dataclass(frozen=True)
@@ -119,7 +132,7 @@ def train_language_model(
     listed = pa.concat_tables([end, words.toArrow().cast(end.schema)])
     frequent = pa.concat_batches(listed.to_batches())
 
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession) as scratch, small_batches(docs.sparkSession):
         blocks, others = token_blocks(docs, frequent["token"]).drop("doc_ids"), None
         if n_own > frequent_words:
             others = counts.where(has_own).select("token", F.lit([0.0]).alias("emitted"))
@@ -148,12 +161,14 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     keeps one count for a word never seen. ``unigram_score`` is the same under add-one smoothed
     token counts, as a yardstick. A null or empty text is the end token alone.
     """
-    occurrences = F.col("occurrences")
-    with Scratch(docs.sparkSession) as scratch:
-        blocks = token_blocks(docs, model.frequent["token"])
-        if model.other_words is not None:
-            blocks = _with_words(scratch.save(blocks), model.other_words)
-        scored = blocks.mapInArrow(_partial_scorer(model), _PARTIAL_SCORE)
+    occurrences, listed = F.col("occurrences"), model.frequent["token"]
+    make, score = block_maker(listed), _partial_scorer(model)
+    with Scratch(docs.sparkSession) as scratch, small_batches(docs.sparkSession):
+        if model.other_words is None:
+            scored = map_chunks(ids_and_texts(docs), lambda some: score(make(some)), _PARTIAL_SCORE)
+        else:
+            blocks = _with_words(scratch.save(token_blocks(docs, listed)), model.other_words)
+            scored = blocks.mapInArrow(score, _PARTIAL_SCORE)
         scored = scratch.save(scored.withColumn("row", F.monotonically_increasing_id()))
         unlisted = scored.select("row", F.explode("unlisted").alias("token"))
         rest = (
@@ -177,7 +192,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return materialize(result, "text-scores")
 
 
-_ChainMaker = Callable[[Block, pa.RecordBatch], HiddenMarkov]
+_ChainMaker = Callable[[Block, pa.RecordBatch, Workspace], HiddenMarkov]
 
 
 @dataclass(frozen=True)
@@ -204,7 +219,7 @@ class _Trainer:
         cells, amounts = partial.groupBy("pair").sum("n").toArrow().columns
         pairs = np.bincount(cells.to_numpy(), amounts.to_numpy(), BUCKETS**2)
         chain = fitted_to_pairs(pairs.reshape(BUCKETS, BUCKETS), self.size - 1)
-        return lambda block, _: HiddenMarkov(chain.transition, chain.emission[block.buckets])
+        return lambda block, _, room: chain.for_symbols(block.buckets, room)
 
     def counted(
         self, chain_for: _ChainMaker, others: DataFrame | None
@@ -222,9 +237,9 @@ class _Trainer:
             return pa.record_batch(keys | dict(zip(states, counts.T)))
 
         def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held = np.zeros(shape, order="F")
+            held, room = np.zeros(shape, order="F"), Workspace()
             for block, row in _blocks_in(batches):
-                counts, log_probability = chain_for(block, row).expected_counts(block.codes)
+                counts, log_probability = chain_for(block, row, room).expected_counts(block.codes)
                 moves, emitted = np.split(counts, [size])
                 numbers, _ = _joined_words(block, row, n_listed)
                 if len(numbers):
@@ -288,7 +303,7 @@ def _blocks_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, pa.Re
 
 def _partial_scorer(model: LanguageModel):
     """Scores without the counts of the unlisted words, which are passed on to be looked up."""
-    held, n_listed = model.held, len(model.frequent)
+    held, n_listed, room = model.held, len(model.frequent), Workspace()
     counts = np.pad(model.frequent["occurrences"].to_numpy(), (0, WORD_CLASSES))
     class_sizes = np.pad(held.emitted[n_listed:].sum(axis=1).round(), (n_listed, 0))
 
@@ -296,7 +311,7 @@ def _partial_scorer(model: LanguageModel):
         codes, bounds, is_unlisted = block.codes, block.bounds, block.symbols >= n_listed
         log_class_sizes = np.log10(class_sizes[block.symbols] + 1)
         log_class_sizes[_joined_words(block, row, n_listed)[0]] = 0
-        log_probabilities = held.chain_for(block, row).log_probabilities(codes)
+        log_probabilities = held.chain_for(block, row, room).log_probabilities(codes)
         at = np.flatnonzero(is_unlisted[codes])
         unlisted = block.unlisted.take(np.cumsum(is_unlisted)[codes[at]] - 1)
         return pa.record_batch(

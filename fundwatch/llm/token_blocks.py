@@ -5,6 +5,7 @@ A *block* is a row with about a megabyte of whole texts. It numbers its distinct
 as 0, and says of each what the model calls it.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ from fundwatch.llm.arrays import bounds_of, lists, mix, utf8_bytes
 from fundwatch.llm.batches import map_chunks
 from fundwatch.llm.corpus import ids_and_texts
 from fundwatch.llm.hidden_markov import END
-from fundwatch.llm.words import WHITE_SPACE, split_words
+from fundwatch.llm.words import WHITE_SPACE, spelling_hashes, split_words
 
 END_TOKEN = ""
 WORD_CLASSES = 4096
@@ -63,24 +64,42 @@ class Block:
 
 def token_blocks(docs: DataFrame, listed: pa.Array) -> DataFrame:
     """All texts as blocks with a unique ``block`` number. ``listed`` begins with ``END_TOKEN``."""
-    blocks = map_chunks(
-        ids_and_texts(docs), lambda parts: (_encoded(part, listed) for part in parts), _BLOCK_SCHEMA
-    )
+    blocks = map_chunks(ids_and_texts(docs), block_maker(listed), _BLOCK_SCHEMA)
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
-def _encoded(docs: pa.RecordBatch, listed: pa.Array) -> pa.RecordBatch:
+def block_maker(listed: pa.Array) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What a task does to turn chunks of ``doc_id, text`` into blocks."""
+    known = _KnownTokens(listed)
+    return lambda parts: (_encoded(part, known) for part in parts)
+
+
+class _KnownTokens:
+    """A list of tokens, sorted by hash once instead of being hashed anew for every block."""
+
+    def __init__(self, tokens: pa.Array):
+        self.tokens = tokens
+        self._hashes, self._places = np.unique(spelling_hashes(tokens), return_index=True)
+
+    def places(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Each word's place in the list, or -1."""
+        nearest = self._places[np.searchsorted(self._hashes[:-1], hashes)]
+        return np.where(pc.equal(self.tokens.take(nearest), words), nearest, -1)
+
+
+def _encoded(docs: pa.RecordBatch, known: _KnownTokens) -> pa.RecordBatch:
     words = split_words(docs["text"], WHITE_SPACE)
-    place = pc.index_in(words.vocabulary, listed).fill_null(-1).to_numpy()
+    hashes = spelling_hashes(words.vocabulary)
+    place = known.places(words.vocabulary, hashes)
     unlisted = words.vocabulary.filter(place < 0)
     symbols = np.append(END, place).astype(np.int32)
-    symbols[symbols < 0] = len(listed) + _ending_classes(unlisted)
+    symbols[symbols < 0] = len(known.tokens) + _ending_classes(unlisted)
     codes = (words.codes + 1).astype(np.min_scalar_type(len(symbols)))
     numbers = {
         "sizes": np.diff(words.bounds) + 1,
         "codes": np.insert(codes, words.bounds[1:], END),
         "symbols": symbols,
-        "buckets": np.append(END, 1 + words.spelling_hashes() % (BUCKETS - 1)).astype(np.int16),
+        "buckets": np.append(END, 1 + hashes % (BUCKETS - 1)).astype(np.int16),
     }
     return pa.record_batch(
         {

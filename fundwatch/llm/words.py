@@ -39,13 +39,14 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word that depends on its spelling alone."""
-        return self.spelling_hashes()[self.codes]
+        return spelling_hashes(self.vocabulary)[self.codes]
 
-    def spelling_hashes(self) -> np.ndarray:
-        """The same for each word of the vocabulary."""
-        data, bounds = utf8_bytes(self.vocabulary)
-        places = ranges(np.zeros(len(bounds) - 1, np.int64), np.diff(bounds))
-        return mix(part_sums(mix(places << 8 | data), bounds))
+
+def spelling_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    data, bounds = utf8_bytes(words)
+    places = ranges(np.zeros(len(bounds) - 1, np.int64), np.diff(bounds))
+    return mix(part_sums(mix(places << 8 | data), bounds))
 
 
 def byte_in(data: bytes, wanted: bytes) -> np.ndarray:

@@ -41,7 +41,8 @@ def tricky_texts(n_texts: int, most_fragments: int) -> list[str]:
 
 
 def test_every_prefix_of_a_word_counts_as_the_tokenizer_counts_it(count):
-    words = tricky_texts(6000, 7) + [c * n + "s" for c in "ax!😀\u0301" for n in (63, 64, 65, 200)]
+    words = tricky_texts(6000, 7)
+    words += [c * n + "s" for c in "ax!😀\u0301" for n in (63, 64, 65, 200)]
     words = sorted({*words, *prose(1, 300, "bb").split(), "e\u0301" * 80, "internationalisation"})
     counter = PrefixCounter(Path(tokenizer_file()).read_bytes(), joining_characters())
     prefixes = [word[:end] for word in words for end in range(1, len(word) + 1)]
