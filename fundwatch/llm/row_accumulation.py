@@ -21,12 +21,15 @@ from fundwatch.llm.arrays import bounds_of, ranges
 from fundwatch.relational import lookup
 
 BLOCK_ROWS = 512
-SHARD_POSTINGS = 250_000
+SHARD_POSTINGS = 16_384
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """About how many rows a block has, and how many postings in a shard. Changes the plan only."""
+    """About how many rows a block has, and how many postings in a shard. Changes the plan only.
+
+    A tile returns a sum for every two of its rows, so it is given at least that many postings.
+    """
 
     block_rows: int = BLOCK_ROWS
     shard_postings: int = SHARD_POSTINGS
@@ -65,11 +68,12 @@ def _layout(rows: DataFrame, tiling: Tiling) -> DataFrame:
     placed = lookup(rows, blocks, "matrix").withColumn(
         "block", F.pmod(F.xxhash64("row"), F.col("n_blocks"))
     )
+    per_shard = F.greatest(F.lit(tiling.shard_postings), F.max("n_rows") * F.max("n_rows"))
     shards = (
         placed.groupBy("matrix", "block")
-        .agg(F.sum("n_postings").alias("size"))
+        .agg(F.sum("n_postings").alias("size"), F.count("*").alias("n_rows"))
         .groupBy("matrix")
-        .agg((F.floor(F.max("size") / tiling.shard_postings) + 1).alias("n_shards"))
+        .agg((F.floor(F.max("size") / per_shard) + 1).alias("n_shards"))
     )
     return lookup(placed.drop("n_postings"), shards, "matrix")
 
