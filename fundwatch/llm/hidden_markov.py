@@ -22,6 +22,7 @@ _LANES_PER_SLICE = 1000
 _RUN_UP = 64
 _ROUNDING = 1e-12
 _STEPS_BETWEEN_RESCALING = 4
+_RESCALED = slice(_STEPS_BETWEEN_RESCALING - 1, None, _STEPS_BETWEEN_RESCALING)
 _TRANSITION_PRIOR = 0.1
 _PAIR_STARTS = 3
 _PAIR_ROUNDS = 150
@@ -56,7 +57,7 @@ class HiddenMarkov:
         """log10 P(symbol | all earlier symbols of its text), for each symbol of a stream."""
         entry, probabilities = np.eye(len(self.transition))[0], []
         for own in _slices(symbols):
-            forward, scales = self._recursion(self._likelihood(own), entry)
+            forward, scales = self._recursion(self._likelihood(_folded(own)), entry)
             entry, sums = forward[-1, :, -1].copy(), forward.sum(axis=1)
             probabilities.append((scales * sums[1:] / sums[:-1]).T.ravel()[: len(own)])
         return np.log10(np.concatenate(probabilities))
@@ -71,25 +72,22 @@ class HiddenMarkov:
         exits = [np.ones(size) for _ in slices]
         for number in reversed(range(1, len(slices))):
             if slices[number - 1][-1] != END:
-                likelihood = self._likelihood(slices[number])
-                exits[number - 1][:] = self._arriving(likelihood, exits[number])[0, :, 0]
+                backwards = self._likelihood(_folded(slices[number]))[::-1]
+                exits[number - 1][:] = self._recursion(backwards, exits[number], -1)[0][-1, :, 0]
 
         counts = self.room.array("counts", size, size + len(self.emission)).T
         counts.fill(0)
         moves, entry, log_probability = np.zeros((size, size)), np.eye(size)[0], 0.0
         for own, after in zip(slices, exits):
-            likelihood = self._likelihood(own)
+            lanes = _folded(own)
+            likelihood = self._likelihood(lanes)
             forward, scales = self._recursion(likelihood, entry)
-            for step, arriving in enumerate(self._arriving(likelihood, after)):
-                joint = (self.transition.T @ forward[step]) * arriving
-                factor = 1 / joint.sum(axis=0)
-                moves += (forward[step] * factor) @ arriving.T
-                np.multiply(joint, factor, out=likelihood[step])
-            lanes = _folded(own).ravel()
-            for state, occupancy in enumerate(likelihood.swapaxes(0, 1)):
-                np.add.at(counts[size:, state], lanes, occupancy.ravel())
-            entry = forward[-1, :, -1].copy()
-            log_probability += np.log10(scales).sum()
+            likelihood[_RESCALED] *= 1 / scales[_RESCALED, None]
+            own_moves, occupancy = self._smoothed(likelihood, forward, after)
+            for state in range(size):
+                np.add.at(counts[size:, state], lanes.ravel(), occupancy[:, state].ravel())
+            moves, entry = moves + own_moves, forward[-1, :, -1].copy()
+            log_probability += np.log10(scales[_RESCALED]).sum()
 
         # The empty texts that fill up the last lanes do not count.
         filling = sum(-len(own) % _LANE_LENGTH for own in slices)
@@ -101,15 +99,42 @@ class HiddenMarkov:
     def _by_state(self) -> np.ndarray:
         return np.ascontiguousarray(self.emission.T)
 
-    def _likelihood(self, symbols: np.ndarray) -> np.ndarray:
+    def _likelihood(self, lanes: np.ndarray) -> np.ndarray:
         """Emission probabilities by step, state and lane."""
-        lanes = _folded(symbols)
         likelihood = self.room.array("likelihood", len(self.transition), *lanes.shape)
         return self._by_state.take(lanes, axis=1, out=likelihood, mode="clip").swapaxes(0, 1)
 
-    def _arriving(self, likelihood: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """The backward recursion: P(this symbol and all later ones | state), up to a factor."""
-        return self._recursion(likelihood[::-1], after, way=-1)[0][:0:-1]
+    def _smoothed(
+        self, likelihood: np.ndarray, forward: np.ndarray, after: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The moves of ``_step_back``, and P(state | whole text) by step, state and lane.
+
+        The backward recursion is linear in what it starts from. So a lane that started from a
+        wrong guess is mended by running it on the error, and adding that.
+        """
+        n_steps, size, n_lanes = likelihood.shape
+
+        def handed_back(arriving: np.ndarray) -> np.ndarray:
+            exits = self.transition @ np.column_stack([arriving[:, 1:], after])
+            return exits / (exits * forward[-1]).sum(axis=0)
+
+        run_up = self.room.array("again", _RUN_UP + 1, size, n_lanes)
+        _step_through(self.transition, likelihood[_RUN_UP - 1 :: -1], 1, run_up)
+        exits = handed_back(run_up[-1])
+        occupancy = self.room.array("way -1", size, n_steps, n_lanes).swapaxes(0, 1)
+        moves, arriving = _step_back(self.transition, likelihood, forward, exits, occupancy)
+        while True:
+            error = handed_back(arriving) - exits
+            wrong = np.flatnonzero((abs(error) > _ROUNDING * abs(exits)).any(axis=0))
+            if not len(wrong):
+                return moves, occupancy
+            missed, error = self.room.array("again", n_steps, size, len(wrong)), error[:, wrong]
+            more, late = _step_back(self.transition, likelihood, forward, error, missed, wrong)
+            moves += more
+            exits[:, wrong] += error
+            arriving[:, wrong] += late
+            for own, mended in zip(occupancy, missed):
+                own[:, wrong] += mended
 
     def _recursion(
         self, likelihood: np.ndarray, first: np.ndarray, way: int = 1
@@ -131,7 +156,7 @@ class HiddenMarkov:
             if not len(wrong):
                 return vectors, scales
             again = self.room.array("again", _LANE_LENGTH + 1, len(matrix), len(wrong))
-            emitting = (step.take(wrong, axis=1) for step in likelihood)
+            emitting = (step[:, wrong] for step in likelihood)
             scales[:, wrong] = _step_through(matrix, emitting, entries[:, wrong], again)
             for own, redone in zip(vectors, again):
                 own[:, wrong] = redone
@@ -201,3 +226,28 @@ def _step_through(
         if step % _STEPS_BETWEEN_RESCALING == 0:
             joint /= joint.sum(axis=0, out=scales[step - 1])
     return scales
+
+
+def _step_back(
+    transition: np.ndarray,
+    likelihood: np.ndarray,
+    forward: np.ndarray,
+    exits: np.ndarray,
+    out: np.ndarray,
+    lanes: np.ndarray | slice = slice(None),
+) -> tuple[np.ndarray, np.ndarray]:
+    """The backward recursion in some lanes, on likelihoods divided by the forward scales.
+
+    With those, forward times backward adds up to the same at every step, and goes to ``out`` as it
+    is. Returns the expected moves divided by ``transition``, and for each lane's first step
+    P(this symbol and all later ones | state), up to a factor.
+    """
+    moves, backward, later = np.zeros(transition.shape), exits.copy(), forward[-1][:, lanes]
+    arriving = np.empty(backward.shape)
+    for step in reversed(range(len(likelihood))):
+        np.multiply(later, backward, out=out[step])
+        np.multiply(likelihood[step][:, lanes], backward, out=arriving)
+        np.matmul(transition, arriving, out=backward)
+        later = forward[step][:, lanes]
+        moves += later @ arriving.T
+    return moves, arriving

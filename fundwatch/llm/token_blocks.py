@@ -2,7 +2,8 @@
 
 The tokens of a text are its words between white space, with A-Z in lower case, and then one end.
 A *block* is a row with about a megabyte of whole texts. It numbers its distinct tokens, the end
-as 0, and says of each what the model calls it.
+as 0, and says of each what the model calls it. The numbers follow the model's order, commonest
+word first, so the entries that a pass touches most lie together in the processor's cache.
 """
 
 from collections.abc import Callable, Iterator
@@ -83,23 +84,27 @@ class _KnownTokens:
 
     def places(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
         """Each word's place in the list, or -1."""
-        nearest = self._places[np.searchsorted(self._hashes[:-1], hashes)]
+        # Searching in order is several times faster than searching at random.
+        order, nearest = np.argsort(hashes), np.empty(len(hashes), np.int64)
+        nearest[order] = self._places[np.searchsorted(self._hashes[:-1], hashes[order])]
         return np.where(pc.equal(self.tokens.take(nearest), words), nearest, -1)
 
 
 def _encoded(docs: pa.RecordBatch, known: _KnownTokens) -> pa.RecordBatch:
     words = split_words(docs["text"], WHITE_SPACE)
     hashes = spelling_hashes(words.vocabulary)
-    place = known.places(words.vocabulary, hashes)
-    unlisted = words.vocabulary.filter(place < 0)
-    symbols = np.append(END, place).astype(np.int32)
-    symbols[symbols < 0] = len(known.tokens) + _ending_classes(unlisted)
-    codes = (words.codes + 1).astype(np.min_scalar_type(len(symbols)))
+    symbols = known.places(words.vocabulary, hashes).astype(np.int32)
+    is_unlisted = symbols < 0
+    symbols[is_unlisted] = len(known.tokens) + _ending_classes(words.vocabulary.filter(is_unlisted))
+    order = np.argsort(symbols)
+    codes = np.empty(len(order), np.min_scalar_type(len(order) + 1))
+    codes[order] = np.arange(1, len(order) + 1)
+    unlisted = words.vocabulary.take(order[is_unlisted[order]])
     numbers = {
         "sizes": np.diff(words.bounds) + 1,
-        "codes": np.insert(codes, words.bounds[1:], END),
-        "symbols": symbols,
-        "buckets": np.append(END, 1 + hashes % (BUCKETS - 1)).astype(np.int16),
+        "codes": np.insert(codes[words.codes], words.bounds[1:], END),
+        "symbols": np.append(END, symbols[order]).astype(np.int32),
+        "buckets": np.append(END, 1 + hashes[order] % (BUCKETS - 1)).astype(np.int16),
     }
     return pa.record_batch(
         {
