@@ -28,6 +28,7 @@ from fundwatch.llm.hidden_markov import (
 from fundwatch.llm.token_blocks import (
     BUCKETS,
     END_TOKEN,
+    OWN_BUCKETS,
     WORD_CLASSES,
     Block,
     block_maker,
@@ -127,13 +128,14 @@ def train_language_model(
         F.zeroifnull(F.sum(F.when(is_end, occurrences))),
     ).first()
 
-    words = counts.where(has_own).orderBy(F.desc(occurrences), "token").limit(frequent_words)
+    words = counts.where(has_own).orderBy(F.desc(occurrences), "token")
     end = pa.table({"token": [END_TOKEN], "occurrences": [n_texts]})
-    listed = pa.concat_tables([end, words.toArrow().cast(end.schema)])
-    frequent = pa.concat_batches(listed.to_batches())
+    commonest = words.limit(max(frequent_words, OWN_BUCKETS)).toArrow().cast(end.schema)
+    ranked = pa.concat_batches(pa.concat_tables([end, commonest]).to_batches())
+    frequent = ranked.slice(0, 1 + frequent_words)
 
     with Scratch(docs.sparkSession) as scratch, small_batches(docs.sparkSession):
-        blocks, others = token_blocks(docs, frequent["token"]).drop("doc_ids"), None
+        blocks, others = token_blocks(docs, ranked["token"], len(frequent)).drop("doc_ids"), None
         if n_own > frequent_words:
             others = counts.where(has_own).select("token", F.lit([0.0]).alias("emitted"))
         else:

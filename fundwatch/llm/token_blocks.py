@@ -24,6 +24,7 @@ from fundwatch.llm.words import WHITE_SPACE, spelling_hashes, split_words
 END_TOKEN = ""
 WORD_CLASSES = 4096
 BUCKETS = 512
+OWN_BUCKETS = BUCKETS // 2
 
 _ENDING_BYTES = 4
 _BLOCK_SCHEMA = (
@@ -37,8 +38,8 @@ class Block:
     """``codes`` is the stream of token numbers, and ``bounds`` divides it among the texts.
 
     The *symbol* of a number is its token's place in the list that the block was made with. For the
-    ``unlisted`` tokens it is the length of that list plus the class of their ending. The *bucket*
-    is a small hash of the token, 0 for the end alone.
+    ``unlisted`` tokens it is the length of that list plus the class of their ending. The first
+    ``OWN_BUCKETS`` tokens each have a *bucket* to themselves, and the others share one by hash.
     """
 
     bounds: np.ndarray
@@ -63,16 +64,22 @@ class Block:
         )
 
 
-def token_blocks(docs: DataFrame, listed: pa.Array) -> DataFrame:
-    """All texts as blocks with a unique ``block`` number. ``listed`` begins with ``END_TOKEN``."""
-    blocks = map_chunks(ids_and_texts(docs), block_maker(listed), _BLOCK_SCHEMA)
+def token_blocks(docs: DataFrame, ranked: pa.Array, n_listed: int | None = None) -> DataFrame:
+    """All texts as blocks with a unique ``block`` number.
+
+    ``ranked`` has ``END_TOKEN`` and then words, the commonest first. The first ``n_listed`` of
+    them, by default all, are the list.
+    """
+    blocks = map_chunks(ids_and_texts(docs), block_maker(ranked, n_listed), _BLOCK_SCHEMA)
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
-def block_maker(listed: pa.Array) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def block_maker(
+    ranked: pa.Array, n_listed: int | None = None
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """What a task does to turn chunks of ``doc_id, text`` into blocks."""
-    known = _KnownTokens(listed)
-    return lambda parts: (_encoded(part, known) for part in parts)
+    known, n_listed = _KnownTokens(ranked), n_listed or len(ranked)
+    return lambda parts: (_encoded(part, known, n_listed) for part in parts)
 
 
 class _KnownTokens:
@@ -90,12 +97,14 @@ class _KnownTokens:
         return np.where(pc.equal(self.tokens.take(nearest), words), nearest, -1)
 
 
-def _encoded(docs: pa.RecordBatch, known: _KnownTokens) -> pa.RecordBatch:
+def _encoded(docs: pa.RecordBatch, known: _KnownTokens, n_listed: int) -> pa.RecordBatch:
     words = split_words(docs["text"], WHITE_SPACE)
     hashes = spelling_hashes(words.vocabulary)
     symbols = known.places(words.vocabulary, hashes).astype(np.int32)
-    is_unlisted = symbols < 0
-    symbols[is_unlisted] = len(known.tokens) + _ending_classes(words.vocabulary.filter(is_unlisted))
+    shared = OWN_BUCKETS + (hashes % (BUCKETS - OWN_BUCKETS)).astype(np.int32)
+    buckets = np.where((symbols < 0) | (symbols >= OWN_BUCKETS), shared, symbols)
+    is_unlisted = (symbols < 0) | (symbols >= n_listed)
+    symbols[is_unlisted] = n_listed + _ending_classes(words.vocabulary.filter(is_unlisted))
     order = np.argsort(symbols)
     codes = np.empty(len(order), np.min_scalar_type(len(order) + 1))
     codes[order] = np.arange(1, len(order) + 1)
@@ -104,7 +113,7 @@ def _encoded(docs: pa.RecordBatch, known: _KnownTokens) -> pa.RecordBatch:
         "sizes": np.diff(words.bounds) + 1,
         "codes": np.insert(codes[words.codes], words.bounds[1:], END),
         "symbols": np.append(END, symbols[order]).astype(np.int32),
-        "buckets": np.append(END, 1 + hashes[order] % (BUCKETS - 1)).astype(np.int16),
+        "buckets": np.append(END, buckets[order]).astype(np.int16),
     }
     return pa.record_batch(
         {

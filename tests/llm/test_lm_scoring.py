@@ -1,5 +1,6 @@
 import itertools
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -60,6 +61,30 @@ def test_folding_into_lanes_and_slices_changes_neither_scores_nor_counts(monkeyp
     assert expected == pytest.approx(sum(counts)) and score == pytest.approx(sum(scores))
 
 
+def test_counts_are_exact_for_a_chain_that_never_forgets():
+    # States are hardly ever left, and only the last word of each text tells them apart.
+    moves = 1 + 10**7 * np.diag([0, 1, 1])
+    emitted = np.array([[1, 0, 0], [0, 10**6, 10**6], [0, 1000, 0], [0, 0, 1000]])
+    chain = HiddenMarkov.from_counts(np.vstack([moves, emitted]).astype(float))
+    texts = [np.array([1] * n + [last, END]) for n, last in ((2000, 2), (1500, 3))]
+    scores, counts = zip(*(forward_backward(chain, text) for text in texts))
+    expected, score = chain.expected_counts(np.concatenate(texts))
+    assert expected == pytest.approx(sum(counts)) and score == pytest.approx(sum(scores))
+
+
+def test_a_text_of_millions_of_words_is_counted_in_bounded_memory():
+    chain = random_chain(8, 1000, seed=3)
+    text = np.append(np.random.default_rng(1).integers(1, 1000, 4_000_000), END)
+    tracemalloc.start()
+    try:
+        counts, _ = chain.expected_counts(text)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counts[len(chain.transition) :].sum(axis=1) == pytest.approx(np.bincount(text))
+    assert peak < 150 * 2**20
+
+
 def chain_and_streams(spark, model, texts) -> tuple[HiddenMarkov, list[np.ndarray]]:
     """A model whose words are all held, as one table, and each text in its symbols."""
     blocks = token_blocks(documents(spark, enumerate(texts)).coalesce(1), model.frequent["token"])
