@@ -3,7 +3,8 @@
 A *message* is a row ``conv_id, message_id, parent_id, role, text, score``. Its *link* is the same
 row with a 64-bit hash, ``content``, in place of role and text. Root-to-leaf paths are enumerated by
 self-joins of the links that double their reach in each pass, so a thread of depth d takes about
-log2(d) passes. The texts take no part in that, and are fetched only for formatting.
+log2(d) passes. Branches are ranked by score sums carried through such joins, and only the chosen
+ones are spelled out. The texts take no part in that, and are fetched only for formatting.
 """
 
 from collections.abc import Sequence
@@ -73,17 +74,16 @@ def choose_paths(links: DataFrame, branches: int | None = 1) -> DataFrame:
     """``conv_id, leaf_id, score, contents`` of the best paths, each listed from its root down."""
     with Scratch(links.sparkSession) as scratch:
         nodes = scratch.save(_nodes(links))
+        parents = nodes.select(F.col("parent").alias("node")).distinct()
+        leaves = nodes.join(parents, "node", "left_anti").select("node")
+        if branches is not None:
+            leaves = _best_leaves(nodes, leaves, branches, scratch)
         from_root = F.sort_array(F.collect_list(F.struct("height", "content")), asc=False)
         paths = (
-            lookup(_steps(nodes, scratch), nodes.drop("parent"), "node")
+            lookup(_steps(nodes, leaves, scratch), nodes.drop("parent"), "node")
             .groupBy(F.col("leaf.conv_id"), F.col("leaf.message_id").alias("leaf_id"))
-            # Rounded, so that the order in which scores were added up cannot decide a tie.
-            .agg(F.round(F.avg("score"), 9).alias("score"), from_root["content"].alias("contents"))
+            .agg(_rounded(F.avg("score")).alias("score"), from_root["content"].alias("contents"))
         )
-        if branches is not None:
-            by_merit = Window.partitionBy("conv_id").orderBy(F.desc_nulls_last("score"), "leaf_id")
-            ranked = paths.withColumn("rank", F.row_number().over(by_merit))
-            paths = ranked.where(F.col("rank") <= branches).drop("rank")
         return materialize(paths, "reply-paths")
 
 
@@ -144,7 +144,54 @@ def _nodes(links: DataFrame) -> DataFrame:
     )
 
 
-def _steps(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+def _rounded(score: Column) -> Column:
+    """A mean without its last digits, so that the order of adding up cannot decide a tie."""
+    return F.round(score, 9)
+
+
+def _best_leaves(nodes: DataFrame, leaves: DataFrame, branches: int, scratch: Scratch) -> DataFrame:
+    """The leaves of each tree's best paths. A tree that has no more than that keeps them all."""
+    tree = F.struct("node.conv_id").alias("tree")
+    leaves = leaves.select(tree, "node")
+    contested = leaves.groupBy("tree").count().where(F.col("count") > branches).select("tree")
+    if contested.isEmpty():
+        return leaves.select("node")
+    rivals = lookup(nodes.select(tree, "*"), contested, "tree", "left_semi")
+    score = _rounded(F.try_divide("total", "n_scored"))
+    by_merit = Window.partitionBy("tree").orderBy(score.desc_nulls_last(), "node.message_id")
+    best = (
+        leaves.join(_sums_to_root(rivals, scratch), "node")
+        .withColumn("rank", F.row_number().over(by_merit))
+        .where(F.col("rank") <= branches)
+    )
+    return union_all([best, lookup(leaves, contested, "tree", "left_anti")]).select("node")
+
+
+def _sums_to_root(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """``node, total, n_scored``: the scores from each message up to its root, if it has one.
+
+    A message's row covers a stretch of its ancestors and points at the one ``above`` that. Each
+    pass adds that one's stretch, so there is never more than one row per message.
+    """
+    names, is_open = ("node", "above", "total", "n_scored"), F.isnotnull("above")
+    own = nodes.select("node", "parent", F.zeroifnull("score"), F.isnotnull("score").cast("long"))
+    stretches, n_before = own.toDF(*names), None
+    while True:
+        onward = stretches.toDF("above", "beyond", "more", "n_more")
+        longer = lookup(stretches.where(is_open), onward, "above", "left").select(
+            "node",
+            "beyond",
+            F.col("total") + F.zeroifnull("more"),
+            F.col("n_scored") + F.zeroifnull("n_more"),
+        )
+        stretches = scratch.save(longer.toDF(*names).union(stretches.where(~is_open)))
+        n_open = stretches.where(is_open).count()
+        if n_open in (0, n_before):
+            return stretches.where(~is_open).drop("above")
+        n_before = n_open
+
+
+def _steps(nodes: DataFrame, leaves: DataFrame, scratch: Scratch) -> DataFrame:
     """``leaf, node, height``: every message from each leaf up to its root, with its distance.
 
     A *jump* leads from a message to its ancestor ``stride`` levels up. In one join, each pass
@@ -152,10 +199,7 @@ def _steps(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     and is set aside, so later passes work only on the deep threads. Some jumps run off a root in
     every pass, so once their number stays the same, all that is left goes round in circles.
     """
-    parents = nodes.select(F.col("parent").alias("node")).distinct()
-    steps = nodes.join(parents, "node", "left_anti").select(
-        F.col("node").alias("origin"), "node", F.lit(0).alias("height")
-    )
+    steps = leaves.select(F.col("node").alias("origin"), "node", F.lit(0).alias("height"))
     replies = nodes.select(F.col("node").alias("origin"), F.col("parent").alias("node"))
     jumps = scratch.save(lookup(replies, nodes.select("node"), "node", "left_semi"))
 
