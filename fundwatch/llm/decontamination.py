@@ -8,6 +8,7 @@ Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lo
 """
 
 from collections.abc import Iterator
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -68,6 +69,7 @@ def find_passages(
     window: int = WINDOW_WORDS,
     slop: int = SLOP,
     block_bytes: int = BLOCK_BYTES,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Where the ``items`` (``item_id, text``) occur in the documents of a stored index.
 
@@ -79,6 +81,7 @@ def find_passages(
 
     The items are sent to the tasks in blocks of about ``block_bytes``, one pass for each block.
     A block's matches are stored before the next is fetched, so only one is ever held in memory.
+    They go to the caller's ``scratch`` if there is one, and otherwise stay in the shared folder.
     """
     if window < 1 or slop < 0:
         raise ValueError("window must be positive and slop must not be negative")
@@ -86,8 +89,9 @@ def find_passages(
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     n_blocks = max(1, ceil((size or 0) / block_bytes))
     block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
+    store = scratch.save if scratch else partial(materialize, label="passages")
     return union_all(
-        _search_block(index, items.where(block_of == block).toArrow(), window, slop)
+        store(_search_block(index, items.where(block_of == block).toArrow(), window, slop))
         for block in range(n_blocks)
     )
 
@@ -103,7 +107,7 @@ def contamination(
     """
     with Scratch(docs.sparkSession) as scratch:
         index = scratch.save(build_index(docs))
-        hits = _hits_per_document(find_passages(index, items, window, slop))
+        hits = _hits_per_document(find_passages(index, items, window, slop, scratch=scratch))
         none = F.array().cast("array<string>")
         report = (
             indexed_documents(index)
@@ -151,8 +155,7 @@ def _search_block(index: DataFrame, items: pa.Table, window: int, slop: int) ->
         }
     )
     wanted = index.join(F.broadcast(index.sparkSession.createDataFrame(terms)), "term")
-    passages = wanted.drop("term").groupBy("segment").applyInArrow(search, _PASSAGE_SCHEMA)
-    return materialize(passages, "passages")
+    return wanted.drop("term").groupBy("segment").applyInArrow(search, _PASSAGE_SCHEMA)
 
 
 def _hits_per_document(passages: DataFrame) -> DataFrame:
