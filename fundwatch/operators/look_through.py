@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fundwatch.functions.codes import code_of_id
 from fundwatch.operators.positions import Clients, for_clients
 from fundwatch.relational import lookup, union_all
-from fundwatch.sources.folders import Scratch, materialize
+from fundwatch.sources.folders import GrowingTable, Scratch, materialize
 
 HUB_HOLDINGS = 100
 
@@ -161,12 +161,13 @@ def _substituted(shares: DataFrame, replacements: DataFrame) -> DataFrame:
 
 def _reachable(shares: DataFrame, entries: DataFrame, scratch: Scratch) -> DataFrame:
     """The shares of the funds that money put into the ``entries`` can get to."""
-    found = [lookup(shares, entries, "holder", "left_semi")]
-    while not _open(found[-1]).isEmpty():
-        ahead = _open(found[-1]).select(F.col("fund_code").alias("holder"))
-        unseen = ahead.subtract(union_all(found).select("holder"))
-        found.append(scratch.save(lookup(shares, unseen, "holder", "left_semi")))
-    return scratch.save(union_all(found))
+    newest = lookup(shares, entries, "holder", "left_semi")
+    found = GrowingTable(scratch, newest)
+    while not _open(newest).isEmpty():
+        ahead = _open(newest).select(F.col("fund_code").alias("holder"))
+        unseen = ahead.subtract(found.read().select("holder"))
+        newest = found.add(lookup(shares, unseen, "holder", "left_semi"))
+    return scratch.save(found.read())
 
 
 def _pulled(shares: DataFrame, scratch: Scratch) -> DataFrame | None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fundwatch.functions.codes import id_of_code
 from fundwatch.relational import lookup, union_all
-from fundwatch.sources.folders import Scratch, materialize
+from fundwatch.sources.folders import GrowingTable, Scratch, materialize
 
 
 def stale_price_reach(stale: DataFrame, holdings: DataFrame) -> DataFrame:
@@ -73,14 +73,13 @@ def _extended(chains: DataFrame, onward: DataFrame) -> DataFrame:
 
 def _searched(at_stale: DataFrame, chains: DataFrame, scratch: Scratch) -> DataFrame:
     """Spread outwards from the stale funds. A pass joins and writes only what has just improved."""
-    found = [at_stale]
-    while not found[-1].isEmpty():
-        offers = _nearest(chains, found[-1])
-        known = union_all(found).toDF("known_id", "known_depth", "known_source")
+    found, improved = GrowingTable(scratch, at_stale), at_stale
+    while not improved.isEmpty():
+        known = found.read().toDF("known_id", "known_depth", "known_source")
         no_worse = F.expr("(known_depth, known_source) <= (depth, stale_fund_id)")
         beaten = (F.col("fund_id") == F.col("known_id")) & no_worse
-        found.append(scratch.save(offers.join(known, beaten, "left_anti")))
-    return _best(union_all(found))
+        improved = found.add(_nearest(chains, improved).join(known, beaten, "left_anti"))
+    return _best(found.read())
 
 
 def _nearest(chains: DataFrame, reached: DataFrame) -> DataFrame:

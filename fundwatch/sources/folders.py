@@ -6,15 +6,18 @@ true size, so the joins of the next step are planned on facts.
 """
 
 import tempfile
+from collections import defaultdict
 from collections.abc import Iterable
 from contextlib import closing
-from functools import cache
+from functools import cache, reduce
+from itertools import chain, count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTS_PER_MERGE = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -71,6 +74,33 @@ class Scratch:
         return self._spark.read.schema(schema).parquet(folder)
 
 
+class GrowingTable:
+    """A scratch table that every pass of a loop both reads and adds to.
+
+    Parts of the same age are merged ``parts_per_merge`` at a time, like carries in counting. After
+    n passes a reader opens in the order of log n folders, and no row was rewritten more often.
+    """
+
+    def __init__(self, scratch: Scratch, first: DataFrame, parts_per_merge: int = PARTS_PER_MERGE):
+        if parts_per_merge < 2:
+            raise ValueError("A merge needs at least two parts")
+        self._scratch, self._parts_per_merge = scratch, parts_per_merge
+        self._parts_by_age = defaultdict(list, {0: [first]})
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Compute and store more rows, and return just those read back."""
+        added = carried = self._scratch.save(rows)
+        for age in count():
+            self._parts_by_age[age].append(carried)
+            if len(self._parts_by_age[age]) < self._parts_per_merge:
+                return added
+            carried = self._scratch.save(reduce(DataFrame.unionByName, self._parts_by_age.pop(age)))
+
+    def read(self) -> DataFrame:
+        """All rows so far."""
+        return reduce(DataFrame.unionByName, chain(*self._parts_by_age.values()))
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     file_system, path = _locate(spark, folder)

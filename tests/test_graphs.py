@@ -104,7 +104,7 @@ def test_reach_equals_a_breadth_first_search(spark):
     assert reach_of(spark, rows, stale_funds) == expected
 
 
-def test_reach_writes_each_fund_of_a_deep_branching_graph_once(spark):
+def test_reach_does_not_rewrite_a_deep_branching_graph_in_every_pass(spark):
     rows = [(fund, str(fund // 2 * 2 - step), 1) for fund in range(2, 26) for step in (1, 2)]
     with saved_tables() as saved:
         assert reach_of(spark, rows, [0, 1]) == {fund: (fund // 2, 0) for fund in range(2, 26)}
