@@ -8,7 +8,7 @@ control string of that form.
 import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundwatch.llm.expressions import let, running_sums
@@ -99,6 +99,30 @@ def loss_text(formatted: Column, loss_spans: Column) -> Column:
     return F.array_join(F.transform(F.flatten(F.transform(blocks, under)), unescape), "")
 
 
+def read_back(chats: DataFrame) -> DataFrame:
+    """What a trainer will find in each row of ``conv_id, formatted, loss_spans``, as checksums.
+
+    Returns ``conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars``. The first
+    digest is of each turn's role and text, each followed by a line break, and the second of the
+    ``loss_text``. Both come from the output alone, so they can be held against the source log.
+    """
+    parsed = chats.select(
+        "conv_id",
+        parse_turns(F.col("formatted")).alias("turns"),
+        loss_text(F.col("formatted"), F.col("loss_spans")).alias("learned"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
+    return parsed.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
 def _range(text: Column, start: Column, end: Column) -> Column:
     return F.substr(text, start + 1, end - start)
 

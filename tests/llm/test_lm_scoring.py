@@ -4,13 +4,14 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fundwatch.llm import hidden_markov, queries
 from fundwatch.llm.hidden_markov import END, HiddenMarkov
 from fundwatch.llm.lm_scoring import score_documents, train_language_model
-from fundwatch.llm.token_blocks import Block, token_blocks
+from fundwatch.llm.token_blocks import END_TOKEN, Block, block_maker, token_blocks
 from tests.llm.support import assert_agrees_with_sql, documents, odd_documents, prose, write_corpus
 from tests.support import by_key
 
@@ -85,6 +86,21 @@ def test_a_text_of_millions_of_words_is_counted_in_bounded_memory():
     assert peak < 150 * 2**20
 
 
+def test_a_text_of_twenty_megabytes_is_split_whole_in_bounded_memory():
+    words = np.array([f"w{number:04d}" for number in range(5000)], object)
+    numbers = np.random.default_rng(1).integers(0, len(words), 3_400_000)
+    docs = pa.record_batch({"doc_id": [1], "text": [" ".join(words[numbers])]})
+    tracemalloc.start()
+    try:
+        [row] = block_maker(pa.array([END_TOKEN, *words]))(iter([docs]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    block = Block.of(row)
+    assert np.array_equal(block.symbols[block.codes], np.append(numbers + 1, END))
+    assert peak < 250 * 2**20
+
+
 def chain_and_streams(spark, model, texts) -> tuple[HiddenMarkov, list[np.ndarray]]:
     """A model whose words are all held, as one table, and each text in its symbols."""
     blocks = token_blocks(documents(spark, enumerate(texts)).coalesce(1), model.frequent["token"])
