@@ -108,6 +108,7 @@ def _database(
     options_from_env: Mapping[str, str] | None = None,
     connections: int = DEFAULT_CONNECTIONS,
     work_schema: str | None = None,
+    max_listed_ids: int | None = None,
 ) -> Database:
     secrets = {option: os.environ[name] for option, name in (options_from_env or {}).items()}
-    return Database(url, {**(options or {}), **secrets}, connections, work_schema)
+    return Database(url, {**(options or {}), **secrets}, connections, work_schema, max_listed_ids)

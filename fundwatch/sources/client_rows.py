@@ -9,6 +9,9 @@ The list stays a Spark table, and reaches a database in one of two ways:
 
 Either way the id column is compared bare, so an index on it is used, and a client with very many
 rows is shared by several connections.
+
+A list that names much of a table's clients costs more look-ups than it saves rows. Beyond
+``Database.max_listed_ids`` the table is therefore read once, in ranges, and joined in Spark.
 """
 
 from collections.abc import Collection, Iterator, Mapping
@@ -20,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundwatch.relational import lookup
 from fundwatch.session import map_concurrently
 from fundwatch.sources.database import FETCH_ROWS, Database, DatabaseTable, OpenTable
 from fundwatch.sources.folders import Scratch
@@ -44,24 +48,38 @@ def fetch_client_rows(
     if not isinstance(clients, DataFrame):
         clients = spark.createDataFrame([(int(one),) for one in clients], "client_id bigint")
     ids = scratch.save(clients.select(F.col("client_id").cast("long")).dropna().distinct())
+    logins = {place.database for place in tables.values()}
+    filtering = {login for login in logins if _takes_list(login, ids)}
 
     def fetch(name: str) -> DataFrame:
         place = tables[name]
         table = place.open(spark, SCHEMAS[name])
         typed = partial(conform, table=name, source_names=place.source_names)
         schema, column = typed(table.rows()).schema, table.column("client_id")
-        wanted = nullcontext(as_numbers[place.database.url])
+        if place.database not in filtering:
+            return scratch.save(typed(_filtered_by_spark(table, column, ids)))
+        wanted = nullcontext(as_numbers[place.database])
         if isinstance(column.dataType, T.StringType):
             wanted = _sent(_as_stored(table, column, ids), place.database, scratch)
         with wanted as sent:
             return scratch.save_all(map(typed, _pages(table, column.name, sent)), schema)
 
     with ExitStack() as stack:
-        used = {place.database.url: place.database for place in tables.values()}
-        as_numbers = {url: stack.enter_context(_sent(ids, used[url], scratch)) for url in used}
+        as_numbers = {login: stack.enter_context(_sent(ids, login, scratch)) for login in filtering}
         return dict(zip(tables, map_concurrently(spark, fetch, tables)))
 
 
+def _takes_list(database: Database, ids: DataFrame) -> bool:
+    return database.max_listed_ids is None or ids.count() <= database.max_listed_ids
+
+
+def _filtered_by_spark(table: OpenTable, column: T.StructField, ids: DataFrame) -> DataFrame:
+    """The wanted rows as stored, so that a malformed row of another client stops nothing."""
+    rows = table.rows(table.conditions())
+    keyed = rows.select(F.col(column.name).try_cast("long").alias("id"), F.struct("*").alias("row"))
+    return lookup(keyed, ids.toDF("id"), "id", "left_semi").select("row.*")
+
+
 def _pages(table: OpenTable, column: str, sent: str | DataFrame) -> Iterator[DataFrame]:
     """The wanted rows, one page of statements at a time."""
 

@@ -25,6 +25,7 @@ SPLIT_COLUMNS = (
     "nav_date dt_datmov id client_id account_code tax_id fund_id cod_isin fund_code fund_name"
 ).split()
 
+_DRIVER_REGISTRY = "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry"
 _IDENTIFIER = re.compile(r"[A-Za-z_][\w$#]*(\.[A-Za-z_][\w$#]*)*")
 
 Bound = int | date
@@ -36,12 +37,14 @@ class Database:
 
     ``connections`` is how many may be open for one table at a time. ``work_schema`` names a schema
     in which a job may keep a table of its own while it runs; without one, it only ever reads.
+    A list of more than ``max_listed_ids`` clients is not sent to it; Spark then filters the rows.
     """
 
     url: str = field(repr=False)
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False, hash=False)
     connections: int = DEFAULT_CONNECTIONS
     work_schema: str | None = None
+    max_listed_ids: int | None = None
 
     def load(
         self, spark: SparkSession, conditions: list[str] | None = None, **options: str
@@ -59,6 +62,9 @@ class Database:
 
     def execute(self, spark: SparkSession, statement: str) -> None:
         """Run a statement that returns no rows."""
+        if driver := self.options.get("driver"):
+            # Java does not see a driver among the job's own jars until Spark has registered it.
+            getattr(spark._jvm, _DRIVER_REGISTRY).register(driver)
         properties = spark._jvm.java.util.Properties()
         for name, value in self.options.items():
             properties.setProperty(name, str(value))

@@ -2,6 +2,8 @@
 
 import random
 import re
+import shutil
+import subprocess
 from collections import Counter
 from contextlib import closing, contextmanager
 from dataclasses import replace
@@ -25,6 +27,25 @@ from tests.support import arrow_table, bag, make_table, plan_of, settings
 RUN_TIME = datetime(2022, 3, 14, 17)
 SQL_TYPES = {"string": "VARCHAR(3000)", "timestamp_ntz": "TIMESTAMP"}
 
+# A made-up vendor's JDBC driver, which is Derby under another address.
+VENDOR_DRIVER = """
+import java.sql.*;
+import java.util.Properties;
+
+public class VendorDriver implements Driver {
+    public boolean acceptsURL(String url) { return url.startsWith("jdbc:vendor:"); }
+    public Connection connect(String url, Properties info) throws SQLException {
+        if (!acceptsURL(url)) return null;
+        return DriverManager.getConnection(url.replace(":vendor:", ":derby:"), info);
+    }
+    public DriverPropertyInfo[] getPropertyInfo(String url, Properties info) { return null; }
+    public int getMajorVersion() { return 1; }
+    public int getMinorVersion() { return 0; }
+    public boolean jdbcCompliant() { return false; }
+    public java.util.logging.Logger getParentLogger() { return null; }
+}
+"""
+
 
 def new_database(spark, attributes: str = "", **options) -> Database:
     url = f"jdbc:derby:memory:test{uuid4().hex}"
@@ -154,6 +175,51 @@ def test_an_empty_list_fetches_nothing(spark, work_schema):
         assert lent.collect() == [] and lent.columns == SCHEMAS["lent"].names
 
 
+def test_a_read_only_login_does_not_use_the_table_that_another_login_uploaded(spark):
+    writer = new_database(spark, connections=1, work_schema="jobs")
+    reader = replace(writer, work_schema=None)
+    places = {
+        "lent": create(spark, reader, "lent", [(1,), (2,)]),
+        "equity": create(spark, writer, "equity", [(1,), (2,)]),
+    }
+    with Scratch(spark) as scratch, recorded_reads() as reads:
+        fetched = Sources(spark, places).read_for_clients(list(places), [2], scratch)
+        assert all(bag(rows, "client_id") == {(2,): 1} for rows in fetched.values())
+    joins_upload = {table: "FROM jobs." in conditions[0] for table, conditions, _ in reads}
+    assert joins_upload == {"lent": False, "equity": True}
+
+
+@pytest.mark.skipif(not shutil.which("javac"), reason="needs a Java compiler")
+def test_a_list_is_uploaded_through_a_driver_that_came_as_a_jar_of_the_job(spark, tmp_path):
+    (tmp_path / "VendorDriver.java").write_text(VENDOR_DRIVER)
+    for command in ("javac VendorDriver.java", "jar cf vendor.jar VendorDriver.class"):
+        subprocess.run(command.split(), cwd=tmp_path, check=True)
+    spark.sql(f"ADD JAR '{tmp_path}/vendor.jar'")
+    derby = new_database(spark)
+    url = derby.url.replace(":derby:", ":vendor:")
+    vendor = Database(url, {"driver": "VendorDriver"}, work_schema="jobs")
+    with vendor.uploaded(spark.range(3)) as name:
+        assert bag(derby.load(spark, dbtable=name)) == {(0,): 1, (1,): 1, (2,): 1}
+    assert user_tables(spark, derby) == set()
+
+
+@pytest.mark.parametrize("max_listed_ids", [2, 3])
+def test_a_list_over_the_limit_is_not_sent_and_gives_the_same_rows(spark, max_listed_ids):
+    database = new_database(spark, connections=2, max_listed_ids=max_listed_ids)
+    shares = [{"client_id": client, "cod_isin": "BR01"} for client in (7, 7, 8, 9, None)]
+    loans = [{"client_id": spelling} for spelling in ("7", "007", "8", "9 ", "seven", None)]
+    places = {
+        "equity": create(spark, database, "equity", shares),
+        "lent": create(spark, database, "lent", loans, client_id="VARCHAR(20)"),
+    }
+    with Scratch(spark) as scratch, recorded_reads() as reads:
+        fetched = Sources(spark, places).read_for_clients(list(places), [7, 7, 9, 10], scratch)
+        assert bag(fetched["equity"]) == bag(make_table(spark, "equity", shares[:2] + shares[3:4]))
+        assert bag(fetched["lent"], "client_id") == {(7,): 2, (9,): 1}
+    is_listed = {" IN (" in sql for table, sent, _ in reads if table in places for sql in sent}
+    assert is_listed == {max_listed_ids == 3}
+
+
 def test_a_daily_run_from_databases_equals_the_reports_from_files(spark, awkward_dir, tmp_path):
     rows = awkward_rows(seed=1)
     database = new_database(spark, connections=2, work_schema="jobs")
