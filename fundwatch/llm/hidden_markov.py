@@ -82,9 +82,9 @@ class HiddenMarkov:
             lanes = _folded(own)
             likelihood = self._likelihood(lanes)
             forward, scales = self._recursion(likelihood, entry)
-            likelihood[_RESCALED] *= 1 / scales[_RESCALED, None]
-            own_moves, occupancy = self._smoothed(likelihood, forward, after)
-            for state in range(size):
+            own_moves, occupancy = self._smoothed(lanes, likelihood, forward, scales, after)
+            counts[size + END, 0] += np.count_nonzero(lanes == END)
+            for state in range(1, size):
                 np.add.at(counts[size:, state], lanes.ravel(), occupancy[:, state].ravel())
             moves, entry = moves + own_moves, forward[-1, :, -1].copy()
             log_probability += np.log10(scales[_RESCALED]).sum()
@@ -99,20 +99,26 @@ class HiddenMarkov:
     def _by_state(self) -> np.ndarray:
         return np.ascontiguousarray(self.emission.T)
 
-    def _likelihood(self, lanes: np.ndarray) -> np.ndarray:
+    def _likelihood(self, lanes: np.ndarray, name: str = "likelihood") -> np.ndarray:
         """Emission probabilities by step, state and lane."""
-        likelihood = self.room.array("likelihood", len(self.transition), *lanes.shape)
+        likelihood = self.room.array(name, len(self.transition), *lanes.shape)
         return self._by_state.take(lanes, axis=1, out=likelihood, mode="clip").swapaxes(0, 1)
 
     def _smoothed(
-        self, likelihood: np.ndarray, forward: np.ndarray, after: np.ndarray
+        self,
+        lanes: np.ndarray,
+        likelihood: np.ndarray,
+        forward: np.ndarray,
+        scales: np.ndarray,
+        after: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray]:
         """The moves of ``_step_back``, and P(state | whole text) by step, state and lane.
 
         The backward recursion is linear in what it starts from. So a lane that started from a
-        wrong guess is mended by running it on the error, and adding that.
+        wrong guess is mended by running it on the error, and adding that. The result takes the
+        place of ``likelihood``.
         """
-        n_steps, size, n_lanes = likelihood.shape
+        _, size, n_lanes = likelihood.shape
 
         def handed_back(arriving: np.ndarray) -> np.ndarray:
             exits = self.transition @ np.column_stack([arriving[:, 1:], after])
@@ -120,21 +126,22 @@ class HiddenMarkov:
 
         run_up = self.room.array("again", _RUN_UP + 1, size, n_lanes)
         _step_through(self.transition, likelihood[_RUN_UP - 1 :: -1], 1, run_up)
-        exits = handed_back(run_up[-1])
-        occupancy = self.room.array("way -1", size, n_steps, n_lanes).swapaxes(0, 1)
-        moves, arriving = _step_back(self.transition, likelihood, forward, exits, occupancy)
+        exits, occupancy = handed_back(run_up[-1]), likelihood
+        moves, arriving = _step_back(self.transition, occupancy, forward, scales, exits)
         while True:
             error = handed_back(arriving) - exits
             wrong = np.flatnonzero((abs(error) > _ROUNDING * abs(exits)).any(axis=0))
             if not len(wrong):
                 return moves, occupancy
-            missed, error = self.room.array("again", n_steps, size, len(wrong)), error[:, wrong]
-            more, late = _step_back(self.transition, likelihood, forward, error, missed, wrong)
+            missed, error = self._likelihood(lanes[:, wrong], "way -1"), error[:, wrong]
+            before = self.room.array("again", len(forward), size, len(wrong))
+            forward.take(wrong, axis=2, out=before, mode="clip")
+            more, late = _step_back(self.transition, missed, before, scales[:, wrong], error)
             moves += more
             exits[:, wrong] += error
             arriving[:, wrong] += late
-            for own, mended in zip(occupancy, missed):
-                own[:, wrong] += mended
+            for state in range(1, size):
+                occupancy[:, state, wrong] += missed[:, state]
 
     def _recursion(
         self, likelihood: np.ndarray, first: np.ndarray, way: int = 1
@@ -232,22 +239,22 @@ def _step_back(
     transition: np.ndarray,
     likelihood: np.ndarray,
     forward: np.ndarray,
+    scales: np.ndarray,
     exits: np.ndarray,
-    out: np.ndarray,
-    lanes: np.ndarray | slice = slice(None),
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The backward recursion in some lanes, on likelihoods divided by the forward scales.
+    """The backward recursion in each lane, with the scales of the forward one.
 
-    With those, forward times backward adds up to the same at every step, and goes to ``out`` as it
-    is. Returns the expected moves divided by ``transition``, and for each lane's first step
+    With those, forward times backward adds up to the same at every step. It overwrites the step's
+    ``likelihood``, which is in the processor's cache just then, as tasks compete for memory access.
+    Returns the expected moves divided by ``transition``, and for each lane's first step
     P(this symbol and all later ones | state), up to a factor.
     """
-    moves, backward, later = np.zeros(transition.shape), exits.copy(), forward[-1][:, lanes]
-    arriving = np.empty(backward.shape)
+    moves, backward, arriving = np.zeros(transition.shape), exits.copy(), np.empty(exits.shape)
     for step in reversed(range(len(likelihood))):
-        np.multiply(later, backward, out=out[step])
-        np.multiply(likelihood[step][:, lanes], backward, out=arriving)
+        np.multiply(likelihood[step], backward, out=arriving)
+        np.multiply(forward[step + 1], backward, out=likelihood[step])
+        if (step + 1) % _STEPS_BETWEEN_RESCALING == 0:
+            arriving *= 1 / scales[step]
         np.matmul(transition, arriving, out=backward)
-        later = forward[step][:, lanes]
-        moves += later @ arriving.T
+        moves += forward[step] @ arriving.T
     return moves, arriving
