@@ -6,15 +6,30 @@ neighbour's neighbour is likely to be near (Dong et al., "Efficient K-Nearest Ne
 Construction", 2011). That is repeated until the lists settle.
 
 A crowded group, such as many copies of one vector, is dealt at random into several.
+
+Most of the cost is in sending each vector to its groups. So it travels as a *code* of a quarter of
+its size, and only to groups whose members have not all met. The vectors themselves are used once
+more at the end, to rank the neighbours found.
 """
 
+import math
+
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundwatch.models import vector_blocks
-from fundwatch.models.vector_blocks import MATCH_SCHEMA, SEAT_SCHEMA, best_matches, projected_cells
+from fundwatch.models.vector_blocks import (
+    CODE_SCHEMA,
+    MATCH_SCHEMA,
+    SEAT_SCHEMA,
+    best_matches,
+    code_error,
+    encoded,
+    projected_cells,
+    true_similarities,
+)
 from fundwatch.relational import lookup
 from fundwatch.session import shuffle_partitions
 from fundwatch.sources.folders import Scratch, materialize
@@ -24,6 +39,13 @@ cloudpickle.register_pickle_by_value(vector_blocks)
 GROUP_ROWS = 64
 PROJECTIONS = 6
 
+# A seat in a large cell costs no more to send than one in a small cell, and a better start saves
+# passes. So cells are this large, unless that would put all vectors into one.
+LARGE_CELL_ROWS = 16_384
+
+# Small groups are handed to NumPy in bundles of about this many seats.
+BUNDLE_ROWS = 8192
+
 # Lists are kept this much longer than asked for, as the spare places lead to better neighbours.
 SPARE_NEIGHBOURS = 10
 
@@ -43,61 +65,105 @@ def nearest_neighbours(vectors: DataFrame, count: int, group_rows: int = GROUP_R
     group_rows = max(group_rows, 4 * kept)
     with Scratch(vectors.sparkSession) as scratch:
         vectors = scratch.save(vectors.select("id", "vector"))
-        size = vectors.count()
-        bits = (size // group_rows).bit_length()
+        size, dimensions = vectors.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
+        cell_rows = max(group_rows, LARGE_CELL_ROWS) if size > LARGE_CELL_ROWS else group_rows
+        bits = (size // cell_rows).bit_length()
+        bundles = max(1, math.ceil(2 * kept * size / BUNDLE_ROWS))
+        codes = scratch.save(vectors.mapInArrow(lambda batches: map(encoded, batches), CODE_SCHEMA))
 
         def cells(batches):
             return (projected_cells(batch, PROJECTIONS, bits) for batch in batches)
 
-        def compared(seats: DataFrame) -> DataFrame:
-            return _compared(scratch.save(_dealt(seats, group_rows)), vectors, kept)
-
-        seats = vectors.mapInArrow(cells, SEAT_SCHEMA)
-        found = compared(seats.withColumn("to_beat", F.lit(_BELOW_ANY_SIMILARITY)))
+        seats = vectors.mapInArrow(cells, SEAT_SCHEMA).withColumn("is_new", F.lit(True))
+        seats = scratch.save(_dealt(seats, cell_rows))
+        members = codes.withColumn("to_beat", F.lit(_BELOW_ANY_SIMILARITY))
+        found = _compared(seats, members, kept, bundles)
         while True:
             lists = scratch.save(_top(found, kept))
             wanted = lists.where(F.col("rank") <= count)
             if wanted.where("is_new").count() <= SETTLED_SHARE * count * size:
-                return materialize(wanted.drop("is_new"), "neighbours")
+                contenders = _contenders(lists, count, 2 * code_error(dimensions))
+                return materialize(_truly_ranked(contenders, vectors, count), "neighbours")
+            seats = scratch.save(_dealt(_introductions(lists), group_rows, before=seats))
+            members = _with_to_beat(codes, lists, kept)
             known = lists.drop("rank").withColumn("is_new", F.lit(False))
-            found = known.unionByName(compared(_introductions(lists, kept)))
+            found = known.unionByName(_compared(seats, members, kept, bundles))
 
 
-def _introductions(lists: DataFrame, kept: int) -> DataFrame:
+def _introductions(lists: DataFrame) -> DataFrame:
     """A group around each vector: those that it lists, and those that list it."""
-    pairs = lists.select("id", "neighbour")
-    seats = pairs.union(pairs.select("neighbour", "id")).toDF("id", "group").distinct()
-    last = lists.where(F.col("rank") == kept).select("id", F.col("similarity").alias("to_beat"))
-    return lookup(seats, last, "id", "left").fillna({"to_beat": _BELOW_ANY_SIMILARITY})
+    pairs = lists.select("id", F.col("neighbour").alias("group"), "is_new")
+    seats = pairs.union(pairs.select("group", "id", "is_new"))
+    return seats.groupBy("id", "group").agg(F.bool_and("is_new").alias("is_new"))
 
 
-def _dealt(seats: DataFrame, group_rows: int) -> DataFrame:
-    """Add the ``part`` of its group that each seat is in."""
-    parts = seats.groupBy("group").agg(F.ceil(F.count("*") / group_rows).alias("parts"))
-    part = F.pmod(F.xxhash64("group", "id"), "parts")
-    return lookup(seats, parts, "group").withColumn("part", part).drop("parts")
+def _with_to_beat(rows: DataFrame, lists: DataFrame, rank: int) -> DataFrame:
+    """Add ``to_beat``: the similarity at this rank in the list of the row's ``id``."""
+    at_rank = lists.where(F.col("rank") == rank).select("id", F.col("similarity").alias("to_beat"))
+    return rows.join(at_rank, "id", "left").fillna({"to_beat": _BELOW_ANY_SIMILARITY})
+
+
+def _dealt(seats: DataFrame, group_rows: int, before: DataFrame | None = None) -> DataFrame:
+    """Add the ``part`` of its group that each seat is in, and the group's number of ``parts``.
+
+    Where that number is not the one of the pass ``before``, all seats are in new company. An
+    undivided group without any new seat is left out.
+    """
+    parts, redealt = F.col("parts"), F.lit(False)
+    groups = seats.groupBy("group").agg(
+        F.ceil(F.count("*") / group_rows).alias("parts"), F.bool_or("is_new").alias("has_new")
+    )
+    if before is not None:
+        divided = before.where(parts > 1).groupBy("group").agg(F.max(parts).alias("parts_before"))
+        groups = groups.join(divided, "group", "left")
+        redealt = parts != F.coalesce("parts_before", F.lit(1))
+    part = F.pmod(F.xxhash64("group", "id"), parts)
+    return lookup(seats, groups.where(F.col("has_new") | redealt | (parts > 1)), "group").select(
+        "id", "group", part.alias("part"), parts, (F.col("is_new") | redealt).alias("is_new")
+    )
 
 
-def _compared(seats: DataFrame, vectors: DataFrame, kept: int) -> DataFrame:
-    def matches(members: pa.Table) -> pa.Table:
-        return best_matches(members, kept)
+def _compared(seats: DataFrame, members: DataFrame, kept: int, bundles: int) -> DataFrame:
+    def matches(bundle: pa.Table) -> pa.Table:
+        return best_matches(bundle, kept)
 
     return (
-        lookup(seats, vectors, "id")
+        lookup(seats.drop("parts"), members, "id")
+        .withColumn("bundle", F.pmod(F.xxhash64("group", "part"), F.lit(bundles)))
         # A fixed width, as the work is in the products and not in the size of the groups.
-        .repartition(shuffle_partitions(seats.sparkSession), "group", "part")
-        .groupBy("group", "part")
+        .repartition(shuffle_partitions(seats.sparkSession), "bundle")
+        .groupBy("bundle")
         .applyInArrow(matches, MATCH_SCHEMA)
         .withColumn("is_new", F.lit(True))
     )
 
 
 def _top(matches: DataFrame, count: int) -> DataFrame:
-    best_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour")
+    """Each vector's best matches. A pair that several groups found has one similarity and rank."""
+    return (
+        matches.withColumn("rank", F.dense_rank().over(_best_first()))
+        .where(F.col("rank") <= count)
+        .groupBy("id", "rank", "neighbour", "similarity")
+        .agg(F.bool_and("is_new").alias("is_new"))
+    )
+
+
+def _contenders(lists: DataFrame, count: int, margin: float) -> DataFrame:
+    """The first ``count`` of each list, and those that may be behind them by rounding alone."""
+    close = F.col("similarity") >= F.col("to_beat") - margin
+    return _with_to_beat(lists, lists, count).where(close).select("id", "neighbour")
+
+
+def _truly_ranked(pairs: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
     return (
-        matches.groupBy("id", "neighbour")
-        .agg(F.max("similarity").alias("similarity"), F.bool_and("is_new").alias("is_new"))
-        .withColumn("rank", F.row_number().over(best_first))
+        lookup(pairs, vectors.toDF("neighbour", "other"), "neighbour")
+        .join(vectors, "id")
+        .mapInArrow(lambda batches: map(true_similarities, batches), MATCH_SCHEMA)
+        .withColumn("rank", F.row_number().over(_best_first()))
         .where(F.col("rank") <= count)
-        .select("id", "rank", "neighbour", "similarity", "is_new")
+        .select("id", "rank", "neighbour", "similarity")
     )
+
+
+def _best_first() -> WindowSpec:
+    return Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour")

@@ -3,15 +3,37 @@
 This module is sent to the executors with each task, so it imports nothing else of the package.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
+CODE_SCHEMA = "id bigint, code binary"
 SEAT_SCHEMA = "id bigint, group bigint"
 MATCH_SCHEMA = "id bigint, neighbour bigint, similarity double"
 
 # Similarities are rounded, so that equal vectors tie in whichever block they are multiplied.
 _SIMILARITY_DECIMALS = 12
 
+_CODE_TYPE = np.dtype("<i2")
+_CODE_STEPS = 32_767
+
+# A large group is multiplied with this many of its members at a time.
+_SLICE_ROWS = 128
+
+
+def encoded(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Each vector's ``code``: its direction, in whole numbers of 16 bits."""
+    vectors = _as_matrix(pa.table(batch))
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True) * _CODE_STEPS
+    codes = [row.tobytes() for row in scaled.round().astype(_CODE_TYPE)]
+    return pa.record_batch({"id": batch["id"], "code": pa.array(codes, pa.binary())})
+
+
+def code_error(dimensions: int) -> float:
+    """The most by which the cosine of two codes can differ from that of their vectors."""
+    return dimensions**0.5 / _CODE_STEPS
+
 
 def projected_cells(batch: pa.RecordBatch, projections: int, bits: int) -> pa.RecordBatch:
     """Each vector's cell in each projection: on which side of ``bits`` random planes it lies.
@@ -26,19 +48,56 @@ def projected_cells(batch: pa.RecordBatch, projections: int, bits: int) -> pa.Re
     return pa.record_batch({"id": np.tile(batch["id"], projections), "group": groups.ravel()})
 
 
-def best_matches(members: pa.Table, count: int) -> pa.Table:
-    """For each member, the ``count`` most similar others, if they exceed its ``to_beat``."""
-    ids, vectors = members["id"].to_numpy(), _as_matrix(members)
-    similarity = (vectors @ vectors.T).round(_SIMILARITY_DECIMALS)
-    np.fill_diagonal(similarity, -np.inf)
-    best = np.lexsort((np.broadcast_to(ids, similarity.shape), -similarity))[:, :count]
-    values = np.take_along_axis(similarity, best, axis=1)
-    row, place = np.nonzero(values > members["to_beat"].to_numpy()[:, None])
-    return pa.table(
-        {"id": ids[row], "neighbour": ids[best[row, place]], "similarity": values[row, place]}
+def best_matches(seats: pa.Table, count: int) -> pa.Table:
+    """For each seat, the ``count`` most similar in its part of its group, going by their codes.
+
+    Only matches that exceed the seat's ``to_beat``, and in which a seat ``is_new``, are returned.
+    """
+    seats = seats.sort_by([(name, "ascending") for name in ("group", "part", "id")])
+    ids, groups, parts, to_beat, is_new = (
+        seats[name].to_numpy() for name in ("id", "group", "part", "to_beat", "is_new")
     )
+    codes = np.frombuffer(b"".join(seats["code"].to_numpy()), _CODE_TYPE).reshape(len(ids), -1)
+    cuts = 1 + np.flatnonzero((groups[1:] != groups[:-1]) | (parts[1:] != parts[:-1]))
+    found = [
+        (start + row, start + other, similarity)
+        for start, end in zip([0, *cuts], [*cuts, len(ids)])
+        for row, other, similarity in _best_in_group(codes[start:end], to_beat[start:end], count)
+    ]
+    row, other, similarity = map(np.concatenate, zip(*found))
+    matches = pa.table({"id": ids[row], "neighbour": ids[other], "similarity": similarity})
+    return matches.filter(is_new[row] | is_new[other])
+
+
+def true_similarities(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The cosine of each pair's ``vector`` and ``other``."""
+    pairs = pa.table(batch)
+    cosines = (_as_matrix(pairs) * _as_matrix(pairs, "other")).sum(axis=1)
+    similarity = pa.array(cosines.round(_SIMILARITY_DECIMALS))
+    return batch.select(["id", "neighbour"]).append_column("similarity", similarity)
+
+
+def _best_in_group(
+    codes: np.ndarray, to_beat: np.ndarray, count: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows, their best other rows and the similarities, in slices. Ties go to the earlier row."""
+    # Sums of these whole numbers are exact, so a pair has the very same cosine in every group.
+    codes = codes.astype(np.float64)
+    lengths = np.sqrt((codes * codes).sum(axis=1))
+    for start in range(0, len(codes), _SLICE_ROWS):
+        rows = slice(start, start + _SLICE_ROWS)
+        similarity = codes[rows] @ codes.T / (lengths[rows, None] * lengths)
+        np.fill_diagonal(similarity[:, rows], -np.inf)
+        good = similarity > to_beat[rows, None]
+        if len(codes) > count:
+            good &= similarity >= np.partition(similarity, -count, axis=1)[:, -count, None]
+        row, other = np.nonzero(good)
+        values = similarity[row, other]
+        place = np.arange(len(row)) - row.searchsorted(row)
+        best = np.lexsort((-values, row))[place < count]
+        yield start + row[best], other[best], values[best]
 
 
-def _as_matrix(block: pa.Table) -> np.ndarray:
-    """The ``vector`` column of a block that is not empty, with one row per vector."""
-    return block["vector"].combine_chunks().flatten().to_numpy().reshape(block.num_rows, -1)
+def _as_matrix(block: pa.Table, column: str = "vector") -> np.ndarray:
+    """A column of vectors of a block that is not empty, with one row per vector."""
+    return block[column].combine_chunks().flatten().to_numpy().reshape(block.num_rows, -1)

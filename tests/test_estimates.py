@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundwatch.clock import weekdays
-from fundwatch.models import lateness, lending_rates, restatements, risk_clusters
+from fundwatch.models import lateness, lending_rates, neighbours, restatements, risk_clusters
 from fundwatch.models.neighbours import nearest_neighbours
 from fundwatch.models.stale_prices import stale_price_estimate
 from fundwatch.operators.securities import approx_security_holders
@@ -152,6 +152,23 @@ def test_comparisons_per_vector_stay_nearly_flat_over_a_tenfold_range(spark):
     assert comparisons_per_vector(4000) < 1.6 * comparisons_per_vector(400)
 
 
+def test_large_cells_and_settled_groups_spare_seats(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LARGE_CELL_ROWS", 256, raising=False)
+    ids, vectors = np.arange(1000), unit_length(np.random.default_rng(5).normal(size=(1000, 20)))
+    table = spark.createDataFrame(pa.table({"id": ids, "vector": list(vectors)}))
+    with saved_tables() as saved:
+        assert_good_neighbours(frame(nearest_neighbours(table, 5)), ids, vectors)
+    assert sum(each.num_rows for each in saved if "part" in each.column_names) < 45 * len(ids)
+
+
+def test_neighbours_closer_than_their_codes_are_ranked_by_true_similarity(spark):
+    angles = np.array([0, *(0.5 - 1e-8 * np.arange(8))])
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])
+    table = spark.createDataFrame(pa.table({"id": np.arange(9), "vector": list(vectors)}))
+    found = nearest_neighbours(table, 5).where("id = 0")
+    assert by_key(found, "rank", "neighbour") == {1: 8, 2: 7, 3: 6, 4: 5, 5: 4}
+
+
 def test_clusters_are_settled_and_tighter_than_quartiles(spark, data_dir):
     exact = sql_frame(
         data_dir,
