@@ -1,6 +1,6 @@
 """Faults in the price history that the daily check cannot see."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundwatch.functions.dates import weekdays_between
@@ -10,6 +10,7 @@ from fundwatch.operators.prices import (
     daily_prices,
     first_loaded,
     fund_history,
+    price_histories,
     price_rows,
     with_previous_price,
 )
@@ -45,19 +46,32 @@ def nav_gaps(nav: DataFrame) -> DataFrame:
 
 def frozen_navs(nav: DataFrame, min_prices: int = 5) -> DataFrame:
     """Runs of at least ``min_prices`` equal prices: funds that look fresh but are not revalued."""
-    moves_so_far = F.count_if(F.col("nav") != F.col("prev_nav")).over(fund_history())
+    history, price, opens, closes = fund_history(), F.col("nav"), F.col("opens"), F.col("closes")
+    marks = {
+        "position": F.row_number().over(history).cast("bigint"),
+        "opens": ~price.eqNullSafe(F.lag(price).over(history)),
+        "closes": ~price.eqNullSafe(F.lead(price).over(history)),
+    }
+
+    def at_start(name: str) -> Column:
+        return F.when(opens, F.col(name)).otherwise(F.lag(name).over(history))
+
+    # Most runs are one price long, so grouping by run would hold nearly every price in memory.
+    # Instead only the two ends of each run are kept, and the last looks back at the first.
     return (
-        with_previous_price(daily_prices(nav))
-        .withColumn("run", moves_so_far)
-        .groupBy("fund_id", "run")
-        .agg(
-            F.min("nav_date").alias("start_date"),
-            F.max("nav_date").alias("end_date"),
-            F.count("*").alias("price_count"),
-            F.max("nav").alias("nav"),
+        price_histories(nav)
+        .withColumns(marks)
+        .where(opens != closes if min_prices > 1 else opens | closes)
+        .select(
+            "fund_id",
+            at_start("nav_date").alias("start_date"),
+            F.col("nav_date").alias("end_date"),
+            (F.col("position") - at_start("position") + 1).alias("price_count"),
+            price,
+            closes,
         )
-        .where(F.col("price_count") >= min_prices)
-        .drop("run")
+        .where(closes & (F.col("price_count") >= min_prices))
+        .drop("closes")
     )
 
 
