@@ -20,10 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructType
 
-from fundwatch.relational import no_rows, union_all
+from fundwatch.relational import no_rows, tasks_for, union_all
 from fundwatch.sources.files import replacing_writer
 from fundwatch.sources.folders import child_names, is_complete
 
+MAX_BROADCAST_KEYS = 500_000
+
 _FOLDER_NAME = re.compile(r"batches-(\d+)-(\d+)")
 _BATCH, _REMOVED, _MONTH = "batch_id", "removed", "month"
 
@@ -53,17 +55,33 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later batches do not affect the DataFrame returned."""
-        return self._current(self._live(), F.lit(True))
+        return self._current(self._live())
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose keys occur in ``wanted``."""
+        """The current rows whose keys occur in ``wanted``.
+
+        Keys are far smaller in a file than in memory, so they are counted. A few are broadcast,
+        and more are divided among as many tasks as they need.
+        """
         live, keys = self._live(), wanted.select(*self.keys)
-        in_reach = F.lit(True)
-        if live and self.date_key:
+        if not live:
+            return no_rows(self.spark, self.schema)
+        stored = union_all(map(self._scan, live))
+        if self.date_key:
             keys = keys.where(self._month().isin(self._stored_months(live)))
-            in_reach = F.col(_MONTH).isin(keys.agg(F.collect_set(self._month())).first()[0])
-        found = self._current(live, in_reach).join(keys.distinct(), list(self.keys), "left_semi")
-        return found.select(*self.schema.names)
+            size, months = keys.agg(F.count("*"), F.collect_set(self._month())).first()
+            stored = stored.where(F.col(_MONTH).isin(months))
+        else:
+            size = keys.count()
+        if size <= MAX_BROADCAST_KEYS:
+            keys = F.broadcast(keys)
+        else:
+            tasks = tasks_for(self.spark, size)
+            stored = stored.repartition(tasks, *self.keys)
+            keys = keys.repartition(tasks, *self.keys).hint("shuffle_hash")
+        found = stored.join(keys, list(self.keys), "left_semi")
+        newest = found if len(live) == 1 else self._newest(found)
+        return newest.where(~F.col(_REMOVED)).select(*self.schema.names)
 
     def written_by(self, batch_id: int) -> DataFrame:
         """The rows that one ``upsert`` set."""
@@ -75,10 +93,15 @@ class KeyedTable:
         live = self._live()
         return live[-1].last + 1 if live else 0
 
-    def upsert(self, rows: DataFrame, remove_if: Column | None = None) -> None:
-        """As the next batch, store one row per key, or drop the key where ``remove_if`` holds."""
+    def upsert(
+        self, rows: DataFrame, remove_if: Column | None = None, arranged: bool = False
+    ) -> None:
+        """As the next batch, store one row per key, or drop the key where ``remove_if`` holds.
+
+        Rows that are already ``arranged`` in ranges of months are written without a shuffle.
+        """
         batch_id = self.next_batch()
-        self._write(rows, _Batches(batch_id, batch_id), remove_if)
+        self._write(rows, _Batches(batch_id, batch_id), remove_if, arranged)
 
         span = 1
         while batch_id > 0 and batch_id % (span * self.fold_every) == 0:
@@ -121,10 +144,10 @@ class KeyedTable:
             raise FileNotFoundError(f"{self.path} lacks the folder of batch {live[0].first - 1}")
         return live
 
-    def _current(self, live: list[_Batches], in_reach: Column) -> DataFrame:
+    def _current(self, live: list[_Batches]) -> DataFrame:
         if not live:
             return no_rows(self.spark, self.schema)
-        rows, *later = [self._scan(batches).where(in_reach) for batches in live]
+        rows, *later = map(self._scan, live)
         if later:
             changes = union_all(later)
             # Months without any change need no join.
@@ -154,7 +177,13 @@ class KeyedTable:
         rows = self.spark.read.schema(stored).parquet(self._folder(batches))
         return rows.withColumn(_BATCH, F.lit(batches.last))
 
-    def _write(self, rows: DataFrame, batches: _Batches, remove_if: Column | None = None) -> None:
+    def _write(
+        self,
+        rows: DataFrame,
+        batches: _Batches,
+        remove_if: Column | None = None,
+        arranged: bool = False,
+    ) -> None:
         typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
         removed = F.lit(False) if remove_if is None else remove_if
         rows = rows.select(*typed, removed.alias(_REMOVED))
@@ -164,4 +193,4 @@ class KeyedTable:
             rows = rows.withColumn(_MONTH, self._month())
         # Only the remains of a stopped attempt at these same batches can be in the way.
         folder = self._folder(batches)
-        replacing_writer(rows, folder, [_MONTH] if self.date_key else []).parquet(folder)
+        replacing_writer(rows, folder, [_MONTH] if self.date_key else [], arranged).parquet(folder)

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from fundwatch.functions.amounts import PRICE
 from fundwatch.functions.codes import code_of_id, id_of_code
 from fundwatch.operators.monitoring import as_changes
-from fundwatch.operators.prices import FUND_DAY, daily_prices, on_both_days
-from fundwatch.relational import union_all
+from fundwatch.operators.prices import FUND_DAY, largest_per_day, on_both_days, price_rows
+from fundwatch.relational import thinned, union_all
 from fundwatch.sources.folders import Scratch
 from fundwatch.sources.keyed_table import KeyedTable
 from fundwatch.sources.schemas import DATE, TEXT, schema_of
@@ -40,25 +40,45 @@ def merge_prices(table: KeyedTable, nav: DataFrame) -> None:
 
     Those two rows depend on the prices of three days, which the table itself holds. So a batch
     reads only the months it touches and never goes back to earlier files. Its own files are read
-    once, into one row per fund and day.
+    once. One shuffle, into tasks of bounded size, serves to drop repeats, to pair the days and to
+    file the changes by month.
     """
     with Scratch(table.spark) as scratch:
-        table.upsert(_changes_around(scratch.save(daily_prices(nav)), table))
+        arrived = scratch.save(price_rows(nav).select(*FUND_DAY, "nav"))
+        prices, tasks = thinned(arrived, "fund_id", largest_per_day)
+        stored = scratch.save(_stored_around(prices, table))
+        table.upsert(_affected_changes(prices, stored, tasks), arranged=True)
 
 
-def _changes_around(prices: DataFrame, table: KeyedTable) -> DataFrame:
-    arrived = prices.withColumn("affected", F.lit(True))
+def _stored_around(prices: DataFrame, table: KeyedTable) -> DataFrame:
     day = F.col("nav_date")
-    around = arrived.select(
+    around = prices.select(
         code_of_id(F.col("fund_id")).alias("fund_code"),
         F.explode(F.array(F.date_sub(day, 1), day, F.date_add(day, 1))).alias("nav_date"),
     )
     fund_id = id_of_code(F.col("fund_code")).alias("fund_id")
-    stored = table.lookup(around).select(fund_id, "nav_date", "nav")
+    return table.lookup(around).select(fund_id, "nav_date", "nav")
+
+
+def _affected_changes(prices: DataFrame, stored: DataFrame, tasks: int) -> DataFrame:
+    day = F.col("nav_date")
+    rows = _under_months(union_all([prices.withColumn("affected", F.lit(True)), stored]))
     pairs = (
-        on_both_days(union_all([arrived, stored]))
-        .groupBy(*FUND_DAY)
+        on_both_days(rows.repartitionByRange(tasks, "month", "fund_id"))
+        .where(F.trunc(day, "month") == F.col("month"))
+        .groupBy("month", *FUND_DAY)
         .agg(*[F.max(name).alias(name) for name in ("nav", "prev_nav", "affected")])
         .where(F.col("affected") & F.col("nav").isNotNull())
     )
     return as_changes(pairs)
+
+
+def _under_months(rows: DataFrame) -> DataFrame:
+    """Each row under its own ``month``, and that of a month's last day under the next one too."""
+    day = F.date_add("nav_date", "shift")
+    return (
+        rows.withColumn("shift", F.explode(F.array(F.lit(0), F.lit(1))))
+        .where((F.col("shift") == 0) | (F.dayofmonth(day) == 1))
+        .withColumn("month", F.trunc(day, "month"))
+        .drop("shift")
+    )

@@ -3,11 +3,15 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fundwatch import relational
+from fundwatch.operators.monitoring import nav_changes
 from fundwatch.operators.quality import frozen_navs
-from tests.support import bag, price_table
+from fundwatch.sources import keyed_table
+from fundwatch.streaming.changes import changes_table, merge_prices
+from tests.support import bag, plan_of, price_table
 
 FUNDS = range(60)
 DAYS = [date(2022, 1, 14) + timedelta(days) for days in range(36)]
@@ -46,3 +50,34 @@ def test_short_runs_of_equal_prices(spark, min_prices):
     ends = [(0, 1, 7), (2, 2, 8), (3, 5, 7), (6, 6, 9)]
     runs = [(1, DAYS[first], DAYS[last], last - first + 1, price) for first, last, price in ends]
     assert bag(frozen_navs(nav, min_prices)) == {run: 1 for run in runs if run[3] >= min_prices}
+
+
+def test_a_history_is_shuffled_once_on_its_way_to_the_changes(spark, nav, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, folder):
+        plans.append(plan_of(writer._df))
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    table = changes_table(spark, str(tmp_path))
+    merge_prices(table, nav.where("fund_id > 0 AND nav_date <> DATE '2022-01-31'"))
+    assert "".join(plans).count("Exchange") == 1
+    merge_prices(table, nav.where("fund_id = 0 OR nav_date = DATE '2022-01-31'"))
+    assert bag(table.read()) == bag(nav_changes(nav, DAYS[-1], months=2))
+
+
+@pytest.mark.parametrize("max_keys, join", [(4, "ShuffledHashJoin"), (5, "BroadcastHashJoin")])
+def test_only_a_lookup_of_few_keys_is_broadcast(spark, tmp_path, monkeypatch, max_keys, join):
+    def prices(*rows):
+        dated = price_table(spark, [(fund, DAYS[0], price) for fund, price in rows])
+        return dated.select("fund_id", "nav_date", "nav")
+
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_KEYS", max_keys, raising=False)
+    keys = ["fund_id", "nav_date"]
+    table = keyed_table.KeyedTable(spark, str(tmp_path), prices().schema, keys, "nav_date")
+    table.upsert(prices((1, 1), (2, 1), (3, 1), (4, 1)))
+    table.upsert(prices((2, 2), (3, None)), remove_if=F.col("nav").isNull())
+    found = table.lookup(prices(*[(fund, 0) for fund in (1, 2, 2, 3, 5)]))
+    assert join in plan_of(found)
+    assert bag(found, "fund_id", "nav") == {(1, 1): 1, (2, 2): 1}
