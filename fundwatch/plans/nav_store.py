@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundwatch.functions.amounts import PRICE
+from fundwatch.relational import thinned
 from fundwatch.sources.folders import Scratch
 from fundwatch.sources.keyed_table import KeyedTable
 from fundwatch.sources.schemas import DATE, ID, TEXT, schema_of
@@ -24,24 +25,27 @@ def merge_load(load: DataFrame, folder: str) -> None:
 
     Each key keeps its largest value and the dates of its first and last load. None of these
     depends on order or repetition, so loads may come in any order and be merged twice. Only the
-    months that the load touches are read, and only its own keys are written.
+    months that the load touches are read, and only its own keys are written. One shuffle, into
+    tasks of bounded size, serves both to merge the rows and to file them by month.
     """
     table = nav_store(load.sparkSession, folder)
     load_date = F.col("loaded_at").cast("date")
     arrived = load.dropna(subset=[*STORE_KEYS, "nav"]).select(
         *STORE_KEYS, "nav", load_date.alias("first_load_date"), load_date.alias("last_load_date")
     )
-    if table.next_batch() == 0:
-        table.upsert(_one_per_key(arrived))
-        return
     with Scratch(load.sparkSession) as scratch:
         # Saved, so that the keys looked up are those merged even if the source is still growing.
-        arrived = scratch.save(_one_per_key(arrived))
-        table.upsert(_one_per_key(arrived.unionByName(table.lookup(arrived))))
+        arrived, tasks = thinned(scratch.save(arrived), "fund_id", _one_per_key)
+        rows = (
+            arrived.unionByName(scratch.save(table.lookup(arrived)))
+            .withColumn("month", F.trunc("nav_date", "month"))
+            .repartitionByRange(tasks, "month", *STORE_KEYS)
+        )
+        table.upsert(_one_per_key(rows, "month"), arranged=True)
 
 
-def _one_per_key(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*STORE_KEYS).agg(
+def _one_per_key(rows: DataFrame, *within: str) -> DataFrame:
+    return rows.groupBy(*within, *STORE_KEYS).agg(
         F.max("nav").alias("nav"),
         F.min("first_load_date").alias("first_load_date"),
         F.max("last_load_date").alias("last_load_date"),

@@ -1,7 +1,9 @@
 """Jobs over the whole price history get more tasks as it grows, not larger ones."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from fundwatch import relational
 from fundwatch.operators.monitoring import nav_changes
 from fundwatch.operators.quality import frozen_navs
+from fundwatch.plans.nav_store import merge_load, nav_store
 from fundwatch.sources import keyed_table
 from fundwatch.streaming.changes import changes_table, merge_prices
 from tests.support import bag, plan_of, price_table
@@ -36,6 +39,10 @@ def nav(spark):
     return price_table(spark, rows)
 
 
+def largest_file(folder: Path) -> int:
+    return max(pq.read_metadata(file).num_rows for file in folder.rglob("part-*"))
+
+
 def test_frozen_prices_are_found_in_small_tasks(nav):
     runs = frozen_navs(nav)
     expected = [(f, DAYS[6 * n], DAYS[6 * n + 5], 6, 10 + n) for f in FUNDS for n in range(6)]
@@ -81,3 +88,11 @@ def test_only_a_lookup_of_few_keys_is_broadcast(spark, tmp_path, monkeypatch, ma
     found = table.lookup(prices(*[(fund, 0) for fund in (1, 2, 2, 3, 5)]))
     assert join in plan_of(found)
     assert bag(found, "fund_id", "nav") == {(1, 1): 1, (2, 2): 1}
+
+
+def test_loads_are_merged_in_small_tasks(spark, nav, tmp_path):
+    merge_load(nav.withColumn("nav", F.col("nav") - 1), str(tmp_path))
+    merge_load(nav, str(tmp_path))
+    stored = bag(nav_store(spark, str(tmp_path)).read(), "fund_id", "nav_date", "nav")
+    assert stored == {(f, day, 10 + n // 6): 1 for f in FUNDS for n, day in enumerate(DAYS)}
+    assert largest_file(tmp_path) <= 2 * TASK_ROWS
