@@ -13,8 +13,10 @@ from fundwatch.operators.monitoring import nav_changes
 from fundwatch.operators.quality import frozen_navs
 from fundwatch.plans.nav_store import merge_load, nav_store
 from fundwatch.sources import keyed_table
+from fundwatch.streaming.alerts import alerts_table, maintain_alerts
 from fundwatch.streaming.changes import changes_table, merge_prices
-from tests.support import bag, plan_of, price_table
+from fundwatch.streaming.runner import read_arrivals
+from tests.support import bag, make_table, plan_of, price_table
 
 FUNDS = range(60)
 DAYS = [date(2022, 1, 14) + timedelta(days) for days in range(36)]
@@ -96,3 +98,14 @@ def test_loads_are_merged_in_small_tasks(spark, nav, tmp_path):
     stored = bag(nav_store(spark, str(tmp_path)).read(), "fund_id", "nav_date", "nav")
     assert stored == {(f, day, 10 + n // 6): 1 for f in FUNDS for n, day in enumerate(DAYS)}
     assert largest_file(tmp_path) <= 2 * TASK_ROWS
+
+
+def test_alerts_are_raised_from_a_history_in_small_tasks(spark, nav, tmp_path):
+    nav.write.parquet(f"{tmp_path}/inbox")
+    stream = read_arrivals(spark, f"{tmp_path}/inbox", "nav")
+    registers = [make_table(spark, name, []) for name in ("fund_registry", "fund_accounts")]
+    target = tmp_path / "target"
+    maintain_alerts(stream, *registers, str(target), f"{tmp_path}/checkpoint").awaitTermination()
+    standing = bag(alerts_table(spark, str(target)).read(), "fund_code", "nav_date")
+    assert standing == {(str(fund), day): 1 for fund in FUNDS for day in DAYS[6:30:6]}
+    assert largest_file(target) <= 2 * TASK_ROWS
