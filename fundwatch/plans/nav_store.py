@@ -35,9 +35,9 @@ def merge_load(load: DataFrame, folder: str) -> None:
     )
     with Scratch(load.sparkSession) as scratch:
         # Saved, so that the keys looked up are those merged even if the source is still growing.
-        arrived, tasks = thinned(scratch.save(arrived), "fund_id", _one_per_key)
+        arrived, tasks = thinned(scratch.save_for_shuffle(arrived), "fund_id", _one_per_key)
         rows = (
-            arrived.unionByName(scratch.save(table.lookup(arrived)))
+            arrived.unionByName(scratch.save_for_shuffle(table.lookup(arrived)))
             .withColumn("month", F.trunc("nav_date", "month"))
             .repartitionByRange(tasks, "month", *STORE_KEYS)
         )

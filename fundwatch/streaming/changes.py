@@ -44,9 +44,9 @@ def merge_prices(table: KeyedTable, nav: DataFrame) -> None:
     file the changes by month.
     """
     with Scratch(table.spark) as scratch:
-        arrived = scratch.save(price_rows(nav).select(*FUND_DAY, "nav"))
+        arrived = scratch.save_for_shuffle(price_rows(nav).select(*FUND_DAY, "nav"))
         prices, tasks = thinned(arrived, "fund_id", largest_per_day)
-        stored = scratch.save(_stored_around(prices, table))
+        stored = scratch.save_for_shuffle(_stored_around(prices, table))
         table.upsert(_affected_changes(prices, stored, tasks), arranged=True)
 
 

@@ -12,11 +12,11 @@ from fundwatch import relational
 from fundwatch.operators.monitoring import nav_changes
 from fundwatch.operators.quality import frozen_navs
 from fundwatch.plans.nav_store import merge_load, nav_store
-from fundwatch.sources import keyed_table
+from fundwatch.sources import folders, keyed_table
 from fundwatch.streaming.alerts import alerts_table, maintain_alerts
 from fundwatch.streaming.changes import changes_table, merge_prices
 from fundwatch.streaming.runner import read_arrivals
-from tests.support import bag, make_table, plan_of, price_table
+from tests.support import bag, make_table, plan_of, price_table, settings
 
 FUNDS = range(60)
 DAYS = [date(2022, 1, 14) + timedelta(days) for days in range(36)]
@@ -100,6 +100,29 @@ def test_loads_are_merged_in_small_tasks(spark, nav, tmp_path):
     assert largest_file(tmp_path) <= 2 * TASK_ROWS
 
 
+@pytest.mark.parametrize("into", ["changes", "store"])
+def test_a_batch_enters_its_shuffle_in_small_tasks(spark, nav, tmp_path, monkeypatch, into):
+    task_rows, shuffle = [], type(nav).repartitionByRange
+
+    def count_and_shuffle(rows, *arguments):
+        task_rows.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return shuffle(rows, *arguments)
+
+    monkeypatch.setattr(type(nav), "repartitionByRange", count_and_shuffle)
+    monkeypatch.setattr(folders, "ROWS_PER_FILE", TASK_ROWS // 2, raising=False)
+    table = (changes_table if into == "changes" else nav_store)(spark, str(tmp_path))
+    # A task has room for two files, and by its bytes the whole batch would fit in one.
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8m"}):
+        for batch in (nav.withColumn("nav", F.col("nav") - 1), nav):
+            if into == "changes":
+                merge_prices(table, batch.coalesce(1))
+            else:
+                merge_load(batch.coalesce(1), table.path)
+    assert max(task_rows) <= 2 * TASK_ROWS
+    prices = bag(table.read(), "nav_date", "nav")
+    assert prices == {(day, 10 + n // 6): len(FUNDS) for n, day in enumerate(DAYS)}
+
+
 def test_alerts_are_raised_from_a_history_in_small_tasks(spark, nav, tmp_path):
     nav.write.parquet(f"{tmp_path}/inbox")
     stream = read_arrivals(spark, f"{tmp_path}/inbox", "nav")
